@@ -1 +1,5 @@
-"""Row-level rules and aggregates, written as Spark SQL expressions so that they stay in generated code."""
+"""Row-level rules and aggregates, each a function from Spark SQL expressions to a Spark SQL expression.
+
+They are text rather than ``Column`` objects because a rule then reaches the JVM in one call instead of one call
+per operator, which saves seconds of planning for every job and micro-batch. The optimized plan is the same.
+"""

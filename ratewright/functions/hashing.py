@@ -25,15 +25,20 @@ def fold_number(seed: int, id_column: str, folds: int) -> str:
     return f"int({leading_digits(draw_key(seed, id_column), 8)} % {folds})"
 
 
-def content_hash(columns: Sequence[str]) -> str:
-    """An aggregate that identifies a multiset of rows.
+def row_hash(columns: Sequence[str]) -> str:
+    """A 64-bit hash of a row's values. ``xxhash64`` skips nulls, so each value comes with its null flag."""
+    values = (f"isnull({column}), {column}" for column in map(quoted, columns))
+    return f"xxhash64({', '.join(values)})"
 
-    Row hashes are summed, so partial results combine in any order and every copy of a row counts.
-    ``xxhash64`` skips nulls, which is why each value is accompanied by its null flag.
+
+def content_hash(row_hashes: str) -> str:
+    """An aggregate that identifies a multiset of rows by their ``row_hash``.
+
+    The hashes are summed, so partial results combine in any order and every copy of a row counts. Summing them
+    in 16-bit pieces leaves room for 10^14 rows.
     """
-    values = ", ".join(f"isnull({column}), {column}" for column in map(quoted, columns))
-    sums = ", ".join(f"string(sum(CAST(xxhash64({lane}, {values}) AS DECIMAL(28, 0))))" for lane in (1, 2))
-    return f"md5(concat_ws('|', string(count(*)), {sums}))"
+    sums = (f"string(sum(shiftright({row_hashes}, {shift}) & 65535))" for shift in range(0, 64, 16))
+    return f"md5(concat_ws('|', string(count(*)), {', '.join(sums)}))"
 
 
 def document_hash(document: Any) -> str:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from ratewright.functions.numbers import is_present, null_if_missing
-from ratewright.functions.sql import is_in, literal
-from ratewright.schema import CATEGORIES, RANGES, RECORD_COLUMNS, RECORD_TYPES, REGION_FEATURES
+from ratewright.functions.sql import all_of, is_in, literal
+from ratewright.schema import CATEGORIES, RANGES, RECORD_COLUMNS, REGION_FEATURES
 
 ERROR, WARNING = "error", "warn"
 
@@ -34,7 +34,7 @@ def is_allowed(column: str, value: str) -> str:
 
 
 def _has_value(column: str) -> str:
-    return is_present(column) if RECORD_TYPES[column] != "string" else f"({column} IS NOT NULL)"
+    return f"({column} IS NOT NULL)" if column in CATEGORIES else is_present(column)
 
 
 def _checks_of(column: str) -> tuple[Check, Check]:
@@ -47,13 +47,18 @@ def _checks_of(column: str) -> tuple[Check, Check]:
 
 CHECKS = tuple(check for column in RECORD_COLUMNS for check in _checks_of(column))
 
+IS_COMPLETE = all_of(map(_has_value, RECORD_COLUMNS))
 # A sound record has no errors. Numbers out of range only warn.
-IS_SOUND = f"({' AND '.join(f'NOT {check.fails}' for check in CHECKS if check.severity == ERROR)})"
+IS_SOUND = all_of([IS_COMPLETE, *(is_allowed(column, column) for column in CATEGORIES)])
+
+
+def checks_named(name: str) -> list[Check]:
+    return [check for check in CHECKS if check.name == name]
 
 
 def failed_checks(severity: str) -> str:
     """A record's failed checks of one severity, such as 'sex:category,bmi:missing'."""
-    labels = (f"IF({c.fails}, {literal(c.label)}, NULL)" for c in CHECKS if c.severity == severity)
+    labels = (f"IF({check.fails}, {literal(check.label)}, NULL)" for check in CHECKS if check.severity == severity)
     return f"concat_ws(',', {', '.join(labels)})"
 
 

@@ -32,12 +32,30 @@ def literal(value: Any) -> str:
     return array(map(literal, value))
 
 
+def typed(value: Any, kind: str) -> str:
+    """A literal that has type ``kind`` even if the value is None or an empty sequence."""
+    return f"CAST({literal(value)} AS {kind})"
+
+
 def array(items: Iterable[str]) -> str:
     return f"array({', '.join(items)})"
 
 
 def struct(fields: Mapping[str, str]) -> str:
-    return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
+    members = (f"{literal(name)}, {value}" for name, value in fields.items())
+    return f"named_struct({', '.join(members)})"
+
+
+def all_of(conditions: Iterable[str]) -> str:
+    return f"({' AND '.join(conditions)})"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions)})"
+
+
+def total(numbers: Iterable[str]) -> str:
+    return f"({' + '.join(numbers)})"
 
 
 def is_in(value: str, options: Iterable[Any]) -> str:
@@ -53,11 +71,3 @@ def first_match(cases: Iterable[tuple[str, str]], otherwise: str = "NULL") -> st
 
 def aliased(expressions: Mapping[str, str]) -> list[str]:
     return [f"{expression} AS {quoted(name)}" for name, expression in expressions.items()]
-
-
-def once(expression: str) -> str:
-    """Select a costly expression so that it is evaluated once per row.
-
-    The optimizer copies a plain projection into every later filter that uses it, but not a generator.
-    """
-    return f"explode(array({expression}))"

@@ -1,0 +1,98 @@
+"""Random forests and boosted trees from one pass over the training records.
+
+Spark bins the features and aggregates the records into the cells of the resulting grid, whose size doesn't depend
+on their number. Tasks then grow the trees on the cells: a forest's trees side by side, and each boosted model in a
+task of its own. The result is that of histogram training on the records. MLlib would read the records once for
+every level of every boosting round, 1,800 times with the default settings, and its boosting has neither per-tree
+feature sampling nor shrinkage of small leaves.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from ratewright.functions.sql import literal
+from ratewright.models.growing import Cells, grow_boosted, grow_forest
+from ratewright.models.model import NODE_TYPE, Model
+from ratewright.operators.frames import aggregate, project
+from ratewright.operators.quantiles import cut_points
+from ratewright.operators.scaling import Scaler
+from ratewright.schema import FEATURES, TARGET
+
+GROWERS = {"random_forest": grow_forest, "boosted_trees": grow_boosted}
+
+_GROWN_NODES = (
+    "model_no int, intercept double, tree_no int, node_no int, is_leaf boolean, feature_no int, bin int, "
+    "value double, cover double"
+)
+
+
+def _bin_number(value: str, cuts: np.ndarray, first: int = 0) -> str:
+    """The number of ``cuts`` below a value, by binary search."""
+    if not len(cuts):
+        return str(first)
+    middle = len(cuts) // 2
+    below, above = _bin_number(value, cuts[:middle], first), _bin_number(value, cuts[middle + 1 :], first + middle + 1)
+    return f"IF({value} <= {literal(cuts[middle])}, {below}, {above})"
+
+
+@dataclass(frozen=True, eq=False)
+class Grid:
+    """The points at which trees may split each feature.
+
+    Five features are 0 or 1, so there are at most 32 * max_bins³ cells: a million with the default of 32 bins.
+    """
+
+    cuts: Mapping[str, np.ndarray]
+
+    @classmethod
+    def fit(cls, records: DataFrame, max_bins: int) -> Grid:
+        return cls(cut_points(records, FEATURES, max_bins))
+
+    def cells(self, records: DataFrame, *keys: str) -> DataFrame:
+        """For each group of ``keys``, the occupied cells with their number of ``records`` and ``mean`` target."""
+        binned = project(records, *keys, TARGET, **{name: _bin_number(name, self.cuts[name]) for name in FEATURES})
+        return aggregate(binned, *keys, *FEATURES, records="count(*)", mean=f"avg({TARGET})")
+
+    def stored_nodes(self, grown: pd.DataFrame, scaler: Scaler) -> pa.StructArray:
+        """Grown nodes in the stored layout, where thresholds are standardised values instead of bins."""
+        leaf, number = grown["is_leaf"].to_numpy(), grown["node_no"].to_numpy()
+        threshold = np.zeros(len(grown))
+        for feature_no, (feature, center, scale) in enumerate(zip(FEATURES, *scaler, strict=True)):
+            splits = ~leaf & (grown["feature_no"] == feature_no)
+            threshold[splits] = (self.cuts[feature][grown["bin"][splits]] - center) / scale
+        columns = [
+            pa.array(grown["tree_no"]),
+            pa.array(number),
+            *(pa.array(inner, mask=leaf) for inner in (grown["feature_no"], threshold, 2 * number + 1, 2 * number + 2)),
+            pa.array(grown["value"], mask=~leaf),
+            pa.array(grown["cover"]),
+        ]
+        return pa.StructArray.from_arrays(columns, type=NODE_TYPE)
+
+
+def fit_tree_models(
+    cells: DataFrame, models: int, grid: Grid, family: str, parameters: Mapping[str, float], scaler: Scaler
+) -> dict[int, Model]:
+    """One model for each ``model_no`` of ``cells``, all grown in one job. The numbers are below ``models``."""
+    grow, trees = GROWERS[family], parameters["n_estimators"]
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    tasks_per_model = min(max(cores // models, 1), trees) if grow is grow_forest else 1
+
+    def grow_share(key: tuple[int], share: pd.DataFrame) -> pd.DataFrame:
+        model_no, first_tree = divmod(key[0], tasks_per_model)
+        return grow(Cells(share), range(first_tree, trees, tasks_per_model), parameters).assign(model_no=model_no)
+
+    tasks = f"sequence(model_no * {tasks_per_model}, (model_no + 1) * {tasks_per_model} - 1)"
+    dealt = project(cells, "*", task=f"explode({tasks})").repartitionById(models * tasks_per_model, "task")
+    grown = dealt.groupBy("task").applyInPandas(grow_share, _GROWN_NODES).toArrow().to_pandas()
+    return {
+        model_no: Model(family, scaler, float(nodes["intercept"].iloc[0]), nodes=grid.stored_nodes(nodes, scaler))
+        for model_no, nodes in grown.sort_values(["tree_no", "node_no"]).groupby("model_no")
+    }

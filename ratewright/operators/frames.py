@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratewright.functions.sql import aliased, array, quoted, struct
 
+SUMMARY_ROW_LIMIT = 1_000_000
+
 
 def columns(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(expression) for expression in aliased(expressions)]
@@ -20,9 +22,29 @@ def project(frame: DataFrame, *kept: str, **expressions: str) -> DataFrame:
     return frame.selectExpr(*(name if name == "*" else quoted(name) for name in kept), *aliased(expressions))
 
 
+def project_once(frame: DataFrame, *kept: str, **expressions: str) -> DataFrame:
+    """Like ``project``, for costly expressions that must be evaluated once per row.
+
+    The optimizer copies a plain projection into every later filter that uses it, but not a generator.
+    """
+    return frame.selectExpr(*kept, f"inline({array([struct(expressions)])})")
+
+
+def replace_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """All columns in their order, those named in ``expressions`` with a new value."""
+    return frame.selectExpr(*aliased({name: expressions.get(name, quoted(name)) for name in frame.columns}))
+
+
 def aggregate(frame: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
     """Named SQL aggregates for each group of ``keys``, or over the whole frame if there are none."""
-    return frame.groupBy(*keys).agg(*columns(aggregates)) if keys else project(frame, **aggregates)
+    if not keys:
+        return project(frame, **aggregates)
+    return frame.groupBy(*keys).agg(*columns(aggregates))
+
+
+def expand(frame: DataFrame, kept: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
+    """Several result rows per input row; each of ``rows`` maps columns to expressions."""
+    return frame.selectExpr(*kept, f"inline({array(map(struct, rows))})")
 
 
 def aggregate_to_rows(frame: DataFrame, keys: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -30,7 +52,7 @@ def aggregate_to_rows(frame: DataFrame, keys: Sequence[str], rows: Iterable[Mapp
     return aggregate(frame, *keys, _rows=array(map(struct, rows))).selectExpr(*keys, "inline(_rows)")
 
 
-def unpivot(frame: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+def unpivot(frame: DataFrame, names: Iterable[str], *kept: str) -> DataFrame:
     """One row per input row and numeric column: ``column_no``, its place in ``names``, and ``value``."""
     values = array(f"double({quoted(name)})" for name in names)
     return frame.selectExpr(*kept, f"posexplode(CAST({values} AS array<double>)) AS (column_no, value)")
@@ -39,3 +61,11 @@ def unpivot(frame: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def fetch_summary(summary: DataFrame) -> list[Row]:
+    """The rows of a summary by batch, day or version. If there are implausibly many, the job fails instead."""
+    rows = summary.limit(SUMMARY_ROW_LIMIT + 1).collect()
+    if len(rows) > SUMMARY_ROW_LIMIT:
+        raise ValueError(f"a summary of {', '.join(summary.columns)} has over {SUMMARY_ROW_LIMIT} rows")
+    return rows

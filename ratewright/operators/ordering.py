@@ -27,18 +27,23 @@ def _over(keys: Sequence[str], order: Sequence[str], span: str = "") -> str:
     return f"OVER ({partition} ORDER BY {', '.join(order)} {span})"
 
 
-def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: str) -> DataFrame:
-    """Add, for each named amount, its sum over the group's rows up to this one. ``order`` must be unique."""
-    rows = _in_blocks(frame, keys, order)
-    block = [*keys, "_block"]
-    sums = aggregate(rows, *block, **{name: f"sum({amount})" for name, amount in amounts.items()})
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], block: str | None = None, **amounts: str
+) -> DataFrame:
+    """Add, for each named amount, its sum over the group's rows up to this one. ``order`` must be unique.
+
+    If the rows have natural blocks of a bounded size that rise with the order, naming that ``block`` saves a pass.
+    """
+    rows = project(frame, "*", _block=block) if block else _in_blocks(frame, keys, order)
+    within = [*keys, "_block"]
+    sums = aggregate(rows, *within, **{name: f"sum({amount})" for name, amount in amounts.items()})
     earlier_blocks = _over(keys, ["_block"], _EARLIER)
-    carried = project(sums, *block, **{f"_{name}": f"sum({name}) {earlier_blocks}" for name in amounts})
+    carried = project(sums, *within, **{f"_{name}": f"sum({name}) {earlier_blocks}" for name in amounts})
     totals = {
-        name: f"coalesce(_{name}, 0) + sum({amount}) {_over(block, order, _SO_FAR)}"
+        name: f"coalesce(_{name}, 0) + sum({amount}) {_over(within, order, _SO_FAR)}"
         for name, amount in amounts.items()
     }
-    return project(rows.join(carried, block), *frame.columns, **totals)
+    return project(rows.join(carried, within), *frame.columns, **totals)
 
 
 def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], *values: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact quantiles without sorting the data or gathering it in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a first pass counts values
-in order-preserving buckets, which tells the bucket that holds a wanted rank. Only that bucket is looked at
-again. Quantiles are interpolated linearly between the two values around position ``p * (n - 1)``.
+Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here a first pass counts values in
+order-preserving buckets, which tells the bucket that holds a wanted rank. Only that bucket is looked at again.
+Quantiles are interpolated linearly between the two values around position ``p * (n - 1)``.
 """
 
 from __future__ import annotations
@@ -17,17 +17,27 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from ratewright.functions.numbers import is_present
-from ratewright.functions.sql import array, literal, quoted, struct
-from ratewright.operators.frames import aggregate, project, unpivot
+from ratewright.functions.sql import any_of, is_in, literal, quoted
+from ratewright.operators.frames import aggregate, expand, project, unpivot
 from ratewright.operators.joins import lookup_join
 from ratewright.operators.ordering import running_totals
 
-# First-pass buckets are about 0.1% wide. They need no prior range, and all doubles fit in 1.5 million.
+# First-pass buckets are about 0.1% wide. They need no prior range, and all doubles fit in 1.5 million of them.
 _BUCKET = "floor(signum(value) * log1p(abs(value)) * 1024)"
 # Each later pass cuts a bucket into this many equal slices.
 _SLICES = 2**16
 
 
+class Span(NamedTuple):
+    """The least and the greatest value of a column."""
+
+    minimum: float
+    maximum: float
+
+    def including(self, *values: float) -> Span:
+        return Span(min(self.minimum, *values), max(self.maximum, *values))
+
+
 @dataclass(frozen=True)
 class OrderStatistics:
     """A column's number of values, and the values at some ranks counted from 0, both ends among them."""
@@ -36,12 +46,8 @@ class OrderStatistics:
     values: Mapping[int, float]
 
     @property
-    def minimum(self) -> float:
-        return self.values[0]
-
-    @property
-    def maximum(self) -> float:
-        return self.values[self.count - 1]
+    def span(self) -> Span:
+        return Span(self.values[0], self.values[self.count - 1])
 
     def quantile(self, probability: float) -> float:
         position = probability * (self.count - 1)
@@ -50,7 +56,7 @@ class OrderStatistics:
 
     def clipped(self, low: float, high: float) -> OrderStatistics:
         """The statistics of the clipped column, which follow from these because clipping keeps the order."""
-        return OrderStatistics(self.count, {rank: min(max(v, low), high) for rank, v in self.values.items()})
+        return OrderStatistics(self.count, {rank: min(max(value, low), high) for rank, value in self.values.items()})
 
 
 class _Bracket(NamedTuple):
@@ -61,75 +67,99 @@ class _Bracket(NamedTuple):
     high: float
     before: int
 
+    @property
+    def contains(self) -> str:
+        return f"{quoted(self.column)} BETWEEN {literal(self.low)} AND {literal(self.high)}"
+
+    @property
+    def slice_number(self) -> str:
+        share = f"({quoted(self.column)} - {literal(self.low)}) / {literal(self.high - self.low)}"
+        return f"IF({self.contains}, floor({share} * {_SLICES}), NULL)"
 
-def _collect_buckets(values: DataFrame) -> dict[int, pd.DataFrame]:
+
+def _count_buckets(values: DataFrame) -> dict[int, pd.DataFrame]:
     counted = aggregate(values, "column_no", "bucket", n="count(*)", low="min(value)", high="max(value)")
     return dict(list(counted.toArrow().to_pandas().sort_values("bucket").groupby("column_no")))
 
 
-def _first_pass(frame: DataFrame, names: Sequence[str]) -> dict[str, pd.DataFrame]:
-    values = project(unpivot(frame, names).where(is_present("value")), "*", bucket=_BUCKET)
-    return {names[number]: buckets for number, buckets in _collect_buckets(values).items()}
+def _first_pass(frame: DataFrame, names: Sequence[str], bucket: str) -> dict[str, pd.DataFrame]:
+    values = project(unpivot(frame, names).where(is_present("value")), "*", bucket=bucket)
+    return {names[number]: buckets for number, buckets in _count_buckets(values).items()}
 
 
 def _next_pass(frame: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, pd.DataFrame]:
-    slices = []
-    for number, bracket in enumerate(brackets):
-        value, low, high = f"double({quoted(bracket.column)})", literal(bracket.low), literal(bracket.high)
-        inside = f"{value} BETWEEN {low} AND {high}"
-        bucket = f"IF({inside}, floor(({value} - {low}) / ({high} - {low}) * {_SLICES}), NULL)"
-        slices.append(struct({"column_no": str(number), "value": value, "bucket": bucket}))
-    values = frame.selectExpr(f"inline({array(slices)})").where("bucket IS NOT NULL")
-    return {brackets[number]: buckets for number, buckets in _collect_buckets(values).items()}
-
-
-def _narrow(column: str, rank: int, buckets: pd.DataFrame, before: int = 0) -> _Bracket:
-    """The bucket that holds ``rank``; a single value if the rank is the first or last in it."""
+    candidates = frame.where(any_of(bracket.contains for bracket in brackets))
+    slices = [
+        {"column_no": str(number), "value": f"double({quoted(bracket.column)})", "bucket": bracket.slice_number}
+        for number, bracket in enumerate(brackets)
+    ]
+    counted = _count_buckets(expand(candidates, [], slices).where("bucket IS NOT NULL"))
+    return {brackets[number]: buckets for number, buckets in counted.items()}
+
+
+def _narrow(column: str, rank: int, buckets: pd.DataFrame, before: int = 0, slack: float = 0) -> _Bracket:
+    """The bucket that holds ``rank``; just its first or last value if the rank is within ``slack`` of that."""
     ends = before + buckets["n"].to_numpy().cumsum()
     index = int(np.searchsorted(ends, rank, side="right"))
     start = int(ends[index - 1]) if index else before
     low, high = float(buckets["low"].iloc[index]), float(buckets["high"].iloc[index])
-    if rank == start:
+    if rank - start <= slack:
         high = low
-    elif rank == ends[index] - 1:
+    elif ends[index] - 1 - rank <= slack:
         low = high
     return _Bracket(column, low, high, start)
 
 
+def _settle(frame: DataFrame, brackets: Mapping[tuple[str, int], _Bracket]) -> dict[tuple[str, int], float]:
+    """Slice the bracket of each (column, rank) until it holds one value. All brackets share their passes."""
+    found = dict(brackets)
+    while unsettled := {target: bracket for target, bracket in found.items() if bracket.low < bracket.high}:
+        slices = _next_pass(frame, sorted(set(unsettled.values())))
+        for (column, rank), bracket in unsettled.items():
+            found[column, rank] = _narrow(column, rank, slices[bracket], bracket.before)
+    return {target: bracket.low for target, bracket in found.items()}
+
+
 def _ranks_around(probabilities: Sequence[float], count: int) -> set[int]:
-    """Both ends, and for each quantile its two neighbours and the rank after them."""
-    starts = (math.floor(probability * (count - 1)) for probability in probabilities)
-    return {0, count - 1, *(min(start + step, count - 1) for start in starts for step in range(3))}
+    positions = [probability * (count - 1) for probability in (0, *probabilities, 1)]
+    return {*map(math.floor, positions), *map(math.ceil, positions)}
 
 
-def order_statistics(frame: DataFrame, wanted: Mapping[str, Sequence[float]]) -> dict[str, OrderStatistics]:
-    """Exact statistics around the wanted probabilities of several columns, which share their passes.
+def order_statistics(
+    frame: DataFrame, wanted: Mapping[str, Sequence[float]], rank_error: float = 0.0
+) -> dict[str, OrderStatistics]:
+    """Statistics around the wanted probabilities of several columns, exact unless a ``rank_error`` is allowed.
 
-    Two passes are usual, and three suffice for 10^12 distinct values of a smooth distribution. Each
-    returns only bucket counts. Missing values are skipped, and a column without values gets no entry.
+    Two passes are usual, and three suffice for 10^12 distinct values of a smooth distribution; a rank error of
+    0.001 mostly needs one. A pass returns only bucket counts. Missing values are skipped, and a column without
+    values gets no entry.
     """
-    first = _first_pass(frame, list(wanted))
+    ranked = [number for number, probabilities in enumerate(wanted.values()) if probabilities]
+    first = _first_pass(frame, list(wanted), f"IF({is_in('column_no', ranked)}, {_BUCKET}, 0)")
     counts = {column: int(buckets["n"].sum()) for column, buckets in first.items()}
-    found = {
-        (column, rank): _narrow(column, rank, first[column])
+    ranks = {column: _ranks_around(wanted[column], count) for column, count in counts.items()}
+    brackets = {
+        (column, rank): _narrow(column, rank, first[column], slack=rank_error * count)
         for column, count in counts.items()
-        for rank in _ranks_around(wanted[column], count)
+        for rank in ranks[column]
     }
-    while unsettled := {target: bracket for target, bracket in found.items() if bracket.low < bracket.high}:
-        slices = _next_pass(frame, sorted(set(unsettled.values())))
-        for (column, rank), bracket in unsettled.items():
-            found[column, rank] = _narrow(column, rank, slices[bracket], bracket.before)
+    values = _settle(frame, brackets)
     return {
-        column: OrderStatistics(count, {rank: b.low for (name, rank), b in found.items() if name == column})
+        column: OrderStatistics(count, {rank: values[column, rank] for rank in ranks[column]})
         for column, count in counts.items()
     }
 
 
+def column_spans(frame: DataFrame, names: Sequence[str]) -> dict[str, Span]:
+    """The span of each of the columns that has a value."""
+    return {name: found.span for name, found in order_statistics(frame, dict.fromkeys(names, ())).items()}
+
+
 def cut_points(frame: DataFrame, names: Sequence[str], bins: int) -> dict[str, np.ndarray]:
     """For each column, points between its values that divide it into at most ``bins`` evenly filled bins."""
     cuts = {}
-    for name, buckets in _first_pass(frame, names).items():
-        gaps = (buckets["high"].to_numpy()[:-1] + buckets["low"].to_numpy()[1:]) / 2
+    for name, buckets in _first_pass(frame, names, _BUCKET).items():
+        gaps = buckets["high"].to_numpy()[:-1] / 2 + buckets["low"].to_numpy()[1:] / 2
         if len(gaps) >= bins:
             ends = buckets["n"].to_numpy().cumsum()
             chosen = np.searchsorted(ends, ends[-1] * np.arange(1, bins) / bins)
@@ -152,7 +182,7 @@ def grouped_quantiles(values: DataFrame, keys: Sequence[str], row_id: str, **qua
         before=f"sum(n) OVER ({group} ORDER BY bucket) - n",
         records=f"sum(n) OVER ({group})",
     )
-    holds_rank = " OR ".join(f"ceil({at}) >= before AND floor({at}) < before + n" for at in positions.values())
+    holds_rank = any_of(f"ceil({at}) >= before AND floor({at}) < before + n" for at in positions.values())
     candidates = lookup_join(bucketed, buckets.where(holds_rank).drop("n"), [*keys, "bucket"], row_id)
     distinct = aggregate(candidates, *keys, "bucket", "before", "records", "value", n="count(*)")
     ranked = running_totals(distinct, [*keys, "bucket"], ["value"], through="n")

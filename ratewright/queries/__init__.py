@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of tables: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that publishes outputs does so in a new folder under ``spark.checkpoint.dir`` and never changes
-``data_dir``. The ``*_SQL`` constant beside a query states the same result in DuckDB's dialect, for the tests.
+They use the default settings. One that publishes outputs does so in a new workspace under ``spark.checkpoint.dir``
+and never changes ``data_dir``. The ``*_sql`` module beside each group states the same results in DuckDB's
+dialect, for the tests.
 """

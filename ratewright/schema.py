@@ -27,6 +27,7 @@ CAPPED_COLUMNS = ("bmi", TARGET)
 
 REGION_FEATURES = {f"region_{region}": region for region in CATEGORIES["region"][1:]}
 FEATURES = (*INPUTS[:-1], *REGION_FEATURES)
+FEATURE_TYPES = {feature: "double" if feature == "bmi" else "int" for feature in FEATURES}
 INDICATORS = ("sex", "smoker", *REGION_FEATURES)
 IMPACTS = tuple(f"impact_{feature}" for feature in FEATURES)
 
@@ -35,7 +36,8 @@ ANSWERED, REJECTED, FAILED, NO_MODEL = 200, 422, 500, 503
 
 RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in RECORD_TYPES.items())
 INPUT_SCHEMA = ", ".join(f"{name} {RECORD_TYPES[name]}" for name in INPUTS)
-FEATURE_SCHEMA = ", ".join(f"{name} {'double' if name == 'bmi' else 'int'}" for name in FEATURES)
+FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items())
+IMPACT_SCHEMA = ", ".join(f"{name} double" for name in IMPACTS)
 NODE_SCHEMA = (
     "tree_no int, node_no int, feature_no int, threshold double, left_no int, right_no int, "
     "leaf_value double, cover double"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from ratewright import __version__
 
@@ -13,7 +13,7 @@ DEFAULT_HYPERPARAMETERS: dict[str, dict[str, float]] = {
     "linear_regression": {},
     "ridge": {"alpha": 1.0},
     "lasso": {"alpha": 1.0},
-    "random_forest": {"n_estimators": 100, "max_depth": 5, "random_state": 42},
+    "random_forest": {"n_estimators": 100, "max_depth": 5, "random_state": 42, "max_bins": 32},
     "boosted_trees": {
         "n_estimators": 300,
         "learning_rate": 0.05,
@@ -22,9 +22,12 @@ DEFAULT_HYPERPARAMETERS: dict[str, dict[str, float]] = {
         "subsample": 0.8,
         "colsample_bytree": 0.8,
         "min_child_weight": 3,
+        "max_bins": 32,
     },
 }
 FAMILIES = tuple(DEFAULT_HYPERPARAMETERS)
+# These bound the memory of a task that grows trees.
+_LIMITS = {"max_depth": 12, "max_bins": 64}
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,7 @@ class Settings:
     hyperparameters: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
     test_share: float = 0.2
     seed: int = 42
+    folds: int = 5
     psi_threshold: float = 0.2
     degradation_limit_pct: float = 10.0
     latency_limit_ms: float = 200.0
@@ -48,6 +52,9 @@ class Settings:
             unknown = set(self.hyperparameters.get(family, ())) - set(DEFAULT_HYPERPARAMETERS[family])
             if unknown:
                 raise ValueError(f"{family} has no hyperparameter {', '.join(sorted(unknown))}")
+            for name, limit in _LIMITS.items():
+                if not 1 <= self.hyperparameters.get(family, {}).get(name, limit) <= limit:
+                    raise ValueError(f"{name} must lie between 1 and {limit}")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
 
@@ -56,6 +63,11 @@ class Settings:
         """The hyperparameters of the active family."""
         return {**DEFAULT_HYPERPARAMETERS[self.family], **self.hyperparameters.get(self.family, {})}
 
+    def for_family(self, family: str, **parameters: float) -> Settings:
+        """These settings with another active family, and perhaps some of its hyperparameters changed."""
+        changed = {**self.hyperparameters.get(family, {}), **parameters}
+        return replace(self, family=family, hyperparameters={**self.hyperparameters, family: changed})
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         return cls(**tomllib.loads(text))

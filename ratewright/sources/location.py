@@ -29,7 +29,7 @@ class Location:
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
@@ -45,6 +45,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Whether anything matches this path, read as a glob pattern."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def require(self) -> Location:
         if not self.exists():
             raise FileNotFoundError(self.path)
@@ -64,10 +68,18 @@ class Location:
     def read_json(self) -> Any:
         return json.loads(self.read_text())
 
-    def write_json(self, document: Any) -> None:
-        """Create a small JSON file. An existing file is an error."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. An existing file is an error."""
         with closing(self._file_system.create(self._hadoop_path, False)) as stream:
-            stream.write(json.dumps(document, indent=2).encode())
+            stream.write(content)
+
+    def write_json(self, document: Any) -> None:
+        self.write_bytes(json.dumps(document, indent=2).encode())
+
+    def publish_json(self, document: Any) -> None:
+        """Create a small JSON file, all or nothing."""
+        with self.staged() as draft:
+            draft.write_json(document)
 
     @contextmanager
     def staged(self) -> Iterator[Location]:

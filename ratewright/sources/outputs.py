@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import io
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, Window
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.sources.location import Location
-from ratewright.sources.tables import small_frame
+from ratewright.sources.tables import arrow_table, parsed_schema, small_frame
 
 
 def utc_now() -> datetime:
@@ -35,6 +38,14 @@ def publish(frame: DataFrame, target: Location) -> DataFrame:
     return read_parquet(frame.schema, target)
 
 
+def publish_rows(rows: Iterable[Mapping[str, Any]], schema: str, target: Location) -> None:
+    """Write a few rows as a Parquet table in a new location, all or nothing."""
+    content = io.BytesIO()
+    pq.write_table(arrow_table(rows, schema), content)
+    with target.staged() as draft:
+        (draft / "rows.parquet").write_bytes(content.getvalue())
+
+
 def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on ``frame`` compute ``aggregates`` on its way, which saves a scan."""
     observation = Observation()
@@ -70,8 +81,7 @@ class Snapshots:
         return self.folder.spark.read.parquet(self.current().path)
 
     def write_document(self, document: Any) -> None:
-        with self.upcoming(".json").staged() as draft:
-            draft.write_json(document)
+        self.upcoming(".json").publish_json(document)
 
     def read_document(self) -> Any:
         return self.current().read_json()
@@ -84,48 +94,28 @@ class AppendTable:
     folder: Location
     schema: str
 
-    def append(self, frame: DataFrame, part: int | str) -> None:
-        target = self.folder / (entry_name(part) if isinstance(part, int) else part)
+    def _part(self, part: int | str) -> Location:
+        return self.folder / (entry_name(part) if isinstance(part, int) else part)
+
+    def append(self, frame: DataFrame, part: int | str) -> DataFrame:
+        """Add the table's columns of ``frame``, and return the part as it is stored."""
+        target = self._part(part)
         if not target.exists():
             with target.staged() as draft:
-                frame.write.parquet(draft.path)
-
-    def read(self) -> DataFrame:
-        parts = self.folder.children()
-        return read_parquet(self.schema, *parts) if parts else small_frame(self.folder.spark, [], self.schema)
+                frame.selectExpr(*parsed_schema(self.schema).names).write.parquet(draft.path)
+        return read_parquet(self.schema, target)
 
+    def append_rows(self, rows: Iterable[Mapping[str, Any]], part: int | str) -> None:
+        """Add a few rows that the job already holds, without running a Spark job for them."""
+        if not self._part(part).exists():
+            publish_rows(rows, self.schema, self._part(part))
 
-@dataclass(frozen=True)
-class UpsertTable:
-    """A keyed table fed by a stream's consecutive batches.
-
-    A batch writes only the rows that it changed, and readers take each key's newest row. Every
-    ``rewrite_every``-th batch writes all rows instead, which bounds the parts that a reader has to merge.
-    """
-
-    folder: Location
-    schema: str
-    keys: tuple[str, ...]
-    rewrite_every: int = 50
+    def _read(self, parts: list[Location]) -> DataFrame:
+        return read_parquet(self.schema, *parts) if parts else small_frame(self.folder.spark, [], self.schema)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % self.rewrite_every == 0:
-            changes = self.read().join(changes, list(self.keys), "left_anti").unionByName(changes)
-        stamped = changes.selectExpr("*", f"bigint({batch_id}) AS _batch")
-        AppendTable(self.folder, self.schema).append(stamped, batch_id)
+    def read(self, since: int | None = None) -> DataFrame:
+        """The whole table, or only the parts from number ``since`` on."""
+        return self._read([part for part in self.folder.children() if since is None or int(part.name) >= since])
 
-    def read(self) -> DataFrame:
-        parts = self.folder.children()
-        if not parts:
-            return small_frame(self.folder.spark, [], self.schema)
-        last_rewrite = int(parts[-1].name) // self.rewrite_every * self.rewrite_every
-        parts = [part for part in parts if int(part.name) >= last_rewrite]
-        if len(parts) == 1:
-            return read_parquet(self.schema, *parts)
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-        return (
-            read_parquet(f"{self.schema}, _batch bigint", *parts)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_age", "_batch")
-        )
+    def last_part(self) -> DataFrame:
+        return self._read(self.folder.children()[-1:])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 from typing import Any
 
 import pyarrow as pa
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 from ratewright.schema import ID, RECORD_COLUMNS, TABLE_SCHEMAS
 from ratewright.sources.location import Location
 
+# By default Spark would ignore a late file whose modification time is a week behind that of the newest.
+STREAM_OPTIONS = {"maxFilesPerTrigger": "10000", "maxFileAge": "36500d"}
+
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     """Where a data folder keeps a table: ``<name>.parquet``, one file or a folder of them."""
@@ -24,13 +28,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_location(spark, data_dir, name).path)
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A table of the data folder as a stream of its files. A backlog is taken in several batches."""
-    table = table_location(spark, data_dir, name).require()
+def stream_files(table: Location, schema: str) -> DataFrame:
+    """A Parquet table as a stream of its files. A backlog is taken in several batches."""
     # The file source takes a folder or a pattern, so a single file is given as a pattern that matches it.
-    source = table.parent / f"{{{table.name}}}" if table.is_file() else table
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source.path)
+    source = table.parent / f"{{{table.name}}}" if table.require().is_file() else table
+    return table.spark.readStream.schema(schema).options(**STREAM_OPTIONS).parquet(source.path)
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder as a stream, with its declared schema."""
+    return stream_files(table_location(spark, data_dir, name), TABLE_SCHEMAS[name])
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -41,9 +48,9 @@ def require_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
     return frame
 
 
-def read_policies(source: Location) -> DataFrame:
+def read_policies(source: Location, *also_required: str) -> DataFrame:
     """Policy records as they were stored, so that an absent column is an error instead of a run of nulls."""
-    return require_columns(source.spark.read.parquet(source.path), (ID, *RECORD_COLUMNS))
+    return require_columns(source.spark.read.parquet(source.path), (ID, *also_required, *RECORD_COLUMNS))
 
 
 def initial_policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +58,18 @@ def initial_policies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_policies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_policies(table_location(spark, data_dir, "holdout_policies"))
+    return read_policies(table_location(spark, data_dir, "holdout_policies"), "batch_no")
+
+
+@cache
+def parsed_schema(schema: str) -> StructType:
+    return StructType.fromDDL(schema)
+
+
+def arrow_table(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(parsed_schema(schema)))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as coefficients. Keys outside ``schema`` are ignored."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(arrow_table(rows, schema), parsed_schema(schema))
