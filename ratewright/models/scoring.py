@@ -35,8 +35,9 @@ def _leaf_sum(model: Model, wanted: str) -> Column:
 
     @F.pandas_udf("double")
     def leaf_sum(is_wanted: pd.Series, *features: pd.Series) -> pd.Series:
-        z, sums = standardised(features, scaler)[is_wanted], np.zeros(len(is_wanted))
-        sums[is_wanted] = sum(group.leaf_sums(z) for group in masks)
+        z, sums = standardised(features, scaler), np.zeros(len(is_wanted))
+        usable = is_wanted.to_numpy() & ~np.isnan(z).any(axis=1)
+        sums[usable] = sum(group.leaf_sums(z[usable]) for group in masks)
         return pd.Series(sums)
 
     return leaf_sum(F.expr(wanted), *FEATURES)

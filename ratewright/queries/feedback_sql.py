@@ -14,13 +14,14 @@ FROM errors GROUP BY day
 POST_OUTCOMES = f"""
 WITH {CALLS}, {VALID_POSTS}
 SELECT post_id,
-       CASE WHEN post_id NOT IN (SELECT post_id FROM valid_posts) THEN 'invalid'
+       CASE WHEN is_valid IS NULL THEN 'invalid'
             WHEN served_at IS NULL THEN 'unknown_prediction' WHEN http_status <> 200 THEN 'not_answered'
             WHEN received_at < served_at THEN 'before_prediction' ELSE 'matched' END AS outcome,
        if(outcome = 'matched', c.model_version, NULL) AS model_version,
        if(outcome = 'matched' AND isfinite(c.predicted_charge), p.predicted_charge - c.predicted_charge, NULL)
        AS charge_gap
 FROM feedback_posts p LEFT JOIN calls c USING (prediction_id)
+LEFT JOIN (SELECT post_id, true AS is_valid FROM valid_posts) USING (post_id)
 """
 
 DAILY_COVERAGE = f"""
