@@ -12,28 +12,34 @@ from ratewright.functions.sql import array, first_match, literal
 BINS = 10
 # The count that stands in for an empty bin, so that its logarithm exists.
 EMPTY_BIN = 0.001
+# The bins of a constant column reach this far to either side of its value.
+CONSTANT_MARGIN = 0.5
 # The bin numbers of values that are in no bin.
 MISSING, OUTSIDE = -1, -2
 
 
-def outer_edges(minimum: str, maximum: str) -> tuple[str, str]:
-    """The first and the last edge. A constant column gets a width of 1 around its value."""
-    margin = f"IF({minimum} = {maximum}, 0.5D, 0D)"
-    return f"({minimum} - {margin})", f"({maximum} + {margin})"
+def edges_of(minimum: float, maximum: float) -> list[float]:
+    """The edges of the bins across a column's values."""
+    margin = CONSTANT_MARGIN if minimum == maximum else 0
+    low, high = minimum - margin, maximum + margin
+    return [*(low + number * ((high - low) / BINS) for number in range(BINS)), high]
 
 
-def lower_edge(bin_no: int | str, low: str, high: str) -> str:
-    return f"({low} + {bin_no} * (({high} - {low}) / {BINS}))"
+def edges(minimum: str, maximum: str) -> str:
+    """The same array as ``edges_of``, for extremes that differ from row to row."""
+    margin = f"IF({minimum} = {maximum}, {literal(CONSTANT_MARGIN)}, 0D)"
+    low, high = f"({minimum} - {margin})", f"({maximum} + {margin})"
+    return f"transform(sequence(0, {BINS}), n -> IF(n = {BINS}, {high}, {low} + n * (({high} - {low}) / {BINS})))"
 
 
-def bin_number(value: str, low: str, high: str) -> str:
+def bin_number(value: str, bin_edges: Sequence[str]) -> str:
     """A value's bin. Bins are closed on the left, and the last one also on the right.
 
     The value is compared with the edges, since dividing it by the width would misplace values next to an edge.
     """
-    dropped = [(f"NOT {is_present(value)}", str(MISSING)), (f"{value} < {low} OR {value} > {high}", str(OUTSIDE))]
-    inner = [(f"{value} < {lower_edge(number + 1, low, high)}", str(number)) for number in range(BINS - 1)]
-    return first_match([*dropped, *inner], otherwise=str(BINS - 1))
+    below = zip((f"{value} < {edge}" for edge in bin_edges[:-1]), (OUTSIDE, *range(BINS - 1)), strict=True)
+    cases = [(f"NOT {is_present(value)}", MISSING), *below, (f"{value} <= {bin_edges[-1]}", BINS - 1)]
+    return first_match(((condition, str(number)) for condition, number in cases), otherwise=str(OUTSIDE))
 
 
 def summed_counts(counts: str) -> str:
@@ -52,7 +58,7 @@ def psi(baseline_counts: str, new_counts: str) -> str:
     return f"aggregate({terms}, 0D, (so_far, term) -> so_far + term)"
 
 
-def psi_of_counts(baseline_counts: Sequence[int], new_counts: Sequence[int]) -> float:
+def psi_of(baseline_counts: Sequence[int], new_counts: Sequence[int]) -> float:
     """The same measure as ``psi``, for counts that a job has already fetched."""
     padded = np.maximum([baseline_counts, new_counts], EMPTY_BIN)
     before, now = padded / padded.sum(axis=1, keepdims=True)

@@ -1,45 +1,68 @@
-"""Strict JSON on top of ``from_json``, which by itself forgives single quotes, NaN and trailing text."""
+"""Strict JSON on top of ``from_json``, which by itself forgives single quotes, NaN and trailing text.
+
+Setting up a parser costs more than reading a short object. Texts of the usual, flat shape are therefore recognised
+by a pattern, which accepts nothing that the parser would refuse, and only the others are parsed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from ratewright.functions.numbers import is_whole
-from ratewright.functions.sql import quoted
+from ratewright.functions.sql import literal, quoted, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+_OPENS_OBJECT = r"^\s*+\{"
+_ANY_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_PLAIN_NUMBER = r"-?+(?:0|[1-9][0-9]{0,15}+)(?:\.[0-9]{1,20}+)?+"
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+_PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?>{_PLAIN_STRING}|{_PLAIN_NUMBER})"
+_FLAT_OBJECT = rf"^\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER}){{0,30}}+\}}\z"
+
 
-def _parse(text: str, shape: str) -> str:
-    # The text is read as the first of two array elements. The parser reaches the second one, which
-    # carries the text's hash, only if the text is exactly one value.
+def is_object(text: str) -> str:
+    """True if the text is exactly one JSON object; never null."""
+    # The text is read as the first of two array elements. The second one, which carries the text's hash, is
+    # reached and is the last only if the text is one value.
     mark = f"string(xxhash64({text}))"
-    pair = f"""from_json(concat('[', {text}, ',{{"_end":"', {mark}, '"}}]'), 'array<{shape}>', {_STRICT})"""
-    whole = f"IF(size(pair) = 2 AND get(pair, 1)['_end'] = {mark}, get(pair, 0), NULL)"
-    return f"transform(array({pair}), pair -> {whole})[0]"
+    pair = f"""from_json(concat('[', {text}, ',{{"_end":"', {mark}, '"}}]'), 'array<struct<_end string>>', {_STRICT})"""
+    parses = f"{text} RLIKE {literal(_OPENS_OBJECT)} AND slice({pair}._end, 2, 2) <=> array({mark})"
+    return f"coalesce({text} RLIKE {literal(_FLAT_OBJECT)} OR {parses}, FALSE)"
 
 
-def parse_object(text: str, members: Iterable[str] = (), kind: str = "variant") -> str:
+def parse_object(text: str, members: Iterable[str], kind: str = "variant") -> str:
     """A struct of the object's ``members``, each of type ``kind``; null unless the text is one object."""
-    fields = [f"{quoted(member)} {kind}" for member in members]
-    return _parse(text, f"struct<{', '.join([*fields, '_end string'])}>")
+    fields = ", ".join(f"{quoted(member)} {kind}" for member in members)
+    return f"IF({is_object(text)}, from_json({text}, {literal(fields)}), NULL)"
 
 
-def is_object(text: str) -> str:
-    return f"({parse_object(text)} IS NOT NULL)"
+def member_texts(text: str, members: Sequence[str]) -> str:
+    """A struct of the ``members`` as text, without their JSON types; null unless the text is one object."""
+    in_order = ", ?+".join(f'"{member}": ?+(?:"([a-zA-Z]++)"|({_PLAIN_NUMBER}))' for member in members)
+    usual = literal(rf"^\{{{in_order}\}}\z")
+    values = ",".join(f"${2 * place + 1}${2 * place + 2}" for place in range(len(members)))
+    listed = f"split(nullif(regexp_replace({text}, {usual}, '{values}'), {text}), ',')"
+    named = struct({member: f"listed[{place}]" for place, member in enumerate(members)})
+    parsed = parse_object(text, members, "string")
+    return f"transform(array({listed}), listed -> IF(listed IS NULL, {parsed}, {named}))[0]"
 
 
-def member_texts(text: str) -> str:
-    """A map from each key of an object to its value's JSON text; null unless the text is one object."""
-    members = _parse(text, "map<string, string>")
-    # A variant keeps the quotes of string values but refuses repeated keys, for which the plain map serves.
-    exact = f"transform_values(try_cast(try_parse_json({text}) AS map<string, variant>), (k, v) -> to_json(v))"
-    return f"transform(array({members}), plain -> IF(plain IS NULL, NULL, coalesce({exact}, plain)))[0]"
+def nested_objects(text: str) -> str:
+    """A map from each key of an object to the variant members of its value, or to null if that is no object."""
+    members = "map<string, variant>"
+    typed = f"transform_values(try_cast(try_parse_json({text}) AS {members}), (k, v) -> try_cast(v AS {members}))"
+    # A variant can't hold a repeated key, so a document that has one is taken apart as text. A copy in which every
+    # string starts with a mark tells the objects from the strings that merely look like one.
+    marked = f"""from_json(regexp_replace({text}, {literal(_ANY_STRING)}, '"_$1"'), 'map<string, string>')"""
+    entry = f"IF(startswith({marked}[concat('_', k)], '{{'), from_json(v, '{members}'), NULL)"
+    by_text = f"transform_values(from_json({text}, 'map<string, string>'), (k, v) -> {entry})"
+    return f"IF({is_object(text)}, coalesce({typed}, {by_text}), NULL)"
 
 
 def json_number(member: str, kind: str = "double") -> str:
     """A variant member as ``kind``; null unless it is a JSON number, and a whole one for integer kinds."""
-    fits = f"schema_of_variant({member}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    fits = f"schema_of_variant({member}) NOT IN ('STRING', 'BOOLEAN')"
     if kind != "double":
         fits += f" AND {is_whole(f'try_cast({member} AS DOUBLE)')}"
     return f"IF({fits}, try_cast({member} AS {kind}), NULL)"

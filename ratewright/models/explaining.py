@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratewright.functions.numbers import is_present
 from ratewright.functions.sql import array, literal, total
-from ratewright.models.leaves import Leaves, leaves_by_tree, tree_impacts
+from ratewright.models.leaves import Leaves, leaves_by_tree, shapley_values
 from ratewright.models.model import Model
 from ratewright.models.scoring import standardised, with_prediction
 from ratewright.operators.frames import aggregate, project
@@ -23,6 +25,8 @@ from ratewright.session import spread
 
 log = logging.getLogger(__name__)
 
+# The more rows are explained together, the more of them share their work.
+_BATCHES_AT_ONCE = 10
 _FIRST_SAMPLE = 8_000
 # An estimate is accepted when its allowed error is this many standard errors wide.
 _STANDARD_ERRORS = 4.5
@@ -35,18 +39,22 @@ def background_means(records: DataFrame) -> list[float] | None:
 
 
 def _with_tree_impacts(features: DataFrame, scaler: Scaler, trees: list[Leaves], zero_on_failure: bool) -> DataFrame:
-    @F.pandas_udf(IMPACT_SCHEMA)
-    def shapley_values(*columns: pd.Series) -> pd.DataFrame:
-        z = standardised(columns, scaler)
+    def explain(z: np.ndarray) -> np.ndarray:
         try:
-            return pd.DataFrame(sum(tree_impacts(tree, z) for tree in trees), columns=IMPACTS)
+            return shapley_values(trees, z)
         except (ArithmeticError, MemoryError, ValueError):
             if not zero_on_failure:
                 raise
             log.exception("explaining failed, so %d predictions get impacts of 0", len(z))
-            return pd.DataFrame(np.full_like(z, np.nan), columns=IMPACTS)
+            return np.full_like(z, np.nan)
+
+    @F.pandas_udf(IMPACT_SCHEMA)
+    def tree_impacts(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        for several in batched(batches, _BATCHES_AT_ONCE):
+            z = np.concatenate([standardised(columns, scaler) for columns in several])
+            yield pd.DataFrame(explain(z), columns=IMPACTS)
 
-    return features.withColumn("_trees", shapley_values(*FEATURES))
+    return features.withColumn("_trees", tree_impacts(*FEATURES))
 
 
 def with_explanation(
@@ -72,8 +80,8 @@ def with_explanation(
         scored = _with_tree_impacts(scored, model.scaler, leaves, zero_on_failure)
         impacts = {impact: f"{linear} + _trees.{impact}" for impact, linear in impacts.items()}
     if zero_on_failure:
-        scored = project(scored, "*", _failed=f"coalesce(isnan({total(impacts.values())}), TRUE)")
-        impacts = {impact: f"IF(_failed, 0D, {value})" for impact, value in impacts.items()}
+        scored = project(scored, "*", _is_explained=is_present(total(impacts.values())))
+        impacts = {impact: f"IF(_is_explained, {value}, 0D)" for impact, value in impacts.items()}
     return project(scored, *features.columns, PREDICTION, base_value=literal(base_value), **impacts)
 
 

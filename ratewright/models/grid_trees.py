@@ -23,9 +23,11 @@ from ratewright.models.model import NODE_TYPE, Model
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.quantiles import cut_points
 from ratewright.operators.scaling import Scaler
-from ratewright.schema import FEATURES, TARGET
+from ratewright.schema import FEATURES, INDICATORS, TARGET
 
 GROWERS = {"random_forest": grow_forest, "boosted_trees": grow_boosted}
+CELL_LIMIT = 2**23
+DEPTH_LIMIT = 10
 
 _GROWN_NODES = (
     "model_no int, intercept double, tree_no int, node_no int, is_leaf boolean, feature_no int, bin int, "
@@ -33,6 +35,12 @@ _GROWN_NODES = (
 )
 
 
+def fits_in_a_task(parameters: Mapping[str, float]) -> bool:
+    """Whether these hyperparameters keep the cells and a tree's nodes within a task's memory, for any records."""
+    most_cells = 2 ** len(INDICATORS) * parameters["max_bins"] ** (len(FEATURES) - len(INDICATORS))
+    return most_cells <= CELL_LIMIT and parameters["max_depth"] <= DEPTH_LIMIT
+
+
 def _bin_number(value: str, cuts: np.ndarray, first: int = 0) -> str:
     """The number of ``cuts`` below a value, by binary search."""
     if not len(cuts):
@@ -44,16 +52,15 @@ def _bin_number(value: str, cuts: np.ndarray, first: int = 0) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Grid:
-    """The points at which trees may split each feature.
-
-    Five features are 0 or 1, so there are at most 32 * max_bins³ cells: a million with the default of 32 bins.
-    """
+    """The points at which trees may split each feature."""
 
     cuts: Mapping[str, np.ndarray]
 
     @classmethod
     def fit(cls, records: DataFrame, max_bins: int) -> Grid:
-        return cls(cut_points(records, FEATURES, max_bins))
+        numbers = cut_points(records, [name for name in FEATURES if name not in INDICATORS], max_bins)
+        # Only the greater value of an indicator lies above 0, whether or not it has been standardised.
+        return cls({name: np.zeros(1) for name in FEATURES} | numbers)
 
     def cells(self, records: DataFrame, *keys: str) -> DataFrame:
         """For each group of ``keys``, the occupied cells with their number of ``records`` and ``mean`` target."""

@@ -1,6 +1,8 @@
 """Growing regression trees on the cells of a feature grid. This runs inside tasks.
 
-Under squared error, a cell's number of records and their mean target tell a tree all that the records would.
+Under squared error, a cell's number of records and their mean target tell a tree all that the records would. The
+cells are laid out as a matrix, with some features along its rows and the others along its columns. A node is then
+a set of rows and a set of columns, and the histograms of a whole level are two matrix products.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ import pandas as pd
 
 from ratewright.schema import FEATURES
 
-# Features are counted together while their bins have at most this many combinations, which saves passes.
-_BUNDLE_SIZE = 2048
+_ALONG_COLUMNS = np.isin(FEATURES, ("bmi", "children"))
 # A split must improve on its node by this share, which rounding errors alone never do.
 _LEAST_GAIN = 1e-12
 # What boosting adds to a leaf's number of records, to pull leaves with few of them towards 0.
@@ -21,78 +22,86 @@ _BOOSTING_L2 = 1.0
 
 
 class Cells:
-    """The occupied cells of a grid, with every split that a tree can make on them."""
+    """The occupied cells of a grid, with every split that a tree can make on them.
+
+    Split s sends a cell left if its bin of feature ``split_feature[s]`` is at most ``split_bin[s]``.
+    """
 
     def __init__(self, cells: pd.DataFrame) -> None:
         # Cells arrive in any order, and the random draws must not depend on it.
-        cells = cells.sort_values(list(FEATURES))
+        cells = cells.sort_values(["records", *FEATURES])
         self.count, self.mean = cells["records"].to_numpy(), cells["mean"].to_numpy()
-        self.bins = np.ascontiguousarray(cells[list(FEATURES)].to_numpy(np.uint8))
-        sizes = self.bins.max(axis=0).astype(int) + 1
-        # Split s sends a cell left if its bin of split_feature[s] is at most split_bin[s].
+        bins = cells[list(FEATURES)].to_numpy()
+        sizes = bins.max(axis=0) + 1
         self.split_feature = np.repeat(np.arange(len(FEATURES)), sizes)
-        self.split_bin = np.concatenate([np.arange(size, dtype=np.uint8) for size in sizes])
-        bundles: list[list[int]] = [[]]
-        for feature in range(len(FEATURES)):
-            fitting = [bundle for bundle in bundles if sizes[[*bundle, feature]].prod() <= _BUNDLE_SIZE]
-            fitting[0].append(feature) if fitting else bundles.append([feature])
-        self._bundles = [self._bundle(features, sizes[features]) for features in bundles]
-
-    def _bundle(self, features: list[int], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each cell's combination of these features' bins, and which of their splits send a combination left."""
-        _, example, combination = np.unique(np.ravel_multi_index(self.bins.T[features], sizes), True, True)
-        goes_left = self.bins[example][:, self.split_feature] <= self.split_bin
-        return combination, (goes_left & np.isin(self.split_feature, features)).astype(float)
-
-    def left_sums(self, node: np.ndarray, nodes: int, amounts: Sequence[np.ndarray]) -> np.ndarray:
-        """For each amount, node and split, the sum over the node's cells that the split sends left."""
-        sums = np.zeros((len(amounts), nodes, len(self.split_bin)))
-        for combination, goes_left in self._bundles:
-            slot = node * len(goes_left) + combination
-            for number, amount in enumerate(amounts):
-                sums[number] += np.bincount(slot, amount, nodes * len(goes_left)).reshape(nodes, -1) @ goes_left
-        return sums
+        self.split_bin = np.concatenate([np.arange(size) for size in sizes])
+        # For rows and for columns: each cell's place, and which splits send a whole row or column to one side.
+        places, self.to_left, self.to_right = [], [], []
+        for along in (~_ALONG_COLUMNS, _ALONG_COLUMNS):
+            combination = np.ravel_multi_index(bins.T[along], sizes[along])
+            _, example, place = np.unique(combination, return_index=True, return_inverse=True)
+            is_left = bins[example][:, self.split_feature] <= self.split_bin
+            places.append(place)
+            self.to_left.append((is_left & along[self.split_feature]).astype(float))
+            self.to_right.append((~is_left & along[self.split_feature]).astype(float))
+        self._amounts = np.zeros((2, *map(len, self.to_left)))
+        self.place = np.ravel_multi_index(places, self._amounts.shape[1:])
+
+    def amounts(self, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """The matrices of the cells' weights and weighted targets, valid until the next call."""
+        for matrix, values in zip(self._amounts, (weight, weight * target), strict=True):
+            matrix.reshape(-1)[self.place] = values
+        return self._amounts
+
+
+def _histograms(amounts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+    """For each amount and node, the node's sum in each row, and its sum in each column."""
+    return [(columns @ amounts.mT) * rows, (rows @ amounts) * columns]
 
 
 def grow_tree(
     cells: Cells,
-    weight: np.ndarray,
-    target: np.ndarray,
+    amounts: np.ndarray,
     max_depth: int,
-    features: Iterable[int] = range(len(FEATURES)),
+    features: Sequence[int] = range(len(FEATURES)),
     min_leaf: float = 1,
     l2: float = 0,
 ) -> tuple[pd.DataFrame, np.ndarray]:
-    """The nodes of the greedy tree for a weighted ``target``, and its prediction for every cell.
-
-    Node n has the children 2n + 1 and 2n + 2. The cells of a leaf move down to the left until the last level.
-    """
-    allowed = np.isin(cells.split_feature, list(features))
-    everything = np.flatnonzero(cells.split_feature == 0)[-1]
-    amounts = (weight.astype(float), weight * target)
-    row_start = np.arange(0, cells.bins.size, len(FEATURES))
-    node, exists = np.zeros(len(weight), np.intp), np.array([True])
-    whole, levels = np.sum(amounts, axis=1)[:, None], []
-
-    def merit(sums: np.ndarray) -> np.ndarray:
-        return sums[1] ** 2 / np.maximum(sums[0] + l2, 1)
-
-    for depth in range(max_depth):
-        left = cells.left_sums(node, 2**depth, amounts)
-        right = whole[:, :, None] - left
-        merits = (merit(left) + merit(right)) * (allowed & (np.minimum(left[0], right[0]) >= max(min_leaf, 1)))
-        splits = exists & (merits.max(axis=1) > merit(whole) * (1 + _LEAST_GAIN))
-        best = np.where(splits, merits.argmax(axis=1), everything)
-        levels.append((exists, splits, best, *whole))
-        node = 2 * node + (cells.bins.take(row_start + cells.split_feature[best][node]) > cells.split_bin[best][node])
-        whole = np.stack([side[:, np.arange(2**depth), best] for side in (left, right)], axis=2).reshape(2, -1)
-        exists = splits.repeat(2)
-    levels.append((exists, np.zeros_like(exists), np.full(len(exists), everything), *whole))
-    exists, splits, best, cover, total = map(np.concatenate, zip(*levels, strict=True))
-    value, number = total / np.maximum(cover + l2, 1), np.arange(len(exists))
-    columns = {"node_no": number, "is_leaf": ~splits, "value": value, "cover": cover}
-    columns |= {"feature_no": cells.split_feature[best], "bin": cells.split_bin[best]}
-    return pd.DataFrame({name: column[exists] for name, column in columns.items()}), value[2**max_depth - 1 + node]
+    """The nodes of the greedy tree, where n has the children 2n + 1 and 2n + 2, and its prediction for each cell."""
+
+    def value(sums: np.ndarray) -> np.ndarray:
+        return sums[1] / np.maximum(sums[0] + l2, 1)
+
+    allowed = np.isin(cells.split_feature, features)
+    inside = [np.ones((1, size)) for size in amounts.shape[1:]]
+    histograms = _histograms(amounts, *inside)
+    number, whole = np.array([0]), histograms[0].sum(axis=2)
+    nodes, leaves = [], []
+    for depth in range(max_depth + 1):
+        splits, best = np.zeros(len(number), bool), np.zeros(len(number), int)
+        if depth < max_depth:
+            left = histograms[0] @ cells.to_left[0] + histograms[1] @ cells.to_left[1]
+            right = whole[:, :, None] - left
+            usable = allowed & (np.minimum(left[0], right[0]) >= max(min_leaf, 1))
+            merits = (left[1] * value(left) + right[1] * value(right)) * usable
+            splits, best = merits.max(axis=1) > whole[1] * value(whole) * (1 + _LEAST_GAIN), merits.argmax(axis=1)
+        nodes.append((number, ~splits, cells.split_feature[best], cells.split_bin[best], value(whole), whole[0]))
+        leaves.append((inside[0][~splits] * value(whole)[~splits, None], inside[1][~splits]))
+        if not splits.any():
+            break
+        best = best[splits]
+        lefts = [part[splits] * (1 - away.T[best]) for part, away in zip(inside, cells.to_right, strict=True)]
+        rights = [part[splits] * (1 - away.T[best]) for part, away in zip(inside, cells.to_left, strict=True)]
+        inside = [np.vstack(sides) for sides in zip(lefts, rights, strict=True)]
+        number = np.concatenate([2 * number[splits] + 1, 2 * number[splits] + 2])
+        whole = np.hstack([left[:, splits, best], right[:, splits, best]])
+        if depth + 1 < max_depth:
+            pairs = zip(histograms, _histograms(amounts, *lefts), strict=True)
+            histograms = [np.hstack([of_left, of_parent[:, splits] - of_left]) for of_parent, of_left in pairs]
+    leaf_rows, leaf_columns = map(np.vstack, zip(*leaves, strict=True))
+    names = ("node_no", "is_leaf", "feature_no", "bin", "value", "cover")
+    table = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*nodes, strict=True)), strict=True)))
+    return table, (leaf_rows.T @ leaf_columns).take(cells.place)
 
 
 def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
@@ -100,9 +109,10 @@ def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[s
     trees = []
     for number in tree_numbers:
         weight = np.random.default_rng([parameters["random_state"], number]).poisson(cells.count)
-        nodes, _ = grow_tree(cells, weight if weight.any() else cells.count, cells.mean, parameters["max_depth"])
-        trees.append(nodes.assign(tree_no=number, value=nodes["value"] / parameters["n_estimators"]))
-    return pd.concat(trees).assign(intercept=0.0)
+        amounts = cells.amounts(weight if weight.any() else cells.count, cells.mean)
+        trees.append(grow_tree(cells, amounts, parameters["max_depth"])[0].assign(tree_no=number))
+    forest = pd.concat(trees, ignore_index=True)
+    return forest.assign(intercept=0.0, value=forest["value"] / parameters["n_estimators"])
 
 
 def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
@@ -111,13 +121,12 @@ def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[
     intercept = np.average(cells.mean, weights=cells.count)
     residual, rate = cells.mean - intercept, parameters["learning_rate"]
     features_per_tree = max(int(parameters["colsample_bytree"] * len(FEATURES)), 1)
+    limits = {"max_depth": parameters["max_depth"], "min_leaf": parameters["min_child_weight"], "l2": _BOOSTING_L2}
     trees = []
     for number in tree_numbers:
-        weight = random.binomial(cells.count, parameters["subsample"])
-        features = random.choice(len(FEATURES), features_per_tree, replace=False)
-        nodes, step = grow_tree(
-            cells, weight, residual, parameters["max_depth"], features, parameters["min_child_weight"], _BOOSTING_L2
-        )
+        amounts = cells.amounts(random.binomial(cells.count, parameters["subsample"]), residual)
+        nodes, step = grow_tree(cells, amounts, features=random.permutation(len(FEATURES))[:features_per_tree], **limits)
         residual -= rate * step
-        trees.append(nodes.assign(tree_no=number, value=nodes["value"] * rate))
-    return pd.concat(trees).assign(intercept=intercept)
+        trees.append(nodes.assign(tree_no=number))
+    ensemble = pd.concat(trees, ignore_index=True)
+    return ensemble.assign(intercept=intercept, value=ensemble["value"] * rate)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+from operator import iadd, iand
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +15,10 @@ import pyarrow as pa
 from ratewright.schema import FEATURES
 
 _WORD = 64
-_LEAVES_AT_ONCE = 64 * _WORD
+# Scoring takes this many leaves and rows at once, so that its work fits in a core's cache.
+_LEAVES_AT_ONCE = 128 * _WORD
+_ROWS_AT_ONCE = 120
+_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss((len(FEATURES) + 1) // 2)
 
 
 class Leaves(NamedTuple):
@@ -25,11 +32,20 @@ class Leaves(NamedTuple):
     high: np.ndarray
     share: np.ndarray
 
-    def intervals(self, feature: int) -> tuple[np.ndarray, np.ndarray]:
-        """The upper ends of the intervals into which the leaves cut a feature, and which leaves admit each."""
-        ends = np.unique(np.concatenate([self.low[:, feature], self.high[:, feature], [np.inf]]))
-        ends = ends[ends > -np.inf]
-        return ends, (self.low[:, feature] < ends[:, None]) & (ends[:, None] <= self.high[:, feature])
+    def ends(self, feature: int) -> np.ndarray:
+        """The upper ends of the intervals into which the leaves cut a feature."""
+        return np.unique(np.concatenate([self.low[:, feature], self.high[:, feature], [np.inf]]))
+
+    def admits(self, feature: int, values: np.ndarray) -> np.ndarray:
+        """For each value of a feature and each leaf, whether the value lets a row reach the leaf."""
+        return (self.low[:, feature] < values[:, None]) & (values[:, None] <= self.high[:, feature])
+
+
+class _Column(NamedTuple):
+    """A feature of many rows: its distinct values, and for each row the place of its own among them."""
+
+    values: np.ndarray
+    codes: np.ndarray
 
 
 def leaves_by_tree(stored_nodes: pa.StructArray) -> list[Leaves]:
@@ -60,14 +76,15 @@ class LeafMasks:
     """
 
     def __init__(self, leaves: Leaves) -> None:
-        self.ends, admitted = zip(*map(leaves.intervals, range(len(FEATURES))), strict=True)
+        self.ends = [leaves.ends(feature) for feature in range(len(FEATURES))]
+        admitted = (leaves.admits(feature, ends) for feature, ends in enumerate(self.ends))
         self.masks = [np.packbits(bits, axis=1, bitorder="little").view("<u8") for bits in admitted]
         # A word without a bit picks the extra column of zeros.
         self.values = np.pad(leaves.value.reshape(-1, _WORD), ((0, 0), (0, 1))).ravel()
 
     @classmethod
     def covering(cls, trees: list[Leaves]) -> list[LeafMasks]:
-        """Masks for all leaves of the trees, in groups that fit a core's cache. Padding leaves admit nothing."""
+        """Masks for all leaves of the trees, in groups. Padding leaves admit nothing."""
 
         def padded(part: np.ndarray) -> np.ndarray:
             return np.concatenate([part, np.zeros((-len(part) % _WORD, *part.shape[1:]))])
@@ -77,11 +94,13 @@ class LeafMasks:
         return [cls(Leaves(*(part[start : start + _LEAVES_AT_ONCE] for part in parts))) for start in starts]
 
     def leaf_sums(self, z: np.ndarray) -> np.ndarray:
-        reached = self.masks[0][self.ends[0].searchsorted(z[:, 0])]
-        for feature in range(1, len(FEATURES)):
-            reached &= self.masks[feature][self.ends[feature].searchsorted(z[:, feature])]
-        leaf = np.bitwise_count(reached - 1) + np.arange(0, len(self.values), _WORD + 1)
-        return self.values[leaf].sum(axis=1)
+        intervals = np.array([ends.searchsorted(column) for ends, column in zip(self.ends, z.T, strict=True)])
+        word_starts, sums = np.arange(0, len(self.values), _WORD + 1), np.empty(len(z))
+        for start in range(0, len(z), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            reached = reduce(iand, (mask.take(at, axis=0) for mask, at in zip(self.masks, intervals[:, rows])))
+            sums[rows] = self.values.take(np.bitwise_count(reached - 1) + word_starts).sum(axis=1)
+        return sums
 
 
 def _leaf_impacts(value: np.ndarray, share: np.ndarray, admits: np.ndarray) -> np.ndarray:
@@ -91,23 +110,47 @@ def _leaf_impacts(value: np.ndarray, share: np.ndarray, admits: np.ndarray) -> n
     known, else ``share``. The Shapley values of a product are integrals of polynomials (Owen, 1972), which
     Gauss-Legendre quadrature gives exactly.
     """
-    points, weights = np.polynomial.legendre.leggauss((len(FEATURES) + 1) // 2)
-    factors = share + np.multiply.outer((points + 1) / 2, admits - share)
+    factors = share + np.multiply.outer((_POINTS + 1) / 2, admits - share)
     others = factors.prod(axis=2, keepdims=True) / factors
-    return value[:, None] * (admits - share) * np.tensordot(weights / 2, others, axes=1)
-
-
-def tree_impacts(leaves: Leaves, z: np.ndarray) -> np.ndarray:
-    """One tree's exact Shapley values for each row, an absent feature averaging both children by cover.
-
-    Rows in the same intervals are worked out once, and so is each pattern of admitted features at a leaf.
+    return value[:, None] * (admits - share) * np.tensordot(_WEIGHTS / 2, others, axes=1)
+
+
+def _cells(cuts: Sequence[np.ndarray], columns: Sequence[_Column]) -> tuple[np.ndarray, list[_Column]]:
+    """Merge the rows that lie between the same ``cuts``. Gives each row's cell, and the cells' upper corners."""
+    key, corners = 0, []
+    for ends, (values, codes) in zip(cuts, columns, strict=True):
+        occupied, interval = np.unique(ends.searchsorted(values), return_inverse=True)
+        key = key * len(occupied) + interval.take(codes)
+        corners.append(ends[occupied])
+    cell_of_row, keys = pd.factorize(key)
+    return cell_of_row, list(map(_Column, corners, np.unravel_index(keys, [len(values) for values in corners])))
+
+
+def _tree_impacts(tree: Leaves, columns: Sequence[_Column]) -> np.ndarray:
+    used = np.flatnonzero((tree.share < 1).any(axis=0)).tolist()
+    cell_of_row, cells = _cells([tree.ends(feature) for feature in used], [columns[feature] for feature in used])
+    refusals = sum(
+        (~tree.admits(feature, values).T * np.uint8(1 << feature))[:, codes]
+        for feature, (values, codes) in zip(used, cells, strict=True)
+    )
+    case_of_pair, cases = pd.factorize((refusals + (np.arange(len(tree.value))[:, None] << len(FEATURES))).ravel())
+    leaf, admits = cases >> len(FEATURES), ~cases[:, None] >> np.arange(len(FEATURES)) & 1
+    impacts = _leaf_impacts(tree.value[leaf], tree.share[leaf], admits)
+    by_cell = reduce(iadd, (impacts.take(of_leaf, axis=0) for of_leaf in case_of_pair.reshape(refusals.shape)))
+    return by_cell.take(cell_of_row, axis=0)
+
+
+def shapley_values(trees: Sequence[Leaves], z: np.ndarray) -> np.ndarray:
+    """The trees' exact Shapley values for each row, an absent feature averaging both children by cover.
+
+    Work is shared at three levels: by rows that no tree tells apart, by those that one tree doesn't, and by those
+    of whose features a leaf admits the same.
     """
-    ends, admitted = zip(*map(leaves.intervals, range(len(FEATURES))), strict=True)
-    intervals = [cuts.searchsorted(column) for cuts, column in zip(ends, z.T, strict=True)]
-    cell_of_row, cells = pd.factorize(np.ravel_multi_index(intervals, [len(cuts) for cuts in ends]))
-    cell_intervals = np.unravel_index(cells, [len(cuts) for cuts in ends])
-    patterns = sum(admitted[feature][interval] * np.uint8(1 << feature) for feature, interval in enumerate(cell_intervals))
-    case_of_pair, cases = pd.factorize((patterns.T + (np.arange(len(leaves.value))[:, None] << len(FEATURES))).ravel())
-    leaf, admits = cases >> len(FEATURES), cases[:, None] >> np.arange(len(FEATURES)) & 1
-    impacts = _leaf_impacts(leaves.value[leaf], leaves.share[leaf], admits)
-    return impacts.take(case_of_pair.reshape(-1, len(cells)), axis=0).sum(axis=0).take(cell_of_row, axis=0)
+    all_leaves = Leaves(*map(np.concatenate, zip(*trees, strict=True)))
+    columns = [_Column(*np.unique(column, return_inverse=True)) for column in z.T]
+    cell_of_row, cells = _cells([all_leaves.ends(feature) for feature in range(len(FEATURES))], columns)
+    impacts = np.zeros((cell_of_row.max() + 1, len(FEATURES)))
+    for tree in trees:
+        if len(tree.value) > 1:
+            impacts += _tree_impacts(tree, cells)
+    return impacts[cell_of_row]

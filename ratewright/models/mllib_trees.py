@@ -1,0 +1,60 @@
+"""Tree models from MLlib, for hyperparameters whose grid or depth would be too much for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from ratewright.functions.sql import literal
+from ratewright.models.model import NODE_TYPE, Model
+from ratewright.operators.frames import project
+from ratewright.operators.scaling import Scaler
+from ratewright.schema import FEATURES, TARGET
+from ratewright.session import scratch_folder
+
+
+def _estimator(family: str, parameters: Mapping[str, float]) -> RandomForestRegressor | GBTRegressor:
+    shared = {
+        "labelCol": TARGET,
+        "maxDepth": parameters["max_depth"],
+        "maxBins": parameters["max_bins"],
+        "seed": parameters["random_state"],
+    }
+    if family == "random_forest":
+        return RandomForestRegressor(numTrees=parameters["n_estimators"], featureSubsetStrategy="all", **shared)
+    return GBTRegressor(
+        maxIter=parameters["n_estimators"],
+        # MLlib's trees learn twice the residual.
+        stepSize=parameters["learning_rate"] / 2,
+        subsamplingRate=parameters["subsample"],
+        featureSubsetStrategy=str(float(parameters["colsample_bytree"])),
+        minInstancesPerNode=parameters["min_child_weight"],
+        **shared,
+    )
+
+
+def fit_with_mllib(records: DataFrame, family: str, parameters: Mapping[str, float], scaler: Scaler) -> Model:
+    """Fit on the standardised records, and convert the node table that MLlib saves to the stored layout."""
+    saved = scratch_folder(records.sparkSession, "mllib-model")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(scaler.transform(records))
+    fitted = _estimator(family, parameters).fit(vectors)
+    fitted.save(saved.path)
+    divisor = fitted.getNumTrees if family == "random_forest" else 1
+    splits = {
+        "feature_no": "split.featureIndex",
+        "threshold": "split.leftCategoriesOrThreshold[0]",
+        "left_no": "leftChild",
+        "right_no": "rightChild",
+    }
+    nodes = project(
+        records.sparkSession.read.parquet((saved / "data").path).selectExpr("treeID", "nodeData.*"),
+        tree_no="treeID",
+        node_no="id",
+        **{name: f"IF(leftChild < 0, NULL, {value})" for name, value in splits.items()},
+        leaf_value=f"IF(leftChild < 0, prediction * {literal(fitted.treeWeights)}[treeID] / {divisor}, NULL)",
+        cover="impurityStats[0]",
+    )
+    return Model(family, scaler, 0.0, nodes=nodes.toArrow().to_struct_array().combine_chunks().cast(NODE_TYPE))

@@ -10,11 +10,12 @@ from operator import add
 from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import content_hash, fold_number, row_hash
+from ratewright.models.grid_trees import Grid, fit_tree_models, fits_in_a_task
 from ratewright.models.linear import SOLVERS, fit_linear
+from ratewright.models.mllib_trees import fit_with_mllib
 from ratewright.models.model import Model
 from ratewright.models.moments import COLUMNS, Moments, aggregate_moments
 from ratewright.models.scoring import with_routed_prediction
-from ratewright.models.trees import Grid, fit_tree_models
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.scaling import Scaler
 from ratewright.schema import FEATURES, ID
@@ -45,6 +46,8 @@ class TrainingSet:
     def fit(self, family: str, parameters: Mapping[str, float]) -> Model:
         if family in SOLVERS:
             return fit_linear(self.moments, family, parameters)
+        if not fits_in_a_task(parameters):
+            return fit_with_mllib(self.records, family, parameters, self.moments.scaler)
         grid = Grid.fit(self.records, parameters["max_bins"])
         cells = project(grid.cells(self.records), "*", model_no="0")
         return fit_tree_models(cells, 1, grid, family, parameters, self.moments.scaler)[0]
@@ -61,9 +64,10 @@ def _linear_models_by_fold(records: DataFrame, settings: Settings) -> dict[int,
 
 
 def _tree_models_by_fold(records: DataFrame, settings: Settings) -> dict[int, Model]:
+    if not fits_in_a_task(settings.parameters):
+        others = {fold: TrainingSet.of(records.where(f"fold_no <> {fold}")) for fold in range(settings.folds)}
+        return {fold: data.fit(settings.family, settings.parameters) for fold, data in others.items()}
     grid = Grid.fit(records, settings.parameters["max_bins"])
-    if not grid.cuts:
-        return {}
     other_folds = f"explode(array_remove(sequence(0, {settings.folds - 1}), fold_no))"
     shared = project(grid.cells(records, "fold_no"), "*", model_no=other_folds)
     cells = aggregate(shared, "model_no", *FEATURES, records="sum(records)", mean="sum(mean * records) / sum(records)")

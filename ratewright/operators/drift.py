@@ -5,14 +5,14 @@ All columns are binned in one pass, and only their counts are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from ratewright.functions.bins import BINS, MISSING, OUTSIDE, bin_number, lower_edge, outer_edges, psi
-from ratewright.functions.sql import array, literal, typed
+from ratewright.functions.bins import BINS, MISSING, OUTSIDE, bin_number, edges, edges_of, psi
+from ratewright.functions.sql import array, first_match, literal, quoted, typed
 from ratewright.operators.capping import cap_outliers
 from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import aggregate, project, union_all, unpivot
@@ -23,7 +23,19 @@ from ratewright.schema import FEATURES, ID
 # From this PSI up to the alert threshold, drift is called moderate.
 MODERATE_PSI = 0.1
 
-_COUNTS = array(f"count_if(bin = {number})" for number in range(BINS))
+_DESCRIBE_BIN = {
+    "total": "sum(value)",
+    "distances": "sum(distance)",
+    "squares": "sum(distance * distance)",
+    "least": "min(value)",
+    "greatest": "max(value)",
+}
+_DESCRIBE_COLUMN = {
+    "mean": "sum(total) / sum(n)",
+    "variance": "try_divide(sum(squares) - sum(distances) * sum(distances) / sum(n), sum(n) - 1)",
+    "least": "min(least)",
+    "greatest": "max(greatest)",
+}
 
 
 class Histogram(NamedTuple):
@@ -47,28 +59,40 @@ def is_drifted(threshold: float) -> str:
     return f"(psi >= {literal(threshold)})"
 
 
-def _edges_by_column(spans: Mapping[str, Span]) -> tuple[str, str]:
-    edges = [outer_edges(literal(span.minimum), literal(span.maximum)) for span in spans.values()]
-    lows, highs = array(low for low, _ in edges), array(high for _, high in edges)
-    return f"CAST({lows} AS array<double>)[column_no]", f"CAST({highs} AS array<double>)[column_no]"
+def _counts(condition: str = "TRUE") -> str:
+    return array(f"sum(IF(bin = {number} AND {condition}, n, 0))" for number in range(BINS))
 
 
-def _with_bin(values: DataFrame, low: str, high: str) -> DataFrame:
-    return project(project(values, "*", low=low, high=high), "*", bin=bin_number("value", "low", "high"))
+def _of_column(values: Iterable[Any], kind: str) -> str:
+    """Of one value per column, the one that belongs to the row's ``column_no``."""
+    return f"{typed(list(values), f'array<{kind}>')}[column_no]"
 
 
-def count_bins(frame: DataFrame, spans: Mapping[str, Span], *keys: str, **also: str) -> DataFrame:
-    """One row per group of ``keys`` and column of ``spans``, called ``feature``.
+def count_bins(frame: DataFrame, spans: Mapping[str, Span], *keys: str, describe: bool = False) -> DataFrame:
+    """One row per group of ``keys`` and column of ``spans``, which ``feature`` names.
 
-    It has the bin ``counts``, the number of ``records``, how many values were ``missing`` or ``outside`` the span,
-    and the aggregates of ``value`` named in ``also``. Without keys, even an empty frame gives each column a row.
+    It has the bin ``counts``, the number of ``records``, and how many values were ``missing`` or ``outside`` the
+    span. Without keys, even an empty frame gives each column a row. For columns without missing values,
+    ``describe`` adds their ``mean``, sample ``variance``, ``least`` and ``greatest`` in the same pass.
     """
-    values = _with_bin(unpivot(frame, spans, *keys), *_edges_by_column(spans))
+    numbers = array(bin_number(quoted(name), list(map(literal, edges_of(*span)))) for name, span in spans.items())
+    kept = [*keys, *map(quoted, spans)] if describe else keys
+    binned = frame.selectExpr(*kept, f"posexplode(CAST({numbers} AS array<int>)) AS (column_no, bin)")
+    per_bin = {"n": "count(*)"}
+    per_column = {"feature": _of_column(spans, "string"), "counts": _counts(), "records": "sum(n)"}
+    per_column |= {"missing": f"sum(IF(bin = {MISSING}, n, 0))", "outside": f"sum(IF(bin = {OUTSIDE}, n, 0))"}
+    if describe:
+        value = first_match(((f"column_no = {number}", quoted(name)) for number, name in enumerate(spans)), "0D")
+        # Distances from the span's start keep the digits of a small variance around a large mean.
+        distance = f"({value} - {_of_column((span.minimum for span in spans.values()), 'double')})"
+        binned = project(binned, *keys, "column_no", "bin", value=value, distance=distance)
+        per_bin |= _DESCRIBE_BIN
+        per_column |= _DESCRIBE_COLUMN
+    bins = aggregate(binned, *keys, "column_no", "bin", **per_bin)
     if not keys:
-        values = union_all([values, project(frame.sparkSession.range(0, len(spans), 1, 1), column_no="int(id)")])
-    dropped = {"missing": f"count_if(bin = {MISSING})", "outside": f"count_if(bin = {OUTSIDE})"}
-    feature = f"{typed(list(spans), 'array<string>')}[column_no]"
-    return aggregate(values, *keys, "column_no", feature=feature, counts=_COUNTS, records="count(bin)", **dropped, **also)
+        every_column = project(frame.sparkSession.range(0, len(spans), 1, 1), column_no="int(id)", n="0L")
+        bins = union_all([bins, every_column])
+    return aggregate(bins, *keys, "column_no", **per_column)
 
 
 def fit_baseline(frame: DataFrame, spans: Mapping[str, Span]) -> Baseline:
@@ -84,25 +108,24 @@ def training_baseline(records: DataFrame) -> Baseline:
 
 def with_psi(counted: DataFrame, baseline: Baseline) -> DataFrame:
     """Add ``baseline_counts`` and ``psi`` to the rows that ``count_bins`` gave for the baseline's spans."""
-    expected = f"{typed([histogram.counts for histogram in baseline.values()], 'array<array<bigint>>')}[column_no]"
-    return project(project(counted, "*", baseline_counts=expected), "*", psi=psi("baseline_counts", "counts"))
+    expected = _of_column((histogram.counts for histogram in baseline.values()), "array<bigint>")
+    return project(counted, "*", baseline_counts=expected, psi=psi("baseline_counts", "counts"))
 
 
-def drift_scores(new: DataFrame, baseline: Baseline, *keys: str, **also: str) -> DataFrame:
+def drift_scores(new: DataFrame, baseline: Baseline, *keys: str, describe: bool = False) -> DataFrame:
     """The rows of ``count_bins`` for the ``new`` data, each with its ``psi`` against the baseline."""
-    return with_psi(count_bins(new, spans_of(baseline), *keys, **also), baseline)
+    return with_psi(count_bins(new, spans_of(baseline), *keys, describe=describe), baseline)
 
 
 def aligned_histograms(new: DataFrame, baseline: Baseline) -> DataFrame:
     """One row per feature and bin, with its edges and its count in the baseline and in the ``new`` data."""
-    low, high = _edges_by_column(spans_of(baseline))
-    bins = drift_scores(new, baseline).selectExpr("*", "posexplode(counts) AS (bin_no, new_count)")
+    bin_edges = _of_column((edges_of(*histogram.span) for histogram in baseline.values()), "array<double>")
     return project(
-        bins,
+        drift_scores(new, baseline).selectExpr("*", "posexplode(counts) AS (bin_no, new_count)"),
         "feature",
         "bin_no",
-        lower_edge=lower_edge("bin_no", low, high),
-        upper_edge=f"IF(bin_no = {BINS - 1}, {high}, {lower_edge('(bin_no + 1)', low, high)})",
+        lower_edge=f"{bin_edges}[bin_no]",
+        upper_edge=f"{bin_edges}[bin_no + 1]",
         baseline_count="baseline_counts[bin_no]",
         new_count="new_count",
     )
@@ -127,19 +150,19 @@ def drift_within_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     The edges travel to the records, so no group is ever gathered. Groups that lack either side give no rows.
     """
-    lows, highs = zip(*(outer_edges(f"min({feature})", f"max({feature})") for feature in FEATURES), strict=True)
-    edges = aggregate(old, key, lows=array(lows), highs=array(highs))
+    own_edges = aggregate(old, key, edges=array(edges(f"min({name})", f"max({name})") for name in FEATURES))
     sides = (project(frame, key, ID, *FEATURES, is_new=flag) for frame, flag in ((old, "FALSE"), (new, "TRUE")))
-    values = unpivot(lookup_join(union_all(sides), edges, [key], ID), FEATURES, key, "is_new", "lows", "highs")
-    binned = _with_bin(values, "lows[column_no]", "highs[column_no]")
+    values = unpivot(lookup_join(union_all(sides), own_edges, [key], ID), FEATURES, key, "is_new", "edges")
+    own_bin = bin_number("value", [f"own[{number}]" for number in range(BINS + 1)])
+    binned = project(values, key, "is_new", "column_no", own="edges[column_no]", bin=own_bin)
     counted = aggregate(
-        binned,
+        aggregate(binned, key, "is_new", "column_no", "bin", n="count(*)"),
         key,
         "column_no",
-        baseline_rows="count_if(NOT is_new)",
-        new_rows="count_if(is_new)",
-        baseline_counts=array(f"count_if(bin = {number} AND NOT is_new)" for number in range(BINS)),
-        counts=array(f"count_if(bin = {number} AND is_new)" for number in range(BINS)),
+        baseline_rows="sum(IF(is_new, 0, n))",
+        new_rows="sum(IF(is_new, n, 0))",
+        baseline_counts=_counts("NOT is_new"),
+        counts=_counts("is_new"),
     )
     return project(
         counted.where("new_rows > 0"),

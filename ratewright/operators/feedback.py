@@ -26,6 +26,7 @@ def daily_accuracy(posts: DataFrame) -> DataFrame:
     days = aggregate(
         errors, "received_on", posts="count(*)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))", bias="avg(error)"
     )
+    # This window sees one row per calendar day.
     week = "OVER (ORDER BY unix_date(received_on) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"
     return project(days, "*", mae_7d=f"sum(mae * posts) {week} / sum(posts) {week}")
 
@@ -59,7 +60,7 @@ def matched_posts(posts: DataFrame, log: DataFrame) -> DataFrame:
 
 def daily_coverage(posts: DataFrame, log: DataFrame) -> DataFrame:
     """For each day, the share of its predictions that ever got a true charge, and the wait for the first one."""
-    hours = "timestampdiff(MICROSECOND, served_at, min(received_at)) / 3600e6"
+    hours = "CAST(min(received_at) - served_at AS DECIMAL(18, 6)) / 3600D"
     labelled = aggregate(matched_posts(posts, log), "prediction_id", "served_at", n="count(*)", wait=hours)
     calls = union_all([labelled, distinct_calls(log.where(IS_ANSWERED), "served_at")])
     return aggregate(

@@ -14,7 +14,9 @@ from ratewright.operators.frames import aggregate, project
 from ratewright.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
-HOT_SHARE = 0.001
+# A hot key is split into this many parts per core, which evens out their hashing, up to the limit.
+_PARTS_PER_CORE = 8
+_PART_LIMIT = 2000
 
 
 class Salting(NamedTuple):
@@ -29,12 +31,13 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 
 def find_hot_keys(facts: DataFrame, keys: Sequence[str]) -> Salting:
-    """Every key with more than ``HOT_SHARE`` of the rows, from one pass of a fixed-size sketch.
+    """Every key with more than one part's share of the rows, from one pass of a fixed-size sketch.
 
-    The sketch may add keys that are not hot, at most ``1 / HOT_SHARE`` in all; splitting those is harmless.
+    The sketch may add keys that are not hot, at most one per part in all. Splitting those is harmless.
     """
-    hashes = project(facts, key_hash=_key_hash(keys)).freqItems(["key_hash"], HOT_SHARE).first()[0]
-    return Salting(sorted(hashes), facts.sparkSession.sparkContext.defaultParallelism)
+    parts = min(_PARTS_PER_CORE * facts.sparkSession.sparkContext.defaultParallelism, _PART_LIMIT)
+    hashes = project(facts, key_hash=_key_hash(keys)).freqItems(["key_hash"], 1 / parts).first()[0]
+    return Salting(sorted(hashes), parts)
 
 
 def salted_join(

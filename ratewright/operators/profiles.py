@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.json_values import is_object, json_number, json_string, member_texts, parse_object
+from ratewright.functions.json_values import is_object, json_number, json_string, nested_objects
 from ratewright.functions.sql import literal
 from ratewright.operators.drift import Baseline, Histogram, count_bins
 from ratewright.operators.frames import aggregate_to_rows, project, project_once
@@ -25,7 +25,7 @@ Profile = dict[str, dict[str, Any]]
 def profile_features(records: DataFrame, statistics: Mapping[str, OrderStatistics]) -> Profile:
     """Each feature's exact statistics and bin counts, from its ``PROFILE_QUANTILES`` and one more pass."""
     spans = {feature: statistics[feature].span for feature in FEATURES if feature in statistics}
-    counted = count_bins(records, spans, mean="avg(value)", variance="var_samp(value)", std="sqrt(var_samp(value))")
+    counted = project(count_bins(records, spans, describe=True), "*", std="sqrt(variance)")
     rows = {row.feature: row for row in counted.collect()}
     return {
         feature: {
@@ -49,25 +49,24 @@ def baseline_of(profile: Profile) -> Baseline:
 def approximate_profiles(records: DataFrame, key: str, rank_error: float) -> DataFrame:
     """One row per group and feature: exact moments and extremes, and quartiles within ``rank_error``."""
 
-    def percentile(feature: str, place: int, probability: float) -> str:
-        if feature in INDICATORS:
-            return f"double(avg({feature}) > {literal(1 - probability)})"
-        sketch = f"percentile_approx({feature}, {literal(PERCENTILES.values())}, {round(4 / rank_error)})"
-        return f"double({sketch}[{place}])"
+    def of_number(feature: str) -> dict[str, str]:
+        sketch = f"percentile_approx({feature}, {literal(PERCENTILES.values())}, {round(2 / rank_error)})"
+        quartiles = {name: f"{sketch}[{place}]" for place, name in enumerate(PERCENTILES)}
+        return {"std": f"stddev_samp({feature})", "min": f"min({feature})", "max": f"max({feature})", **quartiles}
 
-    rows = (
-        {
-            "feature": literal(feature),
-            "count": "count(*)",
-            "mean": f"avg({feature})",
-            "std": f"stddev_samp({feature})",
-            "min": f"double(min({feature}))",
-            "max": f"double(max({feature}))",
-            **{name: percentile(feature, place, p) for place, (name, p) in enumerate(PERCENTILES.items())},
-        }
-        for feature in FEATURES
-    )
-    return aggregate_to_rows(records, [key], rows)
+    def of_indicator(feature: str) -> dict[str, str]:
+        """Everything about a 0/1 feature follows from its share of ones."""
+        share = f"avg({feature})"
+        quartiles = {name: f"{share} > {literal(1 - probability)}" for name, probability in PERCENTILES.items()}
+        std = f"sqrt(try_divide({share} * (1 - {share}) * count(*), count(*) - 1))"
+        return {"std": std, "min": f"{share} = 1", "max": f"{share} > 0", **quartiles}
+
+    def profile(feature: str) -> dict[str, str]:
+        figures = of_indicator(feature) if feature in INDICATORS else of_number(feature)
+        doubles = {name: f"double({figure})" for name, figure in figures.items()}
+        return {"feature": literal(feature), "count": "count(*)", "mean": f"avg({feature})", **doubles}
+
+    return aggregate_to_rows(records, [key], map(profile, FEATURES))
 
 
 def batch_summaries(records: DataFrame) -> DataFrame:
@@ -106,18 +105,18 @@ def cumulative_profiles(summaries: DataFrame) -> DataFrame:
 
 def parse_profile_documents(runs: DataFrame) -> DataFrame:
     """One row per run and feature of its ``baselines_json``. A member of the wrong JSON type gives null."""
-    documents = project_once(runs.where("baselines_json IS NOT NULL"), "run_id", members=member_texts("baselines_json"))
-    with_meta = project_once(documents, "*", meta=parse_object("members['_meta']", ["row_count", "source"]))
-    described = project(
-        with_meta, "*", row_count=json_number("meta.row_count", "bigint"), source=json_string("meta.source")
-    )
-    features = project(described, "*", feature="explode(array_distinct(map_keys(members)))")
-    entries = project_once(
-        features.where("NOT startswith(feature, '_')"), "*", entry=parse_object("members[feature]", [*STATISTICS, "count"])
-    )
-    figures = {name: json_number(f"entry.{name}") for name in STATISTICS}
-    figures |= {"count": json_number("entry.count", "bigint"), "row_count": "row_count", "source": "source"}
-    return project(entries.where("entry IS NOT NULL"), "run_id", "feature", **figures)
+    profiled = runs.where("baselines_json IS NOT NULL")
+    documents = project_once(profiled, "run_id", entries=nested_objects("baselines_json"))
+    meta = {
+        "row_count": json_number("entries['_meta']['row_count']", "bigint"),
+        "source": json_string("entries['_meta']['source']"),
+    }
+    names = "filter(array_distinct(map_keys(entries)), name -> NOT startswith(name, '_'))"
+    features = f"transform({names}, name -> struct(name AS feature, entries[name] AS entry))"
+    entries = project_once(documents, "*", **meta).selectExpr("*", f"inline({features})").where("entry IS NOT NULL")
+    figures = {name: json_number(f"entry['{name}']") for name in STATISTICS}
+    figures |= {"count": json_number("entry['count']", "bigint"), **{name: name for name in meta}}
+    return project(entries, "run_id", "feature", **figures)
 
 
 def unreadable_profile_documents(runs: DataFrame) -> DataFrame:

@@ -22,9 +22,12 @@ from ratewright.operators.frames import aggregate, expand, project, unpivot
 from ratewright.operators.joins import lookup_join
 from ratewright.operators.ordering import running_totals
 
+_LOG_SCALE = "signum(value) * log1p(abs(value))"
 # First-pass buckets are about 0.1% wide. They need no prior range, and all doubles fit in 1.5 million of them.
-_BUCKET = "floor(signum(value) * log1p(abs(value)) * 1024)"
-# Each later pass cuts a bucket into this many equal slices.
+_BUCKET = f"floor({_LOG_SCALE} * 1024)"
+# Within groups they are wider, so that small groups too have fewer buckets than values.
+_GROUP_BUCKET = f"floor({_LOG_SCALE} * 32)"
+# Each later pass cuts a bucket into this many equal slices or, if it holds no more values, into those.
 _SLICES = 2**16
 
 
@@ -60,21 +63,23 @@ class OrderStatistics:
 
 
 class _Bracket(NamedTuple):
-    """The values of a column from ``low`` to ``high``, which ``before`` smaller values precede."""
+    """The ``size`` values of a column from ``low`` to ``high``, which ``before`` smaller values precede."""
 
     column: str
     low: float
     high: float
     before: int
+    size: int
 
     @property
     def contains(self) -> str:
         return f"{quoted(self.column)} BETWEEN {literal(self.low)} AND {literal(self.high)}"
 
     @property
-    def slice_number(self) -> str:
+    def slice_key(self) -> str:
         share = f"({quoted(self.column)} - {literal(self.low)}) / {literal(self.high - self.low)}"
-        return f"IF({self.contains}, floor({share} * {_SLICES}), NULL)"
+        key = f"floor({share} * {_SLICES})" if self.size > _SLICES else quoted(self.column)
+        return f"IF({self.contains}, double({key}), NULL)"
 
 
 def _count_buckets(values: DataFrame) -> dict[int, pd.DataFrame]:
@@ -90,7 +95,7 @@ def _first_pass(frame: DataFrame, names: Sequence[str], bucket: str) -> dict[str
 def _next_pass(frame: DataFrame, brackets: Sequence[_Bracket]) -> dict[_Bracket, pd.DataFrame]:
     candidates = frame.where(any_of(bracket.contains for bracket in brackets))
     slices = [
-        {"column_no": str(number), "value": f"double({quoted(bracket.column)})", "bucket": bracket.slice_number}
+        {"column_no": str(number), "value": f"double({quoted(bracket.column)})", "bucket": bracket.slice_key}
         for number, bracket in enumerate(brackets)
     ]
     counted = _count_buckets(expand(candidates, [], slices).where("bucket IS NOT NULL"))
@@ -107,7 +112,7 @@ def _narrow(column: str, rank: int, buckets: pd.DataFrame, before: int = 0, slac
         high = low
     elif ends[index] - 1 - rank <= slack:
         low = high
-    return _Bracket(column, low, high, start)
+    return _Bracket(column, low, high, start, int(ends[index]) - start)
 
 
 def _settle(frame: DataFrame, brackets: Mapping[tuple[str, int], _Bracket]) -> dict[tuple[str, int], float]:
@@ -175,7 +180,7 @@ def grouped_quantiles(values: DataFrame, keys: Sequence[str], row_id: str, **qua
     """
     group = f"PARTITION BY {', '.join(keys)}"
     positions = {name: f"({literal(probability)} * (records - 1))" for name, probability in quantiles.items()}
-    bucketed = project(values, *keys, row_id, "value", bucket=_BUCKET)
+    bucketed = project(values, *keys, row_id, "value", bucket=_GROUP_BUCKET)
     buckets = project(
         aggregate(bucketed, *keys, "bucket", n="count(*)"),
         "*",

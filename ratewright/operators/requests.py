@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.json_values import json_number, json_string, parse_object
+from ratewright.functions.json_values import json_number, json_string, member_texts, parse_object
 from ratewright.functions.numbers import is_whole, parse_numeral
 from ratewright.functions.records import FEATURE_EXPRESSIONS, in_range, is_allowed
 from ratewright.functions.sql import all_of, array, first_match, literal, struct
@@ -31,7 +31,7 @@ _IS_VALID = f"coalesce({all_of(map(_is_acceptable, INPUTS))}, FALSE)"
 
 def _with_inputs(requests: DataFrame, body: str) -> DataFrame:
     """Add ``_members``, null for a malformed body, and the six inputs as doubles and lower-case texts."""
-    parsed = project_once(requests, "*", _members=parse_object(body, INPUTS, "string"))
+    parsed = project_once(requests, "*", _members=member_texts(body, INPUTS))
     inputs = {
         column: f"lower(_members.{column})" if column in CATEGORIES else parse_numeral(f"_members.{column}")
         for column in INPUTS

@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import draw_key, leading_digits
@@ -18,7 +19,8 @@ BACKGROUND_SEED = 0
 
 # Draw keys are located by this many leading hex digits, in this many slices per pass.
 _DIGITS = 15
-_SLICES = 2**16
+_PREFIXES = 16**_DIGITS
+_SLICES = 2**20
 
 
 @dataclass(frozen=True)
@@ -41,46 +43,49 @@ class Split:
 
 def _as_key(prefix: int) -> str:
     """Text that sorts just before all keys with these leading digits. No hex text reaches 'g'."""
-    return literal(f"{prefix:0{_DIGITS}x}" if prefix < 16**_DIGITS else "g")
+    return literal(f"{prefix:0{_DIGITS}x}" if prefix < _PREFIXES else "g")
 
 
-def _first_keys(keys: DataFrame, wanted: int, start: int, end: int) -> str:
-    """The condition on ``key`` that the ``wanted`` least keys meet, looking first at prefixes in [start, end).
+def _count_slices(keys: DataFrame, start: int, end: int) -> pd.DataFrame:
+    """The keys counted in slices of the prefixes from ``start`` to ``end``, and in one slice on either side.
 
-    A pass counts the keys in slices of that range. If a slice ends at the wanted count, that is the boundary.
-    Otherwise the search goes on inside the slice that straddles it.
+    Each slice that has keys is a row: its ``first`` prefix, the one ``after`` it, and the keys ``through`` it.
     """
     width = -(-(end - start) // _SLICES)
     outside = [(f"key < {_as_key(start)}", "0"), (f"key >= {_as_key(end)}", str(end))]
     inside = f"{start} + ({leading_digits('key', _DIGITS)} - {start}) DIV {width} * {width}"
+    after = f"CASE WHEN first < {start} THEN {start} WHEN first < {end} THEN least(first + {width}, {end}) ELSE {_PREFIXES} END"
     sliced = project(keys, first=first_match(outside, otherwise=inside))
-    slices = aggregate(sliced, "first", n="count(*)").toArrow().to_pandas().sort_values("first")
-    through = slices["n"].cumsum()
-    index = through.searchsorted(wanted)
-    first = int(slices["first"].iloc[index])
-    after = start if first < start else min(first + width, end) if first < end else 16**_DIGITS
-    if through.iloc[index] == wanted:
+    slices = aggregate(sliced, "first", after=after, n="count(*)").toArrow().to_pandas().sort_values("first")
+    return slices.assign(through=slices["n"].cumsum())[["first", "after", "through"]]
+
+
+def _boundary(keys: DataFrame, slices: pd.DataFrame, wanted: int) -> str:
+    """The comparison that just the ``wanted`` least keys pass. A slice that straddles it is sliced again."""
+    first, after, through = map(int, slices.iloc[slices["through"].searchsorted(wanted)])
+    if through == wanted:
         return f"< {_as_key(after)}"
     if after - first > 1:
-        return _first_keys(keys, wanted, first, after)
-    surplus = int(through.iloc[index] - wanted)
+        return _boundary(keys, _count_slices(keys, first, after), wanted)
     tied = keys.where(f"startswith(key, {_as_key(first)})").orderBy("key", ascending=False)
-    return f"<= {literal(tied.offset(surplus).first().key)}"
+    return f"<= {literal(tied.offset(through - wanted).first().key)}"
 
 
-def exact_split(records: DataFrame, count: int, key: str, test_share: float) -> Split:
-    """Of the ``count`` records, make the ``ceil(test_share * count)`` with the least draw ``key`` the test part.
+def exact_split(records: DataFrame, key: str, test_share: float, about: int) -> Split:
+    """Of the n records, make the ``ceil(test_share * n)`` with the least draw ``key`` the test part.
 
     Nothing is sorted or shuffled. Draw keys are uniform, so the boundary lies within a few standard deviations of
-    its expected place, and one counting pass mostly finds it. Records with equal keys stay together.
+    its expected place, and one counting pass mostly finds it. ``about`` is a guess at n that only sets how widely
+    that pass looks. Records with equal keys stay together.
     """
+    keys, margin = project(records, key=key), 3 / math.sqrt(max(about, 1))
+    start, end = (int(min(max(test_share + offset, 0), 1) * _PREFIXES) for offset in (-margin, margin))
+    slices = _count_slices(keys, start, end)
+    if slices.empty:
+        return Split(records, "FALSE", 0, 0)
+    count = int(slices["through"].iloc[-1])
     wanted = math.ceil(Fraction(str(test_share)) * count)
-    if not wanted:
-        return Split(records, "FALSE", count, 0)
-    margin = 3 / math.sqrt(count)
-    start, end = (int(min(max(test_share + offset, 0), 1) * 16**_DIGITS) for offset in (-margin, margin))
-    boundary = _first_keys(project(records, key=key), wanted, start, end)
-    return Split(records, f"({key} {boundary})", count - wanted, wanted)
+    return Split(records, f"({key} {_boundary(keys, slices, wanted)})", count - wanted, wanted)
 
 
 def random_sample(records: DataFrame, size: int, seed: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from ratewright.functions.traffic import HAS_LATENCY, HAS_PREDICTION, IS_ANSWERE
 from ratewright.operators.drift import drift_scores, fit_baseline
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.quantiles import Span
+from ratewright.registry.versions import Period, version_at
 from ratewright.schema import PREDICTION
 
 LATENCY_PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
@@ -107,7 +109,7 @@ def latency_percentiles(log: DataFrame, rank_error: float) -> DataFrame:
 
 
 def daily_prediction_drift(log: DataFrame, baseline_days: int = 7) -> DataFrame:
-    """The ``drift_scores`` and ``mean_charge`` of each day's predictions against the log's first days."""
+    """The ``drift_scores`` and ``mean`` of each day's predictions against the log's first days."""
     predictions = project(log.where(HAS_PREDICTION), "*", served_on="date(served_at)")
     extremes = aggregate(predictions, "served_on", low=f"min({PREDICTION})", high=f"max({PREDICTION})")
     days = extremes.orderBy("served_on").take(baseline_days)
@@ -118,4 +120,17 @@ def daily_prediction_drift(log: DataFrame, baseline_days: int = 7) -> DataFrame:
         distinct_calls(predictions.where(f"served_at {side} timestamp_ntz '{end}'"), "served_on", PREDICTION)
         for side in ("<", ">=")
     )
-    return drift_scores(later, fit_baseline(early, spans), "served_on", mean_charge="avg(value)")
+    return drift_scores(later, fit_baseline(early, spans), "served_on", describe=True)
+
+
+def version_audit(log: DataFrame, model_name: str, periods: Sequence[Period]) -> DataFrame:
+    """A model's answered calls by day, the version that answered and the version then in production."""
+    ours = log.where(f"{IS_ANSWERED} AND model_name = {literal(model_name)}")
+    versions = {"served_version": SERVED_VERSION, "production_version": version_at("served_at", periods)}
+    return aggregate(
+        distinct_calls(ours, served_on="date(served_at)", **versions),
+        "served_on",
+        *versions,
+        calls="count(*)",
+        is_stale="NOT served_version <=> string(production_version)",
+    )

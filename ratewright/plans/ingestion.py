@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -54,10 +55,11 @@ def write_baselines(profile: Profile, rows: int, source: Location, workspace: Wo
     workspace.baselines.write_document({**profile, "_meta": meta})
 
 
-def ingest_initial(source: Location, workspace: Workspace, strict: bool = False) -> None:
+def ingest_initial(source: Location, workspace: Workspace, strict: bool = False) -> dict[str, Any]:
     """Validate, cap and encode the records at ``source`` into a new training table, and profile that.
 
-    Unsound records are quarantined or, if ``strict``, stop the run before anything is written.
+    Unsound records are quarantined or, if ``strict``, stop the run before anything is written. Returns the
+    published report, which has the row count of each step.
     """
     records = read_policies(source)
     census, capped = concurrently(
@@ -77,15 +79,15 @@ def ingest_initial(source: Location, workspace: Workspace, strict: bool = False)
     )
     write_baselines(profile, capped.count, source, workspace)
     rows = {"read": census.records, "quarantined": census.unsound, "cleaned": capped.count}
-    workspace.output("initial_ingestion").write_document(
-        {
-            "source": source.path,
-            "rows": {**rows, "written": workspace.training_table.rows},
-            "errors": _failures(census, ERROR),
-            "warnings": warnings,
-            "fences": capped.fences,
-        }
-    )
+    report = {
+        "source": source.path,
+        "rows": {**rows, "written": workspace.training_table.rows},
+        "errors": _failures(census, ERROR),
+        "warnings": warnings,
+        "fences": capped.fences,
+    }
+    workspace.output("initial_ingestion").write_document(report)
+    return report
 
 
 def ingest_holdout(source: Location, workspace: Workspace) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
-from ratewright.functions.bins import psi_of_counts
+from ratewright.functions.bins import psi_of
 from ratewright.functions.metrics import degradation_pct, error_metrics, is_degraded
 from ratewright.functions.sql import is_in, typed
 from ratewright.models.scoring import measure_errors, with_prediction
@@ -131,7 +131,7 @@ def retrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
 def _count_queue(
     known: DataFrame, queue: DataFrame, spans: Mapping[str, Span]
 ) -> tuple[Baseline, dict[tuple[int, str], Row]]:
-    counted = count_bins(queue, spans, "batch_no", least="min(value)", greatest="max(value)")
+    counted = count_bins(queue, spans, "batch_no", describe=True)
     baseline, rows = concurrently(known.sparkSession, lambda: fit_baseline(known, spans), lambda: fetch_summary(counted))
     return baseline, {(row.batch_no, row.feature): row for row in rows}
 
@@ -162,7 +162,7 @@ def catch_up(batches: DataFrame, workspace: Workspace, threshold: float) -> list
             recounted, requeued = _count_queue(union_all([stored, batches_of(decisions[resumed:])]), queue, widened)
             baseline, queued = {**baseline, **recounted}, queued | requeued
         batch = {feature: queued[batch_no, feature] for feature in FEATURES}
-        max_psi = max(psi_of_counts(baseline[feature].counts, new.counts) for feature, new in batch.items())
+        max_psi = max(psi_of(baseline[feature].counts, new.counts) for feature, new in batch.items())
         decision = {"batch_no": batch_no, "max_psi": max_psi, "merged": max_psi >= threshold, "rows_before": rows}
         if decision["merged"]:
             rows += batch["age"].records

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from ratewright.operators.frames import project
 from ratewright.operators.sampling import Split, exact_split
 from ratewright.operators.scaling import Scaler, fit_scaler
 from ratewright.plans.training_table import INITIAL
-from ratewright.schema import FEATURES, ID, TARGET
+from ratewright.schema import CAPPED_COLUMNS, FEATURES, ID, TARGET
 from ratewright.session import concurrently
 from ratewright.settings import DEFAULTS, Settings
 from ratewright.sources.location import Location
@@ -30,13 +30,20 @@ def split_processed(records: DataFrame, count: int, settings: Settings) -> Split
     key = draw_key(settings.seed, ID)
     if "origin" in records.columns:
         key = f"concat({key}, IF(origin = {literal(INITIAL)}, '', origin))"
-    return exact_split(records, count, key, settings.test_share)
+    return exact_split(records, key, settings.test_share, about=count)
 
 
-def split_raw(records: DataFrame, settings: Settings) -> Split:
-    """The split that ingestion and preparation would give for raw ``records``, without storing anything."""
-    capped = cap_outliers(encode_sound(records, ID))
-    return split_processed(capped.records, capped.count, settings)
+def split_raw(
+    records: DataFrame, settings: Settings, capped_columns: Sequence[str] = CAPPED_COLUMNS
+) -> tuple[Split, Mapping[str, Fence]]:
+    """The split and the fences that ingestion and preparation would give for raw records, without storing anything."""
+    sound = encode_sound(records, ID)
+    split, capped = concurrently(
+        records.sparkSession,
+        lambda: split_processed(sound, records.count(), settings),
+        lambda: cap_outliers(sound, capped_columns),
+    )
+    return replace(split, records=capped.records), capped.fences
 
 
 @dataclass(frozen=True)
@@ -75,8 +82,8 @@ class Transforms:
 
     @classmethod
     def fit(cls, records: DataFrame, settings: Settings = DEFAULTS) -> Transforms:
-        capped = cap_outliers(encode_sound(records, ID), ["bmi"])
-        return cls(capped.fences, fit_scaler(split_processed(capped.records, capped.count, settings).train))
+        split, fences = split_raw(records, settings, ["bmi"])
+        return cls(fences, fit_scaler(split.train))
 
     @classmethod
     def from_document(cls, document: Mapping[str, Any]) -> Transforms:

@@ -31,8 +31,8 @@ def _write_counting(frame: DataFrame, target: Location, **counts: str) -> dict[s
 
 def _write_split(files: DataFrame, folder: Location, holdout_share: float, seed: int) -> None:
     lines = parse_records(files, complete_headers_only=True).selectExpr(f"xxhash64(file_id, row_no) AS {ID}", "*")
-    # Counting and drawing need only the line numbers, so each line's values are parsed once, when it is written.
-    split = exact_split(lines, lines.count(), draw_key(seed, "file_id", "row_no"), holdout_share)
+    # The draw needs only the line numbers, so each line's values are parsed once, when it is written.
+    split = exact_split(lines, draw_key(seed, "file_id", "row_no"), holdout_share, about=files.count())
     missing = {column: f"count_if({column} IS NULL)" for column in RECORD_COLUMNS}
     initial, holdout, refused = concurrently(
         folder.spark,

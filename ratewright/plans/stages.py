@@ -62,7 +62,8 @@ class TrainingStages:
             sets = PreparedSets.write(split, self.workspace.output("prepared").upcoming())
             return {"sets": sets.folder.name, "train_rows": split.train_rows, "test_rows": split.test_rows}
 
-        return self._unless_unchanged("prepare", [table.manifest(), self.settings.test_share, self.settings.seed], work)
+        inputs = [table.content_hash, self.settings.test_share, self.settings.seed]
+        return self._unless_unchanged("prepare", inputs, work)
 
     def train(self) -> Result:
         """Fit the active family on the train set, save the model and log the run."""

@@ -9,6 +9,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from ratewright.functions.hashing import content_hash, document_hash, row_hash
 from ratewright.functions.sql import is_in, literal
 from ratewright.operators.frames import aggregate, fetch_summary, project, union_all
 from ratewright.sources.location import Location
@@ -37,9 +38,6 @@ class TrainingTable:
     def _manifests(self) -> Snapshots:
         return Snapshots(self.folder / "manifests")
 
-    def exists(self) -> bool:
-        return self._manifests.latest() is not None
-
     def manifest(self) -> dict[str, Any]:
         return self._manifests.read_document()
 
@@ -47,6 +45,11 @@ class TrainingTable:
     def rows(self) -> int:
         return self.manifest()["rows_after"]
 
+    @property
+    def content_hash(self) -> str:
+        """Equal for equal records, also after they have been ingested again."""
+        return document_hash(sorted((part["origin"], part["content"]) for part in self.manifest()["parts"]))
+
     def read(self) -> DataFrame:
         """All records, each with its ``origin``. A column that only some parts have is null in the others."""
         return union_all(map(self._read_part, self.manifest()["parts"]))
@@ -57,9 +60,10 @@ class TrainingTable:
 
     def _write_part(self, records: DataFrame, origin: str) -> dict[str, Any]:
         name = uuid.uuid4().hex
-        counted, written = observed(records, rows="count(*)")
-        publish(counted, self.folder / "parts" / name)
-        return {"name": name, "origin": origin, "rows": written.get["rows"], "schema": records.schema.jsonValue()}
+        hashed = project(records, "*", _hash=row_hash(records.columns))
+        measured, written = observed(hashed, rows="count(*)", content=content_hash("_hash"))
+        publish(measured.drop("_hash"), self.folder / "parts" / name)
+        return {"name": name, "origin": origin, **written.get, "schema": records.schema.jsonValue()}
 
     @staticmethod
     def _commit(manifest: Location, parts: list[dict[str, Any]]) -> None:

@@ -4,3 +4,17 @@ They use the default settings. One that publishes outputs does so in a new works
 and never changes ``data_dir``. The ``*_sql`` module beside each group states the same results in DuckDB's
 dialect, for the tests.
 """
+
+GROUPS = (
+    "files",
+    "quality",
+    "ingestion",
+    "baselines",
+    "drift",
+    "training",
+    "scoring",
+    "serving",
+    "feedback",
+    "registry",
+    "lifecycle",
+)

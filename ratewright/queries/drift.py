@@ -56,7 +56,7 @@ def psi_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PSI of each day's served predictions against the log's first week, which needs no true charges."""
     scores = daily_prediction_drift(read_table(spark, data_dir, "serving_log"))
-    return project(scores, "served_on", predictions="records", mean_charge="mean_charge", psi="psi", drifted=_DRIFTED)
+    return project(scores, "served_on", predictions="records", mean_charge="mean", psi="psi", drifted=_DRIFTED)
 
 
 def drift_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,44 +10,41 @@ from ratewright.operators.frames import project
 from ratewright.plans.sourcing import split_source
 from ratewright.plans.workspace import Workspace
 from ratewright.session import scratch_folder
-from ratewright.sources.csv_files import read_deliveries
-from ratewright.sources.location import Location
-from ratewright.sources.tables import holdout_policies, table_location
+from ratewright.sources.csv_files import deliveries_location, read_deliveries
+from ratewright.sources.tables import holdout_policies
 from ratewright.streaming.files import FileIngestion
 
 
-def _source(spark: SparkSession, data_dir: str) -> Location:
-    """The table of delivered files or, if the data folder has none, its ``source_files`` folder of CSV files."""
-    table = table_location(spark, data_dir, "source_files")
-    return table if table.exists() else table.parent / "source_files"
+def _deliveries(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    return read_deliveries(deliveries_location(spark, data_dir), streaming)
 
 
 def read_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the delivered files as a typed record, with columns matched by header name."""
-    return Workspace.scratch(spark).output("records").write(parse_records(read_deliveries(_source(spark, data_dir))))
+    return Workspace.scratch(spark).output("records").write(parse_records(_deliveries(spark, data_dir)))
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered file. Absent columns, missing values and unknown categories refuse it."""
-    verdicts = verdicts_of_lines(file_lines(read_deliveries(_source(spark, data_dir))))
+    verdicts = verdicts_of_lines(file_lines(_deliveries(spark, data_dir)))
     return Workspace.scratch(spark).output("file_validation").write(verdicts)
 
 
 def split_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw exactly 20% of the delivered lines as holdout data, and keep the rest as initial data."""
-    lines = split_source(_source(spark, data_dir), scratch_folder(spark, "split"))
+    lines = split_source(deliveries_location(spark, data_dir), scratch_folder(spark, "split"))
     return project(lines, "file_id", "row_no", has_missing=f"NOT {IS_COMPLETE}", destination="destination")
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files as they land. The result holds the encoded records of each path's newest passing delivery."""
-    files = read_deliveries(_source(spark, data_dir), streaming=True)
+    files = _deliveries(spark, data_dir, streaming=True)
     return FileIngestion(files, scratch_folder(spark, "stream")).catch_up()
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's MD5 and size, and whether it changed its path's content."""
-    return file_changes(read_deliveries(_source(spark, data_dir)))
+    return file_changes(_deliveries(spark, data_dir))
 
 
 def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def sound_holdout(spark: SparkSession, data_dir: str, *kept: str) -> DataFrame:
 
 
 def initial_split(spark: SparkSession, data_dir: str) -> Split:
-    return split_raw(initial_policies(spark, data_dir), DEFAULTS)
+    split, _ = split_raw(initial_policies(spark, data_dir), DEFAULTS)
+    return split
 
 
 def registry_of(spark: SparkSession, data_dir: str) -> Registry:

@@ -11,6 +11,7 @@ from ratewright.plans.stages import TrainingStages
 from ratewright.plans.workspace import Workspace
 from ratewright.queries.inputs import empty_without_training_data, with_training_table
 from ratewright.settings import DEFAULTS
+from ratewright.sources.csv_files import deliveries_location
 from ratewright.sources.tables import read_stream, small_frame, table_location
 from ratewright.streaming.loop import RetrainingLoop
 
@@ -53,7 +54,7 @@ def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_data(_LIFECYCLE)
 def run_full_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the delivered files to a monitored production model. One row per version that was registered."""
-    source, workspace = table_location(spark, data_dir, "source_files"), Workspace.scratch(spark, history=data_dir)
+    source, workspace = deliveries_location(spark, data_dir), Workspace.scratch(spark, history=data_dir)
     return small_frame(spark, run_lifecycle(source, workspace, DEFAULTS), _LIFECYCLE)
 
 

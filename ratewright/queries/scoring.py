@@ -86,14 +86,23 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_attributions(with_explanation(records, model, background))
 
 
-def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature's exact Shapley value in each holdout prediction of the latest random forest."""
-    model = registry_of(spark, data_dir).latest_model("random_forest")
+def _explain_latest_trees(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
+    model = registry_of(spark, data_dir).latest_model(family)
     if model is None:
         return small_frame(spark, [], _ATTRIBUTIONS)
     return _write_attributions(with_explanation(spread(sound_holdout(spark, data_dir, ID)), model))
 
 
+def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's exact Shapley value in each holdout prediction of the latest random forest."""
+    return _explain_latest_trees(spark, data_dir, "random_forest")
+
+
+def boosted_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's exact Shapley value in each holdout prediction of the latest boosted trees."""
+    return _explain_latest_trees(spark, data_dir, "boosted_trees")
+
+
 def approx_boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the latest boosted model by mean absolute impact, estimated within 5% or 10 dollars."""
     model, rows = registry_of(spark, data_dir).latest_model("boosted_trees"), []

@@ -78,3 +78,9 @@ def latency_sla_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's median, 95th and 99th percentile of latency, within a rank error of 0.002."""
     return serving.latency_percentiles(read_table(spark, data_dir, "serving_log"), rank_error=0.002)
+
+
+def served_version_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's calls by the version that answered and the one in production, to find a missed model reload."""
+    periods = registry_of(spark, data_dir).periods(DEFAULTS.model_name)
+    return serving.version_audit(read_table(spark, data_dir, "serving_log"), DEFAULTS.model_name, periods)

@@ -98,3 +98,16 @@ SELECT served_at::DATE AS served_on, coalesce(model_version, 'unknown') AS model
        count(*) FILTER (latency_ms > 200) AS slow_calls, avg(latency_ms) > 200 AS breached
 FROM calls WHERE http_status = 200 AND isfinite(latency_ms) GROUP BY 1, 2
 """
+
+SERVED_VERSION_AUDIT = f"""
+WITH {CALLS},
+aliased AS (
+    SELECT *, (
+        SELECT first(version_no ORDER BY changed_at DESC, change_id DESC) FROM alias_changes a
+        WHERE a.model_name = calls.model_name AND alias_name = 'production' AND changed_at <= served_at) AS version_no
+    FROM calls WHERE http_status = 200 AND model_name = 'charge_model')
+SELECT served_at::DATE AS served_on, coalesce(model_version, 'unknown') AS served_version,
+       v.version_no AS production_version, count(*) AS calls,
+       served_version IS DISTINCT FROM production_version::VARCHAR AS is_stale
+FROM aliased LEFT JOIN model_versions v USING (model_name, version_no) GROUP BY 1, 2, 3
+"""

@@ -12,9 +12,17 @@ from pyspark.sql import DataFrame
 from ratewright.functions.hashing import document_hash
 from ratewright.functions.sql import is_in, literal
 from ratewright.models.model import Model
-from ratewright.operators.frames import aggregate, project, union_all
+from ratewright.operators.frames import aggregate, fetch_summary, project, union_all
 from ratewright.registry.runs import FINISHED, METRICS, recorded_metrics
-from ratewright.registry.versions import PRODUCTION, VERSION_KEY, due_versions, promotion_stages, with_production_flag
+from ratewright.registry.versions import (
+    PRODUCTION,
+    VERSION_KEY,
+    Period,
+    due_versions,
+    production_periods,
+    promotion_stages,
+    with_production_flag,
+)
 from ratewright.schema import TABLE_SCHEMAS
 from ratewright.session import materialize
 from ratewright.settings import Settings
@@ -118,6 +126,10 @@ class Registry:
                 return Version(version.version_no, run_id, model)
         return None
 
+    def periods(self, model_name: str) -> list[Period]:
+        tables = (self.of_model(table, model_name) for table in ("model_versions", "alias_changes"))
+        return [Period(*row) for row in fetch_summary(production_periods(*tables))]
+
     def register(self, model_name: str, *run_ids: str) -> list[int]:
         """Make runs the next versions of a name, unless they already are versions of it. Returns their numbers."""
         change = self._next_change("model_versions")

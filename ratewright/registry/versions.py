@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import first_match, literal
@@ -13,6 +17,27 @@ PRODUCTION = "production"
 VERSION_KEY = ["model_name", "version_no"]
 
 
+class Period(NamedTuple):
+    """A row of ``production_periods``."""
+
+    model_name: str
+    valid_from: datetime
+    valid_to: datetime | None
+    version_no: int
+    run_id: str | None
+
+    def overlaps(self, first: datetime, last: datetime) -> bool:
+        return self.valid_from <= last and (self.valid_to is None or first < self.valid_to)
+
+    def contains(self, time: str) -> str:
+        return f"{time} >= {literal(self.valid_from)} AND coalesce({time} < {literal(self.valid_to)}, TRUE)"
+
+
+def version_at(time: str, periods: Iterable[Period]) -> str:
+    """The version that was in production at a time, if any. As an expression it needs no range join."""
+    return first_match(((period.contains(time), literal(period.version_no)) for period in periods), "bigint(NULL)")
+
+
 def _production_changes(aliases: DataFrame) -> DataFrame:
     return aliases.where(f"alias_name = {literal(PRODUCTION)}")
 

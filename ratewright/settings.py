@@ -26,8 +26,6 @@ DEFAULT_HYPERPARAMETERS: dict[str, dict[str, float]] = {
     },
 }
 FAMILIES = tuple(DEFAULT_HYPERPARAMETERS)
-# These bound the memory of a task that grows trees.
-_LIMITS = {"max_depth": 12, "max_bins": 64}
 
 
 @dataclass(frozen=True)
@@ -52,9 +50,6 @@ class Settings:
             unknown = set(self.hyperparameters.get(family, ())) - set(DEFAULT_HYPERPARAMETERS[family])
             if unknown:
                 raise ValueError(f"{family} has no hyperparameter {', '.join(sorted(unknown))}")
-            for name, limit in _LIMITS.items():
-                if not 1 <= self.hyperparameters.get(family, {}).get(name, limit) <= limit:
-                    raise ValueError(f"{name} must lie between 1 and {limit}")
         if not 0 < self.test_share < 1:
             raise ValueError("test_share must lie between 0 and 1")
 

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.schema import TABLE_SCHEMAS
 from ratewright.sources.location import Location
-from ratewright.sources.tables import STREAM_OPTIONS, stream_files
+from ratewright.sources.tables import STREAM_OPTIONS, stream_files, table_location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def deliveries_location(spark: SparkSession, data_dir: str) -> Location:
+    """A data folder's table of delivered files or, if it has none, its ``source_files`` folder of CSV files."""
+    table = table_location(spark, data_dir, "source_files")
+    return table if table.exists() else table.parent / "source_files"
+
+
 def read_deliveries(source: Location, streaming: bool = False) -> DataFrame:
     """The ``*.csv`` files below a folder or, if its name ends in ``.parquet``, the files that a table holds.
 

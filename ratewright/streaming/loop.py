@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import literal
+from ratewright.models.training import NoTrainingData
 from ratewright.operators.drift import drift_scores
 from ratewright.operators.feedback import as_training_batch, labelled_records, latest_per_prediction, matched_posts
 from ratewright.operators.frames import fetch_summary, project, union_all
@@ -136,7 +137,10 @@ class RetrainingLoop(StreamJob):
 
     def _retrain(self, number: int, since: int) -> Cycle:
         self.workspace.training_table.merge(as_training_batch(self._labelled(since), number), FEEDBACK)
-        trained = retrain(self.workspace, self.settings)
+        try:
+            trained = retrain(self.workspace, self.settings)
+        except NoTrainingData:
+            return {"promoted": False}
         return {
             "new_version": trained["version_no"],
             "new_rmse": trained["rmse"],

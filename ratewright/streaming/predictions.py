@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import first_match, is_in, literal, typed
+from ratewright.functions.sql import is_in, literal
 from ratewright.models.explaining import with_explanation
 from ratewright.models.model import Model
 from ratewright.models.scoring import with_routed_prediction
-from ratewright.operators.frames import aggregate, fetch_summary, project, replace_columns, union_all
+from ratewright.operators.frames import aggregate, project, replace_columns, union_all
 from ratewright.operators.requests import encode_bodies, encode_valid_bodies, rejected_fields
 from ratewright.registry.store import Registry, Version
-from ratewright.registry.versions import production_periods
+from ratewright.registry.versions import Period, version_at
 from ratewright.schema import ANSWERED, IMPACT_SCHEMA, NO_MODEL
 from ratewright.session import cached, concurrently, spread
 from ratewright.sources.location import Location
@@ -100,39 +100,35 @@ class VersionedPredictions(RequestJob):
         self.registry, self.model_name = registry, model_name
         schema = "request_id bigint, version_no bigint, http_status int, predicted_charge double"
         self.responses = AppendTable(folder / "responses", schema)
-        self._periods: list = []
+        self._periods: list[Period] = []
         self._models: dict[str, Model] = {}
 
     def _reload(self, batch: DataFrame) -> None:
         """Fetch the production periods that the batch overlaps, and those of their models that aren't held yet."""
-        tables = (self.registry.of_model(name, self.model_name) for name in ("model_versions", "alias_changes"))
         (first, last), periods = concurrently(
             self.spark,
             aggregate(batch, first="min(received_at)", last="max(received_at)").first,
-            lambda: fetch_summary(production_periods(*tables)),
+            lambda: self.registry.periods(self.model_name),
         )
-        self._periods = [p for p in periods if first and p.valid_from <= last and (not p.valid_to or first < p.valid_to)]
+        self._periods = [period for period in periods if first and period.overlaps(first, last)]
         run_ids = {period.run_id for period in self._periods}
         self._models = {run_id: model for run_id, model in self._models.items() if run_id in run_ids}
         if absent := run_ids - self._models.keys():
             self._models |= self.registry.load_models(absent)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         self._reload(batch)
+        super().process(batch, batch_id)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
         return encode_valid_bodies(spread(batch), BODY, *REQUEST_KEY)
 
     def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        in_period = (
-            (
-                f"received_at >= {literal(period.valid_from)} AND coalesce(received_at < {literal(period.valid_to)}, TRUE)",
-                literal(period.version_no),
-            )
-            for period in self._periods
-        )
-        routed = project(rows, "*", version_no=first_match(in_period, otherwise=typed(None, "bigint")))
-        models = {p.version_no: self._models[p.run_id] for p in self._periods if p.run_id in self._models}
+        loaded = (period for period in self._periods if period.run_id in self._models)
+        models = {period.version_no: self._models[period.run_id] for period in loaded}
         status = f"IF({is_in('version_no', models)}, {ANSWERED}, {NO_MODEL})"
-        self.responses.append(project(with_routed_prediction(routed, "version_no", models), "*", http_status=status), batch_id)
+        routed = project(rows, "*", version_no=version_at("received_at", self._periods), http_status=status)
+        self.responses.append(with_routed_prediction(routed, "version_no", models), batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()

@@ -62,6 +62,7 @@ STATEMENTS = {
     serving.served_feature_importance: serving_sql.IMPORTANCE_BY_VERSION,
     serving.risk_tier_by_bmi_band: serving_sql.TIERS_BY_BAND,
     serving.latency_sla_report: serving_sql.LATENCY_REPORT,
+    serving.served_version_audit: serving_sql.SERVED_VERSION_AUDIT,
     feedback.feedback_accuracy_daily: feedback_sql.DAILY_ACCURACY,
     feedback.feedback_reconciliation: feedback_sql.POST_OUTCOMES,
     feedback.feedback_coverage: feedback_sql.DAILY_COVERAGE,

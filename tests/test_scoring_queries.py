@@ -6,9 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratewright.models.explaining import with_explanation
 from ratewright.queries import inputs_sql, scoring, serving
-from ratewright.queries.inputs import registry_of, sound_holdout
 from tests import brute_force
 from tests.brute_force import FEATURES, latest_model, model_errors, production_model, score, shapley_values
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -94,15 +92,17 @@ def test_linear_attributions_against_the_background(spark, data_dir, holdout):
     assert_same_rows(rows_of(scoring.linear_attribution(spark, data_dir)), expected, 1e-7)
 
 
-def test_tree_attributions_are_the_shapley_values(spark, data_dir, holdout):
-    model = latest_model(data_dir, "random_forest")
+@pytest.mark.parametrize(
+    ("query", "family"), [(scoring.tree_attribution, "random_forest"), (scoring.boosted_attribution, "boosted_trees")]
+)
+def test_tree_attributions_are_the_shapley_values(spark, data_dir, holdout, query, family):
+    model = latest_model(data_dir, family)
     expected = as_rows(record_id=holdout.record_id, predicted_charge=score(model, holdout), **shapley_values(model, holdout))
-    assert_same_rows(rows_of(scoring.tree_attribution(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows_of(query(spark, data_dir)), expected, 1e-7)
 
 
 def test_estimated_importance_is_near_the_exact_one(spark, data_dir, holdout):
-    model = registry_of(spark, data_dir).latest_model("boosted_trees")
-    exact = with_explanation(sound_holdout(spark, data_dir), model).toPandas().abs().mean()
+    exact = scoring.boosted_attribution(spark, data_dir).toPandas().abs().mean()
     rows = sorted(rows_of(scoring.approx_boosted_importance(spark, data_dir)), key=lambda row: -row["mean_abs_impact"])
     assert [(row["importance_rank"], row["records"]) for row in rows] == [(rank, len(holdout)) for rank in range(1, 9)]
     for row in rows:
