@@ -12,10 +12,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ratewright.operators.drift import Baseline
 from ratewright.operators.encoding import encode_sound
-from ratewright.operators.profiles import baseline_of
-from ratewright.plans import ingestion, lifecycle, monitoring
+from ratewright.plans import backlog, ingestion, lifecycle, monitoring
 from ratewright.plans.scoring import score_with_production
 from ratewright.plans.sourcing import split_source
 from ratewright.plans.stages import STAGES, TrainingStages
@@ -56,9 +54,6 @@ class Streams:
     def _read(self, table: str) -> DataFrame:
         return read_stream(self._workspace.spark, self._data_dir, table)
 
-    def _baseline(self) -> Baseline:
-        return baseline_of(self._workspace.baselines.read_document())
-
     def files(self) -> StreamJob:
         source = deliveries_location(self._workspace.spark, self._data_dir)
         return FileIngestion(read_deliveries(source, streaming=True), self._folder)
@@ -85,10 +80,10 @@ class Streams:
 
     def daily_drift(self) -> StreamJob:
         requests = self._read("predict_requests")
-        return drift.DailyDrift(requests, self._folder, self._baseline, self._settings.psi_threshold)
+        return drift.DailyDrift(requests, self._folder, self._workspace.drift_baseline, self._settings.psi_threshold)
 
     def drift_gauge(self) -> StreamJob:
-        return drift.DriftGauge(self._read("serving_log"), self._folder, self._baseline)
+        return drift.DriftGauge(self._read("serving_log"), self._folder, self._workspace.drift_baseline)
 
     def feedback_log(self) -> StreamJob:
         return feedback.FeedbackLog(self._read("feedback_posts"), self._folder)
@@ -167,7 +162,7 @@ class Commands:
     def catch_up(self, holdout: str) -> Any:
         """Check queued batches in order, and merge each one that has drifted."""
         batches = encode_sound(read_policies(self._at(holdout), "batch_no"), ID, "batch_no")
-        return monitoring.catch_up(batches, self._workspace, self._settings.psi_threshold)
+        return backlog.catch_up(batches, self._workspace, self._settings.psi_threshold)
 
     def retrain(self, adopt: bool = False) -> Any:
         """Fit and register a model on the current training table. With --adopt, promote it if it is better."""

@@ -21,13 +21,13 @@ from ratewright.operators.frames import aggregate, project
 from ratewright.operators.sampling import draw_background
 from ratewright.operators.scaling import Scaler
 from ratewright.schema import FEATURES, ID, IMPACT_SCHEMA, IMPACTS, PREDICTION
-from ratewright.session import spread
 
 log = logging.getLogger(__name__)
 
 # The more rows are explained together, the more of them share their work.
 _BATCHES_AT_ONCE = 10
 _FIRST_SAMPLE = 8_000
+_SAMPLE_ROWS_PER_TASK = 1_000
 # An estimate is accepted when its allowed error is this many standard errors wide.
 _STANDARD_ERRORS = 4.5
 
@@ -96,9 +96,10 @@ def estimate_importance(
     if not count:
         return 0, {}
     while True:
-        drawn = f"double(xxhash64({ID})) <= {literal((size / count - 0.5) * 2.0**64)}"
+        drawn = records.where(f"double(xxhash64({ID})) <= {literal((size / count - 0.5) * 2.0**64)}")
+        tasks = min(math.ceil(size / _SAMPLE_ROWS_PER_TASK), records.sparkSession.sparkContext.defaultParallelism)
         sample = aggregate(
-            with_explanation(spread(records.where(drawn)), model),
+            with_explanation(drawn.repartition(tasks), model),
             size="count(*)",
             means=array(f"avg(abs({impact}))" for impact in IMPACTS),
             deviations=array(f"stddev_pop(abs({impact}))" for impact in IMPACTS),

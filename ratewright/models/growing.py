@@ -112,7 +112,10 @@ def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[s
         amounts = cells.amounts(weight if weight.any() else cells.count, cells.mean)
         trees.append(grow_tree(cells, amounts, parameters["max_depth"])[0].assign(tree_no=number))
     forest = pd.concat(trees, ignore_index=True)
-    return forest.assign(intercept=0.0, value=forest["value"] / parameters["n_estimators"])
+    # Leaves stay a hair inside the targets' range, or rounding could carry their sum just beyond it.
+    margin = 1e-10 * np.ptp(cells.mean)
+    values = forest["value"].clip(cells.mean.min() + margin, cells.mean.max() - margin)
+    return forest.assign(intercept=0.0, value=values / parameters["n_estimators"])
 
 
 def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
@@ -125,7 +128,8 @@ def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[
     trees = []
     for number in tree_numbers:
         amounts = cells.amounts(random.binomial(cells.count, parameters["subsample"]), residual)
-        nodes, step = grow_tree(cells, amounts, features=random.permutation(len(FEATURES))[:features_per_tree], **limits)
+        features = random.permutation(len(FEATURES))[:features_per_tree]
+        nodes, step = grow_tree(cells, amounts, features=features, **limits)
         residual -= rate * step
         trees.append(nodes.assign(tree_no=number))
     ensemble = pd.concat(trees, ignore_index=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import iadd, iand
@@ -49,9 +48,11 @@ class _Column(NamedTuple):
 
 
 def leaves_by_tree(stored_nodes: pa.StructArray) -> list[Leaves]:
+    """Each tree's leaves. Boxes are handed down from the roots and narrowed, one level of all trees at a time."""
     nodes = pa.Table.from_struct_array(stored_nodes).to_pandas().sort_values(["tree_no", "node_no"])
     index = pd.MultiIndex.from_frame(nodes[["tree_no", "node_no"]])
-    left, right = (index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", side]])) for side in ("left_no", "right_no"))
+    left = index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", "left_no"]]))
+    right = index.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_no", "right_no"]]))
     features, thresholds, covers = (nodes[name].to_numpy() for name in ("feature_no", "threshold", "cover"))
     low, high, share = (np.full((len(nodes), len(FEATURES)), start) for start in (-np.inf, np.inf, 1.0))
     level = np.flatnonzero(nodes["node_no"] == 0)

@@ -24,7 +24,12 @@ def daily_accuracy(posts: DataFrame) -> DataFrame:
     """The errors that each day's valid posts report, and the mean absolute error over the trailing week."""
     errors = project(posts.where(IS_VALID_POST), received_on="date(received_at)", error=f"{PREDICTION} - actual_charge")
     days = aggregate(
-        errors, "received_on", posts="count(*)", mae="avg(abs(error))", rmse="sqrt(avg(error * error))", bias="avg(error)"
+        errors,
+        "received_on",
+        posts="count(*)",
+        mae="avg(abs(error))",
+        rmse="sqrt(avg(error * error))",
+        bias="avg(error)",
     )
     # This window sees one row per calendar day.
     week = "OVER (ORDER BY unix_date(received_on) RANGE BETWEEN 6 PRECEDING AND CURRENT ROW)"

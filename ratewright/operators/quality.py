@@ -6,7 +6,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.records import CHECKS, ERROR, IS_SOUND, WARNING, Check, checks_named, failed_checks, is_allowed
+from ratewright.functions.records import (
+    CHECKS,
+    ERROR,
+    IS_SOUND,
+    WARNING,
+    Check,
+    checks_named,
+    failed_checks,
+    is_allowed,
+)
 from ratewright.functions.sql import any_of, array, first_match, literal
 from ratewright.operators.frames import aggregate, aggregate_to_rows, expand, project
 from ratewright.schema import CATEGORIES
@@ -49,7 +58,9 @@ def with_findings(records: DataFrame) -> DataFrame:
 def refused_categories(records: DataFrame) -> DataFrame:
     """Each category value that isn't allowed, with its number of records and brokers, and whether case is all."""
     checks = checks_named("category")
-    values = [{"column_name": literal(check.column), "found": f"IF({check.fails}, {check.column}, NULL)"} for check in checks]
+    values = [
+        {"column_name": literal(check.column), "found": f"IF({check.fails}, {check.column}, NULL)"} for check in checks
+    ]
     suspects = records.where(any_of(check.fails for check in checks))
     refused = expand(suspects, ["broker_id"], values).where("found IS NOT NULL")
     counted = aggregate(refused, "column_name", "found", records="count(*)", brokers="count(DISTINCT broker_id)")

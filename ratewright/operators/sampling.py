@@ -54,8 +54,9 @@ def _count_slices(keys: DataFrame, start: int, end: int) -> pd.DataFrame:
     width = -(-(end - start) // _SLICES)
     outside = [(f"key < {_as_key(start)}", "0"), (f"key >= {_as_key(end)}", str(end))]
     inside = f"{start} + ({leading_digits('key', _DIGITS)} - {start}) DIV {width} * {width}"
-    after = f"CASE WHEN first < {start} THEN {start} WHEN first < {end} THEN least(first + {width}, {end}) ELSE {_PREFIXES} END"
     sliced = project(keys, first=first_match(outside, otherwise=inside))
+    ends = [(f"first < {start}", str(start)), (f"first < {end}", f"least(first + {width}, {end})")]
+    after = first_match(ends, otherwise=str(_PREFIXES))
     slices = aggregate(sliced, "first", after=after, n="count(*)").toArrow().to_pandas().sort_values("first")
     return slices.assign(through=slices["n"].cumsum())[["first", "after", "through"]]
 

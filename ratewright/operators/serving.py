@@ -87,7 +87,9 @@ def tiers_by_band(log: DataFrame) -> DataFrame:
 
 def latency_against_limit(log: DataFrame, limit_ms: float) -> DataFrame:
     """Each day's and version's latency. The limit is breached if the mean lies above it."""
-    calls = distinct_calls(log.where(HAS_LATENCY), "latency_ms", served_on="date(served_at)", model_version=SERVED_VERSION)
+    calls = distinct_calls(
+        log.where(HAS_LATENCY), "latency_ms", served_on="date(served_at)", model_version=SERVED_VERSION
+    )
     return aggregate(
         calls,
         "served_on",

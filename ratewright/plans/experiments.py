@@ -65,7 +65,9 @@ def compare_families(split: Split, workspace: Workspace, settings: Settings) ->
     return [{**result, "rmse_rank": rank} for rank, result in enumerate(results, 1)]
 
 
-def sweep_lasso(split: Split, alphas: Sequence[float], workspace: Workspace, settings: Settings) -> list[dict[str, Any]]:
+def sweep_lasso(
+    split: Split, alphas: Sequence[float], workspace: Workspace, settings: Settings
+) -> list[dict[str, Any]]:
     """Fit and log a lasso for each penalty. All fits and errors come from the moments of the two sets."""
     train, test = concurrently(workspace.spark, *(partial(TrainingSet.of, part) for part in (split.train, split.test)))
 
@@ -86,14 +88,16 @@ def sweep_lasso(split: Split, alphas: Sequence[float], workspace: Workspace, set
 
 def fold_metrics(predictions: DataFrame, **also: str) -> list[dict[str, Any]]:
     """Each fold's sizes and errors, from out-of-fold predictions."""
-    folds = aggregate(predictions, "fold_no", test_rows="count(*)", **error_metrics(PREDICTION, TARGET), **also).collect()
+    figures = {"test_rows": "count(*)", **error_metrics(PREDICTION, TARGET), **also}
+    folds = aggregate(predictions, "fold_no", **figures).collect()
     records = sum(fold.test_rows for fold in folds)
     return [{**fold.asDict(), "train_rows": records - fold.test_rows} for fold in sorted(folds)]
 
 
 def cross_validate(records: DataFrame, workspace: Workspace, settings: Settings) -> DataFrame:
     """Write and return out-of-fold predictions, and log a run with each fold's errors and their means."""
-    hashed = project(out_of_fold_predictions(records, settings), ID, "fold_no", TARGET, PREDICTION, row=row_hash(COLUMNS))
+    scored = out_of_fold_predictions(records, settings)
+    hashed = project(scored, ID, "fold_no", TARGET, PREDICTION, row=row_hash(COLUMNS))
     predictions = workspace.output("out_of_fold_predictions").write(hashed)
     folds, metrics = fold_metrics(predictions, content=content_hash("row")), {}
     for name in ("rmse", "mae", "r2"):

@@ -11,7 +11,13 @@ from ratewright.functions.records import ERROR, IS_SOUND, WARNING
 from ratewright.operators.capping import cap_outliers
 from ratewright.operators.encoding import encode, encode_sound
 from ratewright.operators.frames import project, union_all
-from ratewright.operators.profiles import PROFILE_QUANTILES, Profile, batch_summaries, cumulative_profiles, profile_features
+from ratewright.operators.profiles import (
+    PROFILE_QUANTILES,
+    Profile,
+    batch_summaries,
+    cumulative_profiles,
+    profile_features,
+)
 from ratewright.operators.quality import Census, take_census, with_findings
 from ratewright.operators.quantiles import order_statistics
 from ratewright.plans.training_table import Merge

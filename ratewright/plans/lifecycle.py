@@ -49,8 +49,8 @@ def run_lifecycle(source: Location, workspace: Workspace, settings: Settings) ->
     decision = monitor(split / HOLDOUT, workspace, settings)
     if decision["retrain"]:
         successor = retrain(workspace, settings.for_family(selected["model_family"]))
+        versions.append({**successor, "phase": "retraining", "stage": "None"})
         if successor["improved"]:
             adopt(successor["version_no"], workspace, settings)
-            selected["stage"] = "Archived"
-        versions.append({**successor, "phase": "retraining", "stage": "Production" if successor["improved"] else "None"})
+            selected["stage"], versions[-1]["stage"] = "Archived", "Production"
     return [{**version, **decision} for version in versions]

@@ -2,28 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from ratewright.functions.bins import psi_of
 from ratewright.functions.metrics import degradation_pct, error_metrics, is_degraded
-from ratewright.functions.sql import is_in, typed
+from ratewright.functions.sql import typed
 from ratewright.models.scoring import measure_errors, with_prediction
-from ratewright.models.training import NoTrainingData, TrainingSet
-from ratewright.operators.drift import MODERATE_PSI, Baseline, count_bins, drift_scores, fit_baseline
+from ratewright.models.training import TrainingSet
+from ratewright.operators.drift import MODERATE_PSI, Baseline, drift_scores
 from ratewright.operators.encoding import encode_sound
-from ratewright.operators.frames import aggregate, fetch_summary, project, union_all
-from ratewright.operators.profiles import baseline_of
-from ratewright.operators.quantiles import Span, column_spans
+from ratewright.operators.frames import aggregate, project
 from ratewright.plans.experiments import train_model
 from ratewright.plans.ingestion import ingest_holdout, merge_holdout
 from ratewright.plans.preparation import split_processed
 from ratewright.plans.training_table import Merge
 from ratewright.plans.workspace import Workspace
-from ratewright.registry.store import Registry
-from ratewright.schema import FEATURES, PREDICTION, TARGET
+from ratewright.registry.store import Registry, Version
+from ratewright.schema import PREDICTION, TARGET
 from ratewright.session import concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
@@ -57,7 +53,9 @@ def report_drift(new: DataFrame, baseline: Baseline, workspace: Workspace, thres
     return report
 
 
-def decay_of(version: Version | None, records: DataFrame, registry: Registry, settings: Settings, *keys: str) -> DataFrame:
+def decay_of(
+    version: Version | None, records: DataFrame, registry: Registry, settings: Settings, *keys: str
+) -> DataFrame:
     """For each group of labelled ``records``, a version's RMSE beside the one that its run recorded."""
     measured = aggregate(
         with_prediction(records, version and version.model),
@@ -80,7 +78,7 @@ def monitor(holdout: Location, workspace: Workspace, settings: Settings) -> dict
     Drift is measured against the stored baselines, which only ``refresh_baselines`` moves. A retry therefore
     reaches the same decision, and finds the batches already merged.
     """
-    baseline = baseline_of(workspace.baselines.read_document())
+    baseline = workspace.drift_baseline()
     labelled, registry = encode_sound(read_policies(holdout)), workspace.registry
     drift, decay = concurrently(
         workspace.spark,
@@ -126,49 +124,3 @@ def retrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
         "production_rmse": production_rmse,
         "improved": production_rmse is None or errors["rmse"] < production_rmse,
     }
-
-
-def _count_queue(
-    known: DataFrame, queue: DataFrame, spans: Mapping[str, Span]
-) -> tuple[Baseline, dict[tuple[int, str], Row]]:
-    counted = count_bins(queue, spans, "batch_no", describe=True)
-    baseline, rows = concurrently(known.sparkSession, lambda: fit_baseline(known, spans), lambda: fetch_summary(counted))
-    return baseline, {(row.batch_no, row.feature): row for row in rows}
-
-
-def catch_up(batches: DataFrame, workspace: Workspace, threshold: float) -> list[dict[str, Any]]:
-    """Visit the undecided batches in order, and merge each one that has drifted from the training table so far.
-
-    All queued batches are binned in one pass, and a merge just adds their counts to the baseline's. Only a
-    feature whose span a merged batch widens is binned again. Returns all decisions, earlier ones included.
-    """
-    table, journal = workspace.training_table, workspace.output("batch_decisions")
-    decisions = [entry.read_json() for entry in journal.folder.children()]
-
-    def batches_of(chosen: list[dict[str, Any]]) -> DataFrame:
-        return batches.where(is_in("batch_no", (entry["batch_no"] for entry in chosen if entry["merged"])))
-
-    resumed = len(decisions)
-    if resumed:
-        table.merge(batches_of(decisions))
-    stored, rows = table.read(), table.rows
-    if not rows:
-        raise NoTrainingData("the training table is empty, so nothing can drift from it")
-    queue = batches.where(f"NOT {is_in('batch_no', (entry['batch_no'] for entry in decisions))}")
-    spans = column_spans(stored, FEATURES)
-    baseline, queued = _count_queue(stored, queue, spans)
-    for batch_no in sorted({batch_no for batch_no, _ in queued}):
-        if widened := {feature: span for feature, span in spans.items() if span != baseline[feature].span}:
-            recounted, requeued = _count_queue(union_all([stored, batches_of(decisions[resumed:])]), queue, widened)
-            baseline, queued = {**baseline, **recounted}, queued | requeued
-        batch = {feature: queued[batch_no, feature] for feature in FEATURES}
-        max_psi = max(psi_of(baseline[feature].counts, new.counts) for feature, new in batch.items())
-        decision = {"batch_no": batch_no, "max_psi": max_psi, "merged": max_psi >= threshold, "rows_before": rows}
-        if decision["merged"]:
-            rows += batch["age"].records
-            spans = {feature: spans[feature].including(new.least, new.greatest) for feature, new in batch.items()}
-            baseline = {feature: baseline[feature].plus(new.counts) for feature, new in batch.items()}
-        decisions.append({**decision, "rows_after": rows})
-        journal.write_document(decisions[-1])
-    table.merge(batches_of(decisions[resumed:]))
-    return decisions

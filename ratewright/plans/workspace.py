@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from ratewright.operators.drift import Baseline
+from ratewright.operators.profiles import baseline_of
 from ratewright.plans.training_table import TrainingTable
 from ratewright.registry.store import Registry
 from ratewright.session import scratch_folder
@@ -41,6 +43,9 @@ class Workspace:
     def baselines(self) -> Snapshots:
         return self.output("baselines")
 
+    def drift_baseline(self) -> Baseline:
+        return baseline_of(self.baselines.read_document())
+
     def output(self, name: str) -> Snapshots:
         return Snapshots(self.root / name)
 

@@ -8,13 +8,21 @@ from ratewright.operators import drift
 from ratewright.operators.encoding import encode
 from ratewright.operators.frames import project
 from ratewright.operators.serving import daily_prediction_drift
-from ratewright.plans.monitoring import catch_up, report_drift
+from ratewright.plans.backlog import catch_up
+from ratewright.plans.monitoring import report_drift
 from ratewright.plans.workspace import Workspace
 from ratewright.queries.inputs import baseline_features, empty_without_training_data, sound_holdout, with_training_table
 from ratewright.schema import ID
 from ratewright.session import scratch_folder
 from ratewright.settings import DEFAULTS
-from ratewright.sources.tables import holdout_policies, initial_policies, read_stream, read_table, small_frame, table_location
+from ratewright.sources.tables import (
+    holdout_policies,
+    initial_policies,
+    read_stream,
+    read_table,
+    small_frame,
+    table_location,
+)
 from ratewright.streaming.drift import DailyDrift, DriftGauge
 
 _DRIFTED = drift.is_drifted(DEFAULTS.psi_threshold)
@@ -49,7 +57,8 @@ def psi_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_by_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's PSI between a broker's own training records and its holdout records."""
-    old, new = baseline_features(spark, data_dir, ID, "broker_id"), encode(holdout_policies(spark, data_dir), ID, "broker_id")
+    old = baseline_features(spark, data_dir, ID, "broker_id")
+    new = encode(holdout_policies(spark, data_dir), ID, "broker_id")
     return project(drift.drift_within_groups(old, new, "broker_id"), "*", drifted=_DRIFTED)
 
 

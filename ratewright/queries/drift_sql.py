@@ -45,7 +45,8 @@ scores AS (
 
 
 def _against_training(table: str, part: str = "0") -> str:
-    return f"{PROCESSED}, {_drift(long_form('processed', '0 AS owner'), long_form(table, f'0 AS owner, {part} AS part'))}"
+    old, new = long_form("processed", "0 AS owner"), long_form(table, f"0 AS owner, {part} AS part")
+    return f"{PROCESSED}, {_drift(old, new)}"
 
 
 BIN_COUNTS = f"""

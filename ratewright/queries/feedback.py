@@ -58,4 +58,5 @@ def stream_feedback_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_performance_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served version's real-world RMSE, flagged if it is over 10% above the one that its run recorded."""
     posts, calls = (read_stream(spark, data_dir, table) for table in _POSTS_AND_CALLS)
-    return PerformanceDecay(posts, calls, scratch_folder(spark, "stream"), registry_of(spark, data_dir), DEFAULTS).catch_up()
+    job = PerformanceDecay(posts, calls, scratch_folder(spark, "stream"), registry_of(spark, data_dir), DEFAULTS)
+    return job.catch_up()

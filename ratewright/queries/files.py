@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.records import IS_COMPLETE
-from ratewright.operators.deliveries import batch_fingerprints, file_changes, file_lines, parse_records, verdicts_of_lines
+from ratewright.operators.deliveries import (
+    batch_fingerprints,
+    file_changes,
+    file_lines,
+    parse_records,
+    verdicts_of_lines,
+)
 from ratewright.operators.frames import project
 from ratewright.plans.sourcing import split_source
 from ratewright.plans.workspace import Workspace

@@ -28,7 +28,9 @@ rules(place, column_name, low, high, allowed) AS (VALUES
     (6, 'region', NULL, NULL, ['northeast', 'northwest', 'southeast', 'southwest']), (7, 'charges', 0, 200000, NULL))
 """
 
-SOUND_INITIAL = f"sound_initial AS (SELECT record_id, broker_id, {ENCODED}, charges FROM initial_policies WHERE {SOUND})"
+SOUND_INITIAL = f"""
+sound_initial AS (SELECT record_id, broker_id, {ENCODED}, charges FROM initial_policies WHERE {SOUND})
+"""
 HOLDOUT = f"holdout AS (SELECT record_id, broker_id, batch_no, {ENCODED}, charges FROM holdout_policies)"
 SOUND_HOLDOUT = f"sound_holdout AS (SELECT record_id, batch_no, {ENCODED}, charges FROM holdout_policies WHERE {SOUND})"
 
@@ -82,7 +84,8 @@ def numeral(text: str) -> str:
 def json_object(text: str) -> str:
     """The text if it is one object in strict JSON. DuckDB also takes NaN, Infinity and trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '""', 'g')"""
-    return rf"""CASE WHEN NOT json_valid({text}) OR regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN NULL
+    return rf"""CASE WHEN NOT json_valid({text}) THEN NULL
+                     WHEN regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[\]}}]') THEN NULL
                      WHEN json_type({text}) = 'OBJECT' THEN {text} END"""
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.sql import literal
@@ -16,20 +18,20 @@ from ratewright.schema import ID
 from ratewright.sources.tables import holdout_policies, initial_policies
 
 
-def _by_dataset(initial: DataFrame, holdout: DataFrame) -> DataFrame:
-    reports = {INITIAL: initial, HOLDOUT: holdout}
+def _for_both_datasets(spark: SparkSession, data_dir: str, check: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    reports = {INITIAL: check(initial_policies(spark, data_dir)), HOLDOUT: check(holdout_policies(spark, data_dir))}
     return union_all(report.selectExpr(f"{literal(name)} AS dataset", "*") for name, report in reports.items())
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, numbers out of range and unknown categories per column of both policy tables."""
-    report = _by_dataset(check_counts(initial_policies(spark, data_dir)), check_counts(holdout_policies(spark, data_dir)))
+    report = _for_both_datasets(spark, data_dir, check_counts)
     return Workspace.scratch(spark).output("quality_report").write(report)
 
 
 def unexpected_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category values that validation refuses, with how often and from how many brokers they come."""
-    return _by_dataset(*(refused_categories(read(spark, data_dir)) for read in (initial_policies, holdout_policies)))
+    return _for_both_datasets(spark, data_dir, refused_categories)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

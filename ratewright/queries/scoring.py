@@ -19,6 +19,12 @@ from ratewright.settings import DEFAULTS
 from ratewright.sources.tables import holdout_policies, small_frame
 
 _ATTRIBUTIONS = f"record_id bigint, predicted_charge double, base_value double, {IMPACT_SCHEMA}"
+_EVALUATION = "run_id string, model_family string, test_rows bigint, rmse double, mae double, r2 double"
+_IMPORTANCE = "feature string, records bigint, mean_abs_impact double, importance_rank int"
+_MODEL_RANKING = (
+    "run_id string, model_family string, records bigint, rmse double, mae double, r2 double, rmse_rank int, "
+    "is_production boolean, beats_production boolean"
+)
 
 
 def _write_attributions(explained: DataFrame) -> DataFrame:
@@ -28,9 +34,11 @@ def _write_attributions(explained: DataFrame) -> DataFrame:
 def evaluate_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of the latest stored lasso, which are logged to its run along with its attributions."""
     workspace = Workspace.scratch(spark, history=data_dir)
-    split, run_id = concurrently(spark, lambda: initial_split(spark, data_dir), lambda: workspace.registry.latest_run("lasso"))
+    split, run_id = concurrently(
+        spark, lambda: initial_split(spark, data_dir), lambda: workspace.registry.latest_run("lasso")
+    )
     rows = [evaluate_run(run_id, split.test, workspace).metrics] if run_id is not None and split.test_rows else []
-    return small_frame(spark, rows, "run_id string, model_family string, test_rows bigint, rmse double, mae double, r2 double")
+    return small_frame(spark, rows, _EVALUATION)
 
 
 def batch_score_production(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +69,7 @@ def degradation_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's errors on the holdout records, beside those of the production model."""
     results = rank_stored_models(sound_holdout(spark, data_dir), registry_of(spark, data_dir), DEFAULTS.model_name)
-    errors = "records bigint, rmse double, mae double, r2 double, rmse_rank int"
-    schema = f"run_id string, model_family string, {errors}, is_production boolean, beats_production boolean"
-    return small_frame(spark, results, schema)
+    return small_frame(spark, results, _MODEL_RANKING)
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +111,14 @@ def boosted_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_boosted_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the latest boosted model by mean absolute impact, estimated within 5% or 10 dollars."""
-    model, rows = registry_of(spark, data_dir).latest_model("boosted_trees"), []
-    if model is not None:
-        count, means = estimate_importance(sound_holdout(spark, data_dir, ID), model, relative_error=0.05, absolute_error=10)
-        ranked = enumerate(sorted(means, key=lambda feature: (-means[feature], feature)), 1)
-        rows = [{"feature": name, "records": count, "mean_abs_impact": means[name], "importance_rank": rank} for rank, name in ranked]
-    return small_frame(spark, rows, "feature string, records bigint, mean_abs_impact double, importance_rank int")
+    model = registry_of(spark, data_dir).latest_model("boosted_trees")
+    if model is None:
+        return small_frame(spark, [], _IMPORTANCE)
+    records = sound_holdout(spark, data_dir, ID)
+    count, means = estimate_importance(records, model, relative_error=0.05, absolute_error=10)
+    ranked = sorted(means, key=lambda feature: (-means[feature], feature))
+    rows = (
+        {"feature": feature, "records": count, "mean_abs_impact": means[feature], "importance_rank": rank}
+        for rank, feature in enumerate(ranked, 1)
+    )
+    return small_frame(spark, rows, _IMPORTANCE)

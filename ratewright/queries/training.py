@@ -39,7 +39,8 @@ def _fitted_terms(spark: SparkSession, data_dir: str, family: str, schema: str)
 def _test_predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
     split, workspace = initial_split(spark, data_dir), Workspace.scratch(spark)
     run = train_model(TrainingSet.of(split.train), workspace, DEFAULTS.for_family(family))
-    return project(with_prediction(spread(split.test), workspace.registry.load_model(run.run_id)), ID, TARGET, PREDICTION)
+    saved = workspace.registry.load_model(run.run_id)
+    return project(with_prediction(spread(split.test), saved), ID, TARGET, PREDICTION)
 
 
 @empty_without_training_data(_SCALED_COEFFICIENTS)

@@ -33,8 +33,8 @@ def tracking_table(runs: DataFrame, metrics: DataFrame, latency_limit_ms: float)
     """Every run with its main hyperparameters, its recorded metrics, and whether it was ``too_slow``."""
     kept = ("run_id", "model_name", "model_family", "run_status", "dataset_hash")
     parsed = project_once(runs, *kept, params=parse_object("params_json", _PARAMETER_TYPES))
-    typed = project(parsed, *kept, **{name: json_number(f"params.{name}", kind) for name, kind in _PARAMETER_TYPES.items()})
-    measured = typed.join(recorded_metrics(metrics, *METRICS), "run_id", "left")
+    parameters = {name: json_number(f"params.{name}", kind) for name, kind in _PARAMETER_TYPES.items()}
+    measured = project(parsed, *kept, **parameters).join(recorded_metrics(metrics, *METRICS), "run_id", "left")
     return project(measured, "*", too_slow=f"coalesce(inference_latency_ms > {literal(latency_limit_ms)}, FALSE)")
 
 

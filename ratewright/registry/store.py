@@ -34,6 +34,7 @@ from ratewright.sources.tables import small_frame, table_location
 class Version(NamedTuple):
     """A registered version whose model is stored."""
 
+    model_name: str
     version_no: int
     run_id: str
     model: Model
@@ -78,7 +79,8 @@ class Registry:
         run_id, now = document_hash([run, attempt]), utc_now()
         if model:
             self._own("stored_models").append_rows([{"run_id": run_id, "saved_at": now, **model.to_row()}], run_id)
-        self._own("training_runs").append_rows([{"run_id": run_id, "started_at": now, "run_status": FINISHED, **run}], run_id)
+        run |= {"run_id": run_id, "started_at": now, "run_status": FINISHED}
+        self._own("training_runs").append_rows([run], run_id)
         return run_id
 
     def log_metrics(self, run_id: str, metrics: Mapping[str, float]) -> None:
@@ -109,7 +111,7 @@ class Registry:
         """The run of the family's most recently saved model."""
         saved = project(self.table("stored_models").where(f"model_family = {literal(family)}"), "saved_at", "run_id")
         latest = saved.orderBy("saved_at", "run_id", ascending=False).first()
-        return latest and latest.run_id
+        return latest.run_id if latest else None
 
     def latest_model(self, family: str) -> Model | None:
         run_id = self.latest_run(family)
@@ -121,10 +123,9 @@ class Registry:
     def production(self, model_name: str) -> Version | None:
         """The version that the production alias points to, unless the alias, the version or its model is absent."""
         versions, aliases = (self.of_model(table, model_name) for table in ("model_versions", "alias_changes"))
-        for version in with_production_flag(versions, aliases).where("is_production").collect():
-            for run_id, model in self.load_models([version.run_id]).items():
-                return Version(version.version_no, run_id, model)
-        return None
+        current = with_production_flag(versions, aliases).where("is_production").first()
+        model = self.load_models([current.run_id]).get(current.run_id) if current else None
+        return Version(model_name, current.version_no, current.run_id, model) if model else None
 
     def periods(self, model_name: str) -> list[Period]:
         tables = (self.of_model(table, model_name) for table in ("model_versions", "alias_changes"))
@@ -133,16 +134,17 @@ class Registry:
     def register(self, model_name: str, *run_ids: str) -> list[int]:
         """Make runs the next versions of a name, unless they already are versions of it. Returns their numbers."""
         change = self._next_change("model_versions")
-        numbers = {f"run_{place}": f"max(IF(run_id = {literal(run)}, version_no, NULL))" for place, run in enumerate(run_ids)}
+        registered = f"collect_list(struct(run_id, version_no)) FILTER (WHERE {is_in('run_id', run_ids)})"
         versions = self.of_model("model_versions", model_name)
-        highest, *known = aggregate(versions, highest="coalesce(max(version_no), 0)", **numbers).first()
-        unknown = dict.fromkeys(run_id for run_id, number in zip(run_ids, known, strict=True) if number is None)
-        added = {run_id: number for number, run_id in enumerate(unknown, highest + 1)}
+        found = aggregate(versions, highest="coalesce(max(version_no), 0)", registered=registered).first()
+        known = dict(sorted(found.registered))
+        due = [run_id for run_id in dict.fromkeys(run_ids) if run_id not in known]
+        added = {run_id: number for number, run_id in enumerate(due, found.highest + 1)}
         if added:
             stamp = {"model_name": model_name, "created_at": utc_now()}
             rows = ({"version_no": number, "run_id": run_id, **stamp} for run_id, number in added.items())
             publish_rows(rows, TABLE_SCHEMAS["model_versions"], change)
-        return [added.get(run_id, number) for run_id, number in zip(run_ids, known, strict=True)]
+        return [(known | added)[run_id] for run_id in run_ids]
 
     def register_evaluated_runs(self) -> DataFrame:
         """Register every evaluated run that has no version. Returns all versions, the added ones with ``is_new``."""

@@ -46,7 +46,8 @@ def with_production_flag(versions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add ``is_production``, true for the version that the last change of a name's alias points to."""
     last = "max(struct(changed_at, change_id, version_no)).version_no"
     targets = aggregate(_production_changes(aliases), "model_name", target=last)
-    return project(versions.join(targets, "model_name", "left"), *versions.columns, is_production="version_no <=> target")
+    joined = versions.join(targets, "model_name", "left")
+    return project(joined, *versions.columns, is_production="version_no <=> target")
 
 
 def with_recorded_rmse(versions: DataFrame, metrics: DataFrame) -> DataFrame:
@@ -89,11 +90,9 @@ def due_versions(runs: DataFrame, metrics: DataFrame, versions: DataFrame) -> Da
 
 def promotion_stages(versions: DataFrame, aliases: DataFrame, metrics: DataFrame) -> DataFrame:
     """Each version's ``stage`` once the lowest RMSE is promoted. Ties keep production, or else take the newest."""
-    ranked = project(
-        with_production_flag(with_recorded_rmse(versions, metrics), aliases),
-        "*",
-        place="row_number() OVER (PARTITION BY model_name ORDER BY rmse NULLS LAST, is_production DESC, version_no DESC)",
-    )
+    flagged = with_production_flag(with_recorded_rmse(versions, metrics), aliases)
+    best_first = "PARTITION BY model_name ORDER BY rmse NULLS LAST, is_production DESC, version_no DESC"
+    ranked = project(flagged, "*", place=f"row_number() OVER ({best_first})")
     stages = {"place = 1 AND (rmse IS NOT NULL OR is_production)": "'Production'", "is_production": "'Archived'"}
     stage = first_match(stages.items(), otherwise="'None'")
     return project(ranked, *VERSION_KEY, "rmse", was_production="is_production", stage=stage)

@@ -31,7 +31,9 @@ class _DriftJob(DeduplicatingJob):
 
     scores_schema: str
 
-    def __init__(self, source: DataFrame, folder: Location, key: tuple[str, str], baseline: Callable[[], Baseline]) -> None:
+    def __init__(
+        self, source: DataFrame, folder: Location, key: tuple[str, str], baseline: Callable[[], Baseline]
+    ) -> None:
         super().__init__(source, folder, *key)
         stored = self.fixed_at_first_start("baseline", baseline)
         self._baseline = {feature: Histogram(Span(*span), counts) for feature, (span, counts) in stored.items()}
@@ -57,7 +59,9 @@ class DailyDrift(_DriftJob):
 
     scores_schema = "received_on date, feature string, requests bigint, psi double, drifted boolean"
 
-    def __init__(self, requests: DataFrame, folder: Location, baseline: Callable[[], Baseline], threshold: float) -> None:
+    def __init__(
+        self, requests: DataFrame, folder: Location, baseline: Callable[[], Baseline], threshold: float
+    ) -> None:
         super().__init__(project(requests, *REQUEST_KEY, BODY), folder, REQUEST_KEY, baseline)
         self.threshold = threshold
 
@@ -65,7 +69,9 @@ class DailyDrift(_DriftJob):
         return encode_valid_bodies(spread(batch), BODY, *REQUEST_KEY)
 
     def report(self, scores: DataFrame) -> DataFrame:
-        return project(scores, "feature", "psi", received_on="day", requests="records", drifted=is_drifted(self.threshold))
+        return project(
+            scores, "feature", "psi", received_on="day", requests="records", drifted=is_drifted(self.threshold)
+        )
 
 
 class DriftGauge(_DriftJob):
@@ -78,4 +84,6 @@ class DriftGauge(_DriftJob):
         super().__init__(project(inputs, *CALL_KEY, **FEATURE_EXPRESSIONS), folder, CALL_KEY, baseline)
 
     def report(self, scores: DataFrame) -> DataFrame:
-        return aggregate(scores, "feature", served_on="max(day)", calls="max_by(records, day)", drift_score="max_by(psi, day)")
+        return aggregate(
+            scores, "feature", served_on="max(day)", calls="max_by(records, day)", drift_score="max_by(psi, day)"
+        )

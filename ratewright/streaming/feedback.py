@@ -26,18 +26,36 @@ PAIRING_DAYS = 7
 # Tables with a row per prediction are rewritten as a whole only once in this many micro-batches.
 _FOLD_EVERY = 50
 
+_POST_SCHEMA = TABLE_SCHEMAS["feedback_posts"]
+_CHARGE_SCHEMA = (
+    "prediction_id string, posts bigint, "
+    "latest struct<received_at timestamp_ntz, post_id bigint, actual_charge double, predicted_charge double>"
+)
+_PAIR_SCHEMA = (
+    "post_id bigint, prediction_id string, model_version string, actual_charge double, served_charge double, "
+    "error double"
+)
+_LABEL_SCHEMA = (
+    "prediction_id string, call struct<model_version string, charge double>, "
+    "post struct<received_at timestamp_ntz, post_id bigint, charge double>"
+)
+_ERROR_SCHEMA = "model_version string, magnitude bigint, labelled bigint, squares double"
+_DECAY_SCHEMA = "model_version string, labelled bigint, rmse double, baseline_rmse double, degraded boolean"
+
 
 class FeedbackLog(StreamJob):
     """Appends valid posts with their absolute error to the log, counts them, and sets the invalid ones aside."""
 
     def __init__(self, posts: DataFrame, folder: Location) -> None:
-        super().__init__(project(posts, "*", is_valid=IS_VALID_POST, error=f"abs(actual_charge - {PREDICTION})"), folder)
-        self.log = AppendTable(folder / "log", f"{TABLE_SCHEMAS['feedback_posts']}, error double")
-        self.invalid = AppendTable(folder / "invalid", TABLE_SCHEMAS["feedback_posts"])
+        judged = project(posts, "*", is_valid=IS_VALID_POST, error=f"abs(actual_charge - {PREDICTION})")
+        super().__init__(judged, folder)
+        self.log = AppendTable(folder / "log", f"{_POST_SCHEMA}, error double")
+        self.invalid = AppendTable(folder / "invalid", _POST_SCHEMA)
         self.count = Rollup(folder / "count", "logged_posts bigint", sums("logged_posts"))
 
     def _append(self, posts: DataFrame, batch_id: int) -> None:
-        self.count.add(aggregate(self.log.append(posts, batch_id), logged_posts="count(*)"), batch_id)
+        logged = self.log.append(posts, batch_id)
+        self.count.add(aggregate(logged, logged_posts="count(*)"), batch_id)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -57,11 +75,8 @@ class CurrentCharges(StreamJob):
     def __init__(self, posts: DataFrame, folder: Location) -> None:
         latest = f"struct(received_at, post_id, actual_charge, {PREDICTION})"
         super().__init__(project(posts.where(IS_VALID_POST), "prediction_id", latest=latest, posts="1L"), folder)
-        schema = (
-            "prediction_id string, posts bigint, "
-            "latest struct<received_at timestamp_ntz, post_id bigint, actual_charge double, predicted_charge double>"
-        )
-        self._charges = Rollup(folder / "charges", schema, {"latest": "max(latest)", **sums("posts")}, _FOLD_EVERY)
+        merges = {"latest": "max(latest)", **sums("posts")}
+        self._charges = Rollup(folder / "charges", _CHARGE_SCHEMA, merges, _FOLD_EVERY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._charges.add(batch, batch_id)
@@ -91,8 +106,7 @@ class FeedbackPairs(StreamJob):
         self._post_columns, self._call_columns = valid.columns, answered.columns
         self._posts = DailyLog(folder / "posts", "post_id", "received_at")
         self._calls = DailyLog(folder / "calls", *CALL_KEY)
-        charges = "actual_charge double, served_charge double, error double"
-        self._pairs = AppendTable(folder / "pairs", f"post_id bigint, prediction_id string, model_version string, {charges}")
+        self._pairs = AppendTable(folder / "pairs", _PAIR_SCHEMA)
 
     def _new_pairs(self, posts: DataFrame, calls: DataFrame, batch_id: int) -> DataFrame:
         if batch_id == 0:
@@ -104,8 +118,7 @@ class FeedbackPairs(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             posts = project(batch.where("post_id IS NOT NULL"), *self._post_columns)
-            arrived = project(batch.where("post_id IS NULL"), *self._call_columns)
-            calls = self._calls.unseen(arrived, batch_id, days_of=arrived)
+            calls = self._calls.unseen(project(batch.where("post_id IS NULL"), *self._call_columns), batch_id)
             concurrently(
                 self.spark,
                 lambda: self._posts.record(posts, batch_id),
@@ -122,9 +135,14 @@ def _error_sums(labels: DataFrame, sign: int) -> DataFrame:
 
     Errors are summed by order of magnitude, so that taking back a mistyped huge charge leaves no rounding behind.
     """
-    errors = project(labels, model_version="call.model_version", error="call.charge - post.charge").where("error IS NOT NULL")
-    figures = {"magnitude": "floor(log10(1 + abs(error)))", "labelled": f"{sign}L", "squares": f"{sign} * error * error"}
-    return project(errors, "model_version", **figures)
+    errors = project(labels, model_version="call.model_version", error="call.charge - post.charge")
+    return project(
+        errors.where("error IS NOT NULL"),
+        "model_version",
+        magnitude="floor(log10(1 + abs(error)))",
+        labelled=f"{sign}L",
+        squares=f"{sign} * error * error",
+    )
 
 
 class PerformanceDecay(StreamJob):
@@ -133,30 +151,27 @@ class PerformanceDecay(StreamJob):
     A micro-batch only touches the sums of its own predictions: it takes back their old errors and adds the new.
     """
 
-    def __init__(self, posts: DataFrame, calls: DataFrame, folder: Location, registry: Registry, settings: Settings) -> None:
-        ours = calls.where(f"{HAS_PREDICTION} AND model_name = {literal(settings.model_name)} AND model_version IS NOT NULL")
+    def __init__(
+        self, posts: DataFrame, calls: DataFrame, folder: Location, registry: Registry, settings: Settings
+    ) -> None:
+        is_ours = f"{HAS_PREDICTION} AND model_name = {literal(settings.model_name)} AND model_version IS NOT NULL"
+        call = f"struct(model_version, {PREDICTION} AS charge)"
+        post = "struct(received_at, post_id, actual_charge AS charge)"
         sides = [
-            project(ours, "prediction_id", call=f"struct(model_version, {PREDICTION} AS charge)"),
-            project(posts.where(IS_VALID_POST), "prediction_id", post="struct(received_at, post_id, actual_charge AS charge)"),
+            project(calls.where(is_ours), "prediction_id", call=call),
+            project(posts.where(IS_VALID_POST), "prediction_id", post=post),
         ]
         super().__init__(union_all(sides), folder)
         self.registry, self.settings = registry, settings
-        labels = (
-            "prediction_id string, call struct<model_version string, charge double>, "
-            "post struct<received_at timestamp_ntz, post_id bigint, charge double>"
-        )
-        errors = "model_version string, magnitude bigint, labelled bigint, squares double"
-        figures = "model_version string, labelled bigint, rmse double, baseline_rmse double, degraded boolean"
-        self._labels = Rollup(folder / "labels", labels, {"call": "max(call)", "post": "max(post)"}, _FOLD_EVERY)
-        self._errors = Rollup(folder / "errors", errors, sums("labelled", "squares"))
-        self._figures = AppendTable(folder / "figures", figures)
+        self._labels = Rollup(folder / "labels", _LABEL_SCHEMA, {"call": "max(call)", "post": "max(post)"}, _FOLD_EVERY)
+        self._errors = Rollup(folder / "errors", _ERROR_SCHEMA, sums("labelled", "squares"))
+        self._figures = AppendTable(folder / "figures", _DECAY_SCHEMA)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return _error_sums(self._labels.merged(batch), 1)
         touched = project(batch, "prediction_id").distinct()
-        before = self._labels.merged(self._labels.parts_through(batch_id - 1).join(touched, "prediction_id", "left_semi"))
-        return union_all([_error_sums(before, -1), _error_sums(self._labels.merged(union_all([before, batch])), 1)])
+        stored = self._labels.parts_through(batch_id - 1).join(touched, "prediction_id", "left_semi")
+        before, after = self._labels.merged(stored), self._labels.merged(union_all([stored, batch]))
+        return union_all([_error_sums(before, -1), _error_sums(after, 1)])
 
     def _report(self, errors: DataFrame) -> DataFrame:
         figures = {"labelled": "sum(labelled)", "rmse": "sqrt(greatest(sum(squares), 0D) / sum(labelled))"}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ratewright.functions.sql import literal
 from ratewright.operators.deliveries import PASSED, file_lines, verdicts_of_lines
-from ratewright.operators.encoding import encode
+from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import project
 from ratewright.schema import FEATURE_SCHEMA
 from ratewright.session import cached, concurrently
@@ -15,40 +15,40 @@ from ratewright.sources.outputs import AppendTable
 from ratewright.streaming.job import StreamJob
 from ratewright.streaming.state import Rollup
 
-_QUARANTINE_SCHEMA = (
-    "file_id bigint, file_path string, delivered_at timestamp_ntz, csv_text string, verdict string, "
-    "absent_columns string, missing_values bigint, bad_categories bigint"
-)
+_VERDICT_SCHEMA = "file_id bigint, verdict string, absent_columns string, missing_values bigint, bad_categories bigint"
+_QUARANTINE_SCHEMA = f"{_VERDICT_SCHEMA}, file_path string, delivered_at timestamp_ntz, csv_text string"
+_RECORD_SCHEMA = f"file_id bigint, row_no int, {FEATURE_SCHEMA}, charges double"
+_CURRENT_SCHEMA = "file_path string, file struct<delivered_at timestamp_ntz, file_id bigint>"
 
 
 class FileIngestion(StreamJob):
     """The encoded records of each path's newest delivery that passed validation.
 
-    Records are stored by file, and a second table says which file is current for a path. That entry changes only
-    after the new records are stored, so a path's rows are replaced as a whole and nothing is rewritten.
+    Records are stored by file as they are parsed, and count only while a second table names their file as its
+    path's current one. That entry changes last, so a path's rows are replaced as a whole and nothing is rewritten.
     """
 
     def __init__(self, files: DataFrame, folder: Location) -> None:
         super().__init__(project(files, "file_id", "file_path", "delivered_at", "csv_text"), folder)
+        self.verdicts = AppendTable(folder / "verdicts", _VERDICT_SCHEMA)
         self.quarantine = AppendTable(folder / "quarantine", _QUARANTINE_SCHEMA)
-        self._records = AppendTable(folder / "records", f"file_id bigint, row_no int, {FEATURE_SCHEMA}, charges double")
-        current = "file_path string, file struct<delivered_at timestamp_ntz, file_id bigint>"
-        self._current = Rollup(folder / "current_files", current, {"file": "max(file)"}, fold_every=20)
-
-    def _accept(self, lines: DataFrame, passed: DataFrame, batch: DataFrame, batch_id: int) -> None:
-        records = lines.where("row_no IS NOT NULL").join(passed, "file_id", "left_semi")
-        self._records.append(encode(records, "file_id", "row_no"), batch_id)
-        deliveries = batch.join(passed, "file_id", "left_semi")
-        self._current.add(project(deliveries, "file_path", file="struct(delivered_at, file_id)"), batch_id)
+        self._records = AppendTable(folder / "records", _RECORD_SCHEMA)
+        self._current = Rollup(folder / "current_files", _CURRENT_SCHEMA, {"file": "max(file)"}, fold_every=20)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(file_lines(batch)) as lines, cached(verdicts_of_lines(lines)) as verdicts:
-            passed, refused = (verdicts.where(f"verdict {test} {literal(PASSED)}") for test in ("=", "<>"))
-            concurrently(
+        with cached(file_lines(batch)) as lines:
+            verdicts, _ = concurrently(
                 self.spark,
-                lambda: self._accept(lines, project(passed, "file_id"), batch, batch_id),
-                lambda: self.quarantine.append(batch.join(refused, "file_id"), batch_id),
+                lambda: self.verdicts.append(verdicts_of_lines(lines), batch_id),
+                lambda: self._records.append(encode_sound(lines, "file_id", "row_no"), batch_id),
             )
+        passed = batch.join(verdicts.where(f"verdict = {literal(PASSED)}"), "file_id")
+        refused = batch.join(verdicts.where(f"verdict <> {literal(PASSED)}"), "file_id")
+        concurrently(
+            self.spark,
+            lambda: self._current.add(project(passed, "file_path", file="struct(delivered_at, file_id)"), batch_id),
+            lambda: self.quarantine.append(refused, batch_id),
+        )
 
     def result(self) -> DataFrame:
         current = project(self._current.read(), file_id="file.file_id")

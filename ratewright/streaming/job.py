@@ -60,7 +60,6 @@ class DeduplicatingJob(StreamJob):
 
     def __init__(self, source: DataFrame, folder: Location, key: str, event_time: str) -> None:
         super().__init__(source, folder)
-        self._key_columns = [key, event_time]
         self._seen = DailyLog(folder / "seen", key, event_time)
 
     def prepare(self, batch: DataFrame) -> DataFrame:
@@ -74,6 +73,6 @@ class DeduplicatingJob(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         concurrently(
             self.spark,
-            lambda: self._seen.record(batch.selectExpr(*self._key_columns), batch_id),
-            lambda: self.process_new(self._seen.unseen(self.prepare(batch), batch_id, days_of=batch), batch_id),
+            lambda: self._seen.record_keys(batch, batch_id),
+            lambda: self.process_new(self._seen.unseen(self.prepare(batch), batch_id, source=batch), batch_id),
         )

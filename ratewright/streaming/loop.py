@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict, dataclass
 from datetime import date, timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import literal
+from ratewright.functions.sql import first_match, literal
 from ratewright.models.training import NoTrainingData
 from ratewright.operators.drift import drift_scores
 from ratewright.operators.feedback import as_training_batch, labelled_records, latest_per_prediction, matched_posts
 from ratewright.operators.frames import fetch_summary, project, union_all
-from ratewright.operators.profiles import baseline_of
 from ratewright.operators.requests import encode_bodies
 from ratewright.plans.lifecycle import adopt
 from ratewright.plans.monitoring import decay_of, retrain
@@ -25,19 +24,65 @@ from ratewright.settings import Settings
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable, Snapshots, read_parquet
 from ratewright.sources.tables import small_frame
+from ratewright.streaming import predictions
 from ratewright.streaming.job import StreamJob
-from ratewright.streaming.predictions import BODY, DEAD_LETTER_SCHEMA, REQUEST_KEY, RESPONSE_SCHEMA, dead_letters, responses
+from ratewright.streaming.predictions import BODY, REQUEST_KEY
 from ratewright.streaming.state import DailyLog
 
-CYCLE_SCHEMA = (
-    "cycle_no int, week_of date, served_version bigint, requests bigint, max_psi double, drift_detected boolean, "
+# A backlog is worked off in cycles that each cover at most this much request time.
+LONGEST_CYCLE = timedelta(days=7)
+# Fewer requests or true charges than this raise no alarm.
+LEAST_EVIDENCE = 100
+
+_LABEL_SCHEMA = f"prediction_id string, received_at timestamp_ntz, post_id bigint, {FEATURE_SCHEMA}, {TARGET} double"
+_REPORT_SCHEMA = (
+    "cycle_no int, first_day date, served_version bigint, requests bigint, max_psi double, drift_detected boolean, "
     "labelled bigint, rmse double, baseline_rmse double, rmse_degraded boolean, new_version bigint, "
     "new_rmse double, production_rmse double, promoted boolean"
 )
-# With fewer requests or true charges than this since the last retraining, they raise no alarm.
-LEAST_EVIDENCE = 100
 
-Cycle = dict[str, Any]
+
+@dataclass
+class Cycle:
+    """The record of one turn of the loop. Its evidence is all that came in from cycle ``evidence_from`` on."""
+
+    cycle_no: int = 0
+    evidence_from: int = 1
+    batch_id: int = -1
+    place_in_batch: int = 0
+    first_day: str | None = None
+    served_version: int | None = None
+    requests: int = 0
+    max_psi: float | None = None
+    drift_detected: bool = False
+    labelled: int = 0
+    rmse: float | None = None
+    baseline_rmse: float | None = None
+    rmse_degraded: bool = False
+    merged: bool = False
+    new_version: int | None = None
+    new_rmse: float | None = None
+    production_rmse: float | None = None
+    promoted: bool = False
+
+    @property
+    def calls_for_retraining(self) -> bool:
+        # Drift counts only together with new true charges, since retraining would otherwise repeat the last fit.
+        return self.served_version is None or self.rmse_degraded or (self.drift_detected and self.labelled > 0)
+
+    def followed_by(self, batch_id: int, place_in_batch: int, first_day: date | None) -> Cycle:
+        number = self.cycle_no + 1
+        evidence_from = number if self.merged else self.evidence_from
+        return Cycle(number, evidence_from, batch_id, place_in_batch, first_day and first_day.isoformat())
+
+
+def _first_days(requests: DataFrame) -> list[date]:
+    """The day on which each of the cycles over these requests starts."""
+    starts: list[date] = []
+    for (day,) in sorted(fetch_summary(project(requests, day="date(received_at)").distinct())):
+        if not starts or day - starts[-1] >= LONGEST_CYCLE:
+            starts.append(day)
+    return starts
 
 
 class RetrainingLoop(StreamJob):
@@ -46,104 +91,93 @@ class RetrainingLoop(StreamJob):
     A cycle answers requests with the production model and stores the true charges of calls that were really served.
     It then judges all that has come in since the last retraining. On drift or decay it merges those true charges
     into the training table, retrains, and promotes the new version if that beats production on the new test set.
-    Each micro-batch is one cycle, or one per calendar week of its requests, so a backlog is worked off in order.
+    A micro-batch is one cycle, or several if it is a long backlog.
     """
 
-    def __init__(self, requests: DataFrame, posts: DataFrame, serving_log: Location, workspace: Workspace, settings: Settings) -> None:
+    def __init__(
+        self, requests: DataFrame, posts: DataFrame, serving_log: Location, workspace: Workspace, settings: Settings
+    ) -> None:
         folder = workspace.stream_folder("retraining_loop")
         super().__init__(union_all([project(requests, *REQUEST_KEY, BODY), posts]), folder)
         self.serving_log, self.workspace, self.settings = serving_log, workspace, settings
-        self.responses = AppendTable(folder / "responses", f"{RESPONSE_SCHEMA}, {FEATURE_SCHEMA}")
-        self.dead_letters = AppendTable(folder / "dead_letters", DEAD_LETTER_SCHEMA)
-        post = "prediction_id string, received_at timestamp_ntz, post_id bigint"
-        self._labels = AppendTable(folder / "labels", f"{post}, {FEATURE_SCHEMA}, {TARGET} double")
+        self.responses = AppendTable(folder / "responses", f"{predictions.RESPONSE_SCHEMA}, {FEATURE_SCHEMA}")
+        self.dead_letters = AppendTable(folder / "dead_letters", predictions.DEAD_LETTER_SCHEMA)
+        self._labels = AppendTable(folder / "labels", _LABEL_SCHEMA)
         self._seen = DailyLog(folder / "seen", *REQUEST_KEY)
         self._journal = Snapshots(folder / "cycles")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = project(batch.where("post_id IS NULL"), *REQUEST_KEY, BODY)
-        requests = self._seen.unseen(encode_bodies(spread(arrived), BODY, *REQUEST_KEY, BODY), batch_id, days_of=arrived)
+        arrived = batch.where("request_id IS NOT NULL")
         log = read_parquet(TABLE_SCHEMAS["serving_log"], self.serving_log)
-        with cached(requests), cached(matched_posts(batch.where("post_id IS NOT NULL"), log)) as posts:
-            concurrently(
-                self.spark,
-                lambda: self._seen.record(project(arrived, *REQUEST_KEY), batch_id),
-                lambda: self._run_cycles(requests, posts, self._weeks(arrived), batch_id),
-            )
+        first_days, posts, _ = concurrently(
+            self.spark,
+            lambda: _first_days(arrived),
+            lambda: matched_posts(batch.where("post_id IS NOT NULL"), log),
+            lambda: self._seen.record_keys(arrived, batch_id),
+        )
+        with cached(encode_bodies(spread(arrived), BODY, *REQUEST_KEY, BODY)) as encoded:
+            self._run_cycles(self._seen.unseen(encoded, batch_id), posts, first_days, batch_id)
 
     def result(self) -> DataFrame:
         """One row per cycle. ``requests`` and ``labelled`` count the evidence since the last retraining."""
         if not self._journal.latest():
-            return small_frame(self.spark, [], CYCLE_SCHEMA)
-        return self.spark.read.json(self._journal.folder.path, CYCLE_SCHEMA, multiLine=True)
-
-    @staticmethod
-    def _weeks(requests: DataFrame) -> list[date | None]:
-        mondays = project(requests, monday="trunc(date(received_at), 'WEEK')").distinct()
-        return sorted(row.monday for row in fetch_summary(mondays)) or [None]
+            return small_frame(self.spark, [], _REPORT_SCHEMA)
+        return self.spark.read.json(self._journal.folder.path, _REPORT_SCHEMA, multiLine=True)
 
-    def _run_cycles(self, requests: DataFrame, posts: DataFrame, weeks: list[date | None], batch_id: int) -> None:
-        last = self._journal.read_document() if self._journal.latest() else {"cycle_no": 0, "evidence_from": 1}
-        finished = last["place"] + 1 if last.get("batch_id") == batch_id else 0
+    def _run_cycles(self, requests: DataFrame, posts: DataFrame, first_days: list[date], batch_id: int) -> None:
+        cycle = Cycle(**self._journal.read_document()) if self._journal.latest() else Cycle()
+        finished = cycle.place_in_batch + 1 if cycle.batch_id == batch_id else 0
         if finished:
-            self._carry_out(last)
-        ends = [f"received_at < {literal(monday + timedelta(weeks=1))}" for monday in weeks[:-1]]
-        shares = [f"NOT ({start}) AND {end}" for start, end in zip(["FALSE", *ends], [*ends, "TRUE"], strict=True)]
-        for place in range(finished, len(weeks)):
-            cycle = self._cycle(requests.where(shares[place]), posts.where(shares[place]), last)
-            last = {**cycle, "batch_id": batch_id, "place": place, "week_of": weeks[place] and weeks[place].isoformat()}
-            # The decision is recorded before it takes effect, so that a restart completes it instead of deciding anew.
-            self._journal.write_document(last)
-            self._carry_out(last)
-
-    def _carry_out(self, cycle: Cycle) -> None:
-        if cycle["promoted"]:
-            adopt(cycle["new_version"], self.workspace, self.settings)
-
-    def _cycle(self, requests: DataFrame, posts: DataFrame, last: Cycle) -> Cycle:
-        number, since = last["cycle_no"] + 1, last["evidence_from"]
+            self._switch_model(cycle)
+        ends = ((f"received_at < {literal(day)}", str(place)) for place, day in enumerate(first_days[1:]))
+        place_of_row = first_match(ends, otherwise=str(len(first_days[1:])))
+        for place, first_day in list(enumerate(first_days or [None]))[finished:]:
+            cycle = cycle.followed_by(batch_id, place, first_day)
+            is_due = f"{place_of_row} = {place}"
+            self._run_cycle(cycle, requests.where(is_due), posts.where(is_due))
+            # The decision is recorded before it takes effect, so a restart completes it instead of deciding anew.
+            self._journal.write_document(asdict(cycle))
+            self._switch_model(cycle)
+
+    def _run_cycle(self, cycle: Cycle, requests: DataFrame, posts: DataFrame) -> None:
         version = self.workspace.registry.production(self.settings.model_name)
-        drift, decay, _ = concurrently(
+        concurrently(
             self.spark,
-            lambda: self._answer(requests, version, number, since),
-            lambda: self._learn(posts, version, number, since),
-            lambda: self.dead_letters.append(dead_letters(requests, version is not None), number),
+            lambda: self._answer_and_watch_drift(cycle, requests, version),
+            lambda: self._store_and_watch_feedback(cycle, posts, version),
+            lambda: self.dead_letters.append(predictions.dead_letters(requests, version), cycle.cycle_no),
         )
-        cycle = {"cycle_no": number, "served_version": version and version.version_no, **drift, **decay}
-        # Without new true charges, retraining would only repeat the last fit.
-        is_due = (drift["drift_detected"] and decay["labelled"]) or decay["rmse_degraded"] or version is None
-        if not is_due:
-            return {**cycle, "promoted": False, "evidence_from": since}
-        return {**cycle, **self._retrain(number, since), "evidence_from": number + 1}
-
-    def _answer(self, requests: DataFrame, version: Version | None, number: int, since: int) -> Cycle:
+        if cycle.calls_for_retraining:
+            self._retrain(cycle)
+
+    def _answer_and_watch_drift(self, cycle: Cycle, requests: DataFrame, version: Version | None) -> None:
         if version:
-            self.responses.append(responses(requests, self.settings.model_name, version), number)
-        baseline = baseline_of(self.workspace.baselines.read_document())
-        scores = drift_scores(self.responses.read(since), baseline).collect()
-        count = max((score.records for score in scores), default=0)
-        max_psi = max(score.psi for score in scores) if count else None
-        is_drift = count >= LEAST_EVIDENCE and max_psi >= self.settings.psi_threshold
-        return {"requests": count, "max_psi": max_psi, "drift_detected": is_drift}
-
-    def _labelled(self, since: int) -> DataFrame:
-        return latest_per_prediction(self._labels.read(since), *FEATURES, TARGET)
-
-    def _learn(self, posts: DataFrame, version: Version | None, number: int, since: int) -> Cycle:
-        self._labels.append(labelled_records(posts), number)
-        decay = decay_of(version, self._labelled(since), self.workspace.registry, self.settings).first()
-        is_decay = decay.degraded and decay.records >= LEAST_EVIDENCE
-        return {"labelled": decay.records, "rmse": decay.rmse, "baseline_rmse": decay.baseline_rmse, "rmse_degraded": is_decay}
-
-    def _retrain(self, number: int, since: int) -> Cycle:
-        self.workspace.training_table.merge(as_training_batch(self._labelled(since), number), FEEDBACK)
+            cycle.served_version = version.version_no
+            self.responses.append(predictions.responses(requests, version), cycle.cycle_no)
+        scores = drift_scores(self.responses.read(cycle.evidence_from), self.workspace.drift_baseline()).collect()
+        if scores and scores[0].records:
+            cycle.requests, cycle.max_psi = scores[0].records, max(score.psi for score in scores)
+            cycle.drift_detected = cycle.requests >= LEAST_EVIDENCE and cycle.max_psi >= self.settings.psi_threshold
+
+    def _labelled(self, cycle: Cycle) -> DataFrame:
+        return latest_per_prediction(self._labels.read(cycle.evidence_from), *FEATURES, TARGET)
+
+    def _store_and_watch_feedback(self, cycle: Cycle, posts: DataFrame, version: Version | None) -> None:
+        self._labels.append(labelled_records(posts), cycle.cycle_no)
+        decay = decay_of(version, self._labelled(cycle), self.workspace.registry, self.settings).first()
+        cycle.labelled, cycle.rmse, cycle.baseline_rmse = decay.records, decay.rmse, decay.baseline_rmse
+        cycle.rmse_degraded = decay.records >= LEAST_EVIDENCE and decay.degraded
+
+    def _retrain(self, cycle: Cycle) -> None:
+        self.workspace.training_table.merge(as_training_batch(self._labelled(cycle), cycle.cycle_no), FEEDBACK)
+        cycle.merged = True
         try:
             trained = retrain(self.workspace, self.settings)
         except NoTrainingData:
-            return {"promoted": False}
-        return {
-            "new_version": trained["version_no"],
-            "new_rmse": trained["rmse"],
-            "production_rmse": trained["production_rmse"],
-            "promoted": trained["improved"],
-        }
+            return
+        cycle.new_version, cycle.new_rmse = trained["version_no"], trained["rmse"]
+        cycle.production_rmse, cycle.promoted = trained["production_rmse"], trained["improved"]
+
+    def _switch_model(self, cycle: Cycle) -> None:
+        if cycle.promoted:
+            adopt(cycle.new_version, self.workspace, self.settings)

@@ -12,7 +12,7 @@ from ratewright.operators.frames import aggregate, project, replace_columns, uni
 from ratewright.operators.requests import encode_bodies, encode_valid_bodies, rejected_fields
 from ratewright.registry.store import Registry, Version
 from ratewright.registry.versions import Period, version_at
-from ratewright.schema import ANSWERED, IMPACT_SCHEMA, NO_MODEL
+from ratewright.schema import ANSWERED, IMPACT_SCHEMA, NO_MODEL, PREDICTION
 from ratewright.session import cached, concurrently, spread
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable
@@ -23,21 +23,23 @@ REQUEST_KEY = ("request_id", "received_at")
 
 _REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz"
 DEAD_LETTER_SCHEMA = f"{_REQUEST_SCHEMA}, {BODY} string, field string, reason string"
-RESPONSE_SCHEMA = f"{_REQUEST_SCHEMA}, model_name string, model_version string, predicted_charge double, {IMPACT_SCHEMA}"
+RESPONSE_SCHEMA = f"{_REQUEST_SCHEMA}, model_name string, model_version string, {PREDICTION} double, {IMPACT_SCHEMA}"
 
 
-def responses(encoded: DataFrame, model_name: str, version: Version) -> DataFrame:
+def responses(encoded: DataFrame, version: Version) -> DataFrame:
     """The valid ones of some encoded requests, each with its prediction, its impacts and the model's identity."""
     explained = with_explanation(encoded.where("is_valid"), version.model, zero_on_failure=True)
-    return project(explained, "*", model_name=literal(model_name), model_version=literal(str(version.version_no)))
+    identity = {"model_name": literal(version.model_name), "model_version": literal(str(version.version_no))}
+    return project(explained, "*", **identity)
 
 
-def dead_letters(encoded: DataFrame, has_model: bool) -> DataFrame:
-    """The reasons why some encoded requests get no response."""
+def dead_letters(encoded: DataFrame, version: Version | None) -> DataFrame:
+    """The reasons why some encoded requests get no response: their own faults, or that no model is loaded."""
     rejected = rejected_fields(project(encoded.where("NOT is_valid"), *REQUEST_KEY, BODY), BODY)
-    if has_model:
+    if version:
         return rejected
-    return union_all([rejected, project(encoded.where("is_valid"), *REQUEST_KEY, BODY, field="'model'", reason="'not_loaded'")])
+    unscorable = project(encoded.where("is_valid"), *REQUEST_KEY, BODY, field="'model'", reason="'not_loaded'")
+    return union_all([rejected, unscorable])
 
 
 class RequestJob(DeduplicatingJob):
@@ -69,21 +71,23 @@ class Predictions(RequestJob):
 
     def __init__(self, requests: DataFrame, folder: Location, registry: Registry, model_name: str) -> None:
         super().__init__(requests, folder)
-        self.model_name, self.version = model_name, registry.production(model_name)
+        self.version = registry.production(model_name)
         self.responses = AppendTable(folder / "responses", RESPONSE_SCHEMA)
         self.dead_letters = AppendTable(folder / "dead_letters", DEAD_LETTER_SCHEMA)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         encoded = encode_bodies(spread(batch), BODY, *REQUEST_KEY, BODY)
-        # Only dead letters need their body any further.
-        return replace_columns(encoded, {BODY: f"IF(is_valid, NULL, {BODY})"}) if self.version else encoded
+        if self.version:
+            # Only dead letters need their body any further.
+            encoded = replace_columns(encoded, {BODY: f"IF(is_valid, NULL, {BODY})"})
+        with cached(encoded):
+            super().process(encoded, batch_id)
 
     def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows):
-            writes = [lambda: self.dead_letters.append(dead_letters(rows, self.version is not None), batch_id)]
-            if self.version:
-                writes.append(lambda: self.responses.append(responses(rows, self.model_name, self.version), batch_id))
-            concurrently(self.spark, *writes)
+        writes = [lambda: self.dead_letters.append(dead_letters(rows, self.version), batch_id)]
+        if self.version:
+            writes.append(lambda: self.responses.append(responses(rows, self.version), batch_id))
+        concurrently(self.spark, *writes)
 
     def result(self) -> DataFrame:
         return self.responses.read()

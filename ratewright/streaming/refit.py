@@ -27,7 +27,9 @@ def _added_to(document: dict | None, records: DataFrame) -> dict | None:
 class LinearRefit(StreamJob):
     """Publishes the active linear family's terms after each micro-batch. Its whole state is one set of moments."""
 
-    def __init__(self, records: DataFrame, folder: Location, initial: Callable[[], DataFrame], settings: Settings) -> None:
+    def __init__(
+        self, records: DataFrame, folder: Location, initial: Callable[[], DataFrame], settings: Settings
+    ) -> None:
         super().__init__(encode_sound(records), folder)
         self.settings = settings
         self._initial = self.fixed_at_first_start("initial_moments", lambda: _added_to(None, initial()))

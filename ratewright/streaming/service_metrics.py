@@ -47,12 +47,12 @@ class Counters(StreamJob):
         self._totals = Rollup(folder / "totals", "metric string, total bigint", sums("total"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        calls, posts = project(batch.where("post_id IS NULL"), *CALL_KEY, "http_status"), batch.where("post_id IS NOT NULL")
-        new_calls = self._seen.unseen(calls, batch_id, days_of=calls)
+        calls, posts = batch.where("post_id IS NULL"), batch.where("post_id IS NOT NULL")
+        new_calls = self._seen.unseen(project(calls, *CALL_KEY, "http_status"), batch_id)
         added = union_all([_totals(new_calls, CALL_COUNTERS), _totals(posts, FEEDBACK_COUNTERS)])
         concurrently(
             self.spark,
-            lambda: self._seen.record(project(calls, *CALL_KEY), batch_id),
+            lambda: self._seen.record_keys(calls, batch_id),
             lambda: self._totals.add(added, batch_id),
         )
 
@@ -95,7 +95,8 @@ class ScrapeWindows(DeduplicatingJob):
         slim = project(reached, *CALL_KEY, is_error=IS_ERROR, latency_ms=f"IF({HAS_LATENCY}, latency_ms, NULL)")
         super().__init__(slim, folder, *CALL_KEY)
         schema = "window_start timestamp_ntz, requests bigint, errors bigint, timed bigint, latency_ms double"
-        self._windows = Rollup(folder / "windows", schema, sums("requests", "errors", "timed", "latency_ms"), 20)
+        merges = sums("requests", "errors", "timed", "latency_ms")
+        self._windows = Rollup(folder / "windows", schema, merges, fold_every=20)
 
     def process_new(self, rows: DataFrame, batch_id: int) -> None:
         increments = project(

@@ -22,15 +22,23 @@ class DailyLog:
     key: str
     event_time: str
 
+    @property
+    def _day(self) -> str:
+        return f"unix_date(date({self.event_time}))"
+
     def record(self, rows: DataFrame, batch_id: int) -> None:
         part = self.folder / f"batch={batch_id}"
         if not part.exists():
             with part.staged() as draft:
-                project(rows, "*", day=f"unix_date(date({self.event_time}))").write.parquet(draft.path, partitionBy="day")
+                project(rows, "*", day=self._day).write.parquet(draft.path, partitionBy="day")
+
+    def record_keys(self, rows: DataFrame, batch_id: int) -> None:
+        """Record no more of the rows than ``unseen`` needs."""
+        self.record(project(rows, self.key, self.event_time), batch_id)
 
     def days(self, rows: DataFrame, before: int = 0, after: int = 0) -> set[int]:
         """The numbers of the days on which ``rows`` happened, and of some days before and after each."""
-        days = fetch_summary(project(rows, day=f"unix_date(date({self.event_time}))").distinct())
+        days = fetch_summary(project(rows, day=self._day).distinct())
         return {row.day + offset for row in days for offset in range(-before, after + 1)}
 
     def earlier(self, like: DataFrame, days: set[int], batch_id: int) -> DataFrame:
@@ -42,12 +50,18 @@ class DailyLog:
         stored = like.sparkSession.read.schema(schema).option("basePath", self.folder.path).parquet(partitions.path)
         return stored.where(f"batch < {batch_id}").drop("batch", "day")
 
-    def unseen(self, rows: DataFrame, batch_id: int, days_of: DataFrame) -> DataFrame:
-        """One copy of each of a batch's ``rows`` whose key no earlier batch had. ``days_of`` covers their days."""
+    def unseen(self, rows: DataFrame, batch_id: int, source: DataFrame | None = None) -> DataFrame:
+        """One copy of each of a batch's ``rows`` whose key no earlier batch had.
+
+        If the rows are costly to compute, their keys and days are taken from the ``source`` that they come from.
+        """
         if batch_id == 0:
             return rows.distinct()
-        seen = self.earlier(project(rows, self.key), self.days(days_of), batch_id)
-        return rows.distinct().join(seen.distinct(), self.key, "left_anti")
+        source = rows if source is None else source
+        keys = project(source, self.key).distinct()
+        # The log is first narrowed to the batch's keys. For a small batch that needs no shuffle of the log.
+        repeated = self.earlier(keys, self.days(source), batch_id).join(keys, self.key, "left_semi")
+        return rows.distinct().join(repeated.distinct(), self.key, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,21 @@ def body(**members):
     return "{" + ", ".join(f'"{name}": {text}' for name, text in texts.items() if text is not None) + "}"
 
 
-ODD_NUMBERS = ['"52"', '" 52.0 "', "52.0", "5.2e1", '"+52"', "52.5", "5", "100", "101", "1e30", "1e999", '"1e999"', "-0.5"]
+ODD_NUMBERS = [
+    '"52"',
+    '" 52.0 "',
+    "52.0",
+    "5.2e1",
+    '"+52"',
+    "52.5",
+    "5",
+    "100",
+    "101",
+    "1e30",
+    "1e999",
+    '"1e999"',
+    "-0.5",
+]
 ODD_VALUES = ["null", "true", '""', '"abc"', "[1]", '{"a": 1}', '"52\\n"', '"NaN"', "NaN", "052", None]
 ODD_BODIES = [
     *(body(**{name: text}) for name in ("age", "bmi") for text in ODD_NUMBERS + ODD_VALUES),
@@ -88,7 +102,12 @@ def policies(draw, count, shift=0):
 
 
 def holdout_policies(draw):
-    batches = {1: policies(draw, 300), 2: policies(draw, 200, 25), 4: policies(draw, 300, 8), 7: policies(draw, 100, 50)}
+    batches = {
+        1: policies(draw, 300),
+        2: policies(draw, 200, 25),
+        4: policies(draw, 300, 8),
+        7: policies(draw, 100, 50),
+    }
     batches[5] = [record for record in batches[4] if record["broker_id"] == 1][::-1]
     batches[6] = [*batches[5], batches[5][0]]
     batches[9] = [{**policy(draw), "broker_id": 999, "sex": None, "age": 500}]
@@ -200,11 +219,17 @@ def training_runs(draw):
 
 def run_metrics(draw):
     fixed = {"r1": 5000.0, "r2": 0.0, "r4": 900000.0, "r5": 4000.0, "r6": 4000.0, "r7": 4000.0}
-    names, values = ["rmse", "rmse", "mae", "r2", "inference_latency_ms", "other"], [200.0, 201.0, 4000.0, NAN, INF, None]
+    names = ["rmse", "rmse", "mae", "r2", "inference_latency_ms", "other"]
+    values = [200.0, 201.0, 4000.0, NAN, INF, None]
     logged = [(run_id, "rmse", value) for run_id, value in fixed.items()]
     logged += [(f"r{draw.randint(10, 99)}", draw.choice(names), draw.choice(values)) for _ in range(600)]
     return [
-        {"run_id": run_id, "metric_name": name, "metric_value": value, "logged_at": START + timedelta(draw.randint(0, 1))}
+        {
+            "run_id": run_id,
+            "metric_name": name,
+            "metric_value": value,
+            "logged_at": START + timedelta(draw.randint(0, 1)),
+        }
         for run_id, name, value in logged
     ]
 
@@ -264,7 +289,10 @@ def stored_models(draw):
         nodes = [node for number in range(trees) for node in random_tree(draw, 3 * number, depth=4)]
         nodes += random_tree(draw, 1000, depth=7, stop=0) if family == "boosted_trees" else []
         weights = [0.0 if trees or feature == "sex" else draw.gauss(0, 3000) for feature in FEATURES]
-        scaler = {"centers": [40.0, 0.5, 30.0, 1.0, 0.5, 0.0, 0.0, 0.0], "scales": [10.0, 0.5, 5.0, 2.0, 0.5, 1.0, 1.0, 1.0]}
+        scaler = {
+            "centers": [40.0, 0.5, 30.0, 1.0, 0.5, 0.0, 0.0, 0.0],
+            "scales": [10.0, 0.5, 5.0, 2.0, 0.5, 1.0, 1.0, 1.0],
+        }
         fitted = {"intercept": 12000.0, "weights": weights, "nodes": draw.sample(nodes, len(nodes)), **scaler}
         return {"run_id": run_id, "model_family": family, "saved_at": START, **fitted}
 

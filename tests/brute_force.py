@@ -49,7 +49,12 @@ def fit(records, ridge=0.0, lasso=0.0):
     """A linear model: by least squares on the records, or for a lasso by proximal gradient descent."""
     x, y = records[FEATURES].to_numpy(float), records.charges.to_numpy()
     varies = np.ptp(x, axis=0) > 0
-    model = {"centers": x.mean(axis=0), "scales": np.where(varies, x.std(axis=0), 1), "intercept": y.mean(), "nodes": []}
+    model = {
+        "centers": x.mean(axis=0),
+        "scales": np.where(varies, x.std(axis=0), 1),
+        "intercept": y.mean(),
+        "nodes": [],
+    }
     z = standardised(model, records) * varies
     penalty = math.sqrt(ridge) * np.eye(8)
     weights = np.linalg.lstsq(np.vstack([z, penalty]), np.append(y - y.mean(), np.zeros(8)), rcond=1e-9)[0]

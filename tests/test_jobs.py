@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from ratewright.cli import main
 from ratewright.models.scoring import measure_errors
-from ratewright.plans import ingestion, monitoring, sourcing, stages
+from ratewright.plans import backlog, ingestion, monitoring, sourcing, stages
 from ratewright.plans.stages import TrainingStages
 from ratewright.plans.workspace import Workspace
 from ratewright.queries import baselines_sql, drift, ingestion_sql
@@ -99,7 +99,9 @@ def test_strict_ingestion_stops_before_it_writes(initial, workspace):
 def test_ingestion_accounts_for_every_record(spark, awkward, ingested, initial):
     report, baselines = ingested.output("initial_ingestion").read_document(), ingested.baselines.read_document()
     kept, quarantined = ingested.training_table.read(), ingested.output("quarantined_initial").read()
-    assert_same_rows(rows_of(kept.select(ID).union(quarantined.select(ID))), rows_of(initial_policies(spark, awkward)[[ID]]))
+    assert_same_rows(
+        rows_of(kept.select(ID).union(quarantined.select(ID))), rows_of(initial_policies(spark, awkward)[[ID]])
+    )
     assert (report["rows"]["written"], report["rows"]["quarantined"]) == (kept.count(), quarantined.count())
     assert report["warnings"]["age:range"] == 2
     assert list(baselines) == [*FEATURES, "_meta"]
@@ -143,8 +145,8 @@ def test_catching_up_resumes_at_the_first_undecided_batch(spark, awkward, ingest
         write(journal, decision)
 
     with patch.object(Snapshots, "write_document", stop_at_batch_five), pytest.raises(Stop):
-        monitoring.catch_up(batches, ingested, 0.2)
-    decisions = monitoring.catch_up(batches, ingested, 0.2)
+        backlog.catch_up(batches, ingested, 0.2)
+    decisions = backlog.catch_up(batches, ingested, 0.2)
     assert_same_rows(decisions, rows_of(drift.catch_up_drift_merges(spark, awkward)))
     assert decisions[0]["rows_before"] < decisions[-1]["rows_after"] == ingested.training_table.read().count()
 
@@ -211,7 +213,9 @@ def test_command_line_goes_from_files_to_predictions(spark, csv_folder, tmp_path
         main(["--workspace", f"{tmp_path}/work", "--config", f"{tmp_path}/settings.toml", *arguments])
         return capsys.readouterr().out
 
-    (tmp_path / "settings.toml").write_text('family = "ridge"\npsi_threshold = 0.0\n[hyperparameters.ridge]\nalpha = 2.0')
+    (tmp_path / "settings.toml").write_text(
+        'family = "ridge"\npsi_threshold = 0.0\n[hyperparameters.ridge]\nalpha = 2.0'
+    )
     assert json.loads(run("split", csv_folder.path, f"{tmp_path}/split"))["holdout"] == 41
     run("ingest", f"{tmp_path}/split/initial")
     assert json.loads(run("train"))["model_family"] == "ridge"

@@ -16,7 +16,14 @@ def test_retrain_decision(spark, data_dir):
     flags = {"drift_detected": max_psi >= 0.2, "rmse_degraded": bool(rmse > 1.1 * model["rmse"])}
     retrain = any(flags.values())
     sizes = {"rows_before": len(old), "rows_after": len(old) + retrain * len(sound)}
-    expected = {"max_psi": max_psi, "holdout_rmse": rmse, "baseline_rmse": model["rmse"], "retrain": retrain, **flags, **sizes}
+    expected = {
+        "max_psi": max_psi,
+        "holdout_rmse": rmse,
+        "baseline_rmse": model["rmse"],
+        "retrain": retrain,
+        **flags,
+        **sizes,
+    }
     assert_same_rows(rows_of(lifecycle.monitor_retrain_decision(spark, data_dir)), [expected])
 
 

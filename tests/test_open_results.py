@@ -59,7 +59,11 @@ def test_estimated_latency_percentiles(spark, data_dir):
 def test_source_split_keeps_every_line_and_holds_out_a_fifth(spark, data_dir):
     complete = {row["file_id"] for row in run_sql(data_dir, files_sql.FILE_VERDICTS) if not row["absent_columns"]}
     expected = [
-        {"file_id": line["file_id"], "row_no": line["row_no"], "has_missing": any(line[c] is None for c in RECORD_COLUMNS)}
+        {
+            "file_id": line["file_id"],
+            "row_no": line["row_no"],
+            "has_missing": any(line[c] is None for c in RECORD_COLUMNS),
+        }
         for line in run_sql(data_dir, files_sql.CSV_RECORDS)
         if line["file_id"] in complete
     ]

@@ -121,7 +121,9 @@ def test_totals_and_previous_values_carry_across_blocks(spark):
 def test_content_hash_ignores_order_and_nothing_else(spark):
     contents = [[("a", "b")], [("ab", "")], [("a", None)], [(None, "a")], [("", "a")], [("a", "b")] * 2]
     contents += [[("a", "b"), ("c", "d")], [("a", "d"), ("c", "b")], [("c", "d"), ("a", "b")]]
-    rows = spark.createDataFrame([(n, *row) for n, content in enumerate(contents) for row in content], "n int, x string, y string")
+    rows = spark.createDataFrame(
+        [(n, *row) for n, content in enumerate(contents) for row in content], "n int, x string, y string"
+    )
     hashes = [row.hash for row in aggregate(rows, "n", hash=content_hash(row_hash(["x", "y"]))).orderBy("n").collect()]
     assert len(set(hashes)) == len(hashes) - 1
     assert hashes[-1] == hashes[-3]
@@ -138,7 +140,9 @@ def test_amounts_are_rounded_and_banded_at_the_stated_points(spark):
 def test_metrics_at_their_edges(spark):
     assert evaluate(spark, error_metrics("3D", "3D")["r2"], error_metrics("4D", "3D")["r2"]) == [1, 0]
     baselines = ["100D", "99D", "0D", "-1D", "double(NULL)"]
-    assert evaluate(spark, *(is_degraded("110D", baseline, 10) for baseline in baselines)) == [False, True, *[False] * 3]
+    assert evaluate(
+        spark, *(is_degraded("110D", baseline, 10) for baseline in baselines)
+    ) == [False, True, *[False] * 3]
 
 
 def test_literals_survive_any_text_and_float(spark):

@@ -37,7 +37,9 @@ def reason_to_reject(members, field):
         return "missing"
     value = members[field]
     if field in CATEGORIES:
-        return "wrong_type" if not isinstance(value, str) else None if value.lower() in CATEGORIES[field] else "not_allowed"
+        if not isinstance(value, str):
+            return "wrong_type"
+        return None if value.lower() in CATEGORIES[field] else "not_allowed"
     if isinstance(value, str) and re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *", value):
         value = float(value)
     if type(value) not in (int, float) or (field != "bmi" and value % 1 > 0):
@@ -57,11 +59,14 @@ def test_damaged_bodies_get_the_reasons_that_a_strict_parser_finds(spark):
     texts = ODD_BODIES + [damaged(draw, draw.choice(seeds)) for _ in range(20000)]
     objects, expected = list(map(strict_object, texts)), set()
     for number, members in enumerate(objects):
-        reasons = {"body": "malformed"} if members is None else {field: reason_to_reject(members, field) for field in INPUTS}
+        reasons = {"body": "malformed"}
+        if members is not None:
+            reasons = {field: reason_to_reject(members, field) for field in INPUTS}
         expected |= {(texts[number], field, reason) for field, reason in reasons.items() if reason}
     frame = texts_frame(spark, texts)
     assert set(rejected_fields(frame, "text").drop("id").collect()) == expected
-    assert dict(frame.selectExpr("text", is_object("text")).collect()) == {t: o is not None for t, o in zip(texts, objects)}
+    recognised = dict(frame.selectExpr("text", is_object("text")).collect())
+    assert recognised == {text: members is not None for text, members in zip(texts, objects, strict=True)}
 
 
 def test_request_gets_the_features_of_an_equal_record(spark):
@@ -70,18 +75,27 @@ def test_request_gets_the_features_of_an_equal_record(spark):
     spellings = [lambda value: value, lambda value: str(value).upper()]
     texts = [json.dumps({name: draw.choice(spellings)(record[name]) for name in INPUTS}) for record in records]
     expected = encode(small_frame(spark, records, f"id bigint, {RECORD_SCHEMA}"), "id").drop("charges")
-    assert_same_rows(rows_of(encode_bodies(texts_frame(spark, texts), "text", "id").drop("is_valid")), rows_of(expected))
+    assert_same_rows(
+        rows_of(encode_bodies(texts_frame(spark, texts), "text", "id").drop("is_valid")), rows_of(expected)
+    )
 
 
 def test_repeated_keys_and_long_notes_leave_a_body_valid(spark):
     many = {f"extra_{number}": number for number in range(20000)}
-    texts = [body()[:-1] + ', "age": 35}', body(x='{"a": 1, "a": 2}'), body(x=json.dumps("é\n" * 10**5)), json.dumps(BODY | many)]
+    texts = [
+        body()[:-1] + ', "age": 35}',
+        body(x='{"a": 1, "a": 2}'),
+        body(x=json.dumps("é\n" * 10**5)),
+        json.dumps(BODY | many),
+    ]
     encoded = encode_bodies(texts_frame(spark, texts), "text").select(*FEATURES).collect()
     assert encoded == [(35, 0, 28.5, 2, 0, 0, 0, 0)] * len(texts)
 
 
 def test_repeated_keys_of_a_profile_give_one_row(spark):
-    document = '{"age": {"min": 1}, "age": {"min": 1}, "bmi": {"min": 2, "min": 2}, "n": 3, "l": [{"min": 4}], "s": "{}"}'
+    document = (
+        '{"age": {"min": 1}, "age": {"min": 1}, "bmi": {"min": 2, "min": 2}, "n": 3, "l": [{"min": 4}], "s": "{}"}'
+    )
     runs = texts_frame(spark, [document], "run_id bigint, baselines_json string")
     assert sorted(parse_profile_documents(runs).select("feature", "min").collect()) == [("age", 1), ("bmi", 2)]
 
@@ -89,9 +103,13 @@ def test_repeated_keys_of_a_profile_give_one_row(spark):
 def test_csv_round_trip_for_any_column_order_quoting_and_line_end(spark):
     draw, texts, expected = random.Random(0), [], []
     for file_id in range(200):
-        records = [policy(draw) | {"region": "".join(draw.choices('a,"\\ é\'', k=draw.randint(1, 5)))} for _ in range(5)]
+        records = [
+            policy(draw) | {"region": "".join(draw.choices('a,"\\ é\'', k=draw.randint(1, 5)))} for _ in range(5)
+        ]
         text, style = io.StringIO(), {"quoting": draw.randrange(3), "lineterminator": draw.choice(["\n", "\r\n"])}
-        writer = csv.DictWriter(text, draw.sample([*records[0], "a,b"], 8), restval='"' * draw.choice([0, 20000]), **style)
+        writer = csv.DictWriter(
+            text, draw.sample([*records[0], "a,b"], 8), restval='"' * draw.choice([0, 20000]), **style
+        )
         writer.writeheader()
         writer.writerows(records)
         texts.append(text.getvalue())

@@ -31,8 +31,12 @@ def as_rows(**columns):
 def test_production_scores_every_record(spark, data_dir):
     model, records = production_model(data_dir), brute_force.frame(data_dir, f"WITH {inputs_sql.HOLDOUT} FROM holdout")
     charges = score(model, records)
-    tiers = pd.cut(charges, [-np.inf, 8000, 20000, np.inf], right=False, labels=["Low Risk", "Medium Risk", "High Risk"])
-    expected = as_rows(record_id=records.record_id, version_no=model["version_no"], predicted_charge=charges, risk_tier=tiers)
+    tiers = pd.cut(
+        charges, [-np.inf, 8000, 20000, np.inf], right=False, labels=["Low Risk", "Medium Risk", "High Risk"]
+    )
+    expected = as_rows(
+        record_id=records.record_id, version_no=model["version_no"], predicted_charge=charges, risk_tier=tiers
+    )
     assert_same_rows(rows_of(scoring.batch_score_production(spark, data_dir)), expected)
 
 
@@ -53,7 +57,9 @@ def test_degradation_by_batch(spark, data_dir, holdout):
     for batch_no, records in holdout.groupby("batch_no"):
         rmse = model_errors(model, records)["rmse"]
         decay = {"degradation_pct": (rmse / model["rmse"] - 1) * 100, "degraded": bool(rmse > 1.1 * model["rmse"])}
-        expected.append({"batch_no": batch_no, "records": len(records), "rmse": rmse, "baseline_rmse": model["rmse"], **decay})
+        expected.append(
+            {"batch_no": batch_no, "records": len(records), "rmse": rmse, "baseline_rmse": model["rmse"], **decay}
+        )
     assert_same_rows(rows_of(scoring.degradation_by_batch(spark, data_dir)), expected)
 
 
@@ -75,11 +81,20 @@ def test_comparison_of_stored_models(spark, data_dir, holdout):
 
 def test_errors_by_segment(spark, data_dir, holdout):
     raw = pd.DataFrame(table_rows(data_dir, "holdout_policies")).set_index("record_id").loc[holdout.record_id]
-    bands = pd.cut(raw.bmi, [-np.inf, 18.5, 25, 30, np.inf], right=False, labels=["Underweight", "Normal", "Overweight", "Obese"])
+    bands = pd.cut(
+        raw.bmi, [-np.inf, 18.5, 25, 30, np.inf], right=False, labels=["Underweight", "Normal", "Overweight", "Obese"]
+    )
     error, expected = score(production_model(data_dir), holdout) - raw.charges, []
-    for keys in product(*([segment.astype(str), np.full(len(raw), "all")] for segment in (raw.region, raw.smoker, bands))):
+    for keys in product(
+        *([segment.astype(str), np.full(len(raw), "all")] for segment in (raw.region, raw.smoker, bands))
+    ):
         for (region, smoker, band), part in error.groupby(list(keys)):
-            figures = {"records": len(part), "rmse": (part**2).mean() ** 0.5, "mae": part.abs().mean(), "bias": part.mean()}
+            figures = {
+                "records": len(part),
+                "rmse": (part**2).mean() ** 0.5,
+                "mae": part.abs().mean(),
+                "bias": part.mean(),
+            }
             expected.append({"region": region, "smoker": smoker, "bmi_band": band, **figures})
     assert_same_rows(rows_of(scoring.error_by_segment(spark, data_dir)), expected)
 
@@ -97,7 +112,9 @@ def test_linear_attributions_against_the_background(spark, data_dir, holdout):
 )
 def test_tree_attributions_are_the_shapley_values(spark, data_dir, holdout, query, family):
     model = latest_model(data_dir, family)
-    expected = as_rows(record_id=holdout.record_id, predicted_charge=score(model, holdout), **shapley_values(model, holdout))
+    expected = as_rows(
+        record_id=holdout.record_id, predicted_charge=score(model, holdout), **shapley_values(model, holdout)
+    )
     assert_same_rows(rows_of(query(spark, data_dir)), expected, 1e-7)
 
 
@@ -126,7 +143,11 @@ def test_requests_get_the_version_of_their_own_time(spark, data_dir, requests):
     scores = {model["run_id"]: score(model, requests) for model in table_rows(data_dir, "stored_models")}
     expected = []
     for request in requests.itertuples():
-        past = [c["version_no"] for c in changes if c["alias_name"] == "production" and c["changed_at"] <= request.received_at]
+        past = [
+            c["version_no"]
+            for c in changes
+            if c["alias_name"] == "production" and c["changed_at"] <= request.received_at
+        ]
         version_no = past[-1] if past and past[-1] in runs else None
         charge = scores[runs[version_no]][request.Index] if runs.get(version_no) in scores else None
         answer = {"version_no": version_no, "http_status": 503 if charge is None else 200, "predicted_charge": charge}

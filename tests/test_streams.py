@@ -109,7 +109,9 @@ def test_refit_in_pieces_equals_a_full_fit(start_anew, ingested, inbox, awkward)
 
 def test_running_stream_picks_up_a_promotion(start_anew, workspace, inbox):
     def send(request_id):
-        add_file(inbox, "predict_requests", [{"request_id": request_id, "received_at": utc_now(), "request_body": body()}])
+        add_file(
+            inbox, "predict_requests", [{"request_id": request_id, "received_at": utc_now(), "request_body": body()}]
+        )
 
     send(1)
     job = start_anew("versioned_predictions")
@@ -121,12 +123,16 @@ def test_running_stream_picks_up_a_promotion(start_anew, workspace, inbox):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(job.result().select("request_id", "version_no", "http_status").collect()) == [(1, 1, 200), (2, 4, 200)]
+    assert sorted(
+        job.result().select("request_id", "version_no", "http_status").collect()
+    ) == [(1, 1, 200), (2, 4, 200)]
 
 
 def test_without_a_model_requests_become_dead_letters(spark, folder, inbox):
     bodies = [body(), "{"]
-    add_file(inbox, "predict_requests", [{"request_id": n, "received_at": START, "request_body": bodies[n]} for n in (0, 1)])
+    add_file(
+        inbox, "predict_requests", [{"request_id": n, "received_at": START, "request_body": bodies[n]} for n in (0, 1)]
+    )
     job = Streams("predictions", inbox, Workspace(folder / "empty"), DEFAULTS).predictions()
     assert job.catch_up().isEmpty()
     letters = job.dead_letters.read().select("request_id", "request_body", "reason").collect()

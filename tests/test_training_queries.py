@@ -10,7 +10,7 @@ import pytest
 from ratewright.queries import lifecycle, training
 from ratewright.schema import IMPACTS
 from tests import brute_force
-from tests.brute_force import FEATURES, coefficients, errors, fit, model_errors
+from tests.brute_force import coefficients, errors, fit, model_errors
 from tests.helpers import assert_same_rows, rows_of, table_rows
 
 
@@ -117,7 +117,9 @@ def test_family_comparison(spark, data_dir, sets):
 
 
 def test_all_stages_register_the_next_version(spark, data_dir, sets):
-    versions = [row["version_no"] for row in table_rows(data_dir, "model_versions") if row["model_name"] == "charge_model"]
+    versions = [
+        row["version_no"] for row in table_rows(data_dir, "model_versions") if row["model_name"] == "charge_model"
+    ]
     identity = {"model_name": "charge_model", "version_no": max(versions) + 1, "model_family": "lasso"}
     [row] = rows_of(lifecycle.run_all_training_stages(spark, data_dir))
     assert row.pop("run_id")
