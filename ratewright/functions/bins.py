@@ -25,11 +25,14 @@ def edges_of(minimum: float, maximum: float) -> list[float]:
     return [*(low + number * ((high - low) / BINS) for number in range(BINS)), high]
 
 
-def edges(minimum: str, maximum: str) -> str:
-    """The same array as ``edges_of``, for extremes that differ from row to row."""
+def outer_edges(minimum: str, maximum: str) -> tuple[str, str]:
+    """The first and the last of ``edges_of``, for extremes that differ from row to row."""
     margin = f"IF({minimum} = {maximum}, {literal(CONSTANT_MARGIN)}, 0D)"
-    low, high = f"({minimum} - {margin})", f"({maximum} + {margin})"
-    return f"transform(sequence(0, {BINS}), n -> IF(n = {BINS}, {high}, {low} + n * (({high} - {low}) / {BINS})))"
+    return f"({minimum} - {margin})", f"({maximum} + {margin})"
+
+
+def edges_between(low: str, high: str) -> list[str]:
+    return [*(f"{low} + {number} * (({high} - {low}) / {BINS})" for number in range(BINS)), high]
 
 
 def bin_number(value: str, bin_edges: Sequence[str]) -> str:

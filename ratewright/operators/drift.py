@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, FloatType
 
-from ratewright.functions.bins import BINS, MISSING, OUTSIDE, bin_number, edges, edges_of, psi
+from ratewright.functions.bins import BINS, MISSING, OUTSIDE, bin_number, edges_between, edges_of, outer_edges, psi
 from ratewright.functions.sql import array, first_match, literal, quoted, typed
 from ratewright.operators.capping import cap_outliers
 from ratewright.operators.encoding import encode_sound
@@ -150,11 +150,12 @@ def drift_within_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     The edges travel to the records, so no group is ever gathered. Groups that lack either side give no rows.
     """
-    own_edges = aggregate(old, key, edges=array(edges(f"min({name})", f"max({name})") for name in FEATURES))
+    lows, highs = zip(*(outer_edges(f"min({name})", f"max({name})") for name in FEATURES), strict=True)
+    own_edges = aggregate(old, key, lows=array(lows), highs=array(highs))
     sides = (project(frame, key, ID, *FEATURES, is_new=flag) for frame, flag in ((old, "FALSE"), (new, "TRUE")))
-    values = unpivot(lookup_join(union_all(sides), own_edges, [key], ID), FEATURES, key, "is_new", "edges")
-    own_bin = bin_number("value", [f"own[{number}]" for number in range(BINS + 1)])
-    binned = project(values, key, "is_new", "column_no", own="edges[column_no]", bin=own_bin)
+    values = unpivot(lookup_join(union_all(sides), own_edges, [key], ID), FEATURES, key, "is_new", "lows", "highs")
+    own_bin = bin_number("value", edges_between("low", "high"))
+    binned = project(values, "*", low="lows[column_no]", high="highs[column_no]", bin=own_bin)
     counted = aggregate(
         aggregate(binned, key, "is_new", "column_no", "bin", n="count(*)"),
         key,

@@ -73,7 +73,8 @@ def test_split_tells_apart_keys_that_differ_only_at_their_end(spark):
 def test_psi_is_that_of_numpy_also_for_values_on_an_edge(spark, old, new):
     [row] = drift_between(numbers_frame(spark, old), numbers_frame(spark, [*new, np.nan]), target="y").collect()
     assert row.psi == pytest.approx(brute_force.psi(old, new)) == bins.psi_of(row.baseline_counts, row.counts)
-    assert evaluate(spark, bins.edges(literal(min(old)), literal(max(old)))) == [bins.edges_of(min(old), max(old))]
+    edges = bins.edges_between(*bins.outer_edges(literal(min(old)), literal(max(old))))
+    assert evaluate(spark, *edges) == bins.edges_of(min(old), max(old))
 
 
 def test_drift_compares_the_shared_floating_point_columns_whatever_their_names(spark):
