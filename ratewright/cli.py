@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 from ratewright.operators.encoding import encode_sound
 from ratewright.plans import backlog, ingestion, lifecycle, monitoring
+from ratewright.plans.evaluation import evaluate_run
+from ratewright.plans.preparation import split_table
 from ratewright.plans.scoring import score_with_production
 from ratewright.plans.sourcing import split_source
 from ratewright.plans.stages import STAGES, TrainingStages
@@ -134,6 +136,11 @@ class Commands:
         """Prepare, train, evaluate and register, skipping the stages whose inputs are unchanged."""
         return getattr(TrainingStages(self._workspace, self._settings, force), stage or "run_all")()
 
+    def evaluate(self, run_id: str) -> Any:
+        """Measure and explain any run's saved model on the test set of the current training table."""
+        test = split_table(self._workspace.training_table, self._settings).test
+        return evaluate_run(run_id, test, self._workspace).metrics
+
     def select(self) -> Any:
         """Train and register all five families, and promote the best."""
         return lifecycle.select_model(self._workspace, self._settings)

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.numbers import is_present
 from ratewright.functions.sql import array, literal, total
-from ratewright.models.leaves import Leaves, leaves_by_tree, shapley_values
+from ratewright.models.leaves import Leaves, leaves_by_tree
 from ratewright.models.model import Model
 from ratewright.models.scoring import standardised, with_prediction
+from ratewright.models.shapley import shapley_values
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.sampling import draw_background
 from ratewright.operators.scaling import Scaler
@@ -67,11 +68,10 @@ def with_explanation(
     be explained is kept, with impacts of 0.
     """
     background = background or model.scaler.centers
-    slopes = np.divide(model.weights, model.scaler.scales)
-    base_value = model.intercept + slopes @ np.subtract(background, model.scaler.centers)
+    base_value = model.intercept + model.slopes @ np.subtract(background, model.scaler.centers)
     impacts = {
         impact: f"{literal(slope)} * ({feature} - {literal(mean)})" if slope else "0D"
-        for impact, feature, slope, mean in zip(IMPACTS, FEATURES, slopes, background, strict=True)
+        for impact, feature, slope, mean in zip(IMPACTS, FEATURES, model.slopes, background, strict=True)
     }
     scored = with_prediction(features, model)
     if model.has_trees:

@@ -8,6 +8,7 @@ a set of rows and a set of columns, and the histograms of a whole level are two
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -54,54 +55,78 @@ class Cells:
         return self._amounts
 
 
-def _histograms(amounts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
-    """For each amount and node, the node's sum in each row, and its sum in each column."""
-    return [(columns @ amounts.mT) * rows, (rows @ amounts) * columns]
+class Limits(NamedTuple):
+    """How far a tree may grow. ``l2`` is added to a leaf's weight when its value is taken."""
+
+    max_depth: int
+    min_leaf: float = 1
+    l2: float = 0
+
+    def value(self, sums: np.ndarray) -> np.ndarray:
+        return sums[1] / np.maximum(sums[0] + self.l2, 1)
+
+    def merit(self, sums: np.ndarray) -> np.ndarray:
+        """By how much a leaf with these sums of weights and weighted targets lowers the squared error."""
+        return sums[1] * self.value(sums)
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth, with their sums of both amounts and, as 0 or 1, the rows and columns that they hold."""
+
+    numbers: np.ndarray
+    sums: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+
+    def children(self, cells: Cells, parents: np.ndarray, splits: np.ndarray, left_sums: np.ndarray) -> _Level:
+        """The left children of the ``parents`` after their ``splits``, followed by the right ones."""
+        rows, columns = (
+            np.vstack([held[parents] * (1 - to_right.T[splits]), held[parents] * (1 - to_left.T[splits])])
+            for held, to_left, to_right in zip((self.rows, self.columns), cells.to_left, cells.to_right, strict=True)
+        )
+        numbers = np.concatenate([2 * self.numbers[parents] + 1, 2 * self.numbers[parents] + 2])
+        return _Level(numbers, np.hstack([left_sums, self.sums[:, parents] - left_sums]), rows, columns)
+
+
+def _left_sums(cells: Cells, amounts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each amount, node and split, the sum over those of the node's cells that the split sends left."""
+    by_row, by_column = (columns @ amounts.mT) * rows, (rows @ amounts) * columns
+    return by_row @ cells.to_left[0] + by_column @ cells.to_left[1]
+
+
+def _best_splits(level: _Level, left: np.ndarray, allowed: np.ndarray, limits: Limits) -> np.ndarray:
+    """Each node's best split, or -1 if none improves on it."""
+    right = level.sums[:, :, None] - left
+    usable = allowed & (np.minimum(left[0], right[0]) >= max(limits.min_leaf, 1))
+    merits = (limits.merit(left) + limits.merit(right)) * usable
+    return np.where(merits.max(axis=1) > limits.merit(level.sums) * (1 + _LEAST_GAIN), merits.argmax(axis=1), -1)
 
 
 def grow_tree(
-    cells: Cells,
-    amounts: np.ndarray,
-    max_depth: int,
-    features: Sequence[int] = range(len(FEATURES)),
-    min_leaf: float = 1,
-    l2: float = 0,
+    cells: Cells, amounts: np.ndarray, limits: Limits, features: Sequence[int] = range(len(FEATURES))
 ) -> tuple[pd.DataFrame, np.ndarray]:
     """The nodes of the greedy tree, where n has the children 2n + 1 and 2n + 2, and its prediction for each cell."""
-
-    def value(sums: np.ndarray) -> np.ndarray:
-        return sums[1] / np.maximum(sums[0] + l2, 1)
-
     allowed = np.isin(cells.split_feature, features)
-    inside = [np.ones((1, size)) for size in amounts.shape[1:]]
-    histograms = _histograms(amounts, *inside)
-    number, whole = np.array([0]), histograms[0].sum(axis=2)
-    nodes, leaves = [], []
-    for depth in range(max_depth + 1):
-        splits, best = np.zeros(len(number), bool), np.zeros(len(number), int)
-        if depth < max_depth:
-            left = histograms[0] @ cells.to_left[0] + histograms[1] @ cells.to_left[1]
-            right = whole[:, :, None] - left
-            usable = allowed & (np.minimum(left[0], right[0]) >= max(min_leaf, 1))
-            merits = (left[1] * value(left) + right[1] * value(right)) * usable
-            splits, best = merits.max(axis=1) > whole[1] * value(whole) * (1 + _LEAST_GAIN), merits.argmax(axis=1)
-        nodes.append((number, ~splits, cells.split_feature[best], cells.split_bin[best], value(whole), whole[0]))
-        leaves.append((inside[0][~splits] * value(whole)[~splits, None], inside[1][~splits]))
-        if not splits.any():
-            break
-        best = best[splits]
-        lefts = [part[splits] * (1 - away.T[best]) for part, away in zip(inside, cells.to_right, strict=True)]
-        rights = [part[splits] * (1 - away.T[best]) for part, away in zip(inside, cells.to_left, strict=True)]
-        inside = [np.vstack(sides) for sides in zip(lefts, rights, strict=True)]
-        number = np.concatenate([2 * number[splits] + 1, 2 * number[splits] + 2])
-        whole = np.hstack([left[:, splits, best], right[:, splits, best]])
-        if depth + 1 < max_depth:
-            pairs = zip(histograms, _histograms(amounts, *lefts), strict=True)
-            histograms = [np.hstack([of_left, of_parent[:, splits] - of_left]) for of_parent, of_left in pairs]
-    leaf_rows, leaf_columns = map(np.vstack, zip(*leaves, strict=True))
-    names = ("node_no", "is_leaf", "feature_no", "bin", "value", "cover")
-    table = pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*nodes, strict=True)), strict=True)))
-    return table, (leaf_rows.T @ leaf_columns).take(cells.place)
+    level = _Level(np.array([0]), amounts.sum(axis=(1, 2))[:, None], *(np.ones((1, n)) for n in amounts.shape[1:]))
+    left = _left_sums(cells, amounts, level.rows, level.columns)
+    levels, chosen = [level], []
+    for depth in range(1, limits.max_depth + 1):
+        best = _best_splits(level, left, allowed, limits)
+        parents = np.flatnonzero(best >= 0)
+        level = level.children(cells, parents, best[parents], left[:, parents, best[parents]])
+        levels.append(level)
+        chosen.append(best)
+        if depth < limits.max_depth:
+            # A right child's sums are what its parent has beyond its sibling.
+            of_lefts = _left_sums(cells, amounts, level.rows[: len(parents)], level.columns[: len(parents)])
+            left = np.hstack([of_lefts, left[:, parents] - of_lefts])
+    splits = np.concatenate([*chosen, np.full(len(level.numbers), -1)])
+    numbers, sums, rows, columns = zip(*levels, strict=True)
+    sums, is_leaf = np.hstack(sums), splits < 0
+    nodes = {"node_no": np.concatenate(numbers), "is_leaf": is_leaf, "value": limits.value(sums), "cover": sums[0]}
+    nodes |= {"feature_no": cells.split_feature[splits], "bin": cells.split_bin[splits]}
+    predictions = (np.vstack(rows)[is_leaf].T * nodes["value"][is_leaf]) @ np.vstack(columns)[is_leaf]
+    return pd.DataFrame(nodes), predictions.take(cells.place)
 
 
 def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
@@ -110,7 +135,7 @@ def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[s
     for number in tree_numbers:
         weight = np.random.default_rng([parameters["random_state"], number]).poisson(cells.count)
         amounts = cells.amounts(weight if weight.any() else cells.count, cells.mean)
-        trees.append(grow_tree(cells, amounts, parameters["max_depth"])[0].assign(tree_no=number))
+        trees.append(grow_tree(cells, amounts, Limits(parameters["max_depth"]))[0].assign(tree_no=number))
     forest = pd.concat(trees, ignore_index=True)
     # Leaves stay a hair inside the targets' range, or rounding could carry their sum just beyond it.
     margin = 1e-10 * np.ptp(cells.mean)
@@ -124,12 +149,12 @@ def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[
     intercept = np.average(cells.mean, weights=cells.count)
     residual, rate = cells.mean - intercept, parameters["learning_rate"]
     features_per_tree = max(int(parameters["colsample_bytree"] * len(FEATURES)), 1)
-    limits = {"max_depth": parameters["max_depth"], "min_leaf": parameters["min_child_weight"], "l2": _BOOSTING_L2}
+    limits = Limits(parameters["max_depth"], parameters["min_child_weight"], _BOOSTING_L2)
     trees = []
     for number in tree_numbers:
         amounts = cells.amounts(random.binomial(cells.count, parameters["subsample"]), residual)
         features = random.permutation(len(FEATURES))[:features_per_tree]
-        nodes, step = grow_tree(cells, amounts, features=features, **limits)
+        nodes, step = grow_tree(cells, amounts, limits, features)
         residual -= rate * step
         trees.append(nodes.assign(tree_no=number))
     ensemble = pd.concat(trees, ignore_index=True)

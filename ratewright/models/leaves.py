@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import reduce
-from operator import iadd, iand
+from operator import iand
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,6 @@ _WORD = 64
 # Scoring takes this many leaves and rows at once, so that its work fits in a core's cache.
 _LEAVES_AT_ONCE = 128 * _WORD
 _ROWS_AT_ONCE = 120
-_POINTS, _WEIGHTS = np.polynomial.legendre.leggauss((len(FEATURES) + 1) // 2)
 
 
 class Leaves(NamedTuple):
@@ -40,13 +38,6 @@ class Leaves(NamedTuple):
         return (self.low[:, feature] < values[:, None]) & (values[:, None] <= self.high[:, feature])
 
 
-class _Column(NamedTuple):
-    """A feature of many rows: its distinct values, and for each row the place of its own among them."""
-
-    values: np.ndarray
-    codes: np.ndarray
-
-
 def leaves_by_tree(stored_nodes: pa.StructArray) -> list[Leaves]:
     """Each tree's leaves. Boxes are handed down from the roots and narrowed, one level of all trees at a time."""
     nodes = pa.Table.from_struct_array(stored_nodes).to_pandas().sort_values(["tree_no", "node_no"])
@@ -102,56 +93,3 @@ class LeafMasks:
             reached = reduce(iand, (mask.take(at, axis=0) for mask, at in zip(self.masks, intervals[:, rows])))
             sums[rows] = self.values.take(np.bitwise_count(reached - 1) + word_starts).sum(axis=1)
         return sums
-
-
-def _leaf_impacts(value: np.ndarray, share: np.ndarray, admits: np.ndarray) -> np.ndarray:
-    """The Shapley values of single leaves, for rows of whose features they admit those marked in ``admits``.
-
-    A leaf's part in the expected score is a product with one factor per feature: ``admits`` if the feature is
-    known, else ``share``. The Shapley values of a product are integrals of polynomials (Owen, 1972), which
-    Gauss-Legendre quadrature gives exactly.
-    """
-    factors = share + np.multiply.outer((_POINTS + 1) / 2, admits - share)
-    others = factors.prod(axis=2, keepdims=True) / factors
-    return value[:, None] * (admits - share) * np.tensordot(_WEIGHTS / 2, others, axes=1)
-
-
-def _cells(cuts: Sequence[np.ndarray], columns: Sequence[_Column]) -> tuple[np.ndarray, list[_Column]]:
-    """Merge the rows that lie between the same ``cuts``. Gives each row's cell, and the cells' upper corners."""
-    key, corners = 0, []
-    for ends, (values, codes) in zip(cuts, columns, strict=True):
-        occupied, interval = np.unique(ends.searchsorted(values), return_inverse=True)
-        key = key * len(occupied) + interval.take(codes)
-        corners.append(ends[occupied])
-    cell_of_row, keys = pd.factorize(key)
-    return cell_of_row, list(map(_Column, corners, np.unravel_index(keys, [len(values) for values in corners])))
-
-
-def _tree_impacts(tree: Leaves, columns: Sequence[_Column]) -> np.ndarray:
-    used = np.flatnonzero((tree.share < 1).any(axis=0)).tolist()
-    cell_of_row, cells = _cells([tree.ends(feature) for feature in used], [columns[feature] for feature in used])
-    refusals = sum(
-        (~tree.admits(feature, values).T * np.uint8(1 << feature))[:, codes]
-        for feature, (values, codes) in zip(used, cells, strict=True)
-    )
-    case_of_pair, cases = pd.factorize((refusals + (np.arange(len(tree.value))[:, None] << len(FEATURES))).ravel())
-    leaf, admits = cases >> len(FEATURES), ~cases[:, None] >> np.arange(len(FEATURES)) & 1
-    impacts = _leaf_impacts(tree.value[leaf], tree.share[leaf], admits)
-    by_cell = reduce(iadd, (impacts.take(of_leaf, axis=0) for of_leaf in case_of_pair.reshape(refusals.shape)))
-    return by_cell.take(cell_of_row, axis=0)
-
-
-def shapley_values(trees: Sequence[Leaves], z: np.ndarray) -> np.ndarray:
-    """The trees' exact Shapley values for each row, an absent feature averaging both children by cover.
-
-    Work is shared at three levels: by rows that no tree tells apart, by those that one tree doesn't, and by those
-    of whose features a leaf admits the same.
-    """
-    all_leaves = Leaves(*map(np.concatenate, zip(*trees, strict=True)))
-    columns = [_Column(*np.unique(column, return_inverse=True)) for column in z.T]
-    cell_of_row, cells = _cells([all_leaves.ends(feature) for feature in range(len(FEATURES))], columns)
-    impacts = np.zeros((cell_of_row.max() + 1, len(FEATURES)))
-    for tree in trees:
-        if len(tree.value) > 1:
-            impacts += _tree_impacts(tree, cells)
-    return impacts[cell_of_row]

@@ -61,9 +61,8 @@ def fit_linear(moments: Moments, family: str, parameters: Mapping[str, float]) -
 
 def rmse_from_moments(model: Model, moments: Moments) -> float:
     """A linear model's RMSE on any set of records, without reading them."""
-    slopes = np.divide(model.weights, model.scaler.scales)
-    bias = model.intercept + slopes @ (moments.mean[:-1] - model.scaler.centers) - moments.target_mean
-    error = np.append(slopes, -1.0)
+    bias = model.intercept + model.slopes @ (moments.mean[:-1] - model.scaler.centers) - moments.target_mean
+    error = np.append(model.slopes, -1.0)
     return float(np.sqrt(max(error @ moments.covariance @ error, 0) + bias**2))
 
 

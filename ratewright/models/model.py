@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 
 from ratewright.operators.scaling import Scaler
@@ -47,6 +48,11 @@ class Model:
     def has_trees(self) -> bool:
         return len(self.nodes) > 0
 
+    @property
+    def slopes(self) -> np.ndarray:
+        """The weights per unit of the plain features."""
+        return np.divide(self.weights, self.scaler.scales)
+
     def with_scaler(self, scaler: Scaler) -> Model:
         return replace(self, scaler=scaler)
 

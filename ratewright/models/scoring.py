@@ -25,8 +25,11 @@ def standardised(features: Sequence[pd.Series], scaler: Scaler) -> np.ndarray:
 
 def linear_score(model: Model) -> str:
     """The score without the trees; null if a feature is."""
-    terms = zip(model.weights, model.scaler.expressions.values(), strict=True)
-    return total([literal(model.intercept), *(f"{literal(weight)} * {z}" for weight, z in terms)])
+    terms = (
+        f"{literal(slope)} * ({feature} - {literal(center)})"
+        for slope, feature, center in zip(model.slopes, FEATURES, model.scaler.centers, strict=True)
+    )
+    return total([literal(model.intercept), *terms])
 
 
 def _leaf_sum(model: Model, wanted: str) -> Column:

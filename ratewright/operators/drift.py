@@ -23,6 +23,7 @@ from ratewright.schema import FEATURES, ID
 # From this PSI up to the alert threshold, drift is called moderate.
 MODERATE_PSI = 0.1
 
+# The variance is taken from distances to the minimum, which keeps its digits beside a large mean.
 _DESCRIBE_BIN = {
     "total": "sum(value)",
     "distances": "sum(distance)",
@@ -68,6 +69,17 @@ def _of_column(values: Iterable[Any], kind: str) -> str:
     return f"{typed(list(values), f'array<{kind}>')}[column_no]"
 
 
+def _binned_values(frame: DataFrame, spans: Mapping[str, Span], keys: Sequence[str]) -> DataFrame:
+    """One row per input row and column: ``column_no``, ``bin``, ``value`` and its ``distance`` from the minimum."""
+    columns = {f"_{number}": quoted(name) for number, name in enumerate(spans)}
+    edges = (list(map(literal, edges_of(*span))) for span in spans.values())
+    bins = f"posexplode(CAST({array(map(bin_number, columns, edges))} AS array<int>)) AS (column_no, bin)"
+    value = first_match(((f"column_no = {number}", name) for number, name in enumerate(columns)), otherwise="0D")
+    minimum = _of_column((span.minimum for span in spans.values()), "double")
+    binned = project(frame, *keys, **columns).selectExpr("*", bins)
+    return project(binned, *keys, "column_no", "bin", value=value, distance=f"value - {minimum}")
+
+
 def count_bins(frame: DataFrame, spans: Mapping[str, Span], *keys: str, describe: bool = False) -> DataFrame:
     """One row per group of ``keys`` and column of ``spans``, which ``feature`` names.
 
@@ -75,20 +87,17 @@ def count_bins(frame: DataFrame, spans: Mapping[str, Span], *keys: str, describe
     span. Without keys, even an empty frame gives each column a row. For columns without missing values,
     ``describe`` adds their ``mean``, sample ``variance``, ``least`` and ``greatest`` in the same pass.
     """
-    numbers = array(bin_number(quoted(name), list(map(literal, edges_of(*span)))) for name, span in spans.items())
-    kept = [*keys, *map(quoted, spans)] if describe else keys
-    binned = frame.selectExpr(*kept, f"posexplode(CAST({numbers} AS array<int>)) AS (column_no, bin)")
     per_bin = {"n": "count(*)"}
-    per_column = {"feature": _of_column(spans, "string"), "counts": _counts(), "records": "sum(n)"}
-    per_column |= {"missing": f"sum(IF(bin = {MISSING}, n, 0))", "outside": f"sum(IF(bin = {OUTSIDE}, n, 0))"}
+    per_column = {
+        "feature": _of_column(spans, "string"),
+        "counts": _counts(),
+        "records": "sum(n)",
+        "missing": f"sum(IF(bin = {MISSING}, n, 0))",
+        "outside": f"sum(IF(bin = {OUTSIDE}, n, 0))",
+    }
     if describe:
-        value = first_match(((f"column_no = {number}", quoted(name)) for number, name in enumerate(spans)), "0D")
-        # Distances from the span's start keep the digits of a small variance around a large mean.
-        distance = f"({value} - {_of_column((span.minimum for span in spans.values()), 'double')})"
-        binned = project(binned, *keys, "column_no", "bin", value=value, distance=distance)
-        per_bin |= _DESCRIBE_BIN
-        per_column |= _DESCRIBE_COLUMN
-    bins = aggregate(binned, *keys, "column_no", "bin", **per_bin)
+        per_bin, per_column = per_bin | _DESCRIBE_BIN, per_column | _DESCRIBE_COLUMN
+    bins = aggregate(_binned_values(frame, spans, keys), *keys, "column_no", "bin", **per_bin)
     if not keys:
         every_column = project(frame.sparkSession.range(0, len(spans), 1, 1), column_no="int(id)", n="0L")
         bins = union_all([bins, every_column])

@@ -48,7 +48,7 @@ def salted_join(
     how: str = "inner",
     salting: Salting | None = None,
 ) -> DataFrame:
-    """An inner or left join of two large sides, batch or streaming, in which ``facts`` may have hot keys.
+    """An inner or left join of two large sides, in which ``facts`` may have hot keys.
 
     The rows of a hot key are dealt out by their ``row_id``, and only that key's lookup row is copied.
     """

@@ -25,15 +25,12 @@ class Scaler(NamedTuple):
     def to_document(self) -> dict[str, Any]:
         return {"features": FEATURES, "centers": self.centers, "scales": self.scales}
 
-    @property
-    def expressions(self) -> dict[str, str]:
-        return {
-            feature: f"(({feature} - {literal(center)}) / {literal(scale)})"
+    def transform(self, records: DataFrame) -> DataFrame:
+        standardised = {
+            feature: f"({feature} - {literal(center)}) / {literal(scale)}"
             for feature, center, scale in zip(FEATURES, self.centers, self.scales, strict=True)
         }
-
-    def transform(self, records: DataFrame) -> DataFrame:
-        return replace_columns(records, self.expressions)
+        return replace_columns(records, standardised)
 
 
 def fit_scaler(records: DataFrame) -> Scaler:

@@ -16,6 +16,7 @@ from ratewright.operators.quantiles import Span, column_spans
 from ratewright.plans.workspace import Workspace
 from ratewright.schema import FEATURES
 from ratewright.session import concurrently
+from ratewright.sources.outputs import entry_name
 
 Decision = dict[str, Any]
 
@@ -70,8 +71,8 @@ def catch_up(batches: DataFrame, workspace: Workspace, threshold: float) -> list
 
     Each decision is recorded at once. The merges follow in one write, which a run after a stop makes up for first.
     """
-    table, journal = workspace.training_table, workspace.output("batch_decisions")
-    decisions = [entry.read_json() for entry in journal.folder.children()]
+    table, journal = workspace.training_table, workspace.root / "batch_decisions"
+    decisions = [entry.read_json() for entry in journal.children()]
 
     def write_merges() -> None:
         if drifted := [decision for decision in decisions if decision["merged"]]:
@@ -89,6 +90,6 @@ def catch_up(batches: DataFrame, workspace: Workspace, threshold: float) -> list
             histograms.merge(batch_no)
             rows += size
         decisions.append({**decision, "rows_after": rows})
-        journal.write_document(decisions[-1])
+        (journal / f"{entry_name(len(decisions))}.json").publish_json(decisions[-1])
     write_merges()
     return decisions

@@ -7,7 +7,7 @@ from typing import Any
 from ratewright.plans.experiments import compare_families
 from ratewright.plans.ingestion import ingest_initial, refresh_baselines
 from ratewright.plans.monitoring import monitor, retrain
-from ratewright.plans.preparation import split_processed
+from ratewright.plans.preparation import split_table
 from ratewright.plans.sourcing import split_source
 from ratewright.plans.training_table import HOLDOUT, INITIAL
 from ratewright.plans.workspace import Workspace
@@ -28,7 +28,7 @@ def adopt(version_no: int, workspace: Workspace, settings: Settings) -> None:
 def select_model(workspace: Workspace, settings: Settings) -> list[dict[str, Any]]:
     """Train and register every family on the training table, and promote the best. Returns them, best first."""
     table, registry = workspace.training_table, workspace.registry
-    results = compare_families(split_processed(table.read(), table.rows, settings), workspace, settings)
+    results = compare_families(split_table(table, settings), workspace, settings)
     numbers = registry.register(settings.model_name, *(result["run_id"] for result in results))
     registry.promote(settings.model_name, numbers[0])
     return [{**result, "version_no": number} for result, number in zip(results, numbers, strict=True)]

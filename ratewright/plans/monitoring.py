@@ -15,7 +15,7 @@ from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import aggregate, project
 from ratewright.plans.experiments import train_model
 from ratewright.plans.ingestion import ingest_holdout, merge_holdout
-from ratewright.plans.preparation import split_processed
+from ratewright.plans.preparation import split_table
 from ratewright.plans.training_table import Merge
 from ratewright.plans.workspace import Workspace
 from ratewright.registry.store import Registry, Version
@@ -107,7 +107,7 @@ def retrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     table, registry = workspace.training_table, workspace.registry
     split, production = concurrently(
         workspace.spark,
-        lambda: split_processed(table.read(), table.rows, settings),
+        lambda: split_table(table, settings),
         lambda: registry.production(settings.model_name),
     )
     run = train_model(TrainingSet.of(split.train), workspace, settings)

@@ -15,7 +15,7 @@ from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import project
 from ratewright.operators.sampling import Split, exact_split
 from ratewright.operators.scaling import Scaler, fit_scaler
-from ratewright.plans.training_table import INITIAL
+from ratewright.plans.training_table import INITIAL, TrainingTable
 from ratewright.schema import CAPPED_COLUMNS, FEATURES, ID, TARGET
 from ratewright.session import concurrently
 from ratewright.settings import DEFAULTS, Settings
@@ -25,12 +25,10 @@ from ratewright.sources.outputs import read_parquet
 _PREPARED_SCHEMA = f"{ID} bigint, " + ", ".join(f"{name} double" for name in (*FEATURES, TARGET))
 
 
-def split_processed(records: DataFrame, count: int, settings: Settings) -> Split:
-    """The seeded train and test split. Of records with one id from several origins, the initial one is first."""
-    key = draw_key(settings.seed, ID)
-    if "origin" in records.columns:
-        key = f"concat({key}, IF(origin = {literal(INITIAL)}, '', origin))"
-    return exact_split(records, key, settings.test_share, about=count)
+def split_table(table: TrainingTable, settings: Settings) -> Split:
+    """The seeded train and test split. Of records with one id from several origins, the initial one is drawn first."""
+    key = f"concat({draw_key(settings.seed, ID)}, IF(origin = {literal(INITIAL)}, '', origin))"
+    return exact_split(table.read(), key, settings.test_share, about=table.rows)
 
 
 def split_raw(
@@ -40,7 +38,7 @@ def split_raw(
     sound = encode_sound(records, ID)
     split, capped = concurrently(
         records.sparkSession,
-        lambda: split_processed(sound, records.count(), settings),
+        lambda: exact_split(sound, draw_key(settings.seed, ID), settings.test_share, about=records.count()),
         lambda: cap_outliers(sound, capped_columns),
     )
     return replace(split, records=capped.records), capped.fences

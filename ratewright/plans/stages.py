@@ -15,7 +15,7 @@ from ratewright.functions.hashing import document_hash
 from ratewright.models.training import TrainingSet
 from ratewright.plans.evaluation import evaluate_run
 from ratewright.plans.experiments import train_model
-from ratewright.plans.preparation import PreparedSets, split_processed
+from ratewright.plans.preparation import PreparedSets, split_table
 from ratewright.plans.workspace import Workspace
 from ratewright.settings import Settings
 from ratewright.sources.outputs import Snapshots, utc_now
@@ -58,7 +58,7 @@ class TrainingStages:
         table = self.workspace.training_table
 
         def work() -> Result:
-            split = split_processed(table.read(), table.rows, self.settings)
+            split = split_table(table, self.settings)
             sets = PreparedSets.write(split, self.workspace.output("prepared").upcoming())
             return {"sets": sets.folder.name, "train_rows": split.train_rows, "test_rows": split.test_rows}
 

@@ -45,10 +45,6 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def has_matches(self) -> bool:
-        """Whether anything matches this path, read as a glob pattern."""
-        return bool(self._file_system.globStatus(self._hadoop_path))
-
     def require(self) -> Location:
         if not self.exists():
             raise FileNotFoundError(self.path)

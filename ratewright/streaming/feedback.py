@@ -113,7 +113,7 @@ class FeedbackPairs(StreamJob):
             return _pairs(posts, calls)
         earlier_calls = self._calls.earlier(calls, self._posts.days(posts, before=PAIRING_DAYS), batch_id)
         earlier_posts = self._posts.earlier(posts, self._calls.days(calls, after=PAIRING_DAYS), batch_id)
-        return union_all([_pairs(posts, union_all([calls, earlier_calls])), _pairs(earlier_posts, calls)])
+        return union_all([_pairs(posts, union_all([calls, earlier_calls])), _pairs(earlier_posts, calls)]).distinct()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

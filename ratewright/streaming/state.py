@@ -16,7 +16,10 @@ from ratewright.sources.tables import parsed_schema, small_frame
 
 @dataclass(frozen=True)
 class DailyLog:
-    """Rows of a stream, partitioned by the micro-batch that brought them and by the day of their event time."""
+    """Rows of a stream with the number of their micro-batch, partitioned by the day of their event time.
+
+    A batch that runs again after a stop may be recorded twice, so readers must not count the rows.
+    """
 
     folder: Location
     key: str
@@ -27,10 +30,8 @@ class DailyLog:
         return f"unix_date(date({self.event_time}))"
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        part = self.folder / f"batch={batch_id}"
-        if not part.exists():
-            with part.staged() as draft:
-                project(rows, "*", day=self._day).write.parquet(draft.path, partitionBy="day")
+        stamped = project(rows, "*", batch_id=f"bigint({batch_id})", day=self._day)
+        stamped.write.parquet(self.folder.path, mode="append", partitionBy="day")
 
     def record_keys(self, rows: DataFrame, batch_id: int) -> None:
         """Record no more of the rows than ``unseen`` needs."""
@@ -43,12 +44,11 @@ class DailyLog:
 
     def earlier(self, like: DataFrame, days: set[int], batch_id: int) -> DataFrame:
         """The rows of those days that came before a batch, with the columns of ``like``. No other day is listed."""
-        partitions = self.folder / f"batch=*/day={{{','.join(map(str, sorted(days)))}}}"
-        if not days or not partitions.has_matches():
+        partitions = [folder for day in sorted(days) if (folder := self.folder / f"day={day}").exists()]
+        if not partitions:
             return like.limit(0)
-        schema = StructType([*like.schema, *parsed_schema("batch bigint, day int")])
-        stored = like.sparkSession.read.schema(schema).option("basePath", self.folder.path).parquet(partitions.path)
-        return stored.where(f"batch < {batch_id}").drop("batch", "day")
+        stored = read_parquet(StructType([*like.schema, *parsed_schema("batch_id bigint")]), *partitions)
+        return stored.where(f"batch_id < {batch_id}").drop("batch_id")
 
     def unseen(self, rows: DataFrame, batch_id: int, source: DataFrame | None = None) -> DataFrame:
         """One copy of each of a batch's ``rows`` whose key no earlier batch had.

@@ -17,6 +17,7 @@ from ratewright.queries import baselines_sql, drift, ingestion_sql
 from ratewright.queries.inputs import baseline_features, initial_split, sound_holdout
 from ratewright.schema import FEATURES, ID, RECORD_COLUMNS
 from ratewright.settings import DEFAULTS, Settings
+from ratewright.sources.location import Location
 from ratewright.sources.outputs import Snapshots
 from ratewright.sources.tables import holdout_policies, initial_policies, table_location
 from tests.awkward import HEADER, policy
@@ -137,14 +138,14 @@ def test_monitoring_merges_once_and_only_when_it_must(ingested, holdout):
 
 
 def test_catching_up_resumes_at_the_first_undecided_batch(spark, awkward, ingested):
-    batches, write = sound_holdout(spark, awkward, ID, "batch_no"), Snapshots.write_document
+    batches, write = sound_holdout(spark, awkward, ID, "batch_no"), Location.publish_json
 
-    def stop_at_batch_five(journal, decision):
+    def stop_at_batch_five(entry, decision):
         if decision["batch_no"] == 5:
             raise Stop
-        write(journal, decision)
+        write(entry, decision)
 
-    with patch.object(Snapshots, "write_document", stop_at_batch_five), pytest.raises(Stop):
+    with patch.object(Location, "publish_json", stop_at_batch_five), pytest.raises(Stop):
         backlog.catch_up(batches, ingested, 0.2)
     decisions = backlog.catch_up(batches, ingested, 0.2)
     assert_same_rows(decisions, rows_of(drift.catch_up_drift_merges(spark, awkward)))
@@ -218,7 +219,9 @@ def test_command_line_goes_from_files_to_predictions(spark, csv_folder, tmp_path
     )
     assert json.loads(run("split", csv_folder.path, f"{tmp_path}/split"))["holdout"] == 41
     run("ingest", f"{tmp_path}/split/initial")
-    assert json.loads(run("train"))["model_family"] == "ridge"
+    trained = json.loads(run("train"))
+    assert trained["model_family"] == "ridge"
+    assert json.loads(run("evaluate", trained["run_id"]))["rmse"] == pytest.approx(trained["rmse"])
     run("promote", "--version", "1")
     assert "Risk" in run("score", f"{tmp_path}/split/holdout")
     assert json.loads(run("monitor", f"{tmp_path}/split/holdout"))["rows_after"] == 200

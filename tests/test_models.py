@@ -11,7 +11,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from ratewright.models import explaining
-from ratewright.models.growing import Cells, grow_tree
+from ratewright.models.growing import Cells, Limits, grow_tree
 from ratewright.models.scoring import measure_errors, with_prediction
 from ratewright.models.training import TrainingSet, out_of_fold_predictions
 from ratewright.operators.encoding import encode
@@ -58,7 +58,7 @@ def test_tree_on_cells_is_the_tree_that_mllib_grows_on_the_records(records):
     table = by_cell.agg(records=("charges", "size"), mean=("charges", "mean"), expected=("prediction", "first"))
     table = table.reset_index().sort_values(["records", *FEATURES])
     cells = Cells(table)
-    nodes, predicted = grow_tree(cells, cells.amounts(cells.count, cells.mean), max_depth=4, min_leaf=20)
+    nodes, predicted = grow_tree(cells, cells.amounts(cells.count, cells.mean), Limits(max_depth=4, min_leaf=20))
     np.testing.assert_allclose(predicted, table.expected)
     assert nodes.cover.min() >= 20
 
