@@ -4,7 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from ratewright.schema import CATEGORIES, FEATURES, INPUTS, RECORD_COLUMNS
+from ratewright.schema import CATEGORIES, FEATURES, INPUTS, RECORD_COLUMNS, TABLE_SCHEMAS
 from tests.helpers import add_file
 
 NAN, INF = float("nan"), float("inf")
@@ -344,3 +344,8 @@ def write_awkward_tables(data_dir):
         random.Random(table).shuffle(rows)
         for half in (rows[::2], rows[1::2]):
             add_file(data_dir, table, half, LINE_ITEM_SCHEMA if table == "lineitem" else None)
+
+
+def write_empty_tables(data_dir):
+    for table, schema in {**TABLE_SCHEMAS, "lineitem": LINE_ITEM_SCHEMA}.items():
+        add_file(data_dir, table, [], schema)

@@ -1,6 +1,7 @@
 """The shared session, and the data folders that the queries are tested on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,14 +9,14 @@ import pytest
 from ratewright.plans.workspace import Workspace
 from ratewright.session import build_session
 from ratewright.sources.location import Location
-from tests.awkward import write_awkward_tables
+from tests.awkward import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -42,11 +43,37 @@ def awkward(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture(params=["delivered", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def results(request, spark):
+    """The queries of all selected tests, run side by side, since a small query leaves most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = (item.callspec.params for item in request.session.items if "rows" in item.fixturenames)
+    wanted = dict.fromkeys((case["query"], request.getfixturevalue(case["data_dir"])) for case in cases)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {case: pool.submit(run, *case) for case in wanted}
+
+
+@pytest.fixture
+def rows(results, query, data_dir):
+    """The result of the ``query`` that a test names with ``@checks``."""
+    return results[query, data_dir].result().to_pylist()
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))

@@ -5,11 +5,17 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
 from ratewright.schema import TABLE_SCHEMAS
 from ratewright.sources.tables import arrow_table
 
 
+def checks(*queries):
+    """Run a test once for each query, with the query's result as its ``rows``."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def add_file(data_dir, table, rows, schema=None):
     """Deliver one more file of a table."""
     folder = Path(data_dir) / f"{table}.parquet"

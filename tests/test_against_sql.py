@@ -1,7 +1,5 @@
 """Every query whose result SQL can state gives the rows of its DuckDB statement."""
 
-import pytest
-
 from ratewright.queries import (
     baselines,
     baselines_sql,
@@ -22,7 +20,7 @@ from ratewright.queries import (
     serving,
     serving_sql,
 )
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, checks, run_sql
 
 STATEMENTS = {
     files.read_policy_csv: files_sql.CSV_RECORDS,
@@ -80,10 +78,8 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_gives_the_rows_of_its_statement(spark, data_dir, query):
+@checks(*STATEMENTS)
+def test_query_gives_the_rows_of_its_statement(rows, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
-    assert expected
-    result = query(spark, data_dir)
-    assert result.columns == list(expected[0])
-    assert_same_rows(rows_of(result), expected)
+    assert_same_rows(rows, expected)
+    assert list(rows[0]) == list(expected[0])

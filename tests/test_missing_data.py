@@ -6,9 +6,7 @@ import pytest
 
 from ratewright.cli import ready_made_queries
 from ratewright.queries import lifecycle, scoring, serving
-from ratewright.schema import TABLE_SCHEMAS
-from tests.awkward import LINE_ITEM_SCHEMA
-from tests.helpers import add_file
+from tests.helpers import add_file, checks
 
 ROWS_WITHOUT_INPUT = {
     "data_quality_report": 28,
@@ -19,14 +17,6 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table, schema in {**TABLE_SCHEMAS, "lineitem": LINE_ITEM_SCHEMA}.items():
-        add_file(folder, table, [], schema)
-    return str(folder)
-
-
 @pytest.fixture
 def without(awkward, tmp_path):
     def copy(table):
@@ -37,9 +27,10 @@ def without(awkward, tmp_path):
     return copy
 
 
-@pytest.mark.parametrize("name", ready_made_queries())
-def test_empty_tables(spark, empty, name):
-    assert len(ready_made_queries()[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+@checks(*ready_made_queries().values())
+@pytest.mark.parametrize("data_dir", ["empty"], indirect=True)
+def test_empty_tables(rows, query):
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(query.__name__, 0)
 
 
 @pytest.mark.parametrize("absent_link", ["alias_changes", "model_versions", "stored_models"])

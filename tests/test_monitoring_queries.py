@@ -5,10 +5,11 @@ import pandas as pd
 from ratewright.queries import drift, inputs_sql, lifecycle
 from ratewright.settings import FAMILIES
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, checks
 
 
-def test_retrain_decision(spark, data_dir):
+@checks(lifecycle.monitor_retrain_decision)
+def test_retrain_decision(rows, data_dir):
     old, sound = brute_force.processed(data_dir), brute_force.sound_holdout(data_dir)
     max_psi = brute_force.max_psi(old, brute_force.frame(data_dir, f"WITH {inputs_sql.HOLDOUT} FROM holdout"))
     model = brute_force.production_model(data_dir)
@@ -24,30 +25,32 @@ def test_retrain_decision(spark, data_dir):
         **flags,
         **sizes,
     }
-    assert_same_rows(rows_of(lifecycle.monitor_retrain_decision(spark, data_dir)), [expected])
+    assert_same_rows(rows, [expected])
 
 
-def test_each_merged_batch_changes_the_baseline_of_the_next(spark, data_dir):
+@checks(drift.catch_up_drift_merges)
+def test_each_merged_batch_changes_the_baseline_of_the_next(rows, data_dir):
     baseline, expected = brute_force.processed(data_dir), []
     for batch_no, records in brute_force.sound_holdout(data_dir).groupby("batch_no"):
         max_psi, before = brute_force.max_psi(baseline, records), len(baseline)
         baseline = pd.concat([baseline, records]) if max_psi >= 0.2 else baseline
         sizes = {"rows_before": before, "rows_after": len(baseline)}
         expected.append({"batch_no": batch_no, "max_psi": max_psi, "merged": max_psi >= 0.2, **sizes})
-    assert_same_rows(rows_of(drift.catch_up_drift_merges(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_lifecycle_ends_with_one_production_version(spark, delivered):
-    versions = rows_of(lifecycle.run_full_lifecycle(spark, delivered))
-    selection = [version for version in versions if version["phase"] == "selection"]
+@checks(lifecycle.run_full_lifecycle)
+def test_lifecycle_ends_with_one_production_version(rows):
+    selection = [version for version in rows if version["phase"] == "selection"]
     assert sorted(version["model_family"] for version in selection) == sorted(FAMILIES)
     assert min(selection, key=lambda version: version["rmse"])["stage"] in ("Production", "Archived")
-    assert [version["stage"] for version in versions].count("Production") == 1
-    assert len({version["version_no"] for version in versions}) == len(FAMILIES) + versions[0]["retrain"]
+    assert [version["stage"] for version in rows].count("Production") == 1
+    assert len({version["version_no"] for version in rows}) == len(FAMILIES) + rows[0]["retrain"]
 
 
-def test_loop_serves_each_promoted_version_from_the_next_cycle_on(spark, data_dir):
-    cycles = rows_of(lifecycle.continuous_retraining_loop(spark, data_dir).orderBy("cycle_no"))
+@checks(lifecycle.continuous_retraining_loop)
+def test_loop_serves_each_promoted_version_from_the_next_cycle_on(rows, data_dir):
+    cycles = sorted(rows, key=lambda cycle: cycle["cycle_no"])
     serving = brute_force.production_model(data_dir)["version_no"]
     assert len(cycles) > 1
     for cycle in cycles:

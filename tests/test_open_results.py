@@ -2,12 +2,13 @@
 
 import math
 
+import pandas as pd
 import pytest
 
 from ratewright.queries import baselines, files, files_sql, inputs_sql, quality, serving
 from ratewright.schema import RECORD_COLUMNS
 from tests import brute_force
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, checks, run_sql
 
 
 def assert_within_rank_error(values, estimate, probability, error):
@@ -21,10 +22,10 @@ def sound(data_dir):
     return brute_force.frame(data_dir, f"WITH {inputs_sql.SOUND_INITIAL} FROM sound_initial")
 
 
-def test_estimated_fences(spark, data_dir, sound):
-    rows = quality.approx_iqr_fences(spark, data_dir).collect()
-    assert sorted(row.column_name for row in rows) == ["bmi", "charges"]
-    for row in rows:
+@checks(quality.approx_iqr_fences)
+def test_estimated_fences(rows, sound):
+    assert sorted(row["column_name"] for row in rows) == ["bmi", "charges"]
+    for row in pd.DataFrame(rows).itertuples():
         values, reach = sound[row.column_name], 1.5 * (row.q3 - row.q1)
         assert_within_rank_error(values, row.q1, 0.25, 0.001)
         assert_within_rank_error(values, row.q3, 0.75, 0.001)
@@ -32,8 +33,9 @@ def test_estimated_fences(spark, data_dir, sound):
         assert (row.records, row.outliers) == (len(values), (~values.between(row.lower_fence, row.upper_fence)).sum())
 
 
-def test_estimated_profiles_by_broker(spark, data_dir, sound):
-    rows, brokers = rows_of(baselines.approx_baselines_by_broker(spark, data_dir)), sound.groupby("broker_id")
+@checks(baselines.approx_baselines_by_broker)
+def test_estimated_profiles_by_broker(rows, sound):
+    brokers = sound.groupby("broker_id")
     assert len(rows) == len({(row["broker_id"], row["feature"]) for row in rows}) == 8 * len(brokers)
     for row in rows:
         values = brokers.get_group(row["broker_id"])[row["feature"]]
@@ -44,19 +46,20 @@ def test_estimated_profiles_by_broker(spark, data_dir, sound):
             assert_within_rank_error(values, row[name], probability, 0.01)
 
 
-def test_estimated_latency_percentiles(spark, data_dir):
+@checks(serving.approx_latency_percentiles)
+def test_estimated_latency_percentiles(rows, data_dir):
     timed = "SELECT served_at::DATE AS day, latency_ms FROM calls WHERE http_status = 200 AND isfinite(latency_ms)"
     days = brute_force.frame(data_dir, f"WITH {inputs_sql.CALLS} {timed}").groupby("day").latency_ms
-    rows = serving.approx_latency_percentiles(spark, data_dir).collect()
     assert len(rows) == len(days)
-    for row in rows:
+    for row in pd.DataFrame(rows).itertuples():
         values = days.get_group(row.served_on)
         assert (row.calls, row.max_ms) == (len(values), values.max())
         for estimate, probability in ((row.p50_ms, 0.5), (row.p95_ms, 0.95), (row.p99_ms, 0.99)):
             assert_within_rank_error(values, estimate, probability, 0.002)
 
 
-def test_source_split_keeps_every_line_and_holds_out_a_fifth(spark, data_dir):
+@checks(files.split_source_files)
+def test_source_split_keeps_every_line_and_holds_out_a_fifth(rows, data_dir):
     complete = {row["file_id"] for row in run_sql(data_dir, files_sql.FILE_VERDICTS) if not row["absent_columns"]}
     expected = [
         {
@@ -67,12 +70,12 @@ def test_source_split_keeps_every_line_and_holds_out_a_fifth(spark, data_dir):
         for line in run_sql(data_dir, files_sql.CSV_RECORDS)
         if line["file_id"] in complete
     ]
-    rows = rows_of(files.split_source_files(spark, data_dir))
     destinations = [row.pop("destination") for row in rows]
     assert_same_rows(rows, expected)
     assert destinations.count("holdout") == math.ceil(len(rows) / 5) == len(rows) - destinations.count("initial")
 
 
-def test_fingerprints_find_the_deliveries_with_equal_content(spark, data_dir):
-    rows = rows_of(files.delivery_fingerprints(spark, data_dir).drop("fingerprint"))
+@checks(files.delivery_fingerprints)
+def test_fingerprints_find_the_deliveries_with_equal_content(rows, data_dir):
+    assert all(row.pop("fingerprint") for row in rows)
     assert_same_rows(rows, run_sql(data_dir, files_sql.REPEATED_DELIVERIES))

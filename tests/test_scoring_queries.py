@@ -9,7 +9,7 @@ import pytest
 from ratewright.queries import inputs_sql, scoring, serving
 from tests import brute_force
 from tests.brute_force import FEATURES, latest_model, model_errors, production_model, score, shapley_values
-from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.helpers import assert_same_rows, checks, table_rows
 
 
 @pytest.fixture
@@ -28,7 +28,8 @@ def as_rows(**columns):
     return table.where(table.notna(), None).to_dict("records")
 
 
-def test_production_scores_every_record(spark, data_dir):
+@checks(scoring.batch_score_production)
+def test_production_scores_every_record(rows, data_dir):
     model, records = production_model(data_dir), brute_force.frame(data_dir, f"WITH {inputs_sql.HOLDOUT} FROM holdout")
     charges = score(model, records)
     tiers = pd.cut(
@@ -37,22 +38,25 @@ def test_production_scores_every_record(spark, data_dir):
     expected = as_rows(
         record_id=records.record_id, version_no=model["version_no"], predicted_charge=charges, risk_tier=tiers
     )
-    assert_same_rows(rows_of(scoring.batch_score_production(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_tree_scores(spark, data_dir, holdout):
+@checks(scoring.score_tree_models)
+def test_tree_scores(rows, data_dir, holdout):
     forest, boosted = (score(latest_model(data_dir, family), holdout) for family in ("random_forest", "boosted_trees"))
     expected = as_rows(record_id=holdout.record_id, forest_charge=forest, boosted_charge=boosted)
-    assert_same_rows(rows_of(scoring.score_tree_models(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_evaluation_of_the_latest_lasso(spark, data_dir):
+@checks(scoring.evaluate_model_run)
+def test_evaluation_of_the_latest_lasso(rows, data_dir):
     model, (_, test) = latest_model(data_dir, "lasso"), brute_force.train_and_test(data_dir)
     expected = {"run_id": model["run_id"], "model_family": "lasso", "test_rows": len(test), **model_errors(model, test)}
-    assert_same_rows(rows_of(scoring.evaluate_model_run(spark, data_dir)), [expected])
+    assert_same_rows(rows, [expected])
 
 
-def test_degradation_by_batch(spark, data_dir, holdout):
+@checks(scoring.degradation_by_batch)
+def test_degradation_by_batch(rows, data_dir, holdout):
     model, expected = production_model(data_dir), []
     for batch_no, records in holdout.groupby("batch_no"):
         rmse = model_errors(model, records)["rmse"]
@@ -60,10 +64,11 @@ def test_degradation_by_batch(spark, data_dir, holdout):
         expected.append(
             {"batch_no": batch_no, "records": len(records), "rmse": rmse, "baseline_rmse": model["rmse"], **decay}
         )
-    assert_same_rows(rows_of(scoring.degradation_by_batch(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_comparison_of_stored_models(spark, data_dir, holdout):
+@checks(scoring.compare_stored_models)
+def test_comparison_of_stored_models(rows, data_dir, holdout):
     production = production_model(data_dir)
     measured = pd.DataFrame(
         {"run_id": model["run_id"], "model_family": model["model_family"], **model_errors(model, holdout)}
@@ -76,10 +81,11 @@ def test_comparison_of_stored_models(spark, data_dir, holdout):
         is_production=measured.run_id == production["run_id"],
         beats_production=measured.rmse < model_errors(production, holdout)["rmse"],
     )
-    assert_same_rows(rows_of(scoring.compare_stored_models(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_errors_by_segment(spark, data_dir, holdout):
+@checks(scoring.error_by_segment)
+def test_errors_by_segment(rows, data_dir, holdout):
     raw = pd.DataFrame(table_rows(data_dir, "holdout_policies")).set_index("record_id").loc[holdout.record_id]
     bands = pd.cut(
         raw.bmi, [-np.inf, 18.5, 25, 30, np.inf], right=False, labels=["Underweight", "Normal", "Overweight", "Obese"]
@@ -96,45 +102,49 @@ def test_errors_by_segment(spark, data_dir, holdout):
                 "bias": part.mean(),
             }
             expected.append({"region": region, "smoker": smoker, "bmi_band": band, **figures})
-    assert_same_rows(rows_of(scoring.error_by_segment(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_linear_attributions_against_the_background(spark, data_dir, holdout):
+@checks(scoring.linear_attribution)
+def test_linear_attributions_against_the_background(rows, data_dir, holdout):
     model, background = latest_model(data_dir, "lasso"), holdout[:50]
     impacts = (holdout[FEATURES] - background[FEATURES].mean()) * model["weights"] / model["scales"]
     scores = {"predicted_charge": score(model, holdout), "base_value": score(model, background).mean()}
     expected = as_rows(record_id=holdout.record_id, **scores, **impacts.add_prefix("impact_"))
-    assert_same_rows(rows_of(scoring.linear_attribution(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
 @pytest.mark.parametrize(
     ("query", "family"), [(scoring.tree_attribution, "random_forest"), (scoring.boosted_attribution, "boosted_trees")]
 )
-def test_tree_attributions_are_the_shapley_values(spark, data_dir, holdout, query, family):
+def test_tree_attributions_are_the_shapley_values(rows, data_dir, holdout, family):
     model = latest_model(data_dir, family)
     expected = as_rows(
         record_id=holdout.record_id, predicted_charge=score(model, holdout), **shapley_values(model, holdout)
     )
-    assert_same_rows(rows_of(query(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_estimated_importance_is_near_the_exact_one(spark, data_dir, holdout):
+@checks(scoring.approx_boosted_importance)
+def test_estimated_importance_is_near_the_exact_one(rows, spark, data_dir, holdout):
     exact = scoring.boosted_attribution(spark, data_dir).toPandas().abs().mean()
-    rows = sorted(rows_of(scoring.approx_boosted_importance(spark, data_dir)), key=lambda row: -row["mean_abs_impact"])
+    rows.sort(key=lambda row: -row["mean_abs_impact"])
     assert [(row["importance_rank"], row["records"]) for row in rows] == [(rank, len(holdout)) for rank in range(1, 9)]
     for row in rows:
         assert row["mean_abs_impact"] == pytest.approx(exact[f"impact_{row['feature']}"], rel=0.05, abs=10)
 
 
-def test_streamed_predictions_and_impacts(spark, data_dir, requests):
+@checks(serving.stream_predict)
+def test_streamed_predictions_and_impacts(rows, data_dir, requests):
     model = production_model(data_dir)
     impacts = {name: values for name, values in shapley_values(model, requests).items() if name != "base_value"}
     identity = {"request_id": requests.request_id, "model_version": str(model["version_no"])}
     expected = as_rows(**identity, predicted_charge=score(model, requests), **impacts)
-    assert_same_rows(rows_of(serving.stream_predict(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_requests_get_the_version_of_their_own_time(spark, data_dir, requests):
+@checks(serving.stream_predict_model_reload)
+def test_requests_get_the_version_of_their_own_time(rows, data_dir, requests):
     def ours(table):
         return [row for row in table_rows(data_dir, table) if row["model_name"] == "charge_model"]
 
@@ -152,4 +162,4 @@ def test_requests_get_the_version_of_their_own_time(spark, data_dir, requests):
         charge = scores[runs[version_no]][request.Index] if runs.get(version_no) in scores else None
         answer = {"version_no": version_no, "http_status": 503 if charge is None else 200, "predicted_charge": charge}
         expected.append({"request_id": request.request_id, **answer})
-    assert_same_rows(rows_of(serving.stream_predict_model_reload(spark, data_dir)), expected)
+    assert_same_rows(rows, expected)

@@ -11,7 +11,7 @@ from ratewright.queries import lifecycle, training
 from ratewright.schema import IMPACTS
 from tests import brute_force
 from tests.brute_force import coefficients, errors, fit, model_errors
-from tests.helpers import assert_same_rows, rows_of, table_rows
+from tests.helpers import assert_same_rows, checks, table_rows
 
 
 @pytest.fixture
@@ -25,7 +25,7 @@ def sizes(train, test):
 
 def aligned(result, records):
     """A query's rows in the order of ``records``, which must be the same records with the same charges."""
-    rows = result.toPandas().set_index("record_id")
+    rows = pd.DataFrame(result).set_index("record_id")
     assert sorted(rows.index) == sorted(records.record_id)
     rows = rows.loc[records.record_id]
     np.testing.assert_allclose(rows.charges, records.charges)
@@ -33,18 +33,20 @@ def aligned(result, records):
 
 
 @pytest.mark.parametrize(("query", "ridge"), [(training.train_linear_regression, 0), (training.train_ridge, 1)])
-def test_least_squares_and_ridge(spark, data_dir, sets, query, ridge):
-    assert_same_rows(rows_of(query(spark, data_dir)), coefficients(fit(sets[0], ridge=ridge)), 1e-7)
+def test_least_squares_and_ridge(rows, sets, ridge):
+    assert_same_rows(rows, coefficients(fit(sets[0], ridge=ridge)), 1e-7)
 
 
-def test_active_model_is_the_lasso_with_its_scaler(spark, data_dir, sets):
+@checks(training.train_active_model)
+def test_active_model_is_the_lasso_with_its_scaler(rows, sets):
     model = fit(sets[0], lasso=1)
     scaler = zip([None, *model["centers"]], [None, *model["scales"]], strict=True)
     expected = [{**term, "center": c, "scale": s} for term, (c, s) in zip(coefficients(model), scaler, strict=True)]
-    assert_same_rows(rows_of(training.train_active_model(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_lasso_sweep(spark, data_dir, sets):
+@checks(training.lasso_alpha_sweep)
+def test_lasso_sweep(rows, sets):
     models = {alpha: fit(sets[0], lasso=alpha) for alpha in training.SWEPT_ALPHAS}
     expected = [
         {
@@ -56,59 +58,65 @@ def test_lasso_sweep(spark, data_dir, sets):
         }
         for alpha, model in models.items()
     ]
-    assert_same_rows(rows_of(training.lasso_alpha_sweep(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_lasso_cross_validation(spark, data_dir):
+@checks(training.cross_validate_lasso)
+def test_lasso_cross_validation(rows, data_dir):
     records, expected = brute_force.processed(data_dir), []
     for fold_no, test in records.groupby("fold_no"):
         train = records.drop(test.index)
         expected.append({"fold_no": fold_no, **sizes(train, test), **model_errors(fit(train, lasso=1), test)})
-    assert_same_rows(rows_of(training.cross_validate_lasso(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-def test_one_ridge_per_broker(spark, data_dir):
+@checks(training.train_model_per_broker)
+def test_one_ridge_per_broker(rows, data_dir):
     expected = [
         {"broker_id": broker_id, **term, "records": len(records)}
         for broker_id, records in brute_force.processed(data_dir).groupby("broker_id")
         for term in coefficients(fit(records, ridge=1))
     ]
-    assert_same_rows(rows_of(training.train_model_per_broker(spark, data_dir)), expected, 1e-6)
+    assert_same_rows(rows, expected, 1e-6)
 
 
-def test_streamed_ridge_equals_a_full_refit(spark, data_dir):
+@checks(training.stream_refit_ridge)
+def test_streamed_ridge_equals_a_full_refit(rows, data_dir):
     records = pd.concat([brute_force.processed(data_dir), brute_force.sound_holdout(data_dir)])
     expected = [{**term, "records": len(records)} for term in coefficients(fit(records, ridge=1))]
-    assert_same_rows(rows_of(training.stream_refit_ridge(spark, data_dir)), expected, 1e-7)
+    assert_same_rows(rows, expected, 1e-7)
 
 
-@pytest.mark.parametrize("query", [training.train_random_forest, training.train_boosted_trees])
-def test_trees_beat_least_squares(spark, data_dir, sets, query):
+@checks(training.train_random_forest, training.train_boosted_trees)
+def test_trees_beat_least_squares(rows, sets, query):
     train, test = sets
-    predicted = aligned(query(spark, data_dir), test).predicted_charge
+    predicted = aligned(rows, test).predicted_charge
     assert errors(predicted, test)["rmse"] < model_errors(fit(train), test)["rmse"]
     if query is training.train_random_forest:
         assert predicted.between(train.charges.min(), train.charges.max()).all()
 
 
-def test_out_of_fold_boosting_beats_least_squares(spark, data_dir):
+@checks(training.cross_validate_boosted_trees)
+def test_out_of_fold_boosting_beats_least_squares(rows, data_dir):
     records = brute_force.processed(data_dir).sort_values("fold_no")
-    rows = aligned(training.cross_validate_boosted_trees(spark, data_dir), records)
+    rows = aligned(rows, records)
     linear = [brute_force.score(fit(records.drop(test.index)), test) for _, test in records.groupby("fold_no")]
     assert list(rows.fold_no) == list(records.fold_no)
     assert errors(rows.predicted_charge, records)["rmse"] < errors(np.concatenate(linear), records)["rmse"]
 
 
-def test_forest_impacts_add_up_and_find_the_real_causes(spark, data_dir, sets):
-    rows = aligned(training.train_and_explain_forest(spark, data_dir), sets[1])
+@checks(training.train_and_explain_forest)
+def test_forest_impacts_add_up_and_find_the_real_causes(rows, sets):
+    rows = aligned(rows, sets[1])
     impacts = rows[list(IMPACTS)]
     np.testing.assert_allclose(rows.base_value + impacts.sum(axis=1), rows.predicted_charge)
     assert list(rows.base_value.unique()) == [pytest.approx(sets[0].charges.mean(), rel=0.02)]
     assert set(impacts.abs().mean().nlargest(3).index) == {"impact_smoker", "impact_age", "impact_bmi"}
 
 
-def test_family_comparison(spark, data_dir, sets):
-    rows = {row["model_family"]: row for row in rows_of(training.compare_model_families(spark, data_dir))}
+@checks(training.compare_model_families)
+def test_family_comparison(rows, sets):
+    rows = {row["model_family"]: row for row in rows}
     for family, penalty in {"linear_regression": {}, "ridge": {"ridge": 1}, "lasso": {"lasso": 1}}.items():
         expected = {**sizes(*sets), **model_errors(fit(sets[0], **penalty), sets[1])}
         assert {name: rows[family][name] for name in expected} == pytest.approx(expected)
@@ -116,17 +124,19 @@ def test_family_comparison(spark, data_dir, sets):
     assert {rows["random_forest"]["rmse_rank"], rows["boosted_trees"]["rmse_rank"]} == {1, 2}
 
 
-def test_all_stages_register_the_next_version(spark, data_dir, sets):
+@checks(lifecycle.run_all_training_stages)
+def test_all_stages_register_the_next_version(rows, data_dir, sets):
     versions = [
         row["version_no"] for row in table_rows(data_dir, "model_versions") if row["model_name"] == "charge_model"
     ]
     identity = {"model_name": "charge_model", "version_no": max(versions) + 1, "model_family": "lasso"}
-    [row] = rows_of(lifecycle.run_all_training_stages(spark, data_dir))
+    [row] = rows
     assert row.pop("run_id")
     assert_same_rows([row], [{**identity, **sizes(*sets), **model_errors(fit(sets[0], lasso=1), sets[1])}], 1e-7)
 
 
-def test_retraining_on_the_merged_table(spark, data_dir):
+@checks(lifecycle.retrain_after_merge)
+def test_retraining_on_the_merged_table(rows, data_dir):
     merged = pd.concat([brute_force.processed(data_dir), brute_force.sound_holdout(data_dir)])
     merged["draw"] = [hashlib.md5(f"42|{record_id}".encode()).hexdigest() for record_id in merged.record_id]
     merged, test_rows = merged.sort_values("draw", kind="stable"), math.ceil(len(merged) / 5)
@@ -134,4 +144,4 @@ def test_retraining_on_the_merged_table(spark, data_dir):
     new, old = (model_errors(model, test) for model in (fit(train, lasso=1), brute_force.production_model(data_dir)))
     verdict = {"production_rmse": old["rmse"], "improved": bool(new["rmse"] < old["rmse"])}
     expected = {**sizes(train, test), "rmse": new["rmse"], "mae": new["mae"], **verdict}
-    assert_same_rows(rows_of(lifecycle.retrain_after_merge(spark, data_dir)), [expected], 1e-7)
+    assert_same_rows(rows, [expected], 1e-7)
