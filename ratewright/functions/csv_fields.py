@@ -14,10 +14,18 @@ _BYTE_ORDER_MARK = literal("\N{BYTE ORDER MARK}")
 _FIELD_AND_COMMA = literal('("[^"]*+(?:""[^"]*+)*+"|[^,]*+),')
 
 
+def _unmarked(text: str) -> str:
+    return f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), coalesce({text}, ''))"
+
+
 def lines_of(text: str) -> str:
     """The lines that aren't empty, without their ends. Null text has none."""
-    body = f"IF(startswith({text}, {_BYTE_ORDER_MARK}), substr({text}, 2), coalesce({text}, ''))"
-    return rf"array_remove(split(replace({body}, '\r\n', '\n'), '\n'), '')"
+    return rf"array_remove(split(replace({_unmarked(text)}, '\r\n', '\n'), '\n'), '')"
+
+
+def bare_line(line: str) -> str:
+    """A line that was read by itself up to a line feed, without a byte-order mark or a carriage return."""
+    return rf"trim(TRAILING '\r' FROM {_unmarked(line)})"
 
 
 def fields_of(line: str) -> str:

@@ -10,6 +10,7 @@ from operator import add
 from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import content_hash, fold_number, row_hash
+from ratewright.functions.sql import literal
 from ratewright.models.grid_trees import Grid, fit_tree_models, fits_in_a_task
 from ratewright.models.linear import SOLVERS, fit_linear
 from ratewright.models.mllib_trees import fit_with_mllib
@@ -36,9 +37,10 @@ class TrainingSet:
     content_hash: str
 
     @classmethod
-    def of(cls, records: DataFrame) -> TrainingSet:
+    def of(cls, records: DataFrame, known_hash: str | None = None) -> TrainingSet:
         hashed = project(records, "*", row_hash=row_hash(COLUMNS))
-        row = aggregate_moments(hashed, content_hash=content_hash("row_hash")).first()
+        identity = literal(known_hash) if known_hash else content_hash("row_hash")
+        row = aggregate_moments(hashed, content_hash=identity).first()
         if not row.records:
             raise NoTrainingData("the training set is empty")
         return cls(records, Moments.from_aggregates(row), row.content_hash)

@@ -1,14 +1,15 @@
-"""Delivered CSV files, one per row: their records, the verdict on them and their fingerprints."""
+"""Delivered CSV files: their records, the verdict on them and their fingerprints."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.csv_fields import field_value, fields_of, lines_of, unquoted
+from ratewright.functions.csv_fields import bare_line, field_value, fields_of, lines_of, unquoted
 from ratewright.functions.hashing import content_hash, row_hash
 from ratewright.functions.records import checks_named
 from ratewright.functions.sql import first_match, literal, total
 from ratewright.operators.frames import aggregate, project, project_once
+from ratewright.operators.joins import lookup_join
 from ratewright.operators.ordering import with_previous
 from ratewright.schema import RECORD_COLUMNS, RECORD_TYPES
 from ratewright.session import materialize, spread
@@ -19,45 +20,56 @@ PASSED = "passed"
 _PLACES = {column: f"_{column}_at" for column in RECORD_COLUMNS}
 
 
-def _with_header(files: DataFrame, *kept: str) -> DataFrame:
-    """Each file's ``data_lines``, and the places of the record columns in its header."""
-    split = project(files, *kept, lines=lines_of("csv_text"))
-    names = f"coalesce(transform({fields_of('get(lines, 0)')}, name -> {unquoted('name')}), array())"
-    headed = project(split, *kept, header=names, data_lines="slice(lines, 2, size(lines))")
-    places = {place: f"int(array_position(header, {literal(column)})) - 1" for column, place in _PLACES.items()}
-    return project_once(headed, *kept, "data_lines", **places)
+def _with_places(files: DataFrame, header: str, *kept: str) -> DataFrame:
+    """The ``kept`` columns, the places of the record columns in the ``header`` line, and the ``absent_columns``."""
+    names = f"coalesce(transform({fields_of(header)}, name -> {unquoted('name')}), array())"
+    places = {place: f"int(array_position(names, {literal(column)})) - 1" for column, place in _PLACES.items()}
+    absent = (f"IF({place} < 0, {literal(column)}, NULL)" for column, place in _PLACES.items())
+    placed = project_once(project(files, *kept, names=names), *kept, **places)
+    return project(placed, "*", absent_columns=f"concat_ws(',', {', '.join(absent)})")
 
 
-def _absent_columns() -> str:
-    names = (f"IF({place} < 0, {literal(column)}, NULL)" for column, place in _PLACES.items())
-    return f"concat_ws(',', {', '.join(names)})"
+def _with_values(lines: DataFrame) -> DataFrame:
+    kept = ["file_id", "file_path", "absent_columns", *_PLACES.values(), "row_no"]
+    split = project(lines, *kept, fields=fields_of("line"))
+    texts = project(split, *kept, **{column: unquoted(f"get(fields, {place})") for column, place in _PLACES.items()})
+    return project(texts, *kept, **{column: field_value(column, kind) for column, kind in RECORD_TYPES.items()})
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """Each data line's ``row_no`` from 1 and its seven values, null if missing, with what its header lacks.
+    """Each data line's file, ``row_no`` from 1 and seven values, null if missing, with what its header lacks.
 
     A file without data lines has one row whose ``row_no`` is null.
     """
-    headed = project(_with_header(spread(files), "file_id"), "*", absent_columns=_absent_columns())
-    kept = ["file_id", "absent_columns", *_PLACES.values()]
-    lines = headed.selectExpr(*kept, "posexplode_outer(data_lines) AS (place, line)")
-    split = project(lines, *kept, row_no="place + 1", fields=fields_of("line"))
-    texts = project(split, "*", **{column: unquoted(f"get(fields, {place})") for column, place in _PLACES.items()})
-    return project(texts, *kept, "row_no", **{name: field_value(name, kind) for name, kind in RECORD_TYPES.items()})
-
-
-def parse_records(files: DataFrame, complete_headers_only: bool = False) -> DataFrame:
-    """One typed record per data line, with its ``file_id`` and ``row_no``."""
-    lines = file_lines(files).where("row_no IS NOT NULL")
-    if complete_headers_only:
-        lines = lines.where("absent_columns = ''")
-    return project(lines, "file_id", "row_no", *RECORD_COLUMNS)
-
-
-def incomplete_headers(files: DataFrame) -> DataFrame:
-    """The files whose header lacks a record column, with the ``absent_columns``."""
-    headed = _with_header(files, "file_id", "file_path")
-    return project(headed, "file_id", "file_path", absent_columns=_absent_columns()).where("absent_columns <> ''")
+    split = project(spread(files), "file_id", "file_path", lines=lines_of("csv_text"))
+    headed = _with_places(split, "get(lines, 0)", *split.columns)
+    lines = headed.selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (place, line)")
+    return _with_values(project(lines, "*", row_no="place + 1"))
+
+
+def block_lines(text: DataFrame) -> DataFrame:
+    """Like ``file_lines``, for files that are read in blocks. Here each header is a row without a ``row_no``.
+
+    Each block's first row number and its file's header are sent to the block's lines, which stay where they are.
+    """
+    cleaned = project(text, "file_id", "file_path", "block", line=bare_line("value")).where("line <> ''")
+    # The ids are fixed by a checkpoint, because another scan might cut the files differently.
+    lines = materialize(project(cleaned, "*", line_id="monotonically_increasing_id()"))
+    keys, in_order = ["file_id", "block"], "OVER (PARTITION BY file_id ORDER BY block)"
+    blocks = aggregate(lines, *keys, n="count(*)", first_id="min(line_id)", top="min_by(line, line_id)")
+    chained = project(blocks, *keys, shift=f"sum(n) {in_order} - n - first_id", header=f"first(top) {in_order}")
+    placed = lookup_join(lines, _with_places(chained, "header", *keys, "shift"), keys, "line_id")
+    return _with_values(project(placed, "*", row_no="int(nullif(line_id + shift, 0))"))
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """From ``file_lines``, one typed record per data line, with its ``file_id`` and ``row_no``."""
+    return project(lines.where("row_no IS NOT NULL"), "file_id", "row_no", *RECORD_COLUMNS)
+
+
+def incomplete_headers(lines: DataFrame) -> DataFrame:
+    """From ``file_lines``, the files whose header lacks a record column."""
+    return project(lines.where("absent_columns <> ''"), "file_id", "file_path", "absent_columns").distinct()
 
 
 def verdicts_of_lines(lines: DataFrame) -> DataFrame:

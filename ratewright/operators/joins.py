@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
 from ratewright.functions.sql import is_in, quoted
 from ratewright.operators.frames import aggregate, project
@@ -62,6 +62,8 @@ def salted_join(
 def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, NumericType):
         return "8"
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return f"24 + 8 * coalesce(array_size({quoted(field.name)}), 0)"
     return f"16 + coalesce(octet_length(string({quoted(field.name)})), 0)"
 
 

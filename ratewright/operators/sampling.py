@@ -32,6 +32,10 @@ class Split:
     train_rows: int
     test_rows: int
 
+    @property
+    def sizes(self) -> dict[str, int]:
+        return {"train_rows": self.train_rows, "test_rows": self.test_rows}
+
     @property
     def train(self) -> DataFrame:
         return self.records.where(f"NOT {self.is_test}")

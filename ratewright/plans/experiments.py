@@ -56,11 +56,10 @@ def compare_families(split: Split, workspace: Workspace, settings: Settings) ->
     data = TrainingSet.of(split.train)
     trainings = (partial(train_model, data, workspace, settings.for_family(family)) for family in FAMILIES)
     runs = concurrently(workspace.spark, *trainings)
-    sizes = {"train_rows": split.train_rows, "test_rows": split.test_rows}
     results = []
     for run, errors in zip(runs, measure_errors(spread(split.test), [run.model for run in runs]), strict=True):
         workspace.registry.log_evaluation(run.run_id, errors)
-        results.append({"run_id": run.run_id, "model_family": run.model.family, **sizes, **errors})
+        results.append({"run_id": run.run_id, "model_family": run.model.family, **split.sizes, **errors})
     results.sort(key=lambda result: (result["rmse"], result["model_family"]))
     return [{**result, "rmse_rank": rank} for rank, result in enumerate(results, 1)]
 

@@ -118,8 +118,7 @@ def retrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
         "run_id": run.run_id,
         "model_family": settings.family,
         "version_no": registry.register(settings.model_name, run.run_id)[0],
-        "train_rows": split.train_rows,
-        "test_rows": split.test_rows,
+        **split.sizes,
         **errors,
         "production_rmse": production_rmse,
         "improved": production_rmse is None or errors["rmse"] < production_rmse,

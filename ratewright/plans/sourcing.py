@@ -1,4 +1,4 @@
-"""The one-time split of the delivered files into initial data and holdout data."""
+"""Reading the delivered files, and their one-time split into initial data and holdout data."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import draw_key
 from ratewright.functions.sql import literal
-from ratewright.operators.deliveries import incomplete_headers, parse_records
+from ratewright.operators.deliveries import block_lines, file_lines, incomplete_headers, records_of_lines
 from ratewright.operators.frames import project, union_all
 from ratewright.operators.sampling import exact_split
 from ratewright.plans.training_table import HOLDOUT, INITIAL
 from ratewright.schema import ID, RECORD_COLUMNS, RECORD_SCHEMA
 from ratewright.session import concurrently
-from ratewright.sources.csv_files import read_deliveries
+from ratewright.sources.csv_files import is_table, read_blocks, read_deliveries
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import observed, read_parquet
 
@@ -23,22 +23,28 @@ log = logging.getLogger(__name__)
 _LINE_SCHEMA = f"{ID} bigint, file_id bigint, row_no int, {RECORD_SCHEMA}"
 
 
+def read_lines(source: Location) -> DataFrame:
+    """The parsed lines of the delivered files, whether those lie in a table or in a folder."""
+    return file_lines(read_deliveries(source)) if is_table(source) else block_lines(read_blocks(source))
+
+
 def _write_counting(frame: DataFrame, target: Location, **counts: str) -> dict[str, int]:
     counted, observation = observed(frame, rows="count(*)", **counts)
     counted.write.parquet(target.path)
     return observation.get
 
 
-def _write_split(files: DataFrame, folder: Location, holdout_share: float, seed: int) -> None:
-    lines = parse_records(files, complete_headers_only=True).selectExpr(f"xxhash64(file_id, row_no) AS {ID}", "*")
-    # The draw needs only the line numbers, so each line's values are parsed once, when it is written.
-    split = exact_split(lines, draw_key(seed, "file_id", "row_no"), holdout_share, about=files.count())
+def _write_split(source: Location, folder: Location, holdout_share: float, seed: int) -> None:
+    lines = read_lines(source)
+    records = records_of_lines(lines.where("absent_columns = ''")).selectExpr(f"xxhash64(file_id, row_no) AS {ID}", "*")
+    # Counting and drawing need only the line numbers, so each line's values are parsed once, when it is written.
+    split = exact_split(records, draw_key(seed, "file_id", "row_no"), holdout_share, about=records.count())
     missing = {column: f"count_if({column} IS NULL)" for column in RECORD_COLUMNS}
     initial, holdout, refused = concurrently(
         folder.spark,
         lambda: _write_counting(split.train, folder / INITIAL, **missing),
         lambda: _write_counting(project(split.test, "*", batch_no="1"), folder / HOLDOUT, **missing),
-        lambda: _write_counting(incomplete_headers(files), folder / "refused_files"),
+        lambda: _write_counting(incomplete_headers(lines), folder / "refused_files"),
     )
     if refused["rows"]:
         log.warning("%d files lack a required column and are listed in refused_files", refused["rows"])
@@ -57,8 +63,7 @@ def split_source(source: Location, output: Location, holdout_share: float = 0.2,
     if output.exists():
         log.info("%s already holds a split, which is kept", output.path)
     else:
-        files = read_deliveries(source)
         with output.staged() as draft:
-            _write_split(files, draft, holdout_share, seed)
+            _write_split(source, draft, holdout_share, seed)
     parts = {name: read_parquet(_LINE_SCHEMA, output / name) for name in (INITIAL, HOLDOUT)}
     return union_all(project(lines, "*", destination=literal(name)) for name, lines in parts.items())

@@ -56,26 +56,27 @@ class TrainingStages:
     def prepare(self) -> Result:
         """Split the training table, and write both sets standardised, with the scaler."""
         table = self.workspace.training_table
+        dataset_hash = document_hash([table.content_hash, self.settings.test_share, self.settings.seed])
 
         def work() -> Result:
             split = split_table(table, self.settings)
             sets = PreparedSets.write(split, self.workspace.output("prepared").upcoming())
-            return {"sets": sets.folder.name, "train_rows": split.train_rows, "test_rows": split.test_rows}
+            return {"sets": sets.folder.name, "dataset_hash": dataset_hash, **split.sizes}
 
-        inputs = [table.content_hash, self.settings.test_share, self.settings.seed]
-        return self._unless_unchanged("prepare", inputs, work)
+        return self._unless_unchanged("prepare", dataset_hash, work)
 
     def train(self) -> Result:
         """Fit the active family on the train set, save the model and log the run."""
-        edition = self._result("prepare")["sets"]
+        prepared = self._result("prepare")
 
         def work() -> Result:
-            sets, attempt = self._sets(edition), self._records("train").upcoming().name
-            run = train_model(TrainingSet.of(sets.read("train")), self.workspace, self.settings, sets.scaler, attempt)
-            return {"sets": edition, "run_id": run.run_id}
+            sets, attempt = self._sets(prepared["sets"]), self._records("train").upcoming().name
+            data = TrainingSet.of(sets.read("train"), known_hash=prepared["dataset_hash"])
+            run = train_model(data, self.workspace, self.settings, sets.scaler, attempt)
+            return {"sets": prepared["sets"], "run_id": run.run_id}
 
         chosen = [self.settings.model_name, self.settings.family, self.settings.parameters]
-        return self._unless_unchanged("train", [edition, chosen], work)
+        return self._unless_unchanged("train", [prepared, chosen], work)
 
     def evaluate(self) -> Result:
         """Measure and explain the trained model on the test set."""

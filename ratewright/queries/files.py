@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.functions.records import IS_COMPLETE
-from ratewright.operators.deliveries import (
-    batch_fingerprints,
-    file_changes,
-    file_lines,
-    parse_records,
-    verdicts_of_lines,
-)
+from ratewright.operators.deliveries import batch_fingerprints, file_changes, records_of_lines, verdicts_of_lines
 from ratewright.operators.frames import project
-from ratewright.plans.sourcing import split_source
+from ratewright.plans.sourcing import read_lines, split_source
 from ratewright.plans.workspace import Workspace
 from ratewright.session import scratch_folder
 from ratewright.sources.csv_files import deliveries_location, read_deliveries
@@ -21,18 +15,15 @@ from ratewright.sources.tables import holdout_policies
 from ratewright.streaming.files import FileIngestion
 
 
-def _deliveries(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_deliveries(deliveries_location(spark, data_dir), streaming)
-
-
 def read_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the delivered files as a typed record, with columns matched by header name."""
-    return Workspace.scratch(spark).output("records").write(parse_records(_deliveries(spark, data_dir)))
+    records = records_of_lines(read_lines(deliveries_location(spark, data_dir)))
+    return Workspace.scratch(spark).output("records").write(records)
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered file. Absent columns, missing values and unknown categories refuse it."""
-    verdicts = verdicts_of_lines(file_lines(_deliveries(spark, data_dir)))
+    verdicts = verdicts_of_lines(read_lines(deliveries_location(spark, data_dir)))
     return Workspace.scratch(spark).output("file_validation").write(verdicts)
 
 
@@ -44,13 +35,13 @@ def split_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files as they land. The result holds the encoded records of each path's newest passing delivery."""
-    files = _deliveries(spark, data_dir, streaming=True)
+    files = read_deliveries(deliveries_location(spark, data_dir), streaming=True)
     return FileIngestion(files, scratch_folder(spark, "stream")).catch_up()
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's MD5 and size, and whether it changed its path's content."""
-    return file_changes(_deliveries(spark, data_dir))
+    return file_changes(read_deliveries(deliveries_location(spark, data_dir)))
 
 
 def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

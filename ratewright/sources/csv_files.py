@@ -1,4 +1,4 @@
-"""A folder of CSV files in the layout of the ``source_files`` table: one row per delivered file."""
+"""Delivered CSV files, from a folder or from the ``source_files`` table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from ratewright.sources.location import Location
 from ratewright.sources.tables import STREAM_OPTIONS, stream_files, table_location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SEARCH = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+# A file's id is a hash of its path, so it is the same on every run.
+_IDENTITY = ("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_path")
 
 
 def deliveries_location(spark: SparkSession, data_dir: str) -> Location:
@@ -17,21 +20,26 @@ def deliveries_location(spark: SparkSession, data_dir: str) -> Location:
     return table if table.exists() else table.parent / "source_files"
 
 
-def read_deliveries(source: Location, streaming: bool = False) -> DataFrame:
-    """The ``*.csv`` files below a folder or, if its name ends in ``.parquet``, the files that a table holds.
+def is_table(source: Location) -> bool:
+    """Whether a source is a ``source_files`` table, which has one row per file, rather than a folder of files."""
+    return source.name.endswith(".parquet")
+
 
-    A file's id is a hash of its path, so it is the same on every run. Each file is read by one task.
-    """
+def read_deliveries(source: Location, streaming: bool = False) -> DataFrame:
+    """The files in the layout of the ``source_files`` table. Each is one value, so it must be under 2 GB."""
     spark, schema = source.require().spark, TABLE_SCHEMAS["source_files"]
-    if source.name.endswith(".parquet"):
+    if is_table(source):
         return stream_files(source, schema) if streaming else spark.read.schema(schema).parquet(source.path)
     reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
-    search = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-    files = reader.load(source.path, "binaryFile", _BINARY_FILE_SCHEMA, **search)
-    return files.selectExpr(
-        "xxhash64(path) AS file_id",
+    return reader.load(source.path, "binaryFile", _BINARY_FILE_SCHEMA, **_SEARCH).selectExpr(
+        *_IDENTITY,
         "bigint(NULL) AS broker_id",
-        "path AS file_path",
         "convert_timezone(current_timezone(), 'UTC', modificationTime) AS delivered_at",
         "string(content) AS csv_text",
     )
+
+
+def read_blocks(folder: Location) -> DataFrame:
+    """The lines of files of any size, each as ``value``, with the offset of the ``block`` that one task read."""
+    text = folder.require().spark.read.text(folder.path, lineSep="\n", **_SEARCH)
+    return text.selectExpr(*_IDENTITY, "_metadata.file_block_start AS block", "value")

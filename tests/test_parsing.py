@@ -7,13 +7,16 @@ import random
 import re
 
 from ratewright.functions.json_values import is_object
-from ratewright.operators.deliveries import parse_records
+from ratewright.operators.deliveries import file_lines, records_of_lines, verdicts_of_lines
 from ratewright.operators.encoding import encode
+from ratewright.operators.frames import replace_columns
 from ratewright.operators.profiles import parse_profile_documents
 from ratewright.operators.requests import encode_bodies, rejected_fields
+from ratewright.plans.sourcing import read_lines
 from ratewright.schema import CATEGORIES, FEATURES, INPUTS, RANGES, RECORD_SCHEMA
+from ratewright.sources.location import Location
 from ratewright.sources.tables import small_frame
-from tests.awkward import BODY, ODD_BODIES, body, policy
+from tests.awkward import BODY, CSV_TEXTS, HEADER, LINE, ODD_BODIES, body, policy
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -21,6 +24,10 @@ def texts_frame(spark, texts, schema="id bigint, text string"):
     return spark.createDataFrame(list(enumerate(texts)), schema)
 
 
+def whole_file_lines(spark, texts):
+    return file_lines(texts_frame(spark, texts).selectExpr("id AS file_id", "'' AS file_path", "text AS csv_text"))
+
+
 def strict_object(text):
     def refuse(constant):
         raise ValueError(constant)
@@ -114,4 +121,17 @@ def test_csv_round_trip_for_any_column_order_quoting_and_line_end(spark):
         writer.writerows(records)
         texts.append(text.getvalue())
         expected += [{"file_id": file_id, "row_no": row_no, **record} for row_no, record in enumerate(records, 1)]
-    assert_same_rows(rows_of(parse_records(texts_frame(spark, texts, "file_id bigint, csv_text string"))), expected)
+    assert_same_rows(rows_of(records_of_lines(whole_file_lines(spark, texts))), expected)
+
+
+def test_files_read_in_blocks_give_what_whole_files_give(spark, tmp_path):
+    texts = [text for text in CSV_TEXTS if text and "age" in text]
+    texts.append("\r\n".join(["", HEADER, *(f"{LINE}{number}" if number % 9 else "" for number in range(500))]))
+    for file_id, text in enumerate(texts):
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    lines = read_lines(Location(session, str(tmp_path)))
+    named = replace_columns(lines, {"file_id": "bigint(regexp_extract(file_path, '([0-9]+).csv'))"})
+    for report in (records_of_lines, verdicts_of_lines):
+        assert_same_rows(rows_of(report(named)), rows_of(report(whole_file_lines(spark, texts))))
