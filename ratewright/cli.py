@@ -17,7 +17,7 @@ from ratewright.plans import backlog, ingestion, lifecycle, monitoring
 from ratewright.plans.evaluation import evaluate_run
 from ratewright.plans.preparation import split_table
 from ratewright.plans.scoring import score_with_production
-from ratewright.plans.sourcing import split_source
+from ratewright.plans.sourcing import SUMMARY, split_source
 from ratewright.plans.stages import STAGES, TrainingStages
 from ratewright.plans.workspace import Workspace
 from ratewright.queries import GROUPS
@@ -122,7 +122,7 @@ class Commands:
     def split(self, source: str, output: str) -> Any:
         """Split delivered CSV files, once, into initial data and holdout data."""
         split_source(self._at(source), self._at(output), seed=self._settings.seed)
-        return (self._at(output) / "summary.json").read_json()
+        return (self._at(output) / SUMMARY).read_json()
 
     def ingest(self, source: str, strict: bool = False) -> Any:
         """Validate, cap and encode policy records into a new training table, and store its baselines."""

@@ -20,6 +20,8 @@ from ratewright.sources.outputs import observed, read_parquet
 
 log = logging.getLogger(__name__)
 
+SUMMARY = "summary.json"
+
 _LINE_SCHEMA = f"{ID} bigint, file_id bigint, row_no int, {RECORD_SCHEMA}"
 
 
@@ -51,7 +53,7 @@ def _write_split(source: Location, folder: Location, holdout_share: float, seed:
     if gaps := {column: count for column in RECORD_COLUMNS if (count := initial[column] + holdout[column])}:
         log.warning("missing values per column: %s", gaps)
     summary = {INITIAL: initial["rows"], HOLDOUT: holdout["rows"], "refused_files": refused["rows"], "missing": gaps}
-    (folder / "summary.json").write_json(summary)
+    (folder / SUMMARY).write_json(summary)
 
 
 def split_source(source: Location, output: Location, holdout_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -60,8 +62,10 @@ def split_source(source: Location, output: Location, holdout_share: float = 0.2,
     Both appear together or not at all. An existing split is left as it is, because models have been trained on it.
     Returns the lines of the split, each with its ``destination``.
     """
-    if output.exists():
+    if (output / SUMMARY).exists():
         log.info("%s already holds a split, which is kept", output.path)
+    elif output.exists():
+        raise FileExistsError(f"{output.path} exists but holds no split; name a new folder")
     else:
         with output.staged() as draft:
             _write_split(source, draft, holdout_share, seed)

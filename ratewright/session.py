@@ -49,7 +49,8 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Renaming gives the columns new identities. Without them, a join with the frame's own source can fail to resolve.
+    return frame.toDF(*frame.columns).checkpoint()
 
 
 @contextmanager

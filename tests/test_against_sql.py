@@ -1,5 +1,10 @@
 """Every query whose result SQL can state gives the rows of its DuckDB statement."""
 
+from unittest.mock import patch
+
+import pytest
+
+from ratewright.operators import joins
 from ratewright.queries import (
     baselines,
     baselines_sql,
@@ -20,7 +25,7 @@ from ratewright.queries import (
     serving,
     serving_sql,
 )
-from tests.helpers import assert_same_rows, checks, run_sql
+from tests.helpers import assert_same_rows, checks, rows_of, run_sql
 
 STATEMENTS = {
     files.read_policy_csv: files_sql.CSV_RECORDS,
@@ -83,3 +88,15 @@ def test_query_gives_the_rows_of_its_statement(rows, data_dir, query):
     expected = run_sql(data_dir, STATEMENTS[query])
     assert_same_rows(rows, expected)
     assert list(rows[0]) == list(expected[0])
+
+
+@pytest.mark.parametrize(
+    "query", [quality.iqr_fences_by_broker, drift.psi_by_broker, ingestion.onehot_fitted_categories]
+)
+@pytest.mark.parametrize("limit", [0, joins.BROADCAST_LIMIT_BYTES])
+def test_lookups_work_with_and_without_broadcast_in_a_lenient_session(spark, awkward, query, limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    with patch.object(joins, "BROADCAST_LIMIT_BYTES", limit):
+        assert_same_rows(rows_of(query(session, awkward)), run_sql(awkward, STATEMENTS[query]))

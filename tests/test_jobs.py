@@ -78,6 +78,11 @@ def test_stopped_split_leaves_nothing(csv_folder, folder, tmp_path):
     assert not list((tmp_path / "out").iterdir())
 
 
+def test_split_refuses_a_folder_that_holds_something_else(csv_folder):
+    with pytest.raises(FileExistsError):
+        sourcing.split_source(csv_folder, csv_folder / "broker")
+
+
 def test_absent_inputs_and_columns_are_errors(spark, folder, workspace, awkward, holdout):
     with pytest.raises(FileNotFoundError):
         sourcing.split_source(folder / "nowhere", folder / "split")
