@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.records import ERROR, IS_SOUND, WARNING
+from ratewright.functions.records import CHECKS, ERROR, IS_SOUND, WARNING
+from ratewright.functions.sql import any_of, literal
 from ratewright.operators.capping import cap_outliers
 from ratewright.operators.encoding import encode, encode_sound
 from ratewright.operators.frames import project, union_all
@@ -18,9 +20,9 @@ from ratewright.operators.profiles import (
     cumulative_profiles,
     profile_features,
 )
-from ratewright.operators.quality import Census, take_census, with_findings
+from ratewright.operators.quality import check_counts, with_findings
 from ratewright.operators.quantiles import order_statistics
-from ratewright.plans.training_table import Merge
+from ratewright.plans.training_table import HOLDOUT, INITIAL, Merge
 from ratewright.plans.workspace import Workspace
 from ratewright.schema import ID
 from ratewright.session import concurrently
@@ -35,10 +37,6 @@ class UnsoundRecords(ValueError):
     """A strict ingestion met missing values or unknown categories."""
 
 
-def _failures(census: Census, severity: str) -> dict[str, int]:
-    return {check.label: count for check, count in census.failures.items() if check.severity == severity}
-
-
 def quarantine(records: DataFrame, workspace: Workspace, name: str) -> DataFrame:
     """Set the unsound records aside, with their original values and the reasons."""
     return workspace.output(f"quarantined_{name}").write(with_findings(records.where(f"NOT {IS_SOUND}")))
@@ -61,34 +59,52 @@ def write_baselines(profile: Profile, rows: int, source: Location, workspace: Wo
     workspace.baselines.write_document({**profile, "_meta": meta})
 
 
+def _require_sound(records: DataFrame) -> None:
+    failed = check_counts(records).where(f"severity = {literal(ERROR)} AND failed_rows > 0").collect()
+    if failed:
+        raise UnsoundRecords(", ".join(f"{row.column_name}:{row.check_name} ({row.failed_rows})" for row in failed))
+
+
+def _validate(records: DataFrame, workspace: Workspace) -> dict[str, int]:
+    """Quarantine the unsound records. The same pass counts them, and the failures of each check by its label."""
+    suspects = records.where(any_of(check.fails for check in CHECKS))
+    failures = {check.label: f"count_if({check.fails})" for check in CHECKS}
+    counted, counts = observed(suspects, unsound=f"count_if(NOT {IS_SOUND})", **failures)
+    quarantine(counted, workspace, INITIAL)
+    return counts.get
+
+
+def _failures(counts: Mapping[str, int], severity: str) -> dict[str, int]:
+    return {check.label: counts[check.label] for check in CHECKS if check.severity == severity and counts[check.label]}
+
+
 def ingest_initial(source: Location, workspace: Workspace, strict: bool = False) -> dict[str, Any]:
     """Validate, cap and encode the records at ``source`` into a new training table, and profile that.
 
     Unsound records are quarantined or, if ``strict``, stop the run before anything is written. Returns the
     published report, which has the row count of each step.
     """
-    records = read_policies(source)
-    census, capped = concurrently(
+    records, table = read_policies(source), workspace.training_table
+    if strict:
+        _require_sound(records)
+    read, counts, capped = concurrently(
         workspace.spark,
-        lambda: take_census(records),
+        records.count,
+        lambda: _validate(records, workspace),
         lambda: cap_outliers(encode_sound(records, ID), also_measure=PROFILE_QUANTILES),
     )
-    if strict and census.unsound:
-        raise UnsoundRecords(f"{census.unsound} records of {source.path} are unsound: {_failures(census, ERROR)}")
-    if warnings := _failures(census, WARNING):
+    if warnings := _failures(counts, WARNING):
         log.warning("values out of range in %s: %s", source.path, warnings)
-    profile, *_ = concurrently(
+    profile, _ = concurrently(
         workspace.spark,
         lambda: profile_features(capped.records, capped.statistics),
-        lambda: workspace.training_table.replace(capped.records),
-        lambda: quarantine(records, workspace, "initial"),
+        lambda: table.replace(capped.records),
     )
     write_baselines(profile, capped.count, source, workspace)
-    rows = {"read": census.records, "quarantined": census.unsound, "cleaned": capped.count}
     report = {
         "source": source.path,
-        "rows": {**rows, "written": workspace.training_table.rows},
-        "errors": _failures(census, ERROR),
+        "rows": {"read": read, "quarantined": counts["unsound"], "cleaned": capped.count, "written": table.rows},
+        "errors": _failures(counts, ERROR),
         "warnings": warnings,
         "fences": capped.fences,
     }
@@ -110,7 +126,7 @@ def merge_holdout(source: Location, workspace: Workspace) -> Merge:
     merge, _ = concurrently(
         workspace.spark,
         lambda: workspace.training_table.merge(encode_sound(records, ID, "batch_no")),
-        lambda: quarantine(records, workspace, "holdout"),
+        lambda: quarantine(records, workspace, HOLDOUT),
     )
     return merge
 

@@ -10,9 +10,9 @@ from typing import Any
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratewright.operators.frames import columns
 from ratewright.sources.location import Location
 from ratewright.sources.tables import arrow_table, parsed_schema, small_frame
 
@@ -49,8 +49,7 @@ def publish_rows(rows: Iterable[Mapping[str, Any]], schema: str, target: Locatio
 def observed(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on ``frame`` compute ``aggregates`` on its way, which saves a scan."""
     observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return frame.observe(observation, *columns), observation
+    return frame.observe(observation, *columns(aggregates)), observation
 
 
 @dataclass(frozen=True)
