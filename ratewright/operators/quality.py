@@ -2,14 +2,39 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
-from ratewright.functions.records import CHECKS, ERROR, WARNING, checks_named, failed_checks, is_allowed
-from ratewright.functions.sql import any_of, first_match, literal
+from ratewright.functions.records import (
+    CHECKS,
+    ERROR,
+    IS_SOUND,
+    WARNING,
+    Check,
+    checks_named,
+    failed_checks,
+    is_allowed,
+)
+from ratewright.functions.sql import any_of, array, first_match, literal
 from ratewright.operators.frames import aggregate, aggregate_to_rows, expand, project
 from ratewright.schema import CATEGORIES
 
 
+class Census(NamedTuple):
+    """A table's number of records, of unsound ones, and of those that fail each check that any fails."""
+
+    records: int
+    unsound: int
+    failures: dict[Check, int]
+
+
+def take_census(records: DataFrame) -> Census:
+    failed = array(f"count_if({check.fails})" for check in CHECKS)
+    row = aggregate(records, records="count(*)", unsound=f"count_if(NOT {IS_SOUND})", failed=failed).first()
+    return Census(row.records, row.unsound, {check: n for check, n in zip(CHECKS, row.failed, strict=True) if n})
+
+
 def check_counts(records: DataFrame) -> DataFrame:
     """One row per check with the number of records that fail it, from a single pass."""
     counts = (
