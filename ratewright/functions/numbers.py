@@ -1,5 +1,7 @@
 """Rules for numbers. A number is missing if it is null, NaN or infinite."""
 
+import sys
+
 from ratewright.functions.sql import literal
 
 # A plain decimal number, with an optional exponent and optional spaces around it.
@@ -8,7 +10,7 @@ _NUMERAL = r"^ *[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)? *\z"
 
 def is_present(number: str) -> str:
     """True unless the number is missing; never null."""
-    return f"({number} IS NOT NULL AND abs(double({number})) < double('inf'))"
+    return f"({number} IS NOT NULL AND abs(double({number})) <= {literal(sys.float_info.max)})"
 
 
 def null_if_missing(number: str) -> str:

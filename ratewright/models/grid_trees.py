@@ -3,7 +3,7 @@
 Spark bins the features and aggregates the records into the cells of the resulting grid, whose size doesn't depend
 on their number. Tasks then grow the trees on the cells: a forest's trees side by side, and each boosted model in a
 task of its own. The result is that of histogram training on the records. MLlib would read the records once for
-every level of every boosting round, 1,800 times with the default settings, and its boosting has neither per-tree
+every level of every boosted tree, 1,800 times with the default settings, and its boosting has neither per-tree
 feature sampling nor shrinkage of small leaves.
 """
 

@@ -26,7 +26,7 @@ def encode_sound(records: DataFrame, *kept: str) -> DataFrame:
 def fit_categories(records: DataFrame, column: str) -> DataFrame:
     """The one-hot layout of a column: each observed ``category`` with its ``hot_position``.
 
-    Categories are in code point order. The first is the reference and has no position. The layout stays a table,
+    Categories are in code point order. The first has no position: it is all zeros. The layout stays a table,
     because dirty text can have any number of values.
     """
     observed = project(records, category=column).where("category IS NOT NULL").distinct()

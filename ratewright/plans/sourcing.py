@@ -41,7 +41,7 @@ def _write_split(source: Location, folder: Location, holdout_share: float, seed:
     records = records_of_lines(lines.where("absent_columns = ''")).selectExpr(f"xxhash64(file_id, row_no) AS {ID}", "*")
     # Counting and drawing need only the line numbers, so each line's values are parsed once, when it is written.
     split = exact_split(records, draw_key(seed, "file_id", "row_no"), holdout_share, about=records.count())
-    missing = {column: f"count_if({column} IS NULL)" for column in RECORD_COLUMNS}
+    missing = {column: f"count(*) - count({column})" for column in RECORD_COLUMNS}
     initial, holdout, refused = concurrently(
         folder.spark,
         lambda: _write_counting(split.train, folder / INITIAL, **missing),
