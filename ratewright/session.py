@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratewright.sources.location import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -53,6 +56,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.toDF(*frame.columns).checkpoint()
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function that writes a frame to the shared folder and returns the written table.
+
+    The tables outlive any executor, and are removed when the block ends. Materialize a result before that.
+    """
+    with Location(spark, shared_folder(spark)).temporary_child(label) as folder:
+
+        def store(frame: DataFrame) -> DataFrame:
+            path = (folder / uuid.uuid4().hex).path
+            frame.write.parquet(path)
+            return spark.read.schema(frame.schema).parquet(path)
+
+        yield store
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the length of a ``with`` block."""

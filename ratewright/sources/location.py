@@ -77,6 +77,16 @@ class Location:
         with self.staged() as draft:
             draft.write_json(document)
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[Location]:
+        """Yield a new folder inside this one, and remove it when the block ends."""
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        try:
+            self._file_system.mkdirs(child._hadoop_path)
+            yield child
+        finally:
+            self._file_system.delete(child._hadoop_path, True)
+
     @contextmanager
     def staged(self) -> Iterator[Location]:
         """Yield a hidden sibling to fill, and give it this location's name once it is complete.
@@ -84,12 +94,8 @@ class Location:
         Readers never see a part of the output, and nothing that exists is replaced. If the block fails,
         or another writer takes the name first, only the hidden sibling is removed.
         """
-        staging = self.parent / f"_staging-{uuid.uuid4().hex}"
-        draft = staging / self.name
-        try:
-            self._file_system.mkdirs(staging._hadoop_path)
+        with self.parent.temporary_child("_staging") as staging:
+            draft = staging / self.name
             yield draft
             if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
                 raise FileExistsError(f"{self.path} was written by another job")
-        finally:
-            self._file_system.delete(staging._hadoop_path, True)
