@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from ratewright.functions.sql import quoted
 from ratewright.llm.arrays import as_lists, as_strings, bounds_of, from_strings, portions, row_sizes, slabs
 from ratewright.llm.chunks import SLAB_BYTES, encode_by_chunks
 from ratewright.llm.corpus import PLAIN_TEXT
 from ratewright.llm.merge_replay import pair_keys, replay_merges
+from ratewright.operators.frames import project
 
 # The pattern that cuts a text into the pieces within which GPT-2 style vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,9 +93,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield slab[rows].append_column("ids", ids).drop_columns("text")
 
     token_sizes = np.array([len(token or b"") for token in vocabulary.tokens], np.int16)
-    texts = documents.drop("ids").withColumn("text", F.expr(PLAIN_TEXT))
+    # The other columns travel under their numbers, since not every name can pass through a Python function.
+    others = documents.drop("text", "ids").columns
+    texts = project(documents, text=PLAIN_TEXT, **{f"_{place}": quoted(name) for place, name in enumerate(others)})
     schema = StructType([*texts.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
-    return texts.mapInArrow(encode_part, schema)
+    return texts.mapInArrow(encode_part, schema).toDF(*others, "ids")
 
 
 def _pieces(strings: pa.Array) -> pa.Array:
