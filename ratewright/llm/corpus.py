@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+from ratewright.functions.sql import aliased, quoted
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.joins import lookup_join
 
@@ -29,19 +30,23 @@ def with_texts(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     return project(found, *wanted.columns, text=PLAIN_TEXT)
 
 
-def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
-    """Every document as a struct ``document``, beside the row of ``findings`` with its text's ``digest``, if any."""
-    packed = project(documents, "doc_id", document="struct(*)", digest=digest_of("text"))
-    return lookup_join(packed, findings, ["digest"], "doc_id", "left")
+def set_aside(documents: DataFrame, *kept: str, **expressions: str) -> DataFrame:
+    """Some working columns, followed by all columns under their numbers, where no name can clash with them."""
+    own = {f"_{place}": quoted(name) for place, name in enumerate(documents.columns)}
+    return project(documents, *kept, **expressions, **own)
+
 
+def restored(frame: DataFrame, documents: DataFrame, **results: str) -> DataFrame:
+    """The columns of ``documents`` that were set aside, with ``results`` in place of their namesakes or after them."""
+    own = {name: f"_{place}" for place, name in enumerate(documents.columns)}
+    named = {name.lower() if name.lower() in results else name: column for name, column in own.items()}
+    return frame.selectExpr(*aliased(named | results))
 
-def unpacked(frame: DataFrame, **results: str) -> DataFrame:
-    """The fields of ``document`` as columns, with ``results`` in place of their namesakes or after them."""
-    document = frame["document"]
-    frame = project(frame, "document", **results)
-    for name in results:
-        document = document.withField(name, frame[name])
-    return frame.select(document.alias("document")).select("document.*")
+
+def with_findings(documents: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every ``doc_id`` and ``text``, with its row set aside, and the row of ``findings`` for its ``digest``, if any."""
+    rows = set_aside(documents, "doc_id", "text", digest=digest_of("text"))
+    return lookup_join(rows, findings, ["digest"], "doc_id", "left")
 
 
 def repeated(documents: DataFrame, key: str, counts: DataFrame) -> DataFrame:
@@ -50,5 +55,5 @@ def repeated(documents: DataFrame, key: str, counts: DataFrame) -> DataFrame:
     ``counts`` has the columns ``key`` and ``times``.
     """
     totals = aggregate(counts, "key", times="sum(times)").where("times > 0")
-    distinct = project(documents, key=key, document="struct(*)").dropDuplicates(["key"])
-    return project(distinct.join(totals, "key"), "document", turn="explode(sequence(1, times))").select("document.*")
+    distinct = set_aside(documents, key=key).dropDuplicates(["key"])
+    return restored(project(distinct.join(totals, "key"), "*", turn="explode(sequence(1, times))"), documents)

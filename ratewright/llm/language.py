@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewright.llm.arrays import bounds_of, portions, row_sizes, slabs
-from ratewright.llm.corpus import PLAIN_TEXT, unpacked
+from ratewright.llm.corpus import PLAIN_TEXT, restored, set_aside
 from ratewright.operators.frames import aggregate, project
 
 UNDETERMINED = "und"
@@ -108,8 +108,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     null or has no letter is ``und`` with score 0, and so is every text if the model knows no language. Rows are judged
     one by one, whatever their other columns hold, and an empty table gives no rows.
     """
-    guessed = documents.select(F.struct("*").alias("document"), _guess(documents.sparkSession, model).alias("guess"))
-    return unpacked(guessed, lang_pred="guess.language", score="guess.score")
+    guessed = set_aside(documents, "text").withColumn("guess", _guess(documents.sparkSession, model))
+    return restored(guessed, documents, lang_pred="guess.language", score="guess.score")
 
 
 def keep_languages(

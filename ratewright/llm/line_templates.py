@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from ratewright.llm.corpus import WORD_PATTERN, digest_of, unpacked, with_findings
+from ratewright.llm.corpus import WORD_PATTERN, digest_of, restored, with_findings
 from ratewright.operators.frames import aggregate, project, project_once
 from ratewright.operators.joins import lookup_join, salted_join
 from ratewright.session import Store, materialize, temporary_tables
@@ -58,11 +58,12 @@ def drop_template_lines(documents: DataFrame, settings: TemplateSettings = Templ
         lines, _ = _parsed(documents, settings, store)
         doomed = salted_join(lines, _recurring(lines, settings, store), ["template_key"], "digest")
         found = with_findings(documents, aggregate(doomed, "digest", dropped="flatten(collect_list(line_nos))"))
-    split = project_once(found, "document", "dropped", lines=r"split(nullif(string(document.text), ''), '\n')")
+    split = project_once(found, "*", lines=r"split(nullif(string(text), ''), '\n')")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
-    return unpacked(
+    return restored(
         split,
-        text=rf"IF(dropped IS NULL, document.text, array_join({kept}, '\n'))",
+        documents,
+        text=rf"IF(dropped IS NULL, text, array_join({kept}, '\n'))",
         n_lines="bigint(coalesce(array_size(lines), 0))",
         removed_lines="bigint(coalesce(array_size(dropped), 0))",
     )

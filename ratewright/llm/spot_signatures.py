@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratewright.functions.sql import is_in, quoted
 from ratewright.llm.components import connected_components
-from ratewright.llm.corpus import numbered, unpacked
+from ratewright.llm.corpus import numbered, restored, set_aside
 from ratewright.llm.tiles import jaccard, tiling
 from ratewright.operators.frames import aggregate, project, project_once
 from ratewright.operators.joins import salted_join
@@ -62,10 +62,9 @@ def with_signatures(
     has the one signature of all its characters. So no fingerprint is empty. Rows are read one by one, whatever their
     other columns hold, and an empty table gives no rows.
     """
-    whole = f"coalesce(string(document.{quoted(text)}), '')"
     is_anchor = is_in("word", sorted(settings.anchors))
-    packed = project(documents, document="struct(*)")
-    words = project_once(packed, "document", words=rf"regexp_extract_all(lower({whole}), r'[\p{{L}}\p{{M}}\p{{N}}]+', 0)")
+    texts = set_aside(documents, whole=f"coalesce(string({quoted(text)}), '')")
+    words = project_once(texts, "*", words=r"regexp_extract_all(lower(whole), r'[\p{L}\p{M}\p{N}]+', 0)")
     sorted_out = project_once(
         words,
         "*",
@@ -83,9 +82,9 @@ def with_signatures(
         WHEN get(anchors, 0) + {settings.distance} <= size(content)
             THEN transform({spots}, (place, n) -> {signature("words[place]", "place - n")})
         WHEN size(content) > 0 THEN transform(content, (word, place) -> {signature("word", "place + 1")})
-        ELSE array(xxhash64({whole})) END"""
-    signed = project_once(sorted_out, "document", hashes=f"sort_array(array_distinct({hashes}))")
-    return unpacked(signed, **{name: "hashes"})
+        ELSE array(xxhash64(whole)) END"""
+    signed = project_once(sorted_out, "*", hashes=f"sort_array(array_distinct({hashes}))")
+    return restored(signed, documents, **{name: "hashes"})
 
 
 def matching_classes(documents: DataFrame, settings: SpotSettings = SpotSettings()) -> DataFrame:

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from ratewright.llm.arrays import as_lists, bounds_of, from_lists, positions_in, scrambled, slabs
 from ratewright.llm.components import connected_components
-from ratewright.llm.corpus import PLAIN_TEXT, digest_of, numbered, unpacked, with_findings, with_texts
+from ratewright.llm.corpus import PLAIN_TEXT, digest_of, numbered, restored, with_findings, with_texts
 from ratewright.llm.overlap import links_in_tiles
 from ratewright.llm.shingles import (
     SLAB_BYTES,
@@ -91,7 +91,7 @@ def remove_repeats(documents: DataFrame, settings: DedupSettings = DedupSettings
         components = _paragraph_components(cells, evidence.selectExpr("inline(sets)"), settings, store)
         similar = _similar_paragraphs(paragraphs, distinct, components, store)
         spans = similar.unionByName(_equal_passages(evidence, settings.min_words))
-        return _cut(with_findings(documents, _findings(texts, spans, settings)))
+        return _cut(documents, _findings(texts, spans, settings))
 
 
 def _distinct_texts(documents: DataFrame, settings: DedupSettings) -> DataFrame:
@@ -266,7 +266,7 @@ def _without_spans(text: str, spans: list[dict]) -> dict:
     return {"text": "".join(kept) + text[position:], "repeated": int(repeated.sum()), "removed": int(removed.sum())}
 
 
-def _cut(found: DataFrame) -> DataFrame:
+def _cut(documents: DataFrame, findings: DataFrame) -> DataFrame:
     @F.arrow_udf("text string, repeated long, removed long")
     def edit(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         rows = zip(texts.to_pylist(), repeats.to_pylist())
@@ -275,9 +275,10 @@ def _cut(found: DataFrame) -> DataFrame:
 
     whole = "struct(0L AS first_word, copied_words AS words, NOT doc_id <=> original AS removed, original AS kept_in)"
     repeats = f"array_union(coalesce(spans, array()), IF(copied_words IS NULL, array(), array({whole})))"
-    listed = project(found, "document", text="document.text", repeats=f"sort_array({repeats})")
-    return unpacked(
+    listed = project(with_findings(documents, findings), "*", repeats=f"sort_array({repeats})")
+    return restored(
         listed.withColumn("edit", edit(F.expr(f"IF(size(repeats) > 0, {PLAIN_TEXT}, NULL)"), "repeats")),
+        documents,
         text="coalesce(edit.text, text)",
         repeated_words="coalesce(edit.repeated, 0)",
         removed_words="coalesce(edit.removed, 0)",
