@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratewright.llm import byte_bpe
 from ratewright.llm.chosen_path import JoinSettings, drop_near_duplicates
-from ratewright.llm.corpus import digest_of, unpacked
+from ratewright.llm.corpus import digest_of, restored, set_aside
 from ratewright.llm.language import fit_languages, keep_languages
 from ratewright.llm.line_templates import TemplateSettings, drop_template_lines
 from ratewright.llm.queries import read_corpus, standard_mix, standard_vocabulary
@@ -37,9 +37,9 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Null and empty texts pass unchanged.
     """
     settings = TemplateSettings(copy_share=JoinSettings.threshold)
-    cleaned = drop_template_lines(project(docs, "doc_id", "text", document="struct(*)"), settings)
+    cleaned = drop_template_lines(set_aside(docs, "doc_id", "text"), settings)
     kept = cleaned.where(r"removed_lines = 0 OR text RLIKE r'\S'")
-    return unpacked(kept, text="text", n_chars="bigint(length(text))")
+    return restored(kept, docs, text="text", n_chars="bigint(length(text))")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ``ids``, their number, and whether they decode to its text. A null text has no ids."""
     vocabulary = standard_vocabulary()
     encoded = byte_bpe.encode(project(docs, "doc_id", "lang", "source", "text", digest=digest_of("text")), vocabulary)
-    restored = encoded.withColumn("restored", byte_bpe.decoded(spark, "ids", vocabulary))
-    is_lossless = f"{digest_of('restored')} = digest"
-    return project(restored, "doc_id", "lang", "source", "ids", n_tokens="bigint(size(ids))", is_lossless=is_lossless)
+    both = encoded.withColumn("decoded", byte_bpe.decoded(spark, "ids", vocabulary))
+    is_lossless = f"{digest_of('decoded')} = digest"
+    return project(both, "doc_id", "lang", "source", "ids", n_tokens="bigint(size(ids))", is_lossless=is_lossless)
 
 
 STAGES = [
