@@ -1,64 +1,37 @@
-"""Growing regression trees on the cells of a feature grid. This runs inside tasks.
+"""Regression trees that grow level by level from histograms, and what a block of records adds to those.
 
-Under squared error, a cell's number of records and their mean target tell a tree all that the records would. The
-cells are laid out as a matrix, with some features along its rows and the others along its columns. A node is then
-a set of rows and a set of columns, and the histograms of a whole level are two matrix products.
+A histogram has, for each open node and each bin of each feature, the records' weight and their weighted residual.
+Histograms add up, so each task makes them of its own records and only their sum decides the splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from ratewright.schema import FEATURES
-
-_ALONG_COLUMNS = np.isin(FEATURES, ("bmi", "children"))
 # A split must improve on its node by this share, which rounding errors alone never do.
 _LEAST_GAIN = 1e-12
-# What boosting adds to a leaf's number of records, to pull leaves with few of them towards 0.
-_BOOSTING_L2 = 1.0
-
+_NO_SPLIT = np.iinfo(np.uint16).max
+# How likely a bootstrap sample is to hold a record at most 0, 1, 2, ... times.
+_BOOTSTRAP_ODDS = np.array(list(accumulate(math.exp(-1) / math.factorial(times) for times in range(12))))
 
-class Cells:
-    """The occupied cells of a grid, with every split that a tree can make on them.
 
-    Split s sends a cell left if its bin of feature ``split_feature[s]`` is at most ``split_bin[s]``.
-    """
+class Block(NamedTuple):
+    """Some records: their ``bins`` as a row per feature, what is left to learn of them, and a hash of each."""
 
-    def __init__(self, cells: pd.DataFrame) -> None:
-        # Cells arrive in any order, and the random draws must not depend on it.
-        cells = cells.sort_values(["records", *FEATURES])
-        self.count, self.mean = cells["records"].to_numpy(), cells["mean"].to_numpy()
-        bins = cells[list(FEATURES)].to_numpy()
-        sizes = bins.max(axis=0) + 1
-        self.split_feature = np.repeat(np.arange(len(FEATURES)), sizes)
-        self.split_bin = np.concatenate([np.arange(size) for size in sizes])
-        # For rows and for columns: each cell's place, and which splits send a whole row or column to one side.
-        places, self.to_left, self.to_right = [], [], []
-        for along in (~_ALONG_COLUMNS, _ALONG_COLUMNS):
-            combination = np.ravel_multi_index(bins.T[along], sizes[along])
-            _, example, place = np.unique(combination, return_index=True, return_inverse=True)
-            is_left = bins[example][:, self.split_feature] <= self.split_bin
-            places.append(place)
-            self.to_left.append((is_left & along[self.split_feature]).astype(float))
-            self.to_right.append((~is_left & along[self.split_feature]).astype(float))
-        self._amounts = np.zeros((2, *map(len, self.to_left)))
-        self.place = np.ravel_multi_index(places, self._amounts.shape[1:])
-
-    def amounts(self, weight: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """The matrices of the cells' weights and weighted targets, valid until the next call."""
-        for matrix, values in zip(self._amounts, (weight, weight * target), strict=True):
-            matrix.reshape(-1)[self.place] = values
-        return self._amounts
+    bins: np.ndarray
+    residuals: np.ndarray
+    keys: np.ndarray
 
 
 class Limits(NamedTuple):
-    """How far a tree may grow. ``l2`` is added to a leaf's weight when its value is taken."""
+    """A leaf has ``min_leaf`` weight at least, and ``l2`` is added to that weight when its value is taken."""
 
-    max_depth: int
     min_leaf: float = 1
     l2: float = 0
 
@@ -66,96 +39,100 @@ class Limits(NamedTuple):
         return sums[1] / np.maximum(sums[0] + self.l2, 1)
 
     def merit(self, sums: np.ndarray) -> np.ndarray:
-        """By how much a leaf with these sums of weights and weighted targets lowers the squared error."""
+        """By how much a leaf with these sums of weights and weighted residuals lowers the squared error."""
         return sums[1] * self.value(sums)
 
 
-class _Level(NamedTuple):
-    """The nodes at one depth, with their sums of both amounts and, as 0 or 1, the rows and columns that they hold."""
-
-    numbers: np.ndarray
-    sums: np.ndarray
-    rows: np.ndarray
-    columns: np.ndarray
-
-    def children(self, cells: Cells, parents: np.ndarray, splits: np.ndarray, left_sums: np.ndarray) -> _Level:
-        """The left children of the ``parents`` after their ``splits``, followed by the right ones."""
-        rows, columns = (
-            np.vstack([held[parents] * (1 - to_right.T[splits]), held[parents] * (1 - to_left.T[splits])])
-            for held, to_left, to_right in zip((self.rows, self.columns), cells.to_left, cells.to_right, strict=True)
-        )
-        numbers = np.concatenate([2 * self.numbers[parents] + 1, 2 * self.numbers[parents] + 2])
-        return _Level(numbers, np.hstack([left_sums, self.sums[:, parents] - left_sums]), rows, columns)
-
-
-def _left_sums(cells: Cells, amounts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """For each amount, node and split, the sum over those of the node's cells that the split sends left."""
-    by_row, by_column = (columns @ amounts.mT) * rows, (rows @ amounts) * columns
-    return by_row @ cells.to_left[0] + by_column @ cells.to_left[1]
-
-
-def _best_splits(level: _Level, left: np.ndarray, allowed: np.ndarray, limits: Limits) -> np.ndarray:
-    """Each node's best split, or -1 if none improves on it."""
-    right = level.sums[:, :, None] - left
-    usable = allowed & (np.minimum(left[0], right[0]) >= max(limits.min_leaf, 1))
-    merits = (limits.merit(left) + limits.merit(right)) * usable
-    return np.where(merits.max(axis=1) > limits.merit(level.sums) * (1 + _LEAST_GAIN), merits.argmax(axis=1), -1)
-
-
-def grow_tree(
-    cells: Cells, amounts: np.ndarray, limits: Limits, features: Sequence[int] = range(len(FEATURES))
-) -> tuple[pd.DataFrame, np.ndarray]:
-    """The nodes of the greedy tree, where n has the children 2n + 1 and 2n + 2, and its prediction for each cell."""
-    allowed = np.isin(cells.split_feature, features)
-    level = _Level(np.array([0]), amounts.sum(axis=(1, 2))[:, None], *(np.ones((1, n)) for n in amounts.shape[1:]))
-    left = _left_sums(cells, amounts, level.rows, level.columns)
-    levels, chosen = [level], []
-    for depth in range(1, limits.max_depth + 1):
-        best = _best_splits(level, left, allowed, limits)
-        parents = np.flatnonzero(best >= 0)
-        level = level.children(cells, parents, best[parents], left[:, parents, best[parents]])
-        levels.append(level)
-        chosen.append(best)
-        if depth < limits.max_depth:
-            # A right child's sums are what its parent has beyond its sibling.
-            of_lefts = _left_sums(cells, amounts, level.rows[: len(parents)], level.columns[: len(parents)])
-            left = np.hstack([of_lefts, left[:, parents] - of_lefts])
-    splits = np.concatenate([*chosen, np.full(len(level.numbers), -1)])
-    numbers, sums, rows, columns = zip(*levels, strict=True)
-    sums, is_leaf = np.hstack(sums), splits < 0
-    nodes = {"node_no": np.concatenate(numbers), "is_leaf": is_leaf, "value": limits.value(sums), "cover": sums[0]}
-    nodes |= {"feature_no": cells.split_feature[splits], "bin": cells.split_bin[splits]}
-    predictions = (np.vstack(rows)[is_leaf].T * nodes["value"][is_leaf]) @ np.vstack(columns)[is_leaf]
-    return pd.DataFrame(nodes), predictions.take(cells.place)
-
-
-def grow_forest(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
-    """Some trees of a random forest. A Poisson draw per cell is the bootstrap of its records."""
-    trees = []
-    for number in tree_numbers:
-        weight = np.random.default_rng([parameters["random_state"], number]).poisson(cells.count)
-        amounts = cells.amounts(weight if weight.any() else cells.count, cells.mean)
-        trees.append(grow_tree(cells, amounts, Limits(parameters["max_depth"]))[0].assign(tree_no=number))
-    forest = pd.concat(trees, ignore_index=True)
-    # Leaves stay a hair inside the targets' range, or rounding could carry their sum just beyond it.
-    margin = 1e-10 * np.ptp(cells.mean)
-    values = forest["value"].clip(cells.mean.min() + margin, cells.mean.max() - margin)
-    return forest.assign(intercept=0.0, value=values / parameters["n_estimators"])
-
-
-def grow_boosted(cells: Cells, tree_numbers: Iterable[int], parameters: Mapping[str, float]) -> pd.DataFrame:
-    """Gradient-boosted trees, each on its own sample of the features and, by a binomial draw, of the records."""
-    random = np.random.default_rng(parameters["random_state"])
-    intercept = np.average(cells.mean, weights=cells.count)
-    residual, rate = cells.mean - intercept, parameters["learning_rate"]
-    features_per_tree = max(int(parameters["colsample_bytree"] * len(FEATURES)), 1)
-    limits = Limits(parameters["max_depth"], parameters["min_child_weight"], _BOOSTING_L2)
-    trees = []
-    for number in tree_numbers:
-        amounts = cells.amounts(random.binomial(cells.count, parameters["subsample"]), residual)
-        features = random.permutation(len(FEATURES))[:features_per_tree]
-        nodes, step = grow_tree(cells, amounts, limits, features)
-        residual -= rate * step
-        trees.append(nodes.assign(tree_no=number))
-    ensemble = pd.concat(trees, ignore_index=True)
-    return ensemble.assign(intercept=intercept, value=ensemble["value"] * rate)
+@dataclass
+class Tree:
+    """Node n sends a record on to ``left[n]`` if its bin of ``feature[n]`` is at most ``bin[n]``, else to the next.
+
+    A leaf sends its records to itself. The tree may split on ``features``, and sees each record with the chance
+    ``share`` or, without one, as often as a bootstrap sample holds it.
+    """
+
+    seed: int
+    features: Sequence[int]
+    share: float | None
+    feature: np.ndarray = field(default_factory=lambda: np.zeros(1, np.intp))
+    bin: np.ndarray = field(default_factory=lambda: np.full(1, _NO_SPLIT, np.uint16))
+    left: np.ndarray = field(default_factory=lambda: np.zeros(1, np.intp))
+    cover: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    value: np.ndarray = field(default_factory=lambda: np.zeros(1))
+
+    @property
+    def is_leaf(self) -> np.ndarray:
+        return self.bin == _NO_SPLIT
+
+    def weights(self, block: Block) -> np.ndarray:
+        """Each record's own draw. It follows from its key, so it is the same in any task and on any retry."""
+        mixed = (block.keys ^ np.uint64(self.seed)) * np.uint64(0x9E3779B97F4A7C15)
+        chance = ((mixed ^ (mixed >> 32)) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype(np.uint32) / 2**32
+        return (_BOOTSTRAP_ODDS.searchsorted(chance) if self.share is None else chance < self.share).astype(float)
+
+    def nodes_of(self, block: Block) -> np.ndarray:
+        """The node at which each record ends."""
+        rows = np.arange(len(block.keys))
+        nodes, starts, levels_end = np.zeros_like(rows), self.feature * len(rows), 1
+        while levels_end < len(self.left):
+            nodes = self.left[nodes] + (block.bins.ravel()[starts[nodes] + rows] > self.bin[nodes])
+            levels_end = self.left[:levels_end].max() + 2
+        return nodes
+
+    def histograms(self, block: Block, nodes: range, bin_starts: np.ndarray) -> np.ndarray:
+        """Both sums for each bin and each of some open ``nodes``. ``bin_starts`` has the features' first bins."""
+        places = self.nodes_of(block) - nodes.start
+        weights = self.weights(block) * ((places >= 0) & (places < len(nodes)))
+        places, amounts = places.clip(0, len(nodes) - 1), (weights, weights * block.residuals)
+        sums = np.zeros((2, bin_starts[-1] * len(nodes)))
+        for feature in self.features:
+            cells = block.bins[feature] * np.intp(len(nodes)) + places
+            start, stop = bin_starts[feature : feature + 2] * len(nodes)
+            sums[:, start:stop] = [np.bincount(cells, amount, stop - start) for amount in amounts]
+        return sums.reshape(2, -1, len(nodes))
+
+    def split(self, nodes: range, histograms: np.ndarray, bin_starts: np.ndarray, limits: Limits) -> None:
+        """Give each of the ``nodes`` its best split, if any improves on it, and add its two children."""
+        running = [part.cumsum(axis=1) for part in np.split(histograms, bin_starts[1:-1], axis=1)]
+        whole, left = running[self.features[0]][:, -1], np.concatenate(running, axis=1)
+        right = whole[:, None] - left
+        usable = np.minimum(left[0], right[0]) >= max(limits.min_leaf, 1)
+        merits = (limits.merit(left) + limits.merit(right)) * usable
+        chosen = np.flatnonzero(merits.max(axis=0) > limits.merit(whole) * (1 + _LEAST_GAIN))
+        best, parents = merits.argmax(axis=0)[chosen], nodes.start + chosen
+
+        self.cover[nodes], self.value[nodes] = whole[0], limits.value(whole)
+        self.feature[parents] = bin_starts.searchsorted(best, "right") - 1
+        self.bin[parents] = best - bin_starts[self.feature[parents]]
+        children = len(self.left) + np.arange(2 * len(parents))
+        self.left[parents] = children[::2]
+        sums = np.stack([left[:, best, chosen], right[:, best, chosen]], axis=2).reshape(2, -1)
+        self.feature = np.pad(self.feature, (0, len(children)))
+        self.bin = np.pad(self.bin, (0, len(children)), constant_values=_NO_SPLIT)
+        self.left = np.append(self.left, children)
+        self.cover, self.value = np.append(self.cover, sums[0]), np.append(self.value, limits.value(sums))
+
+
+def leaf_overlaps(block: Block, trees: Sequence[Tree]) -> list[np.ndarray]:
+    """For each tree and each one before it: what weight of the later tree's sample lies in each pair of leaves."""
+    leaves = [(tree.is_leaf.cumsum() - 1)[tree.nodes_of(block)] for tree in trees]
+    sizes, overlaps = [tree.is_leaf.sum() for tree in trees], []
+    for later, tree in enumerate(trees):
+        weights = tree.weights(block)
+        for earlier in range(later):
+            pairs = leaves[later] * sizes[earlier] + leaves[earlier]
+            overlaps.append(np.bincount(pairs, weights, sizes[later] * sizes[earlier]).reshape(sizes[later], -1))
+    return overlaps
+
+
+def boost_in_turn(trees: Sequence[Tree], overlaps: Sequence[np.ndarray], rate: float, limits: Limits) -> None:
+    """Make each tree's leaves fit what the trees before it leave over, and shrink them by the learning ``rate``."""
+    pending = iter(overlaps)
+    for later, tree in enumerate(trees):
+        learnt = sum(next(pending) @ earlier.value[earlier.is_leaf] for earlier in trees[:later])
+        leaf = tree.is_leaf
+        tree.value[leaf] = rate * (tree.value[leaf] - limits.value([tree.cover[leaf], learnt]))
+
+
+def after_trees(block: Block, trees: Sequence[Tree]) -> Block:
+    return block._replace(residuals=block.residuals - sum(tree.value[tree.nodes_of(block)] for tree in trees))

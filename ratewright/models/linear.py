@@ -47,8 +47,8 @@ def lasso(moments: Moments, alpha: float) -> np.ndarray:
             pull = target[feature] - gram[feature] @ weights + gram[feature, feature] * weights[feature]
             weights[feature] = (pull - np.clip(pull, -alpha, alpha)) / gram[feature, feature]
         if np.abs(weights - before).max() <= _LASSO_TOLERANCE * np.abs(weights).max():
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the lasso did not converge in {_LASSO_SWEEPS} sweeps; the features are nearly collinear")
 
 
 SOLVERS = {"linear_regression": least_squares, "ridge": ridge, "lasso": lasso}

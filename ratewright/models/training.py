@@ -4,23 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import content_hash, fold_number, row_hash
 from ratewright.functions.sql import literal
-from ratewright.models.grid_trees import Grid, fit_tree_models, fits_in_a_task
+from ratewright.models.ensembles import fit_trees
 from ratewright.models.linear import SOLVERS, fit_linear
-from ratewright.models.mllib_trees import fit_with_mllib
 from ratewright.models.model import Model
 from ratewright.models.moments import COLUMNS, Moments, aggregate_moments
 from ratewright.models.scoring import with_routed_prediction
-from ratewright.operators.frames import aggregate, project
-from ratewright.operators.scaling import Scaler
-from ratewright.schema import FEATURES, ID
-from ratewright.session import spread
+from ratewright.operators.frames import project
+from ratewright.schema import ID
+from ratewright.session import concurrently, materialize, spread
 from ratewright.settings import Settings
 
 
@@ -48,11 +46,7 @@ class TrainingSet:
     def fit(self, family: str, parameters: Mapping[str, float]) -> Model:
         if family in SOLVERS:
             return fit_linear(self.moments, family, parameters)
-        if not fits_in_a_task(parameters):
-            return fit_with_mllib(self.records, family, parameters, self.moments.scaler)
-        grid = Grid.fit(self.records, parameters["max_bins"])
-        cells = project(grid.cells(self.records), "*", model_no="0")
-        return fit_tree_models(cells, 1, grid, family, parameters, self.moments.scaler)[0]
+        return fit_trees(self.records, self.moments, family, parameters)
 
 
 def _linear_models_by_fold(records: DataFrame, settings: Settings) -> dict[int, Model]:
@@ -66,24 +60,24 @@ def _linear_models_by_fold(records: DataFrame, settings: Settings) -> dict[int,
 
 
 def _tree_models_by_fold(records: DataFrame, settings: Settings) -> dict[int, Model]:
-    if not fits_in_a_task(settings.parameters):
-        others = {fold: TrainingSet.of(records.where(f"fold_no <> {fold}")) for fold in range(settings.folds)}
-        return {fold: data.fit(settings.family, settings.parameters) for fold, data in others.items()}
-    grid = Grid.fit(records, settings.parameters["max_bins"])
-    other_folds = f"explode(array_remove(sequence(0, {settings.folds - 1}), fold_no))"
-    shared = project(grid.cells(records, "fold_no"), "*", model_no=other_folds)
-    cells = aggregate(shared, "model_no", *FEATURES, records="sum(records)", mean="sum(mean * records) / sum(records)")
-    return fit_tree_models(cells, settings.folds, grid, settings.family, settings.parameters, Scaler())
+    def fit(fold: int) -> Model:
+        return TrainingSet.of(records.where(f"fold_no <> {fold}")).fit(settings.family, settings.parameters)
+
+    folds = [row.fold_no for row in records.select("fold_no").distinct().collect()]
+    return dict(zip(folds, concurrently(records.sparkSession, *(partial(fit, fold) for fold in folds)), strict=True))
 
 
 def out_of_fold_predictions(records: DataFrame, settings: Settings) -> DataFrame:
-    """Add each record's ``fold_no``, and its ``predicted_charge`` from a model fitted on the other folds.
+    """Add each record's ``fold_no``, and its ``predicted_charge`` from a model that knows only the other folds.
 
-    Each fold is aggregated once, and a model is fitted on the sum of the other folds' aggregates.
+    That holds for the scaler and the trees' split points too.
     """
     folded = project(records, "*", fold_no=fold_number(settings.seed, ID, settings.folds))
-    is_linear = settings.family in SOLVERS
-    models = _linear_models_by_fold(folded, settings) if is_linear else _tree_models_by_fold(folded, settings)
-    if len(models) < (2 if is_linear else settings.folds):
+    if settings.family in SOLVERS:
+        models = _linear_models_by_fold(folded, settings)
+    else:
+        folded = materialize(spread(folded))
+        models = _tree_models_by_fold(folded, settings)
+    if len(models) < 2:
         raise NoTrainingData("cross-validation needs records in at least two folds")
-    return with_routed_prediction(folded if is_linear else spread(folded), "fold_no", models)
+    return with_routed_prediction(folded, "fold_no", models)

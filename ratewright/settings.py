@@ -13,7 +13,7 @@ DEFAULT_HYPERPARAMETERS: dict[str, dict[str, float]] = {
     "linear_regression": {},
     "ridge": {"alpha": 1.0},
     "lasso": {"alpha": 1.0},
-    "random_forest": {"n_estimators": 100, "max_depth": 5, "random_state": 42, "max_bins": 32},
+    "random_forest": {"n_estimators": 100, "max_depth": 5, "random_state": 42, "max_bins": 256},
     "boosted_trees": {
         "n_estimators": 300,
         "learning_rate": 0.05,
@@ -22,7 +22,8 @@ DEFAULT_HYPERPARAMETERS: dict[str, dict[str, float]] = {
         "subsample": 0.8,
         "colsample_bytree": 0.8,
         "min_child_weight": 3,
-        "max_bins": 32,
+        "max_bins": 256,
+        "rate_per_step": 1.0,
     },
 }
 FAMILIES = tuple(DEFAULT_HYPERPARAMETERS)
@@ -41,6 +42,7 @@ class Settings:
     psi_threshold: float = 0.2
     degradation_limit_pct: float = 10.0
     latency_limit_ms: float = 200.0
+    cycle_days: int = 7
     code_version: str = __version__
 
     def __post_init__(self) -> None:

@@ -35,6 +35,12 @@ def delivered():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def larger():
+    """Delivered tables with enough records to show what trees can learn."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory):
     """Small tables that hold every kind of odd row."""

@@ -10,11 +10,11 @@ from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from ratewright.models import explaining
-from ratewright.models.growing import Cells, Limits, grow_tree
+from ratewright.models import ensembles, explaining, linear
 from ratewright.models.scoring import measure_errors, with_prediction
 from ratewright.models.training import TrainingSet, out_of_fold_predictions
 from ratewright.operators.encoding import encode
+from ratewright.operators.frames import replace_columns
 from ratewright.queries.inputs import registry_of
 from ratewright.schema import FEATURES, ID, IMPACTS, PREDICTION, RECORD_SCHEMA
 from ratewright.settings import DEFAULTS, FAMILIES
@@ -50,17 +50,43 @@ def test_single_record_is_predicted_as_itself(records, family):
     assert measure_errors(one, [fitted(one, family)])[0]["rmse"] == pytest.approx(0, abs=1e-8)
 
 
-def test_tree_on_cells_is_the_tree_that_mllib_grows_on_the_records(records):
+def test_lasso_that_does_not_converge_is_an_error(records):
+    with patch.object(linear, "_LASSO_SWEEPS", 2), pytest.raises(ArithmeticError, match="converge"):
+        fitted(records, "lasso")
+
+
+def predictions(records, model):
+    return with_prediction(records, model).toPandas().sort_values(ID)[PREDICTION].to_numpy()
+
+
+def test_one_tree_is_the_tree_that_mllib_grows(records):
     coarse = records.withColumn("bmi", records.bmi.cast("int"))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(coarse)
     learner = DecisionTreeRegressor(labelCol="charges", maxDepth=4, maxBins=100, minInstancesPerNode=20)
-    by_cell = learner.fit(vectors).transform(vectors).drop("features").toPandas().groupby(list(FEATURES))
-    table = by_cell.agg(records=("charges", "size"), mean=("charges", "mean"), expected=("prediction", "first"))
-    table = table.reset_index().sort_values(["records", *FEATURES])
-    cells = Cells(table)
-    nodes, predicted = grow_tree(cells, cells.amounts(cells.count, cells.mean), Limits(max_depth=4, min_leaf=20))
-    np.testing.assert_allclose(predicted, table.expected)
-    assert nodes.cover.min() >= 20
+    expected = learner.fit(vectors).transform(vectors).drop("features").toPandas().sort_values(ID).prediction
+    plain = {"learning_rate": 1, "subsample": 1, "colsample_bytree": 1, "max_depth": 4, "min_child_weight": 20}
+    with patch.multiple(ensembles, _BOOSTING_L2=0, SUMS_PER_PASS=700):
+        model = fitted(coarse, "boosted_trees", n_estimators=1, **plain)
+    np.testing.assert_allclose(predictions(coarse, model), expected)
+
+
+def test_each_boosted_leaf_fits_what_the_trees_before_it_leave_over(records):
+    model = fitted(records, "boosted_trees", n_estimators=8, max_depth=3, learning_rate=0.25, subsample=1).to_row()
+    table = records.toPandas()
+    residuals = table.charges - model["intercept"]
+    for number in range(8):
+        tree = {**model, "intercept": 0, "nodes": [node for node in model["nodes"] if node["tree_no"] == number]}
+        step = brute_force.score(tree, table)
+        by_leaf = residuals.groupby(step)
+        np.testing.assert_allclose(0.25 * by_leaf.sum() / (by_leaf.size() + 1), by_leaf.sum().index)
+        residuals = residuals - step
+
+
+def test_neither_steps_nor_one_more_bin_change_the_error_much(records):
+    variants = [{"max_bins": 64}, {"max_bins": 65}, {"max_bins": 64, "rate_per_step": 0}]
+    models = [fitted(records, "boosted_trees", n_estimators=10, max_depth=3, **variant) for variant in variants]
+    errors = [figures["rmse"] for figures in measure_errors(records, models)]
+    assert max(errors) < 1.02 * min(errors)
 
 
 @pytest.mark.parametrize("family", TREE_FAMILIES)
@@ -68,12 +94,17 @@ def test_trees_follow_their_hyperparameters_for_any_partitioning(records, family
     model, again = (fitted(frame, family, n_estimators=12, max_depth=3) for frame in (records, records.repartition(7)))
     nodes = pd.DataFrame(model.nodes.to_pylist())
     assert (nodes.tree_no.nunique(), nodes.node_no.max()) == (12, 14)
-    if family == "boosted_trees":
-        assert nodes.cover.min() >= 3
-        assert nodes[nodes.node_no == 0].cover.mean() == pytest.approx(0.8 * 1500, rel=0.02)
+    assert nodes[nodes.node_no == 0].cover.mean() == pytest.approx(1200 if family == "boosted_trees" else 1500, rel=0.02)
+    assert nodes.cover.min() >= (3 if family == "boosted_trees" else 1)
     assert_same_rows(*(rows_of(with_prediction(records, each)) for each in (model, again)))
 
 
+def test_records_with_equal_features_are_drawn_one_by_one(records):
+    alike = records.selectExpr(ID, *(f"0 AS {name}" for name in FEATURES), "charges")
+    leaves = pd.DataFrame(fitted(alike, "random_forest").nodes.to_pylist()).leaf_value * 100
+    assert leaves.std() == pytest.approx(alike.toPandas().charges.sem(), rel=0.25)
+
+
 @pytest.mark.parametrize("family", TREE_FAMILIES)
 @pytest.mark.parametrize("max_bins", [32, 128])
 def test_saved_trees_predict_like_the_fitted_ones_and_beat_a_line(records, workspace, family, max_bins):
@@ -87,11 +118,12 @@ def test_saved_trees_predict_like_the_fitted_ones_and_beat_a_line(records, works
 
 
 @pytest.mark.parametrize("settings", [DEFAULTS, DEFAULTS.for_family("boosted_trees", n_estimators=10)])
-def test_fold_predictions_never_see_their_own_charges(records, settings):
+def test_fold_predictions_see_neither_the_charges_nor_the_features_of_their_fold(records, settings):
     before = out_of_fold_predictions(records, settings)
-    spoiled = before.selectExpr(ID, *FEATURES, "IF(fold_no = 2, -charges, charges) AS charges")
-    after = out_of_fold_predictions(spoiled, settings)
-    assert_same_rows(*(rows_of(frame.where("fold_no = 2").select(ID, PREDICTION)) for frame in (before, after)))
+    changes = {"charges": "IF(fold_no = 2, -charges, charges)", "bmi": f"IF(fold_no = 2 AND {ID} % 2 = 1, bmi / 3, bmi)"}
+    after = out_of_fold_predictions(replace_columns(before, changes).select(records.columns), settings)
+    untouched = f"fold_no = 2 AND {ID} % 2 = 0"
+    assert_same_rows(*(rows_of(frame.where(untouched).select(ID, PREDICTION)) for frame in (before, after)))
 
 
 def test_failed_explanation_gives_zeros_only_where_that_is_asked_for(spark, awkward, records):

@@ -96,6 +96,14 @@ def test_trees_beat_least_squares(rows, sets, query):
         assert predicted.between(train.charges.min(), train.charges.max()).all()
 
 
+@checks(training.compare_model_families)
+@pytest.mark.parametrize("data_dir", ["larger"], indirect=True)
+def test_with_enough_records_trees_beat_least_squares_by_a_fifth(rows):
+    rmse = {row["model_family"]: row["rmse"] for row in rows}
+    assert rows[0]["train_rows"] >= 20_000
+    assert max(rmse["random_forest"], rmse["boosted_trees"]) <= 0.8 * rmse["linear_regression"]
+
+
 @checks(training.cross_validate_boosted_trees)
 def test_out_of_fold_boosting_beats_least_squares(rows, data_dir):
     records = brute_force.processed(data_dir).sort_values("fold_no")
