@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from ratewright.functions.numbers import is_whole
-from ratewright.functions.sql import literal, quoted, struct
+from ratewright.functions.numbers import is_whole, parse_numeral
+from ratewright.functions.sql import first_match, literal, quoted, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -20,13 +20,36 @@ _PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
 _PLAIN_MEMBER = f"{_PLAIN_STRING}: ?+(?>{_PLAIN_STRING}|{_PLAIN_NUMBER})"
 _FLAT_OBJECT = rf"^\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER}){{0,30}}+\}}\z"
 
+# The parser refuses numbers and names beyond a length. None is refused up to this one.
+_LONGEST_TOKEN = 900
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?+|[-+.0-9eE]++|[^"\-+.0-9eE]++'
+_NUMBER = r"^-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
+_STRING = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
+
+
+def _abridged(text: str) -> str:
+    """The text with each overlong number or string replaced by a short one that validates alike."""
+
+    def short(number: str) -> str:
+        return f"replace(string({number}), 'Infinity', '1e999')"
+
+    numeral = parse_numeral("substr(token, 2, length(token) - 2)")
+    cases = [
+        (f"length(token) <= {_LONGEST_TOKEN}", "token"),
+        (f"token RLIKE {literal(_NUMBER)}", short("double(token)")),
+        (f"token RLIKE {literal(_STRING)}", f"""concat('"', coalesce({short(numeral)}, '...'), '"')"""),
+    ]
+    tokens = f"transform(regexp_extract_all({text}, {literal(_TOKEN)}, 0), token -> {first_match(cases, 'token')})"
+    return f"IF(octet_length({text}) <= {_LONGEST_TOKEN}, {text}, array_join({tokens}, ''))"
+
 
 def is_object(text: str) -> str:
     """True if the text is exactly one JSON object; never null."""
     # The text is read as the first of two array elements. The second one, which carries the text's hash, is
     # reached and is the last only if the text is one value.
     mark = f"string(xxhash64({text}))"
-    pair = f"""from_json(concat('[', {text}, ',{{"_end":"', {mark}, '"}}]'), 'array<struct<_end string>>', {_STRICT})"""
+    listed = f"""concat('[', {_abridged(text)}, ',{{"_end":"', {mark}, '"}}]')"""
+    pair = f"from_json({listed}, 'array<struct<_end string>>', {_STRICT})"
     parses = f"{text} RLIKE {literal(_OPENS_OBJECT)} AND slice({pair}._end, 2, 2) <=> array({mark})"
     return f"coalesce({text} RLIKE {literal(_FLAT_OBJECT)} OR {parses}, FALSE)"
 
@@ -34,7 +57,7 @@ def is_object(text: str) -> str:
 def parse_object(text: str, members: Iterable[str], kind: str = "variant") -> str:
     """A struct of the object's ``members``, each of type ``kind``; null unless the text is one object."""
     fields = ", ".join(f"{quoted(member)} {kind}" for member in members)
-    return f"IF({is_object(text)}, from_json({text}, {literal(fields)}), NULL)"
+    return f"IF({is_object(text)}, from_json({_abridged(text)}, {literal(fields)}), NULL)"
 
 
 def member_texts(text: str, members: Sequence[str]) -> str:
