@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
+from ratewright.models.scoring import measure_errors
 from ratewright.plans.experiments import compare_families
 from ratewright.plans.ingestion import ingest_initial, refresh_baselines
 from ratewright.plans.monitoring import monitor, retrain
@@ -26,12 +27,20 @@ def adopt(version_no: int, workspace: Workspace, settings: Settings) -> None:
 
 
 def select_model(workspace: Workspace, settings: Settings) -> list[dict[str, Any]]:
-    """Train and register every family on the training table, and promote the best. Returns them, best first."""
-    table, registry = workspace.training_table, workspace.registry
-    results = compare_families(split_table(table, settings), workspace, settings)
+    """Train and register every family on the training table. Returns them, best first.
+
+    The best is ``promoted`` unless the model in production does at least as well on the same test set.
+    """
+    split, registry = split_table(workspace.training_table, settings), workspace.registry
+    results = compare_families(split, workspace, settings)
     numbers = registry.register(settings.model_name, *(result["run_id"] for result in results))
-    registry.promote(settings.model_name, numbers[0])
-    return [{**result, "version_no": number} for result, number in zip(results, numbers, strict=True)]
+    incumbent = registry.production(settings.model_name)
+    is_better = not incumbent or results[0]["rmse"] < measure_errors(split.test, [incumbent.model])[0]["rmse"]
+    if is_better:
+        registry.promote(settings.model_name, numbers[0])
+    in_production = numbers[0] if is_better else incumbent.version_no
+    numbered = zip(results, numbers, strict=True)
+    return [{**result, "version_no": number, "promoted": number == in_production} for result, number in numbered]
 
 
 def run_lifecycle(source: Location, workspace: Workspace, settings: Settings) -> list[dict[str, Any]]:
@@ -43,14 +52,15 @@ def run_lifecycle(source: Location, workspace: Workspace, settings: Settings) ->
     split = workspace.root / "source_split"
     split_source(source, split, seed=settings.seed)
     ingest_initial(split / INITIAL, workspace)
-    versions = [{**result, "phase": "selection", "stage": "None"} for result in select_model(workspace, settings)]
-    selected = versions[0]
-    selected["stage"] = "Production"
+    versions = [
+        {**result, "phase": "selection", "stage": "Production" if result["promoted"] else "None"}
+        for result in select_model(workspace, settings)
+    ]
     decision = monitor(split / HOLDOUT, workspace, settings)
     if decision["retrain"]:
-        successor = retrain(workspace, settings.for_family(selected["model_family"]))
-        versions.append({**successor, "phase": "retraining", "stage": "None"})
+        successor = retrain(workspace, settings.for_family(versions[0]["model_family"]))
         if successor["improved"]:
             adopt(successor["version_no"], workspace, settings)
-            selected["stage"], versions[-1]["stage"] = "Archived", "Production"
+            versions = [{**version, "stage": "Archived" if version["promoted"] else "None"} for version in versions]
+        versions.append({**successor, "phase": "retraining", "stage": "Production" if successor["improved"] else "None"})
     return [{**version, **decision} for version in versions]

@@ -27,7 +27,7 @@ from ratewright.schema import TABLE_SCHEMAS
 from ratewright.session import materialize
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
-from ratewright.sources.outputs import AppendTable, Snapshots, publish, publish_rows, read_parquet, utc_now
+from ratewright.sources.outputs import AppendTable, Snapshots, entry_name, publish, publish_rows, read_parquet, utc_now
 from ratewright.sources.tables import small_frame, table_location
 
 
@@ -84,9 +84,13 @@ class Registry:
         return run_id
 
     def log_metrics(self, run_id: str, metrics: Mapping[str, float]) -> None:
-        now = utc_now()
-        rows = ({"run_id": run_id, "metric_name": k, "metric_value": v, "logged_at": now} for k, v in metrics.items())
-        self._own("run_metrics").append_rows(rows, document_hash([run_id, metrics]))
+        """Record values as the run's latest, unless they are just what was last logged for it."""
+        table, run, values = self._own("run_metrics"), document_hash(run_id), document_hash(metrics)
+        earlier = [part.name for part in table.folder.children() if part.name.startswith(run)]
+        if not (earlier and earlier[-1].endswith(values)):
+            stamp = {"run_id": run_id, "logged_at": utc_now()}
+            rows = ({**stamp, "metric_name": name, "metric_value": value} for name, value in metrics.items())
+            table.append_rows(rows, f"{run}-{entry_name(len(earlier))}-{values}")
 
     def log_evaluation(self, run_id: str, figures: Mapping[str, float]) -> None:
         """Log those of ``figures`` that are standard metrics of a run."""
