@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from ratewright.functions.numbers import is_present
+from ratewright.functions.numbers import is_present, nearest_whole
 from ratewright.functions.sql import first_match, literal
 
 # Band names with the value below which each applies, and the display names of the features.
@@ -40,6 +40,18 @@ def dollar_text(amount: str) -> str:
     return f"concat(IF({amount} < 0, '-$', '$'), format_number(round(abs({amount})), 0))"
 
 
+def signed_dollar_text(amount: str) -> str:
+    """Whole dollars with a sign, halves going up: '+$12,345', '-$1,200', and '+$0' for every zero."""
+    dollars = nearest_whole(amount)
+    return f"concat(IF({dollars} < 0, '-$', '+$'), format_number(abs({dollars}), 0))"
+
+
+def thousands_text(amount: str) -> str:
+    """Whole dollars in whole thousands, halves going up both times: '$13k', '$-2k' or '$0k'."""
+    thousands = nearest_whole(f"({nearest_whole(amount)} / 1000)")
+    return f"concat(IF({thousands} < 0, '$-', '$'), format_number(abs({thousands}), '0'), 'k')"
+
+
 def feature_label(feature: str) -> str:
     """A feature's display name. Unknown names stay as they are."""
     cases = ((f"{feature} = {literal(name)}", literal(label)) for name, label in FEATURE_LABELS.items())

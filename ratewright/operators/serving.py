@@ -7,12 +7,19 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.display import bmi_band, dollar_text, feature_label, risk_tier
+from ratewright.functions.display import (
+    bmi_band,
+    dollar_text,
+    feature_label,
+    risk_tier,
+    signed_dollar_text,
+    thousands_text,
+)
 from ratewright.functions.numbers import is_present, nearest_whole
 from ratewright.functions.sql import literal, struct
 from ratewright.functions.traffic import HAS_LATENCY, HAS_PREDICTION, IS_ANSWERED, SERVED_VERSION
 from ratewright.operators.drift import drift_scores, fit_baseline
-from ratewright.operators.frames import aggregate, project
+from ratewright.operators.frames import aggregate, project, project_once
 from ratewright.operators.quantiles import Span
 from ratewright.registry.versions import Period, version_at
 from ratewright.schema import PREDICTION
@@ -44,12 +51,28 @@ def cards(log: DataFrame, latency_limit_ms: float) -> DataFrame:
     )
 
 
-def ranked_impacts(log: DataFrame) -> DataFrame:
-    """Each call's feature impacts by descending size, ties in list order, with labels and whole dollars."""
+def _entries_by_size() -> str:
+    """A call's entries that have an impact, by descending size, ties in list order."""
     usable = f"filter(feature_importance, entry -> {is_present('entry.impact')})"
     sortable = struct({"size": "-abs(entry.impact)", "place": "place", "entry": "entry"})
-    ordered = f"sort_array(transform({usable}, (entry, place) -> {sortable})).entry"
-    entries = _explained_calls(log).selectExpr("prediction_id", f"posexplode({ordered}) AS (place, entry)")
+    return f"sort_array(transform({usable}, (entry, place) -> {sortable})).entry"
+
+
+def chart_texts(log: DataFrame) -> DataFrame:
+    """The money texts of each explained call's chart: its signed impacts, and the ends of its axis in thousands."""
+    ordered = project_once(_explained_calls(log), "prediction_id", impacts=f"{_entries_by_size()}.impact")
+    return project(
+        ordered.where("array_size(impacts) > 0"),
+        "prediction_id",
+        impacts_text=f"array_join(transform(impacts, impact -> {signed_dollar_text('impact')}), '; ')",
+        lowest_text=thousands_text("array_min(impacts)"),
+        highest_text=thousands_text("array_max(impacts)"),
+    )
+
+
+def ranked_impacts(log: DataFrame) -> DataFrame:
+    """Each call's feature impacts by descending size, ties in list order, with labels and whole dollars."""
+    entries = _explained_calls(log).selectExpr("prediction_id", f"posexplode({_entries_by_size()}) AS (place, entry)")
     return project(
         entries,
         "prediction_id",

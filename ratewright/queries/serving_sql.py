@@ -71,6 +71,17 @@ SELECT prediction_id, (row_number() OVER (PARTITION BY prediction_id ORDER BY ab
 FROM entries LEFT JOIN labels USING (feature)
 """
 
+CHART_TEXTS = f"""
+WITH {_ENTRIES},
+rounded AS (SELECT *, floor(impact)::HUGEINT + (impact - floor(impact) >= 0.5)::INT AS dollars FROM entries)
+SELECT prediction_id,
+       string_agg(if(dollars < 0, '-$', '+$') || format('{{:,}}', abs(dollars)), '; ' ORDER BY abs(impact) DESC, place)
+       AS impacts_text,
+       '$' || floor((min(dollars) + 500) / 1000)::HUGEINT || 'k' AS lowest_text,
+       '$' || floor((max(dollars) + 500) / 1000)::HUGEINT || 'k' AS highest_text
+FROM rounded GROUP BY prediction_id
+"""
+
 IMPORTANCE_BY_VERSION = f"""
 WITH {_ENTRIES},
 explained AS (FROM entries WHERE feature IS NOT NULL QUALIFY bool_or(impact <> 0) OVER (PARTITION BY prediction_id))
