@@ -13,7 +13,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from ratewright.operators.encoding import encode_sound
-from ratewright.plans import backlog, ingestion, lifecycle, monitoring
+from ratewright.plans import backlog, deliveries, ingestion, lifecycle, monitoring
 from ratewright.plans.evaluation import evaluate_run
 from ratewright.plans.preparation import split_table
 from ratewright.plans.scoring import score_with_production
@@ -25,12 +25,12 @@ from ratewright.queries.inputs import Query
 from ratewright.schema import ID
 from ratewright.session import build_session
 from ratewright.settings import DEFAULTS, Settings
-from ratewright.sources.csv_files import deliveries_location, read_deliveries
+from ratewright.sources.csv_files import deliveries_location
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import publish
-from ratewright.sources.tables import read_policies, read_stream, table_location
+from ratewright.sources.tables import read_policies, read_stream, read_table, table_location
 from ratewright.streaming import drift, feedback, predictions, service_metrics
-from ratewright.streaming.files import FileIngestion
+from ratewright.streaming.files import file_ingestion
 from ratewright.streaming.job import StreamJob
 from ratewright.streaming.loop import RetrainingLoop
 from ratewright.streaming.refit import LinearRefit
@@ -54,11 +54,15 @@ class Streams:
         self._folder, self._registry = workspace.stream_folder(name), workspace.registry
 
     def _read(self, table: str) -> DataFrame:
-        return read_stream(self._workspace.spark, self._data_dir, table)
+        """A table of the data folder. Without a ``serving_log`` there, the jobs read the service's own."""
+        spark = self._workspace.spark
+        if table == "serving_log" and not table_location(spark, self._data_dir, table).exists():
+            return predictions.ServingLog.log_in(self._workspace.stream_folder(table).require()).read_stream()
+        return read_stream(spark, self._data_dir, table)
 
     def files(self) -> StreamJob:
         source = deliveries_location(self._workspace.spark, self._data_dir)
-        return FileIngestion(read_deliveries(source, streaming=True), self._folder)
+        return file_ingestion(source, self._folder)
 
     def predictions(self) -> StreamJob:
         requests = self._read("predict_requests")
@@ -68,6 +72,10 @@ class Streams:
         requests = self._read("predict_requests")
         return predictions.VersionedPredictions(requests, self._folder, self._registry, self._settings.model_name)
 
+    def serving_log(self) -> StreamJob:
+        requests = self._read("predict_requests")
+        return predictions.ServingLog(requests, self._folder, self._registry, self._settings.model_name)
+
     def dead_letters(self) -> StreamJob:
         return predictions.DeadLetters(self._read("predict_requests"), self._folder)
 
@@ -105,9 +113,8 @@ class Streams:
         return LinearRefit(records, self._folder, self._workspace.training_table.read, self._settings)
 
     def retraining_loop(self) -> StreamJob:
-        requests, posts = self._read("predict_requests"), self._read("feedback_posts")
-        served = table_location(self._workspace.spark, self._data_dir, "serving_log")
-        return RetrainingLoop(requests, posts, served, self._workspace, self._settings)
+        streams = map(self._read, ("predict_requests", "feedback_posts", "serving_log"))
+        return RetrainingLoop(*streams, self._workspace, self._settings)
 
 
 class Commands:
@@ -119,9 +126,9 @@ class Commands:
     def _at(self, path: str) -> Location:
         return Location(self._workspace.spark, path)
 
-    def split(self, source: str, output: str) -> Any:
+    def split(self, source: str, output: str, batch: str = "1") -> Any:
         """Split delivered CSV files, once, into initial data and holdout data."""
-        split_source(self._at(source), self._at(output), seed=self._settings.seed)
+        split_source(self._at(source), self._at(output), seed=self._settings.seed, batch_no=int(batch))
         return (self._at(output) / SUMMARY).read_json()
 
     def ingest(self, source: str, strict: bool = False) -> Any:
@@ -142,7 +149,7 @@ class Commands:
         return evaluate_run(run_id, test, self._workspace).metrics
 
     def select(self) -> Any:
-        """Train and register all five families, and promote the best."""
+        """Train and register all five families, and promote the best if it beats production."""
         return lifecycle.select_model(self._workspace, self._settings)
 
     def register_runs(self) -> Any:
@@ -162,8 +169,17 @@ class Commands:
         """Check new records for drift and decay, and merge them if they call for retraining."""
         return monitoring.monitor(self._at(holdout), self._workspace, self._settings)
 
+    def monitor_csv(self, source: str, batch: str | None = None) -> Any:
+        """Like monitor, for delivered CSV files. They are one batch with --batch, else one per month of delivery."""
+        return deliveries.monitor_deliveries(self._at(source), self._workspace, self._settings, batch and int(batch))
+
+    def merge_feedback(self, data_dir: str, batch: str = "1") -> Any:
+        """Merge the true charges that callers posted. Each replaces an earlier one for the same prediction."""
+        posts = read_table(self._workspace.spark, data_dir, "feedback_posts")
+        return ingestion.merge_feedback(posts, self._workspace, int(batch))._asdict()
+
     def merge(self, holdout: str) -> Any:
-        """Merge the batches that the training table doesn't have yet."""
+        """Merge the records that the training table doesn't have yet."""
         return ingestion.merge_holdout(self._at(holdout), self._workspace)._asdict()
 
     def catch_up(self, holdout: str) -> Any:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from ratewright.functions.csv_fields import bare_line, field_value, fields_of, lines_of, unquoted
@@ -16,6 +18,7 @@ from ratewright.session import materialize, spread
 
 PASSED = "passed"
 
+_FILE = ("file_id", "file_path", "absent_columns")
 # For each record column, the helper column that holds its place in the header, or -1.
 _PLACES = {column: f"_{column}_at" for column in RECORD_COLUMNS}
 
@@ -30,50 +33,58 @@ def _with_places(files: DataFrame, header: str, *kept: str) -> DataFrame:
 
 
 def _with_values(lines: DataFrame) -> DataFrame:
-    kept = ["file_id", "file_path", "absent_columns", *_PLACES.values(), "row_no"]
+    kept = [*_FILE, *_PLACES.values(), "row_no"]
     split = project(lines, *kept, fields=fields_of("line"))
     texts = project(split, *kept, **{column: unquoted(f"get(fields, {place})") for column, place in _PLACES.items()})
     return project(texts, *kept, **{column: field_value(column, kind) for column, kind in RECORD_TYPES.items()})
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Each data line's file, ``row_no`` from 1 and seven values, null if missing, with what its header lacks.
+class Parsed(NamedTuple):
+    """Some delivered files. Both frames have ``file_id``, ``file_path`` and the header's ``absent_columns``.
 
-    A file without data lines has one row whose ``row_no`` is null.
+    ``headers`` has a row per file. ``lines`` has each data line's ``row_no`` from 1 and seven values, null if missing.
+    So that no file is absent there, it also has rows whose ``row_no`` is null.
     """
+
+    headers: DataFrame
+    lines: DataFrame
+
+
+def parse_files(files: DataFrame) -> Parsed:
+    """Parse files that each are one ``csv_text``."""
     split = project(spread(files), "file_id", "file_path", lines=lines_of("csv_text"))
     headed = _with_places(split, "get(lines, 0)", *split.columns)
     lines = headed.selectExpr("*", "posexplode_outer(slice(lines, 2, size(lines))) AS (place, line)")
-    return _with_values(project(lines, "*", row_no="place + 1"))
+    return Parsed(headed.select(*_FILE), _with_values(project(lines, "*", row_no="place + 1")))
 
 
-def block_lines(text: DataFrame) -> DataFrame:
-    """Like ``file_lines``, for files that are read in blocks. Here each header is a row without a ``row_no``.
+def parse_blocks(text: DataFrame) -> Parsed:
+    """Parse files that are read in blocks.
 
-    Each block's first row number and its file's header are sent to the block's lines, which stay where they are.
+    A first scan counts each block's lines. A block's first row number and its file's header are then sent to its
+    lines, which stay where they are. Should a later scan cut the files differently, the job fails instead of miscounting.
     """
     cleaned = project(text, "file_id", "file_path", "block", line=bare_line("value")).where("line <> ''")
-    # The ids are fixed by a checkpoint, because another scan might cut the files differently.
-    lines = materialize(project(cleaned, "*", line_id="monotonically_increasing_id()"))
-    keys, in_order = ["file_id", "block"], "OVER (PARTITION BY file_id ORDER BY block)"
+    lines = project(cleaned, "*", line_id="monotonically_increasing_id()")
+    keys, in_order = ["file_id", "file_path", "block"], "OVER (PARTITION BY file_id ORDER BY block)"
     blocks = aggregate(lines, *keys, n="count(*)", first_id="min(line_id)", top="min_by(line, line_id)")
-    chained = project(blocks, *keys, shift=f"sum(n) {in_order} - n - first_id", header=f"first(top) {in_order}")
-    placed = lookup_join(lines, _with_places(chained, "header", *keys, "shift"), keys, "line_id")
-    return _with_values(project(placed, "*", row_no="int(nullif(line_id + shift, 0))"))
+    chained = project(blocks, "*", before=f"sum(n) {in_order} - n", header=f"first(top) {in_order}")
+    headed = materialize(_with_places(chained, "header", *keys, "n", "first_id", "before"))
+    placed = lookup_join(lines, headed.drop("file_path"), ["file_id", "block"], "line_id", "left")
+    moved = "raise_error('the files were cut differently on a second scan; set spark.sql.files.minPartitionNum')"
+    values = {"row_no": "int(nullif(line_id - first_id + before, 0))", "absent_columns": "absent_columns"}
+    checked = {name: f"IF(line_id - first_id BETWEEN 0 AND n - 1, {value}, {moved})" for name, value in values.items()}
+    numbered = project(placed, "file_id", "file_path", "line", *_PLACES.values(), **checked)
+    return Parsed(headed.where("before = 0").select(*_FILE), _with_values(numbered))
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """From ``file_lines``, one typed record per data line, with its ``file_id`` and ``row_no``."""
+    """From parsed lines, one typed record per data line, with its ``file_id`` and ``row_no``."""
     return project(lines.where("row_no IS NOT NULL"), "file_id", "row_no", *RECORD_COLUMNS)
 
 
-def incomplete_headers(lines: DataFrame) -> DataFrame:
-    """From ``file_lines``, the files whose header lacks a record column."""
-    return project(lines.where("absent_columns <> ''"), "file_id", "file_path", "absent_columns").distinct()
-
-
 def verdicts_of_lines(lines: DataFrame) -> DataFrame:
-    """From ``file_lines``, each file's counts of faulty values and its ``verdict``: why it is refused, or 'passed'."""
+    """From parsed lines, each file's counts of faulty values and its ``verdict``: why it is refused, or 'passed'."""
 
     def count(check_name: str) -> str:
         failures = total(f"int({_PLACES[check.column]} >= 0 AND {check.fails})" for check in checks_named(check_name))
@@ -98,6 +109,13 @@ def file_changes(files: DataFrame) -> DataFrame:
     return project(compared, "file_id", "md5", size_bytes="bigint(size)", change=change)
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file that repeats both the path and the text of an earlier one."""
+    digests = materialize(project(files, "file_id", "file_path", "delivered_at", text="sha2(csv_text, 256)"))
+    firsts = aggregate(digests, "file_path", "text", file_id="min(struct(delivered_at, file_id)).file_id")
+    return digests.join(firsts, "file_id", "left_anti").select("file_id")
+
+
 def batch_fingerprints(records: DataFrame) -> DataFrame:
     """A hash of each broker's batch, and the broker's first earlier batch with the same content."""
     hashed = project(records, "broker_id", "batch_no", row_hash=row_hash(RECORD_COLUMNS))

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from ratewright.functions.bins import BINS, MISSING, OUTSIDE, bin_number, edges_between, edges_of, outer_edges, psi
 from ratewright.functions.sql import array, first_match, literal, quoted, typed
@@ -140,18 +140,21 @@ def aligned_histograms(new: DataFrame, baseline: Baseline) -> DataFrame:
     )
 
 
-def comparable_columns(old: DataFrame, new: DataFrame, target: str) -> list[str]:
-    """The floating-point columns of both tables, less the target and the names that start with an underscore."""
+def comparable_columns(old: DataFrame, new: DataFrame, target: str, integers: bool = False) -> list[str]:
+    """The floating-point columns of both tables, or with ``integers`` all numeric ones.
+
+    The target and the names that start with an underscore are left out.
+    """
+    kinds = NumericType if integers else (FloatType, DoubleType)
     old_names, new_names = (
-        [field.name for field in frame.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-        for frame in (old, new)
+        [field.name for field in frame.schema if isinstance(field.dataType, kinds)] for frame in (old, new)
     )
     return [name for name in old_names if name in new_names and name != target and not name.startswith("_")]
 
 
-def drift_between(old: DataFrame, new: DataFrame, target: str) -> DataFrame:
+def drift_between(old: DataFrame, new: DataFrame, target: str, integers: bool = False) -> DataFrame:
     """The ``drift_scores`` of any two tables, over their ``comparable_columns`` that have an old value."""
-    return drift_scores(new, fit_baseline(old, column_spans(old, comparable_columns(old, new, target))))
+    return drift_scores(new, fit_baseline(old, column_spans(old, comparable_columns(old, new, target, integers))))
 
 
 def drift_within_groups(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from ratewright.functions.hashing import content_hash, row_hash
 from ratewright.functions.json_values import is_object, json_number, json_string, nested_objects
 from ratewright.functions.sql import literal
 from ratewright.operators.drift import Baseline, Histogram, count_bins
@@ -79,10 +80,11 @@ def batch_summaries(records: DataFrame) -> DataFrame:
             "squares": f"var_pop({feature}) * count(*)",
             "low": f"double(min({feature}))",
             "high": f"double(max({feature}))",
+            "content": content_hash("row"),
         }
         for feature in FEATURES
     )
-    return aggregate_to_rows(records, ["batch_no"], rows)
+    return aggregate_to_rows(project(records, "*", row=row_hash(sorted(records.columns))), ["batch_no"], rows)
 
 
 def cumulative_profiles(summaries: DataFrame) -> DataFrame:

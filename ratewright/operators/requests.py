@@ -13,7 +13,7 @@ from ratewright.functions.numbers import is_whole, parse_numeral
 from ratewright.functions.records import FEATURE_EXPRESSIONS, in_range, is_allowed
 from ratewright.functions.sql import all_of, array, first_match, literal, struct
 from ratewright.operators.frames import project, project_once
-from ratewright.schema import CATEGORIES, FEATURE_TYPES, INPUTS, RECORD_TYPES
+from ratewright.schema import CATEGORIES, FEATURE_TYPES, INPUT_SCHEMA, INPUTS, RECORD_TYPES
 
 
 def _has_right_type(column: str, number: str) -> str:
@@ -40,8 +40,12 @@ def _with_inputs(requests: DataFrame, body: str) -> DataFrame:
 
 
 def encode_bodies(requests: DataFrame, body: str, *kept: str) -> DataFrame:
-    """The ``kept`` columns, ``is_valid`` and the eight features, which are all null for an invalid ``body``."""
-    judged = project(_with_inputs(requests, body), "*", is_valid=_IS_VALID)
+    """The ``kept`` columns, ``is_valid`` and the eight features, which are all null for an invalid ``body``.
+
+    ``kept`` may also name ``inputs``, a struct of a valid body's six values.
+    """
+    inputs = f"CAST(IF(is_valid, struct({', '.join(INPUTS)}), NULL) AS struct<{INPUT_SCHEMA}>)"
+    judged = project(project(_with_inputs(requests, body), "*", is_valid=_IS_VALID), "*", inputs=inputs)
     features = {
         feature: f"CAST(IF(is_valid, {expression}, NULL) AS {FEATURE_TYPES[feature]})"
         for feature, expression in FEATURE_EXPRESSIONS.items()

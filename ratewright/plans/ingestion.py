@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from ratewright.functions.records import ERROR, IS_SOUND, WARNING
 from ratewright.operators.capping import cap_outliers
 from ratewright.operators.encoding import encode, encode_sound
+from ratewright.operators.feedback import as_training_batch, labelled_records
 from ratewright.operators.frames import project, union_all
 from ratewright.operators.profiles import (
     PROFILE_QUANTILES,
@@ -20,10 +21,10 @@ from ratewright.operators.profiles import (
 )
 from ratewright.operators.quality import Census, take_census, with_findings
 from ratewright.operators.quantiles import order_statistics
-from ratewright.plans.training_table import Merge
+from ratewright.plans.training_table import FEEDBACK, ConflictingRecords, Merge
 from ratewright.plans.workspace import Workspace
 from ratewright.schema import ID
-from ratewright.session import concurrently
+from ratewright.session import concurrently, materialize
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import observed, utc_now
 from ratewright.sources.tables import read_policies
@@ -77,12 +78,12 @@ def ingest_initial(source: Location, workspace: Workspace, strict: bool = False)
         raise UnsoundRecords(f"{census.unsound} records of {source.path} are unsound: {_failures(census, ERROR)}")
     if warnings := _failures(census, WARNING):
         log.warning("values out of range in %s: %s", source.path, warnings)
-    profile, *_ = concurrently(
-        workspace.spark,
-        lambda: profile_features(capped.records, capped.statistics),
-        lambda: workspace.training_table.replace(capped.records),
-        lambda: quarantine(records, workspace, "initial"),
-    )
+
+    def store_and_profile() -> Profile:
+        workspace.training_table.replace(capped.records)
+        return profile_features(workspace.training_table.read(), capped.statistics)
+
+    profile, _ = concurrently(workspace.spark, store_and_profile, lambda: quarantine(records, workspace, "initial"))
     write_baselines(profile, capped.count, source, workspace)
     rows = {"read": census.records, "quarantined": census.unsound, "cleaned": capped.count}
     report = {
@@ -105,7 +106,7 @@ def ingest_holdout(source: Location, workspace: Workspace) -> DataFrame:
 
 
 def merge_holdout(source: Location, workspace: Workspace) -> Merge:
-    """Add the sound records of the batches that the training table lacks, uncapped, and quarantine the unsound."""
+    """Add the sound records that the training table lacks, uncapped, and quarantine the unsound."""
     records = read_policies(source, "batch_no")
     merge, _ = concurrently(
         workspace.spark,
@@ -115,6 +116,12 @@ def merge_holdout(source: Location, workspace: Workspace) -> Merge:
     return merge
 
 
+def merge_feedback(posts: DataFrame, workspace: Workspace, batch_no: int) -> Merge:
+    """Add the labelled records among feedback posts. Each replaces an earlier label of its prediction."""
+    labels = as_training_batch(labelled_records(posts), batch_no)
+    return workspace.training_table.upsert(labels, FEEDBACK, "prediction_id")
+
+
 def refresh_baselines(workspace: Workspace) -> None:
     """Profile the training table as it is now, so that merged batches no longer count as drift."""
     table = workspace.training_table
@@ -128,10 +135,16 @@ def start_running_baselines(features: DataFrame, workspace: Workspace) -> None:
     workspace.output("batch_summaries").write(batch_summaries(project(features, "*", batch_no="int(NULL)")))
 
 
-def update_running_baselines(batches: DataFrame, workspace: Workspace) -> DataFrame:
-    """Store and return the profile after each batch so far. Only batches that are new are summarised."""
+def update_running_baselines(batches: DataFrame, workspace: Workspace, late_rows: bool = False) -> DataFrame:
+    """Store and return the profile after each batch so far. A batch that comes again unchanged is passed over.
+
+    Summaries can't tell which records they hold. So other content under a known ``batch_no`` is an error, unless
+    ``late_rows`` says that it consists of records that the batch didn't have before.
+    """
     state = workspace.output("batch_summaries")
     known = state.read()
-    new = batch_summaries(batches.join(known.select("batch_no"), "batch_no", "left_anti"))
-    summaries = state.write(union_all([known, new]))
-    return workspace.output("running_baselines").write(cumulative_profiles(summaries).where("batch_no IS NOT NULL"))
+    new = materialize(batch_summaries(batches).join(known, ["batch_no", "content"], "left_anti"))
+    if not late_rows and (changed := new.join(known, "batch_no", "left_semi").first()):
+        raise ConflictingRecords(f"batch {changed.batch_no} is already in the baselines with other content")
+    profiles = cumulative_profiles(state.write(union_all([known, new])))
+    return workspace.output("running_baselines").write(profiles.where("batch_no IS NOT NULL").distinct())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ from ratewright.plans.training_table import Merge
 from ratewright.plans.workspace import Workspace
 from ratewright.registry.store import Registry, Version
 from ratewright.schema import PREDICTION, TARGET
-from ratewright.session import concurrently
+from ratewright.session import cached, concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import utc_now
@@ -72,29 +73,20 @@ def decay_of(
     )
 
 
-def monitor(holdout: Location, workspace: Workspace, settings: Settings) -> dict[str, Any]:
-    """Decide whether the new records call for retraining. If so, merge them and write the signal.
-
-    Drift is measured against the stored baselines, which only ``refresh_baselines`` moves. A retry therefore
-    reaches the same decision, and finds the batches already merged.
-    """
-    baseline = workspace.drift_baseline()
-    labelled, registry = encode_sound(read_policies(holdout)), workspace.registry
-    drift, decay = concurrently(
-        workspace.spark,
-        lambda: report_drift(ingest_holdout(holdout, workspace), baseline, workspace, settings.psi_threshold),
-        lambda: decay_of(registry.production(settings.model_name), labelled, registry, settings).first(),
-    )
-    reasons = [name for name, holds in (("drift", drift["drift_detected"]), ("degraded_rmse", decay.degraded)) if holds]
-    rows = workspace.training_table.rows
+def decide(
+    drift: Mapping[str, Any], decay: Mapping[str, Any], workspace: Workspace, merge: Callable[[], Merge]
+) -> dict[str, Any]:
+    """Whether a drift report and a row of ``decay_of`` call for retraining. If so, ``merge`` and write the signal."""
+    alarms = {"drift": drift["drift_detected"], "degraded_rmse": decay["degraded"]}
+    reasons, rows = [name for name, holds in alarms.items() if holds], workspace.training_table.rows
     decision = {
         "max_psi": drift["max_psi"],
         "drift_detected": drift["drift_detected"],
-        "holdout_rmse": decay.rmse,
-        "baseline_rmse": decay.baseline_rmse,
-        "rmse_degraded": decay.degraded,
+        "holdout_rmse": decay["rmse"],
+        "baseline_rmse": decay["baseline_rmse"],
+        "rmse_degraded": decay["degraded"],
         "retrain": bool(reasons),
-        **(merge_holdout(holdout, workspace) if reasons else Merge(rows, rows))._asdict(),
+        **(merge() if reasons else Merge(rows, rows))._asdict(),
     }
     if reasons:
         signal = {"raised_at": utc_now().isoformat(), "reasons": reasons, **decision, "scores": drift["scores"]}
@@ -102,6 +94,23 @@ def monitor(holdout: Location, workspace: Workspace, settings: Settings) -> dict
     return decision
 
 
+def monitor(holdout: Location, workspace: Workspace, settings: Settings) -> dict[str, Any]:
+    """Decide whether the new records call for retraining. If so, merge them and write the signal.
+
+    Drift is measured against the stored baselines, which only ``refresh_baselines`` moves. A retry therefore
+    reaches the same decision, and finds the batches already merged.
+    """
+    baseline, registry = workspace.drift_baseline(), workspace.registry
+    # The steps below all read these records, and find them cached.
+    with cached(read_policies(holdout, "batch_no")) as records:
+        drift, decay = concurrently(
+            workspace.spark,
+            lambda: report_drift(ingest_holdout(holdout, workspace), baseline, workspace, settings.psi_threshold),
+            decay_of(registry.production(settings.model_name), encode_sound(records), registry, settings).first,
+        )
+        return decide(drift, decay, workspace, lambda: merge_holdout(holdout, workspace))
+
+
 def retrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     """Fit and register a model on the training table as it is now, and test it beside the production model."""
     table, registry = workspace.training_table, workspace.registry

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ratewright.functions.hashing import draw_key
 from ratewright.functions.sql import literal
-from ratewright.operators.deliveries import block_lines, file_lines, incomplete_headers, records_of_lines
+from ratewright.operators.deliveries import Parsed, parse_blocks, parse_files, records_of_lines
 from ratewright.operators.frames import project, union_all
 from ratewright.operators.sampling import exact_split
 from ratewright.plans.training_table import HOLDOUT, INITIAL
@@ -22,45 +22,58 @@ log = logging.getLogger(__name__)
 
 SUMMARY = "summary.json"
 
+# A generous guess, which only decides how widely the split looks for its boundary.
+_BYTES_PER_LINE = 100
 _LINE_SCHEMA = f"{ID} bigint, file_id bigint, row_no int, {RECORD_SCHEMA}"
 
 
-def read_lines(source: Location) -> DataFrame:
-    """The parsed lines of the delivered files, whether those lie in a table or in a folder."""
-    return file_lines(read_deliveries(source)) if is_table(source) else block_lines(read_blocks(source))
+def parse_deliveries(source: Location) -> Parsed:
+    """The delivered files, whether those lie in a table or in a folder."""
+    return parse_files(read_deliveries(source)) if is_table(source) else parse_blocks(read_blocks(source))
 
 
-def _write_counting(frame: DataFrame, target: Location, **counts: str) -> dict[str, int]:
-    counted, observation = observed(frame, rows="count(*)", **counts)
-    counted.write.parquet(target.path)
+def _write_lines(lines: DataFrame, folder: Location) -> dict[str, int]:
+    """Write both tables in one pass, and return their sizes and the missing values of each column."""
+    counts = {name: f"count_if(destination = {literal(name)})" for name in (INITIAL, HOLDOUT)}
+    counted, observation = observed(lines, **counts, **{name: f"count_if({name} IS NULL)" for name in RECORD_COLUMNS})
+    with folder.temporary_child("_lines") as written:
+        counted.write.parquet(written.path, mode="append", partitionBy="destination")
+        for name in counts:
+            if observation.get[name]:
+                (written / f"destination={name}").rename_to(folder / name)
+            else:
+                lines.drop("destination").limit(0).write.parquet((folder / name).path)
     return observation.get
 
 
-def _write_split(source: Location, folder: Location, holdout_share: float, seed: int) -> None:
-    lines = read_lines(source)
+def _write_split(source: Location, folder: Location, holdout_share: float, seed: int, batch_no: int) -> None:
+    headers, lines = parse_deliveries(source)
     records = records_of_lines(lines.where("absent_columns = ''")).selectExpr(f"xxhash64(file_id, row_no) AS {ID}", "*")
-    # Counting and drawing need only the line numbers, so each line's values are parsed once, when it is written.
-    split = exact_split(records, draw_key(seed, "file_id", "row_no"), holdout_share, about=records.count())
-    missing = {column: f"count(*) - count({column})" for column in RECORD_COLUMNS}
-    initial, holdout, refused = concurrently(
+    # Drawing needs only the line numbers, so each line's values are parsed once, when it is written.
+    draw = draw_key(seed, "file_id", "row_no")
+    split = exact_split(records, draw, holdout_share, about=source.size() // _BYTES_PER_LINE)
+    dealt = project(records, "*", destination=f"IF({split.is_test}, {literal(HOLDOUT)}, {literal(INITIAL)})")
+    numbered = project(dealt, "*", batch_no=f"IF(destination = {literal(HOLDOUT)}, {literal(batch_no)}, NULL)")
+    incomplete, refused = observed(headers.where("absent_columns <> ''"), refused_files="count(*)")
+    counts, _ = concurrently(
         folder.spark,
-        lambda: _write_counting(split.train, folder / INITIAL, **missing),
-        lambda: _write_counting(project(split.test, "*", batch_no="1"), folder / HOLDOUT, **missing),
-        lambda: _write_counting(incomplete_headers(lines), folder / "refused_files"),
+        lambda: _write_lines(numbered, folder),
+        lambda: incomplete.write.parquet((folder / "refused_files").path),
     )
-    if refused["rows"]:
-        log.warning("%d files lack a required column and are listed in refused_files", refused["rows"])
-    if gaps := {column: count for column in RECORD_COLUMNS if (count := initial[column] + holdout[column])}:
+    if refused.get["refused_files"]:
+        log.warning("%(refused_files)d files lack a required column and are listed in refused_files", refused.get)
+    if gaps := {column: counts[column] for column in RECORD_COLUMNS if counts[column]}:
         log.warning("missing values per column: %s", gaps)
-    summary = {INITIAL: initial["rows"], HOLDOUT: holdout["rows"], "refused_files": refused["rows"], "missing": gaps}
-    (folder / SUMMARY).write_json(summary)
+    (folder / SUMMARY).write_json({INITIAL: counts[INITIAL], HOLDOUT: counts[HOLDOUT], **refused.get, "missing": gaps})
 
 
-def split_source(source: Location, output: Location, holdout_share: float = 0.2, seed: int = 42) -> DataFrame:
+def split_source(
+    source: Location, output: Location, holdout_share: float = 0.2, seed: int = 42, batch_no: int = 1
+) -> DataFrame:
     """Split the lines of the delivered files into the tables ``initial`` and ``holdout`` below ``output``.
 
     Both appear together or not at all. An existing split is left as it is, because models have been trained on it.
-    Returns the lines of the split, each with its ``destination``.
+    The holdout is batch ``batch_no``. Returns the lines of the split, each with its ``destination``.
     """
     if (output / SUMMARY).exists():
         log.info("%s already holds a split, which is kept", output.path)
@@ -68,6 +81,6 @@ def split_source(source: Location, output: Location, holdout_share: float = 0.2,
         raise FileExistsError(f"{output.path} exists but holds no split; name a new folder")
     else:
         with output.staged() as draft:
-            _write_split(source, draft, holdout_share, seed)
+            _write_split(source, draft, holdout_share, seed, batch_no)
     parts = {name: read_parquet(_LINE_SCHEMA, output / name) for name in (INITIAL, HOLDOUT)}
     return union_all(project(lines, "*", destination=literal(name)) for name, lines in parts.items())

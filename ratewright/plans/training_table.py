@@ -6,18 +6,23 @@ import uuid
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from ratewright.functions.hashing import content_hash, document_hash, row_hash
 from ratewright.functions.sql import is_in, literal
 from ratewright.operators.frames import aggregate, fetch_summary, project, union_all
+from ratewright.schema import ID
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import Snapshots, observed, publish, read_parquet, utc_now
 
 INITIAL, HOLDOUT, FEEDBACK = "initial", "holdout", "feedback"
 
 
+class ConflictingRecords(ValueError):
+    """A batch came again with other values for one of its records."""
+
+
 class Merge(NamedTuple):
     """The table's size without and with some batches. A retry of a merge reports the same numbers."""
 
@@ -66,24 +71,59 @@ class TrainingTable:
         return {"name": name, "origin": origin, **written.get, "schema": records.schema.jsonValue()}
 
     @staticmethod
-    def _commit(manifest: Location, parts: list[dict[str, Any]]) -> None:
-        rows = [part["rows"] for part in parts]
-        sizes = {"rows_before": sum(rows[:-1]), "rows_after": sum(rows)}
+    def _commit(manifest: Location, parts: list[dict[str, Any]], rows_before: int) -> int:
+        sizes = {"rows_before": rows_before, "rows_after": sum(part["rows"] for part in parts)}
         manifest.publish_json({"written_at": utc_now().isoformat(), **sizes, "parts": parts})
+        return sizes["rows_after"]
 
     def replace(self, records: DataFrame) -> None:
         """Start the table anew from the initial ``records``."""
         part = self._write_part(project(records, "*", batch_no="int(NULL)"), INITIAL)
-        self._commit(self._manifests.upcoming(".json"), [{**part, "batches": []}])
+        self._commit(self._manifests.upcoming(".json"), [{**part, "batches": []}], 0)
 
     def merge(self, records: DataFrame, origin: str = HOLDOUT) -> Merge:
-        """Add those of ``records`` whose ``batch_no`` the table doesn't have from this ``origin`` yet."""
+        """Add those of ``records`` that the table doesn't have from this ``origin`` yet.
+
+        A batch is known by its ``batch_no`` and a hash of its content, so a retry reads nothing of the table. Other
+        content under a known number is compared record by record: unseen ids are added, and an id that is there with
+        other values is an error.
+        """
+        manifest, current = self._manifests.upcoming(".json"), self.manifest()
+        own, rows = [part for part in current["parts"] if part["origin"] == origin], current["rows_after"]
+        offered = _batches_of(records)
+        merged = {tuple(batch) for part in own for batch in part["batches"]}
+        if new := {number: content for number, content, _ in offered if (number, content) not in merged}:
+            unseen = records.where(is_in("batch_no", new))
+            if related := [part for part in own if any(number in new for number, _ in part["batches"])]:
+                unseen = _lacking(unseen, union_all(map(self._read_part, related)))
+            part = {**self._write_part(unseen, origin), "batches": list(new.items())}
+            rows = self._commit(manifest, [*current["parts"], part], rows)
+        return Merge(rows - sum(batch.rows for batch in offered), rows)
+
+    def upsert(self, records: DataFrame, origin: str, key: str) -> Merge:
+        """Add ``records`` in place of this ``origin``'s records with the same ``key``, by writing the origin anew."""
         manifest, current = self._manifests.upcoming(".json"), self.manifest()
-        merged = dict(batch for part in current["parts"] if part["origin"] == origin for batch in part["batches"])
-        offered = dict(fetch_summary(aggregate(records, "batch_no", rows="count(*)")))
-        new = {batch_no: rows for batch_no, rows in offered.items() if batch_no not in merged}
-        if new:
-            part = self._write_part(records.where(is_in("batch_no", new)), origin)
-            self._commit(manifest, [*current["parts"], {**part, "batches": sorted(new.items())}])
-        rows_before = current["rows_after"] - sum(merged.get(batch_no, 0) for batch_no in offered)
-        return Merge(rows_before, current["rows_after"] + sum(new.values()))
+        own = [self._read_part(part).drop("origin") for part in current["parts"] if part["origin"] == origin]
+        part = self._write_part(union_all([records, *(old.join(records, key, "left_anti") for old in own)]), origin)
+        part["batches"] = [batch[:2] for batch in _batches_of(self._read_part(part).drop("origin"))]
+        others = [other for other in current["parts"] if other["origin"] != origin]
+        return Merge(current["rows_after"], self._commit(manifest, [*others, part], current["rows_after"]))
+
+
+def _batches_of(records: DataFrame) -> list[Row]:
+    """Each ``batch_no`` with a hash of its ``content`` and its number of ``rows``."""
+    hashed = project(records, "batch_no", row=row_hash(sorted(records.columns)))
+    batches = fetch_summary(aggregate(hashed, "batch_no", content=content_hash("row"), rows="count(*)"))
+    if any(batch.batch_no is None for batch in batches):
+        raise ValueError("a record without a batch_no can't be merged")
+    return sorted(batches)
+
+
+def _lacking(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``records`` whose id their batch doesn't have among the ``stored`` ones."""
+    keys, values = ["batch_no", ID], row_hash([name for name in records.columns if name in stored.columns])
+    known = aggregate(stored, *keys, _known=f"collect_set({values})")
+    compared = records.join(known, keys, "left")
+    if clash := compared.where(f"NOT array_contains(_known, {values})").first():
+        raise ConflictingRecords(f"record {clash[ID]} of batch {clash.batch_no} is already merged with other values")
+    return compared.where("_known IS NULL").select(*records.columns)

@@ -73,3 +73,11 @@ baselines AS (
 SELECT *, coalesce(baseline_rmse > 0 AND (rmse - baseline_rmse) / baseline_rmse * 100 > 10, false) AS degraded
 FROM measured LEFT JOIN baselines USING (model_version)
 """
+
+# The posts from which the retraining loop takes its labels, in order.
+SERVED_LABELS = f"""
+WITH {CALLS}, {VALID_POSTS}, {checked_bodies("valid_posts", "post_id", "input_features")}
+SELECT prediction_id, date_trunc('week', received_at)::DATE AS week, accepted.*, actual_charge AS charges
+FROM valid_posts JOIN accepted USING (post_id) JOIN calls USING (prediction_id)
+WHERE http_status = 200 AND received_at >= served_at ORDER BY received_at, post_id
+"""

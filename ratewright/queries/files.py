@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ratewright.functions.records import IS_COMPLETE
 from ratewright.operators.deliveries import batch_fingerprints, file_changes, records_of_lines, verdicts_of_lines
 from ratewright.operators.frames import project
-from ratewright.plans.sourcing import read_lines, split_source
+from ratewright.plans.sourcing import parse_deliveries, split_source
 from ratewright.plans.workspace import Workspace
 from ratewright.session import scratch_folder
 from ratewright.sources.csv_files import deliveries_location, read_deliveries
 from ratewright.sources.tables import holdout_policies
-from ratewright.streaming.files import FileIngestion
+from ratewright.streaming.files import file_ingestion
 
 
 def read_policy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of the delivered files as a typed record, with columns matched by header name."""
-    records = records_of_lines(read_lines(deliveries_location(spark, data_dir)))
+    records = records_of_lines(parse_deliveries(deliveries_location(spark, data_dir)).lines)
     return Workspace.scratch(spark).output("records").write(records)
 
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each delivered file. Absent columns, missing values and unknown categories refuse it."""
-    verdicts = verdicts_of_lines(read_lines(deliveries_location(spark, data_dir)))
+    verdicts = verdicts_of_lines(parse_deliveries(deliveries_location(spark, data_dir)).lines)
     return Workspace.scratch(spark).output("file_validation").write(verdicts)
 
 
@@ -35,8 +35,7 @@ def split_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest files as they land. The result holds the encoded records of each path's newest passing delivery."""
-    files = read_deliveries(deliveries_location(spark, data_dir), streaming=True)
-    return FileIngestion(files, scratch_folder(spark, "stream")).catch_up()
+    return file_ingestion(deliveries_location(spark, data_dir), scratch_folder(spark, "stream")).catch_up()
 
 
 def file_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries on delivered files return, in DuckDB's dialect."""
 
-from ratewright.queries.inputs_sql import ENCODED, RULES, numeral
+from ratewright.queries.inputs_sql import ENCODED, RULES, SOUND, numeral
 
 _COLUMNS = "age, sex, bmi, children, smoker, region, charges"
 
@@ -59,6 +59,16 @@ current_files AS (
 SELECT file_id, row_no, {ENCODED}, charges FROM records JOIN current_files USING (file_id)
 """
 
+# The lines that monitoring takes from the files.
+NEW_LINES_BY_MONTH = f"""
+WITH {_FILES},
+taken AS (
+    SELECT file_id, date_trunc('month', delivered_at)::DATE AS month_start
+    FROM source_files JOIN verdicts USING (file_id) WHERE absent_columns = ''
+    QUALIFY row_number() OVER (PARTITION BY file_path, csv_text ORDER BY delivered_at, file_id) = 1)
+SELECT month_start, {SOUND} AS is_sound, {ENCODED}, charges FROM records JOIN taken USING (file_id)
+"""
+
 FILE_FINGERPRINTS = """
 SELECT file_id, md5(csv_text) AS md5, strlen(csv_text) AS size_bytes,
        CASE WHEN row_number() OVER w = 1 THEN 'new'

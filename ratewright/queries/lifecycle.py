@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.plans.deliveries import monitor_deliveries
 from ratewright.plans.ingestion import ingest_initial, merge_holdout
 from ratewright.plans.lifecycle import run_lifecycle
 from ratewright.plans.monitoring import monitor, retrain
@@ -20,6 +23,10 @@ _DECISION = (
     "max_psi double, drift_detected boolean, holdout_rmse double, baseline_rmse double, rmse_degraded boolean, "
     "retrain boolean, rows_before bigint, rows_after bigint"
 )
+_MONTH = (
+    "month_start date, records bigint, sound_records bigint, max_psi double, rmse double, retrain boolean, "
+    "rows_before bigint, rows_after bigint"
+)
 _TRAINED = f"model_name string, version_no bigint, model_family string, run_id string, {_ERRORS}, r2 double"
 _RETRAINED = f"{_ERRORS}, production_rmse double, improved boolean"
 _LIFECYCLE = f"version_no bigint, phase string, model_family string, stage string, {_ERRORS}, r2 double, {_DECISION}"
@@ -43,6 +50,20 @@ def monitor_retrain_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, [monitor(holdout, _ingested(spark, data_dir), DEFAULTS)], _DECISION)
 
 
+def monitor_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's delivered CSV files as a batch: its drift, the production model's error on it, and the decision.
+
+    A month that calls for retraining is merged, and so is part of what the later ones are compared with.
+    """
+    source, workspace = deliveries_location(spark, data_dir), with_training_table(spark, data_dir)
+    decisions = monitor_deliveries(source, workspace, DEFAULTS) if workspace.training_table.rows else []
+    months = (
+        {**decision, "month_start": date(*divmod(decision["batch_no"], 100), 1), "rmse": decision["holdout_rmse"]}
+        for decision in decisions
+    )
+    return small_frame(spark, months, _MONTH)
+
+
 @empty_without_training_data(_RETRAINED)
 def retrain_after_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on the initial and the holdout data together, and test the new model beside the production model."""
@@ -60,6 +81,5 @@ def run_full_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_retraining_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request stream while retraining on feedback whenever that is called for. One row per cycle."""
-    requests, posts = (read_stream(spark, data_dir, table) for table in ("predict_requests", "feedback_posts"))
-    served = table_location(spark, data_dir, "serving_log")
-    return RetrainingLoop(requests, posts, served, _ingested(spark, data_dir), DEFAULTS).catch_up()
+    streams = (read_stream(spark, data_dir, table) for table in ("predict_requests", "feedback_posts", "serving_log"))
+    return RetrainingLoop(*streams, _ingested(spark, data_dir), DEFAULTS).catch_up()

@@ -11,7 +11,7 @@ from ratewright.schema import IMPACTS, PREDICTION
 from ratewright.session import scratch_folder
 from ratewright.settings import DEFAULTS
 from ratewright.sources.tables import read_stream, read_table
-from ratewright.streaming.predictions import DeadLetters, Predictions, VersionedPredictions
+from ratewright.streaming.predictions import DeadLetters, Predictions, ServingLog, VersionedPredictions
 from ratewright.streaming.service_metrics import Counters, Histograms, ScrapeWindows
 
 
@@ -28,6 +28,12 @@ def stream_predict_model_reload(spark: SparkSession, data_dir: str) -> DataFrame
     return VersionedPredictions(requests, folder, registry_of(spark, data_dir), DEFAULTS.model_name).catch_up()
 
 
+def stream_serving_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's own log of the request stream: every call with its status, inputs, answer and explanation."""
+    requests, folder = read_stream(spark, data_dir, "predict_requests"), scratch_folder(spark, "stream")
+    return ServingLog(requests, folder, registry_of(spark, data_dir), DEFAULTS.model_name).catch_up()
+
+
 def stream_request_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected field in the request stream, with the reason."""
     job = DeadLetters(read_stream(spark, data_dir, "predict_requests"), scratch_folder(spark, "stream"))
@@ -60,6 +66,11 @@ def rank_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.ranked_impacts(read_table(spark, data_dir, "serving_log"))
 
 
+def impact_chart_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served explanation's impacts as signed dollar texts, and the ends of its chart's axis in thousands."""
+    return serving.chart_texts(read_table(spark, data_dir, "serving_log"))
+
+
 def served_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model version's ranking of the features, from the explanations that were served."""
     return serving.importance_by_version(read_table(spark, data_dir, "serving_log"))

@@ -31,6 +31,19 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ratewright").config(map=settings).getOrCreate()
 
 
+@contextmanager
+def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, give the session those of the ``settings`` that it has no own value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
     context = spark.sparkContext

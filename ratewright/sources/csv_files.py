@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ratewright.functions.sql import is_in
 from ratewright.schema import TABLE_SCHEMAS
 from ratewright.sources.location import Location
-from ratewright.sources.tables import STREAM_OPTIONS, stream_files, table_location
+from ratewright.sources.tables import table_location
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _SEARCH = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
-# A file's id is a hash of its path, so it is the same on every run.
-_IDENTITY = ("xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS file_path")
+# A file keeps its id from run to run, and a revision under the same path gets another.
+_IDENTITY = (
+    "xxhash64(_metadata.file_path, _metadata.file_modification_time, _metadata.file_size) AS file_id",
+    "_metadata.file_path AS file_path",
+)
 
 
 def deliveries_location(spark: SparkSession, data_dir: str) -> Location:
@@ -25,13 +33,8 @@ def is_table(source: Location) -> bool:
     return source.name.endswith(".parquet")
 
 
-def read_deliveries(source: Location, streaming: bool = False) -> DataFrame:
-    """The files in the layout of the ``source_files`` table. Each is one value, so it must be under 2 GB."""
-    spark, schema = source.require().spark, TABLE_SCHEMAS["source_files"]
-    if is_table(source):
-        return stream_files(source, schema) if streaming else spark.read.schema(schema).parquet(source.path)
-    reader = spark.readStream.options(**STREAM_OPTIONS) if streaming else spark.read
-    return reader.load(source.path, "binaryFile", _BINARY_FILE_SCHEMA, **_SEARCH).selectExpr(
+def _whole_files(spark: SparkSession, *paths: str) -> DataFrame:
+    return spark.read.load(list(paths), "binaryFile", _BINARY_FILE_SCHEMA, **_SEARCH).selectExpr(
         *_IDENTITY,
         "bigint(NULL) AS broker_id",
         "convert_timezone(current_timezone(), 'UTC', modificationTime) AS delivered_at",
@@ -39,6 +42,19 @@ def read_deliveries(source: Location, streaming: bool = False) -> DataFrame:
     )
 
 
+def read_deliveries(source: Location) -> DataFrame:
+    """The files in the layout of the ``source_files`` table. A text is one value, so it must be under 2 GB."""
+    if is_table(source.require()):
+        return source.spark.read.schema(TABLE_SCHEMAS["source_files"]).parquet(source.path)
+    return _whole_files(source.spark, source.path)
+
+
+def read_listed(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
+    """Like ``read_deliveries``, for the ``file_path`` of some ids. A file that was revised since is left out."""
+    exact = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths.values())
+    return _whole_files(spark, *exact).where(is_in("file_id", paths))
+
+
 def read_blocks(folder: Location) -> DataFrame:
     """The lines of files of any size, each as ``value``, with the offset of the ``block`` that one task read."""
     text = folder.require().spark.read.text(folder.path, lineSep="\n", **_SEARCH)

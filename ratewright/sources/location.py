@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -77,6 +77,20 @@ class Location:
         with self.staged() as draft:
             draft.write_json(document)
 
+    def json_once(self, make: Callable[[], Any]) -> Any:
+        """The JSON document that is stored here. If there is none yet, it is made and published first."""
+        if not self.exists():
+            self.publish_json(make())
+        return self.read_json()
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def rename_to(self, target: Location) -> None:
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise FileExistsError(f"{target.path} was written by another job")
+
     @contextmanager
     def temporary_child(self, label: str) -> Iterator[Location]:
         """Yield a new folder inside this one, and remove it when the block ends."""
@@ -97,5 +111,4 @@ class Location:
         with self.parent.temporary_child("_staging") as staging:
             draft = staging / self.name
             yield draft
-            if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
-                raise FileExistsError(f"{self.path} was written by another job")
+            draft.rename_to(self)

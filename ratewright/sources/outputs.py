@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratewright.sources.location import Location
-from ratewright.sources.tables import arrow_table, parsed_schema, small_frame
+from ratewright.sources.tables import STREAM_OPTIONS, arrow_table, parsed_schema, small_frame
 
 
 def utc_now() -> datetime:
@@ -115,7 +115,12 @@ class AppendTable:
 
     def read(self, since: int | None = None) -> DataFrame:
         """The whole table, or only the parts from number ``since`` on."""
-        return self._read([part for part in self.folder.children() if since is None or int(part.name) >= since])
+        return self._read([part for part in self.folder.children() if since is None or part.name >= entry_name(since)])
+
+    def read_stream(self) -> DataFrame:
+        """The numbered parts as a stream, each once it is complete."""
+        reader = self.folder.spark.readStream.schema(self.schema).options(**STREAM_OPTIONS)
+        return reader.parquet((self.folder / "[0-9]*").path)
 
     def last_part(self) -> DataFrame:
         return self._read(self.folder.children()[-1:])

@@ -1 +1 @@
-"""Structured Streaming jobs. Late and repeated input, batch sizes and restarts never change a result."""
+"""Structured Streaming jobs. However late or often a row arrives, and across restarts, it counts exactly once."""

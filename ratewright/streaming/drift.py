@@ -14,16 +14,16 @@ from ratewright.operators.drift import Baseline, Histogram, count_bins, is_drift
 from ratewright.operators.frames import aggregate, project
 from ratewright.operators.quantiles import Span
 from ratewright.operators.requests import encode_valid_bodies
-from ratewright.session import spread
+from ratewright.schema import FEATURES
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable
-from ratewright.streaming.job import DeduplicatingJob
-from ratewright.streaming.predictions import BODY, REQUEST_KEY
-from ratewright.streaming.service_metrics import CALL_KEY
+from ratewright.streaming.job import StatefulJob
+from ratewright.streaming.predictions import BODY, distinct_requests
+from ratewright.streaming.service_metrics import first_arrivals
 from ratewright.streaming.state import Rollup, sums
 
 
-class _DriftJob(DeduplicatingJob):
+class _DriftJob(StatefulJob):
     """Keeps each day's bin counts, and publishes scores from them after every micro-batch.
 
     Counts only add up on the same edges, so the baseline is asked for once, at the first start.
@@ -31,13 +31,10 @@ class _DriftJob(DeduplicatingJob):
 
     scores_schema: str
 
-    def __init__(
-        self, source: DataFrame, folder: Location, key: tuple[str, str], baseline: Callable[[], Baseline]
-    ) -> None:
-        super().__init__(source, folder, *key)
+    def __init__(self, source: DataFrame, folder: Location, event_time: str, baseline: Callable[[], Baseline]) -> None:
+        super().__init__(project(source, *FEATURES, day=f"date({event_time})"), folder)
         stored = self.fixed_at_first_start("baseline", baseline)
         self._baseline = {feature: Histogram(Span(*span), counts) for feature, (span, counts) in stored.items()}
-        self._day = f"date({key[1]})"
         schema = "day date, column_no int, feature string, records bigint, counts array<bigint>"
         self._counts = Rollup(folder / "counts", schema, {**sums("records"), "counts": summed_counts("counts")})
         self._scores = AppendTable(folder / "scores", self.scores_schema)
@@ -46,8 +43,8 @@ class _DriftJob(DeduplicatingJob):
     def report(self, scores: DataFrame) -> DataFrame:
         """The table to publish, from the ``psi`` and ``records`` of every ``day`` and ``feature``."""
 
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        self._counts.add(count_bins(project(rows, "*", day=self._day), spans_of(self._baseline), "day"), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._counts.add(count_bins(batch, spans_of(self._baseline), "day"), batch_id)
         self._scores.append(self.report(with_psi(self._counts.after(batch_id), self._baseline)), batch_id)
 
     def result(self) -> DataFrame:
@@ -62,12 +59,10 @@ class DailyDrift(_DriftJob):
     def __init__(
         self, requests: DataFrame, folder: Location, baseline: Callable[[], Baseline], threshold: float
     ) -> None:
-        super().__init__(project(requests, *REQUEST_KEY, BODY), folder, REQUEST_KEY, baseline)
+        encoded = encode_valid_bodies(distinct_requests(requests), BODY, "received_at")
+        super().__init__(encoded, folder, "received_at", baseline)
         self.threshold = threshold
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return encode_valid_bodies(spread(batch), BODY, *REQUEST_KEY)
-
     def report(self, scores: DataFrame) -> DataFrame:
         return project(
             scores, "feature", "psi", received_on="day", requests="records", drifted=is_drifted(self.threshold)
@@ -80,8 +75,8 @@ class DriftGauge(_DriftJob):
     scores_schema = "feature string, served_on date, calls bigint, drift_score double"
 
     def __init__(self, calls: DataFrame, folder: Location, baseline: Callable[[], Baseline]) -> None:
-        inputs = calls.where(f"{IS_ANSWERED} AND inputs IS NOT NULL").selectExpr(*CALL_KEY, "inputs.*")
-        super().__init__(project(inputs, *CALL_KEY, **FEATURE_EXPRESSIONS), folder, CALL_KEY, baseline)
+        inputs = calls.where(f"{IS_ANSWERED} AND inputs IS NOT NULL").select("prediction_id", "served_at", "inputs.*")
+        super().__init__(first_arrivals(inputs, "served_at", **FEATURE_EXPRESSIONS), folder, "served_at", baseline)
 
     def report(self, scores: DataFrame) -> DataFrame:
         return aggregate(

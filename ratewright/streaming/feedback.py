@@ -8,7 +8,6 @@ from ratewright.functions.metrics import is_degraded
 from ratewright.functions.sql import literal
 from ratewright.functions.traffic import HAS_PREDICTION, IS_VALID_POST
 from ratewright.operators.frames import aggregate, project, union_all
-from ratewright.operators.joins import salted_join
 from ratewright.registry.store import Registry
 from ratewright.registry.versions import with_recorded_rmse
 from ratewright.schema import PREDICTION, TABLE_SCHEMAS
@@ -16,13 +15,15 @@ from ratewright.session import cached, concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable
-from ratewright.streaming.job import StreamJob
-from ratewright.streaming.service_metrics import CALL_KEY
-from ratewright.streaming.state import DailyLog, Rollup, sums
+from ratewright.streaming.job import StatefulJob, StreamJob
+from ratewright.streaming.service_metrics import first_arrivals
+from ratewright.streaming.state import Rollup, sums
 
 # A true charge belongs to a call if it is posted at most this many days after it.
 PAIRING_DAYS = 7
 
+# The posts of one id are dealt over this many keys of a join's state, and each call is stored under all of them.
+_POST_SHARES = 4
 # Tables with a row per prediction are rewritten as a whole only once in this many micro-batches.
 _FOLD_EVERY = 50
 
@@ -86,45 +87,31 @@ class CurrentCharges(StreamJob):
         return self._charges.read().selectExpr("prediction_id", *fields, "posts")
 
 
-def _pairs(posts: DataFrame, calls: DataFrame) -> DataFrame:
-    joined = salted_join(posts, calls, ["prediction_id"], "post_id")
-    timely = joined.where(f"served_at BETWEEN received_at - INTERVAL {PAIRING_DAYS} DAYS AND received_at")
-    return project(timely, "*", error="abs(actual_charge - served_charge)")
+def with_calls(posts: DataFrame, calls: DataFrame) -> DataFrame:
+    """Join a stream of posts with one of calls on ``prediction_id``. Whichever comes first waits for the other.
 
+    A caller's placeholder id can become hot at any time, when the state's keys are long fixed. So all ids are salted.
+    """
+    dealt = project(posts, "*", share=f"int(pmod(xxhash64(post_id), {_POST_SHARES}))")
+    distinct = first_arrivals(calls, *calls.drop("prediction_id").columns)
+    copied = project(distinct, "*", share=f"explode(sequence(0, {_POST_SHARES - 1}))")
+    return dealt.join(copied, ["prediction_id", "share"]).drop("share")
 
-class FeedbackPairs(StreamJob):
-    """Pairs each valid post with the answered call that it is about, whichever of the two arrives first.
 
-    Both sides are logged by day. New posts meet the calls of the week before them, and new calls the earlier posts
-    of the week after them, so no pair is lost however late a row is, and no other day is read.
-    """
+class FeedbackPairs(StatefulJob):
+    """Pairs each valid post with the answered call of the week before that it is about, however late either is."""
 
     def __init__(self, posts: DataFrame, calls: DataFrame, folder: Location) -> None:
         valid = project(posts.where(IS_VALID_POST), "post_id", "received_at", "prediction_id", "actual_charge")
-        answered = project(calls.where(HAS_PREDICTION), *CALL_KEY, "model_version", served_charge=PREDICTION)
-        super().__init__(union_all([valid, answered]), folder)
-        self._post_columns, self._call_columns = valid.columns, answered.columns
-        self._posts = DailyLog(folder / "posts", "post_id", "received_at")
-        self._calls = DailyLog(folder / "calls", *CALL_KEY)
+        answered = calls.where(HAS_PREDICTION)
+        served = project(answered, "prediction_id", "served_at", "model_version", served_charge=PREDICTION)
+        is_timely = f"served_at BETWEEN received_at - INTERVAL {PAIRING_DAYS} DAYS AND received_at"
+        pairs = with_calls(valid, served).where(is_timely)
+        super().__init__(project(pairs, "*", error="abs(actual_charge - served_charge)"), folder)
         self._pairs = AppendTable(folder / "pairs", _PAIR_SCHEMA)
 
-    def _new_pairs(self, posts: DataFrame, calls: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return _pairs(posts, calls)
-        earlier_calls = self._calls.earlier(calls, self._posts.days(posts, before=PAIRING_DAYS), batch_id)
-        earlier_posts = self._posts.earlier(posts, self._calls.days(calls, after=PAIRING_DAYS), batch_id)
-        return union_all([_pairs(posts, union_all([calls, earlier_calls])), _pairs(earlier_posts, calls)]).distinct()
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            posts = project(batch.where("post_id IS NOT NULL"), *self._post_columns)
-            calls = self._calls.unseen(project(batch.where("post_id IS NULL"), *self._call_columns), batch_id)
-            concurrently(
-                self.spark,
-                lambda: self._posts.record(posts, batch_id),
-                lambda: self._calls.record(calls, batch_id),
-                lambda: self._pairs.append(self._new_pairs(posts, calls, batch_id), batch_id),
-            )
+        self._pairs.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Row
 
 from ratewright.functions.sql import literal
-from ratewright.operators.deliveries import PASSED, file_lines, verdicts_of_lines
+from ratewright.operators.deliveries import PASSED, parse_files, verdicts_of_lines
 from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import project
-from ratewright.schema import FEATURE_SCHEMA
+from ratewright.schema import FEATURE_SCHEMA, TABLE_SCHEMAS
 from ratewright.session import cached, concurrently
+from ratewright.sources.csv_files import is_table, read_deliveries, read_listed
 from ratewright.sources.location import Location
-from ratewright.sources.outputs import AppendTable
+from ratewright.sources.outputs import AppendTable, entry_name
+from ratewright.sources.tables import stream_files
 from ratewright.streaming.job import StreamJob
 from ratewright.streaming.state import Rollup
 
+_FILES_PER_BATCH = 10_000
+
 _VERDICT_SCHEMA = "file_id bigint, verdict string, absent_columns string, missing_values bigint, bad_categories bigint"
 _QUARANTINE_SCHEMA = f"{_VERDICT_SCHEMA}, file_path string, delivered_at timestamp_ntz, csv_text string"
 _RECORD_SCHEMA = f"file_id bigint, row_no int, {FEATURE_SCHEMA}, charges double"
@@ -29,14 +35,14 @@ class FileIngestion(StreamJob):
     """
 
     def __init__(self, files: DataFrame, folder: Location) -> None:
-        super().__init__(project(files, "file_id", "file_path", "delivered_at", "csv_text"), folder)
+        super().__init__(files, folder)
         self.verdicts = AppendTable(folder / "verdicts", _VERDICT_SCHEMA)
         self.quarantine = AppendTable(folder / "quarantine", _QUARANTINE_SCHEMA)
         self._records = AppendTable(folder / "records", _RECORD_SCHEMA)
         self._current = Rollup(folder / "current_files", _CURRENT_SCHEMA, {"file": "max(file)"}, fold_every=20)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(file_lines(batch)) as lines:
+        with cached(parse_files(batch).lines) as lines:
             verdicts, _ = concurrently(
                 self.spark,
                 lambda: self.verdicts.append(verdicts_of_lines(lines), batch_id),
@@ -44,12 +50,43 @@ class FileIngestion(StreamJob):
             )
         passed = batch.join(verdicts.where(f"verdict = {literal(PASSED)}"), "file_id")
         refused = batch.join(verdicts.where(f"verdict <> {literal(PASSED)}"), "file_id")
-        concurrently(
-            self.spark,
-            lambda: self._current.add(project(passed, "file_path", file="struct(delivered_at, file_id)"), batch_id),
-            lambda: self.quarantine.append(refused, batch_id),
-        )
+        self.quarantine.append(refused, batch_id)
+        self._current.add(project(passed, "file_path", file="struct(delivered_at, file_id)"), batch_id)
 
     def result(self) -> DataFrame:
         current = project(self._current.read(), file_id="file.file_id")
         return self._records.read().join(current, "file_id", "left_semi")
+
+
+class FolderIngestion(FileIngestion):
+    """Ingests a folder of CSV files, in which a file may be revised under its old name.
+
+    Spark's file source would remember the path and miss the revision. So each trigger lists the folder, and reads the
+    files whose path, time and size have no verdict yet.
+    """
+
+    def __init__(self, landing: Location, folder: Location) -> None:
+        ticks = folder.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        super().__init__(ticks, folder)
+        self._landing = landing.require()
+
+    def _unseen(self) -> list[Row]:
+        listed = read_deliveries(self._landing).select("file_id", "file_path")
+        return listed.join(self.verdicts.read(), "file_id", "left_anti").limit(_FILES_PER_BATCH).collect()
+
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A batch's files are recorded first, and it is done when its last table is written.
+        for number in count(len(self._current.folder.children())):
+            listing = self.folder / "listings" / f"{entry_name(number)}.json"
+            if not listing.exists():
+                if not (unseen := self._unseen()):
+                    return
+                listing.publish_json(unseen)
+            self.process(read_listed(self.spark, dict(listing.read_json())), number)
+
+
+def file_ingestion(source: Location, folder: Location) -> FileIngestion:
+    """The job for delivered files, whether those lie in a table or in a folder."""
+    if is_table(source):
+        return FileIngestion(stream_files(source, TABLE_SCHEMAS["source_files"]), folder)
+    return FolderIngestion(source, folder)

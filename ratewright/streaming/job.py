@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import Any
@@ -9,9 +10,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ratewright.session import concurrently
+from ratewright.session import cached, unless_configured
 from ratewright.sources.location import Location
-from ratewright.streaming.state import DailyLog
+
+# Rows may be late by any time, so state has no watermark. RocksDB keeps it on disk and looks up only a batch's keys.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -32,10 +41,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has published so far."""
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new input at every ``interval``. Without one, stop after the input that is there now."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.source.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = self.source.writeStream.foreachBatch(self._on_batch).trigger(**trigger)
         return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self) -> DataFrame:
@@ -45,34 +57,19 @@ class StreamJob(ABC):
 
     def fixed_at_first_start(self, name: str, make: Callable[[], Any]) -> Any:
         """A JSON document that the stored state depends on. It is made once and read back after every restart."""
-        document = self.folder / f"{name}.json"
-        if not document.exists():
-            document.publish_json(make())
-        return document.read_json()
-
+        return (self.folder / f"{name}.json").json_once(make)
 
-class DeduplicatingJob(StreamJob):
-    """A job over rows that can be delivered again at any later time, and must count once.
-
-    A watermark would drop late rows, and a state store without one would grow for ever. Copies share their event
-    time, so the keys are kept in a table by day, and a batch is compared only with the days that it touches.
-    """
 
-    def __init__(self, source: DataFrame, folder: Location, key: str, event_time: str) -> None:
-        super().__init__(source, folder)
-        self._seen = DailyLog(folder / "seen", key, event_time)
+class StatefulJob(StreamJob):
+    """A job whose source drops copies or joins streams, with Spark's state store."""
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        """Work on single rows that is done before copies are removed. It must keep the key and the event time."""
-        return batch
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # The state moves on only if every partition is read to its end, and must do so once, whatever the job reads.
+        with cached(batch):
+            batch.write.format("noop").mode("append").save()
+            self.process(batch, batch_id)
 
-    @abstractmethod
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        """Like ``process``, for the prepared rows that arrived for the first time."""
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        concurrently(
-            self.spark,
-            lambda: self._seen.record_keys(batch, batch_id),
-            lambda: self.process_new(self._seen.unseen(self.prepare(batch), batch_id, source=batch), batch_id),
-        )
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts, so the session gets its own back at once.
+        with _STARTING, unless_configured(self.spark, _STATE_DEFAULTS):
+            return super().start(interval)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import first_match, literal
+from ratewright.functions.sql import literal
+from ratewright.functions.traffic import IS_ANSWERED
 from ratewright.models.training import NoTrainingData
 from ratewright.operators.drift import drift_scores
-from ratewright.operators.feedback import as_training_batch, labelled_records, latest_per_prediction, matched_posts
+from ratewright.operators.feedback import as_training_batch, labelled_records, latest_per_prediction
 from ratewright.operators.frames import fetch_summary, project, union_all
 from ratewright.operators.requests import encode_bodies
 from ratewright.plans.lifecycle import adopt
@@ -18,21 +18,16 @@ from ratewright.plans.monitoring import decay_of, retrain
 from ratewright.plans.training_table import FEEDBACK
 from ratewright.plans.workspace import Workspace
 from ratewright.registry.store import Version
-from ratewright.schema import FEATURE_SCHEMA, FEATURES, TABLE_SCHEMAS, TARGET
-from ratewright.session import cached, concurrently, spread
+from ratewright.schema import FEATURE_SCHEMA, FEATURES, TARGET
+from ratewright.session import concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
-from ratewright.sources.outputs import AppendTable, Snapshots, read_parquet
+from ratewright.sources.outputs import AppendTable, entry_name, utc_now
 from ratewright.sources.tables import small_frame
 from ratewright.streaming import predictions
-from ratewright.streaming.job import StreamJob
-from ratewright.streaming.predictions import BODY, REQUEST_KEY
-from ratewright.streaming.state import DailyLog
-
-# A backlog is worked off in cycles that each cover at most this much request time.
-LONGEST_CYCLE = timedelta(days=7)
-# Fewer requests or true charges than this raise no alarm.
-LEAST_EVIDENCE = 100
+from ratewright.streaming.feedback import with_calls
+from ratewright.streaming.job import StatefulJob
+from ratewright.streaming.predictions import BODY, REQUEST_KEY, distinct_requests
 
 _LABEL_SCHEMA = f"prediction_id string, received_at timestamp_ntz, post_id bigint, {FEATURE_SCHEMA}, {TARGET} double"
 _REPORT_SCHEMA = (
@@ -40,17 +35,19 @@ _REPORT_SCHEMA = (
     "labelled bigint, rmse double, baseline_rmse double, rmse_degraded boolean, new_version bigint, "
     "new_rmse double, production_rmse double, promoted boolean"
 )
+# Periods are counted from a Monday.
+_FIRST_PERIOD = "DATE '1970-01-05'"
 
 
 @dataclass
 class Cycle:
     """The record of one turn of the loop. Its evidence is all that came in from cycle ``evidence_from`` on."""
 
-    cycle_no: int = 0
+    cycle_no: int
+    first_day: str
     evidence_from: int = 1
-    batch_id: int = -1
-    place_in_batch: int = 0
-    first_day: str | None = None
+    closed_by_batch: int | None = None
+    next_day: str | None = None
     served_version: int | None = None
     requests: int = 0
     max_psi: float | None = None
@@ -59,7 +56,6 @@ class Cycle:
     rmse: float | None = None
     baseline_rmse: float | None = None
     rmse_degraded: bool = False
-    merged: bool = False
     new_version: int | None = None
     new_rmse: float | None = None
     production_rmse: float | None = None
@@ -70,114 +66,117 @@ class Cycle:
         # Drift counts only together with new true charges, since retraining would otherwise repeat the last fit.
         return self.served_version is None or self.rmse_degraded or (self.drift_detected and self.labelled > 0)
 
-    def followed_by(self, batch_id: int, place_in_batch: int, first_day: date | None) -> Cycle:
+    def successor(self) -> Cycle:
         number = self.cycle_no + 1
-        evidence_from = number if self.merged else self.evidence_from
-        return Cycle(number, evidence_from, batch_id, place_in_batch, first_day and first_day.isoformat())
-
-
-def _first_days(requests: DataFrame) -> list[date]:
-    """The day on which each of the cycles over these requests starts."""
-    starts: list[date] = []
-    for (day,) in sorted(fetch_summary(project(requests, day="date(received_at)").distinct())):
-        if not starts or day - starts[-1] >= LONGEST_CYCLE:
-            starts.append(day)
-    return starts
+        return Cycle(number, self.next_day, number if self.calls_for_retraining else self.evidence_from)
 
 
-class RetrainingLoop(StreamJob):
+class RetrainingLoop(StatefulJob):
     """Runs unattended on a workspace that has a training table and baselines.
 
-    A cycle answers requests with the production model and stores the true charges of calls that were really served.
-    It then judges all that has come in since the last retraining. On drift or decay it merges those true charges
-    into the training table, retrains, and promotes the new version if that beats production on the new test set.
-    A micro-batch is one cycle, or several if it is a long backlog.
+    Requests are answered at once with the production model. A posted true charge becomes a label as soon as both it
+    and the call that it follows have arrived, in either order. A prediction has one label, its latest.
+
+    A cycle is a period of ``cycle_days`` of event time, and ends with the first request or label of a later period.
+    So the cycles don't depend on the size of the micro-batches. A row that comes after its cycle has ended counts in
+    the open one. At its end, a cycle judges all that has come in since the last retraining. On drift or decay it
+    brings the training table's labels up to date, retrains, and promotes the new version if that beats production on
+    the new test set.
     """
 
     def __init__(
-        self, requests: DataFrame, posts: DataFrame, serving_log: Location, workspace: Workspace, settings: Settings
+        self, requests: DataFrame, posts: DataFrame, calls: DataFrame, workspace: Workspace, settings: Settings
     ) -> None:
         folder = workspace.stream_folder("retraining_loop")
-        super().__init__(union_all([project(requests, *REQUEST_KEY, BODY), posts]), folder)
-        self.serving_log, self.workspace, self.settings = serving_log, workspace, settings
+        encoded = encode_bodies(distinct_requests(requests), BODY, *REQUEST_KEY, BODY)
+        answered = project(calls.where(IS_ANSWERED), "prediction_id", "served_at")
+        super().__init__(union_all([encoded, with_calls(posts, answered).where("received_at >= served_at")]), folder)
+        self.workspace, self.settings = workspace, settings
         self.responses = AppendTable(folder / "responses", f"{predictions.RESPONSE_SCHEMA}, {FEATURE_SCHEMA}")
         self.dead_letters = AppendTable(folder / "dead_letters", predictions.DEAD_LETTER_SCHEMA)
         self._labels = AppendTable(folder / "labels", _LABEL_SCHEMA)
-        self._seen = DailyLog(folder / "seen", *REQUEST_KEY)
-        self._journal = Snapshots(folder / "cycles")
+        self._journal = folder / "cycles"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("request_id IS NOT NULL")
-        log = read_parquet(TABLE_SCHEMAS["serving_log"], self.serving_log)
-        first_days, posts, _ = concurrently(
-            self.spark,
-            lambda: _first_days(arrived),
-            lambda: matched_posts(batch.where("post_id IS NOT NULL"), log),
-            lambda: self._seen.record_keys(arrived, batch_id),
-        )
-        with cached(encode_bodies(spread(arrived), BODY, *REQUEST_KEY, BODY)) as encoded:
-            self._run_cycles(self._seen.unseen(encoded, batch_id), posts, first_days, batch_id)
+        # A time in the future must not open a cycle that no real row could end.
+        day = f"date(least(received_at, {literal(utc_now())}))"
+        period = f"string(date_sub({day}, pmod(datediff({day}, {_FIRST_PERIOD}), {self.settings.cycle_days})))"
+        rows = project(batch, "*", period=period)
+        periods = sorted(row.period for row in fetch_summary(rows.select("period").distinct()))
+        if not periods:
+            return
+        cycle = self._open_before(batch_id) or Cycle(1, self.fixed_at_first_start("first_day", lambda: periods[0]))
+        for next_day in [start for start in periods if start > cycle.first_day]:
+            cycle.closed_by_batch, cycle.next_day = batch_id, next_day
+            cycle = self._close(cycle, rows.where(f"period < {literal(next_day)}")).successor()
+            rows = rows.where(f"period >= {literal(next_day)}")
+        self._take_in(rows, cycle, batch_id)
 
     def result(self) -> DataFrame:
-        """One row per cycle. ``requests`` and ``labelled`` count the evidence since the last retraining."""
-        if not self._journal.latest():
+        """One row per ended cycle. ``requests`` and ``labelled`` count the evidence since the last retraining."""
+        if not self._journal.children():
             return small_frame(self.spark, [], _REPORT_SCHEMA)
-        return self.spark.read.json(self._journal.folder.path, _REPORT_SCHEMA, multiLine=True)
-
-    def _run_cycles(self, requests: DataFrame, posts: DataFrame, first_days: list[date], batch_id: int) -> None:
-        cycle = Cycle(**self._journal.read_document()) if self._journal.latest() else Cycle()
-        finished = cycle.place_in_batch + 1 if cycle.batch_id == batch_id else 0
-        if finished:
-            self._switch_model(cycle)
-        ends = ((f"received_at < {literal(day)}", str(place)) for place, day in enumerate(first_days[1:]))
-        place_of_row = first_match(ends, otherwise=str(len(first_days[1:])))
-        for place, first_day in list(enumerate(first_days or [None]))[finished:]:
-            cycle = cycle.followed_by(batch_id, place, first_day)
-            is_due = f"{place_of_row} = {place}"
-            self._run_cycle(cycle, requests.where(is_due), posts.where(is_due))
-            # The decision is recorded before it takes effect, so a restart completes it instead of deciding anew.
-            self._journal.write_document(asdict(cycle))
-            self._switch_model(cycle)
-
-    def _run_cycle(self, cycle: Cycle, requests: DataFrame, posts: DataFrame) -> None:
+        return self.spark.read.json(self._journal.path, _REPORT_SCHEMA, multiLine=True)
+
+    def _entry(self, cycle_no: int) -> Location:
+        return self._journal / f"{entry_name(cycle_no)}.json"
+
+    def _open_before(self, batch_id: int) -> Cycle | None:
+        """The cycle that was open when a batch was first offered, unless that is the very first."""
+        ended = (Cycle(**entry.read_json()) for entry in reversed(self._journal.children()))
+        return next((cycle.successor() for cycle in ended if cycle.closed_by_batch < batch_id), None)
+
+    def _take_in(self, rows: DataFrame, cycle: Cycle, batch_id: int) -> Version | None:
+        """Answer the requests and store the labels. Returns the version in production."""
         version = self.workspace.registry.production(self.settings.model_name)
-        concurrently(
+        part = f"{entry_name(cycle.cycle_no)}-{entry_name(batch_id)}"
+        writes = [
+            lambda: self._labels.append(labelled_records(rows.drop("is_valid", *FEATURES)), part),
+            lambda: self.dead_letters.append(predictions.dead_letters(rows, version), part),
+        ]
+        if version:
+            requests = project(rows, *REQUEST_KEY, "is_valid", *FEATURES)
+            writes.append(lambda: self.responses.append(predictions.responses(requests, version), part))
+        concurrently(self.spark, *writes)
+        return version
+
+    def _close(self, cycle: Cycle, last_rows: DataFrame) -> Cycle:
+        def decide() -> dict:
+            self._judge(cycle, self._take_in(last_rows, cycle, cycle.closed_by_batch))
+            if cycle.calls_for_retraining:
+                self._retrain(cycle)
+            return asdict(cycle)
+
+        # The decision is recorded before it takes effect, so a restart completes it instead of deciding anew.
+        ended = Cycle(**self._entry(cycle.cycle_no).json_once(decide))
+        if ended.promoted and not self._entry(ended.cycle_no + 1).exists():
+            adopt(ended.new_version, self.workspace, self.settings)
+        return ended
+
+    def _latest_labels(self) -> DataFrame:
+        return latest_per_prediction(self._labels.read(), *FEATURES, TARGET)
+
+    def _judge(self, cycle: Cycle, version: Version | None) -> None:
+        arrived = self._labels.read(cycle.evidence_from).select("prediction_id", "post_id")
+        new_labels = self._latest_labels().join(arrived, arrived.columns, "left_semi")
+        scores, decay = concurrently(
             self.spark,
-            lambda: self._answer_and_watch_drift(cycle, requests, version),
-            lambda: self._store_and_watch_feedback(cycle, posts, version),
-            lambda: self.dead_letters.append(predictions.dead_letters(requests, version), cycle.cycle_no),
+            drift_scores(self.responses.read(cycle.evidence_from), self.workspace.drift_baseline()).collect,
+            lambda: decay_of(version, new_labels, self.workspace.registry, self.settings).first(),
         )
-        if cycle.calls_for_retraining:
-            self._retrain(cycle)
-
-    def _answer_and_watch_drift(self, cycle: Cycle, requests: DataFrame, version: Version | None) -> None:
-        if version:
-            cycle.served_version = version.version_no
-            self.responses.append(predictions.responses(requests, version), cycle.cycle_no)
-        scores = drift_scores(self.responses.read(cycle.evidence_from), self.workspace.drift_baseline()).collect()
+        cycle.served_version = version and version.version_no
+        cycle.labelled, cycle.rmse, cycle.baseline_rmse = decay.records, decay.rmse, decay.baseline_rmse
+        cycle.rmse_degraded = decay.degraded
         if scores and scores[0].records:
             cycle.requests, cycle.max_psi = scores[0].records, max(score.psi for score in scores)
-            cycle.drift_detected = cycle.requests >= LEAST_EVIDENCE and cycle.max_psi >= self.settings.psi_threshold
-
-    def _labelled(self, cycle: Cycle) -> DataFrame:
-        return latest_per_prediction(self._labels.read(cycle.evidence_from), *FEATURES, TARGET)
-
-    def _store_and_watch_feedback(self, cycle: Cycle, posts: DataFrame, version: Version | None) -> None:
-        self._labels.append(labelled_records(posts), cycle.cycle_no)
-        decay = decay_of(version, self._labelled(cycle), self.workspace.registry, self.settings).first()
-        cycle.labelled, cycle.rmse, cycle.baseline_rmse = decay.records, decay.rmse, decay.baseline_rmse
-        cycle.rmse_degraded = decay.records >= LEAST_EVIDENCE and decay.degraded
+            cycle.drift_detected = cycle.max_psi >= self.settings.psi_threshold
 
     def _retrain(self, cycle: Cycle) -> None:
-        self.workspace.training_table.merge(as_training_batch(self._labelled(cycle), cycle.cycle_no), FEEDBACK)
-        cycle.merged = True
+        labels = as_training_batch(self._latest_labels(), cycle.cycle_no)
+        self.workspace.training_table.upsert(labels, FEEDBACK, "prediction_id")
         try:
             trained = retrain(self.workspace, self.settings)
         except NoTrainingData:
             return
         cycle.new_version, cycle.new_rmse = trained["version_no"], trained["rmse"]
         cycle.production_rmse, cycle.promoted = trained["production_rmse"], trained["improved"]
-
-    def _switch_model(self, cycle: Cycle) -> None:
-        if cycle.promoted:
-            adopt(cycle.new_version, self.workspace, self.settings)

@@ -1,22 +1,35 @@
-"""Answering the stream of prediction requests."""
+"""Answering the stream of prediction requests. A request that is delivered again is answered once."""
 
 from __future__ import annotations
 
+import time
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import is_in, literal
+from ratewright.functions.sql import array, is_in, literal, struct
 from ratewright.models.explaining import with_explanation
 from ratewright.models.model import Model
 from ratewright.models.scoring import with_routed_prediction
 from ratewright.operators.frames import aggregate, project, replace_columns, union_all
 from ratewright.operators.requests import encode_bodies, encode_valid_bodies, rejected_fields
 from ratewright.registry.store import Registry, Version
-from ratewright.registry.versions import Period, version_at
-from ratewright.schema import ANSWERED, IMPACT_SCHEMA, NO_MODEL, PREDICTION
-from ratewright.session import cached, concurrently, spread
+from ratewright.registry.versions import version_at
+from ratewright.schema import (
+    ANSWERED,
+    FEATURES,
+    IMPACT_SCHEMA,
+    IMPACTS,
+    NO_MODEL,
+    PREDICTION,
+    REJECTED,
+    TABLE_SCHEMAS,
+)
+from ratewright.session import concurrently
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable
-from ratewright.streaming.job import DeduplicatingJob
+from ratewright.sources.tables import small_frame
+from ratewright.streaming.job import StatefulJob
 
 BODY = "request_body"
 REQUEST_KEY = ("request_id", "received_at")
@@ -26,6 +39,11 @@ DEAD_LETTER_SCHEMA = f"{_REQUEST_SCHEMA}, {BODY} string, field string, reason st
 RESPONSE_SCHEMA = f"{_REQUEST_SCHEMA}, model_name string, model_version string, {PREDICTION} double, {IMPACT_SCHEMA}"
 
 
+def distinct_requests(requests: DataFrame, *kept: str) -> DataFrame:
+    """Each request's key, body and ``kept`` columns, the first time that it arrives."""
+    return project(requests, *REQUEST_KEY, BODY, *kept).dropDuplicates(["request_id"])
+
+
 def responses(encoded: DataFrame, version: Version) -> DataFrame:
     """The valid ones of some encoded requests, each with its prediction, its impacts and the model's identity."""
     explained = with_explanation(encoded.where("is_valid"), version.model, zero_on_failure=True)
@@ -42,97 +60,129 @@ def dead_letters(encoded: DataFrame, version: Version | None) -> DataFrame:
     return union_all([rejected, unscorable])
 
 
-class RequestJob(DeduplicatingJob):
-    """A job over the stream of prediction requests."""
-
-    def __init__(self, requests: DataFrame, folder: Location) -> None:
-        super().__init__(project(requests, *REQUEST_KEY, BODY), folder, *REQUEST_KEY)
-
-
-class DeadLetters(RequestJob):
+class DeadLetters(StatefulJob):
     """Records every rejected field of a request, with the reason and the untouched body."""
 
     def __init__(self, requests: DataFrame, folder: Location) -> None:
-        super().__init__(requests, folder)
+        super().__init__(rejected_fields(distinct_requests(requests), BODY), folder)
         self.dead_letters = AppendTable(folder / "dead_letters", DEAD_LETTER_SCHEMA)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return rejected_fields(spread(batch), BODY)
-
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        self.dead_letters.append(rows, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.dead_letters.append(batch, batch_id)
 
     def result(self) -> DataFrame:
         return self.dead_letters.read()
 
 
-class Predictions(RequestJob):
+class Predictions(StatefulJob):
     """Scores and explains each request with the model that was in production when the job started."""
 
     def __init__(self, requests: DataFrame, folder: Location, registry: Registry, model_name: str) -> None:
-        super().__init__(requests, folder)
         self.version = registry.production(model_name)
-        self.responses = AppendTable(folder / "responses", RESPONSE_SCHEMA)
-        self.dead_letters = AppendTable(folder / "dead_letters", DEAD_LETTER_SCHEMA)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        encoded = encode_bodies(spread(batch), BODY, *REQUEST_KEY, BODY)
+        encoded = encode_bodies(distinct_requests(requests), BODY, *REQUEST_KEY, BODY)
         if self.version:
             # Only dead letters need their body any further.
             encoded = replace_columns(encoded, {BODY: f"IF(is_valid, NULL, {BODY})"})
-        with cached(encoded):
-            super().process(encoded, batch_id)
+        super().__init__(encoded, folder)
+        self.responses = AppendTable(folder / "responses", RESPONSE_SCHEMA)
+        self.dead_letters = AppendTable(folder / "dead_letters", DEAD_LETTER_SCHEMA)
 
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        writes = [lambda: self.dead_letters.append(dead_letters(rows, self.version), batch_id)]
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        writes = [lambda: self.dead_letters.append(dead_letters(batch, self.version), batch_id)]
         if self.version:
-            writes.append(lambda: self.responses.append(responses(rows, self.version), batch_id))
+            writes.append(lambda: self.responses.append(responses(batch, self.version), batch_id))
         concurrently(self.spark, *writes)
 
     def result(self) -> DataFrame:
         return self.responses.read()
 
 
-class VersionedPredictions(RequestJob):
-    """Scores each request with the version that was in production when the request was received.
+class _ProductionHistory:
+    """Tells which version was in production when a request was received.
 
     The registry is read for every micro-batch, so a promotion or a rollback needs no restart.
     """
 
-    def __init__(self, requests: DataFrame, folder: Location, registry: Registry, model_name: str) -> None:
-        super().__init__(requests, folder)
-        self.registry, self.model_name = registry, model_name
-        schema = "request_id bigint, version_no bigint, http_status int, predicted_charge double"
-        self.responses = AppendTable(folder / "responses", schema)
-        self._periods: list[Period] = []
+    def __init__(self, registry: Registry, model_name: str) -> None:
+        self._registry, self._model_name = registry, model_name
         self._models: dict[str, Model] = {}
 
-    def _reload(self, batch: DataFrame) -> None:
-        """Fetch the production periods that the batch overlaps, and those of their models that aren't held yet."""
+    def route(self, batch: DataFrame) -> tuple[DataFrame, Mapping[int, Version]]:
+        """The requests with their ``version_no``, and those of the versions whose model is stored."""
         (first, last), periods = concurrently(
-            self.spark,
+            batch.sparkSession,
             aggregate(batch, first="min(received_at)", last="max(received_at)").first,
-            lambda: self.registry.periods(self.model_name),
+            lambda: self._registry.periods(self._model_name),
         )
-        self._periods = [period for period in periods if first and period.overlaps(first, last)]
-        run_ids = {period.run_id for period in self._periods}
+        periods = [period for period in periods if first and period.overlaps(first, last)]
+        run_ids = {period.run_id for period in periods}
         self._models = {run_id: model for run_id, model in self._models.items() if run_id in run_ids}
         if absent := run_ids - self._models.keys():
-            self._models |= self.registry.load_models(absent)
+            self._models |= self._registry.load_models(absent)
+        versions = {
+            period.version_no: Version(self._model_name, period.version_no, period.run_id, self._models[period.run_id])
+            for period in periods
+            if period.run_id in self._models
+        }
+        return project(batch, "*", version_no=version_at("received_at", periods)), versions
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._reload(batch)
-        super().process(batch, batch_id)
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return encode_valid_bodies(spread(batch), BODY, *REQUEST_KEY)
+class VersionedPredictions(StatefulJob):
+    """Scores each valid request with the version that was in production when the request was received."""
 
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
-        loaded = (period for period in self._periods if period.run_id in self._models)
-        models = {period.version_no: self._models[period.run_id] for period in loaded}
-        status = f"IF({is_in('version_no', models)}, {ANSWERED}, {NO_MODEL})"
-        routed = project(rows, "*", version_no=version_at("received_at", self._periods), http_status=status)
-        self.responses.append(with_routed_prediction(routed, "version_no", models), batch_id)
+    def __init__(self, requests: DataFrame, folder: Location, registry: Registry, model_name: str) -> None:
+        super().__init__(encode_valid_bodies(distinct_requests(requests), BODY, *REQUEST_KEY), folder)
+        schema = "request_id bigint, version_no bigint, http_status int, predicted_charge double"
+        self.responses = AppendTable(folder / "responses", schema)
+        self._history = _ProductionHistory(registry, model_name)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        routed, versions = self._history.route(batch)
+        judged = project(routed, "*", http_status=f"IF({is_in('version_no', versions)}, {ANSWERED}, {NO_MODEL})")
+        models = {number: version.model for number, version in versions.items()}
+        self.responses.append(with_routed_prediction(judged, "version_no", models), batch_id)
 
     def result(self) -> DataFrame:
         return self.responses.read()
+
+
+class ServingLog(StatefulJob):
+    """Answers and explains each request with the version of its time, and logs every call, also the failed ones.
+
+    The ``log`` has the layout of ``serving_log``, so the counter, card and feedback jobs can read it. A call's latency
+    is the time from when the job took up its micro-batch until it was explained.
+    """
+
+    def __init__(self, requests: DataFrame, folder: Location, registry: Registry, model_name: str) -> None:
+        kept = ("broker_id", "logged_at")
+        super().__init__(encode_bodies(distinct_requests(requests, *kept), BODY, *REQUEST_KEY, *kept, "inputs"), folder)
+        self.log = self.log_in(folder)
+        self._history = _ProductionHistory(registry, model_name)
+
+    @staticmethod
+    def log_in(folder: Location) -> AppendTable:
+        return AppendTable(folder / "log", f"{TABLE_SCHEMAS['serving_log']}, input_features string")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        elapsed = f"double(reflect('java.lang.System', 'currentTimeMillis')) - {literal(1000 * time.time())}"
+        impacts = (struct({"feature": literal(name), "impact": impact}) for name, impact in zip(FEATURES, IMPACTS))
+        answer = {"latency_ms": f"greatest({elapsed}, 0D)", "feature_importance": array(impacts)}
+        routed, versions = self._history.route(batch)
+        is_served = f"coalesce({is_in('version_no', versions)}, FALSE)"
+        calls = project(
+            routed,
+            "*",
+            prediction_id="string(request_id)",
+            served_at="received_at",
+            http_status=f"IF(is_valid, IF({is_served}, {ANSWERED}, {NO_MODEL}), {REJECTED})",
+            input_features="to_json(inputs)",
+        )
+        answered = [
+            project(responses(calls.where(f"version_no = {number}"), version), "*", **answer)
+            for number, version in versions.items()
+        ]
+        layout = small_frame(self.spark, [], self.log.schema)
+        self.log.append(union_all([calls.where(f"http_status <> {ANSWERED}"), *answered, layout]), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.log.read()

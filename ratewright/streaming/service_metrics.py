@@ -10,12 +10,10 @@ from ratewright.functions.traffic import HAS_LATENCY, IS_ANSWERED, IS_ERROR, IS_
 from ratewright.operators.frames import aggregate_to_rows, project, union_all
 from ratewright.operators.ordering import running_totals
 from ratewright.schema import PREDICTION
-from ratewright.session import concurrently
 from ratewright.sources.location import Location
-from ratewright.streaming.job import DeduplicatingJob, StreamJob
-from ratewright.streaming.state import DailyLog, Rollup, sums
+from ratewright.streaming.job import StatefulJob
+from ratewright.streaming.state import Rollup, sums
 
-CALL_KEY = ("prediction_id", "served_at")
 SAMPLING_INTERVAL = "15 seconds"
 
 # The counters of calls, with the calls that each counts. A rejected call never reaches the model.
@@ -33,43 +31,37 @@ HISTOGRAMS = {
 }
 
 
-def _totals(rows: DataFrame, counters: dict[str, str]) -> DataFrame:
-    totals = ({"metric": literal(metric), "total": f"count_if({counted})"} for metric, counted in counters.items())
-    return aggregate_to_rows(rows, [], totals)
+def first_arrivals(calls: DataFrame, *kept: str, **expressions: str) -> DataFrame:
+    """Each call's id and the named values, the first time that it arrives. Only the id becomes state."""
+    return project(calls, "prediction_id", *kept, **expressions).dropDuplicates(["prediction_id"])
 
 
-class Counters(StreamJob):
+class Counters(StatefulJob):
     """Running totals of requests, errors, rejections and feedback."""
 
     def __init__(self, calls: DataFrame, posts: DataFrame, folder: Location) -> None:
-        super().__init__(union_all([project(calls, *CALL_KEY, "http_status"), posts.drop("received_at")]), folder)
-        self._seen = DailyLog(folder / "seen", *CALL_KEY)
+        counted = [first_arrivals(calls, **CALL_COUNTERS).drop("prediction_id"), project(posts, **FEEDBACK_COUNTERS)]
+        super().__init__(union_all(counted), folder)
         self._totals = Rollup(folder / "totals", "metric string, total bigint", sums("total"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        calls, posts = batch.where("post_id IS NULL"), batch.where("post_id IS NOT NULL")
-        new_calls = self._seen.unseen(project(calls, *CALL_KEY, "http_status"), batch_id)
-        added = union_all([_totals(new_calls, CALL_COUNTERS), _totals(posts, FEEDBACK_COUNTERS)])
-        concurrently(
-            self.spark,
-            lambda: self._seen.record_keys(calls, batch_id),
-            lambda: self._totals.add(added, batch_id),
-        )
+        totals = ({"metric": literal(metric), "total": f"count_if({metric})"} for metric in batch.columns)
+        self._totals.add(aggregate_to_rows(batch, [], totals), batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read()
 
 
-class Histograms(DeduplicatingJob):
+class Histograms(StatefulJob):
     """Cumulative buckets, count and sum of the latency and the predicted charge of answered calls."""
 
     def __init__(self, calls: DataFrame, folder: Location) -> None:
         observed = {metric: null_if_missing(f"({value})") for metric, (value, _) in HISTOGRAMS.items()}
-        super().__init__(project(calls.where(IS_ANSWERED), *CALL_KEY, **observed), folder, *CALL_KEY)
+        super().__init__(first_arrivals(calls.where(IS_ANSWERED), **observed), folder)
         schema = "metric string, le string, bucket_count bigint, value_count bigint, value_sum double"
         self._buckets = Rollup(folder / "buckets", schema, sums("bucket_count", "value_count", "value_sum"))
 
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         buckets = (
             {
                 "metric": literal(metric),
@@ -81,26 +73,26 @@ class Histograms(DeduplicatingJob):
             for metric, (_, bounds) in HISTOGRAMS.items()
             for bound in (*bounds, "+Inf")
         )
-        self._buckets.add(aggregate_to_rows(rows, [], buckets), batch_id)
+        self._buckets.add(aggregate_to_rows(batch, [], buckets), batch_id)
 
     def result(self) -> DataFrame:
         return self._buckets.read()
 
 
-class ScrapeWindows(DeduplicatingJob):
+class ScrapeWindows(StatefulJob):
     """Traffic, errors and mean latency per sampling interval, with the value that the counters had after it."""
 
     def __init__(self, calls: DataFrame, folder: Location) -> None:
         reached = calls.where(f"NOT {IS_REJECTED}")
-        slim = project(reached, *CALL_KEY, is_error=IS_ERROR, latency_ms=f"IF({HAS_LATENCY}, latency_ms, NULL)")
-        super().__init__(slim, folder, *CALL_KEY)
+        timing = f"IF({HAS_LATENCY}, latency_ms, NULL)"
+        super().__init__(first_arrivals(reached, "served_at", is_error=IS_ERROR, latency_ms=timing), folder)
         schema = "window_start timestamp_ntz, requests bigint, errors bigint, timed bigint, latency_ms double"
         merges = sums("requests", "errors", "timed", "latency_ms")
         self._windows = Rollup(folder / "windows", schema, merges, fold_every=20)
 
-    def process_new(self, rows: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         increments = project(
-            rows,
+            batch,
             "latency_ms",
             window_start=f"window(served_at, {literal(SAMPLING_INTERVAL)}).start",
             requests="1L",

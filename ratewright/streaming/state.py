@@ -1,4 +1,4 @@
-"""The tables in which streaming jobs remember earlier micro-batches."""
+"""The tables in which streaming jobs keep their running aggregates."""
 
 from __future__ import annotations
 
@@ -6,64 +6,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
-from ratewright.operators.frames import aggregate, fetch_summary, project, union_all
+from ratewright.operators.frames import aggregate, union_all
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable, Snapshots, entry_name, read_parquet
 from ratewright.sources.tables import parsed_schema, small_frame
 
 
-@dataclass(frozen=True)
-class DailyLog:
-    """Rows of a stream with the number of their micro-batch, partitioned by the day of their event time.
-
-    A batch that runs again after a stop may be recorded twice, so readers must not count the rows.
-    """
-
-    folder: Location
-    key: str
-    event_time: str
-
-    @property
-    def _day(self) -> str:
-        return f"unix_date(date({self.event_time}))"
-
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        stamped = project(rows, "*", batch_id=f"bigint({batch_id})", day=self._day)
-        stamped.write.parquet(self.folder.path, mode="append", partitionBy="day")
-
-    def record_keys(self, rows: DataFrame, batch_id: int) -> None:
-        """Record no more of the rows than ``unseen`` needs."""
-        self.record(project(rows, self.key, self.event_time), batch_id)
-
-    def days(self, rows: DataFrame, before: int = 0, after: int = 0) -> set[int]:
-        """The numbers of the days on which ``rows`` happened, and of some days before and after each."""
-        days = fetch_summary(project(rows, day=self._day).distinct())
-        return {row.day + offset for row in days for offset in range(-before, after + 1)}
-
-    def earlier(self, like: DataFrame, days: set[int], batch_id: int) -> DataFrame:
-        """The rows of those days that came before a batch, with the columns of ``like``. No other day is listed."""
-        partitions = [folder for day in sorted(days) if (folder := self.folder / f"day={day}").exists()]
-        if not partitions:
-            return like.limit(0)
-        stored = read_parquet(StructType([*like.schema, *parsed_schema("batch_id bigint")]), *partitions)
-        return stored.where(f"batch_id < {batch_id}").drop("batch_id")
-
-    def unseen(self, rows: DataFrame, batch_id: int, source: DataFrame | None = None) -> DataFrame:
-        """One copy of each of a batch's ``rows`` whose key no earlier batch had.
-
-        If the rows are costly to compute, their keys and days are taken from the ``source`` that they come from.
-        """
-        if batch_id == 0:
-            return rows.distinct()
-        source = rows if source is None else source
-        keys = project(source, self.key).distinct()
-        # The log is first narrowed to the batch's keys. For a small batch that needs no shuffle of the log.
-        repeated = self.earlier(keys, self.days(source), batch_id).join(keys, self.key, "left_semi")
-        return rows.distinct().join(repeated.distinct(), self.key, "left_anti")
-
-
 @dataclass(frozen=True)
 class Rollup:
     """Aggregates per key over all micro-batches so far. ``merges`` says how two values of a column combine.

@@ -11,7 +11,7 @@ NAN, INF = float("nan"), float("inf")
 START = datetime(2025, 3, 1)
 HEADER = ",".join(RECORD_COLUMNS)
 LINE = "30,male,25.5,1,no,northeast,1000.5"
-BODY = {"age": 35, "sex": "male", "bmi": 28.5, "children": 2, "smoker": "no", "region": "northeast"}
+BODY = {"age": 47, "sex": "female", "bmi": 23.75, "children": 3, "smoker": "no", "region": "southwest"}
 LINE_ITEM_SCHEMA = (
     "l_orderkey bigint, l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
     "_weight double, l_shipdate timestamp_ntz"
@@ -122,7 +122,7 @@ def source_files(draw):
     own_paths = [(f"own/{number}.csv", text) for number, text in enumerate([plain(300), *CSV_TEXTS])]
     shared_paths = [(f"shared/{draw.randint(0, 5)}.csv", draw.choice(CSV_TEXTS)) for _ in range(60)]
     return [
-        {"broker_id": 1, "file_path": path, "delivered_at": START + timedelta(draw.randint(0, 3)), "csv_text": text}
+        {"broker_id": 1, "file_path": path, "delivered_at": START + draw.randint(0, 3) * timedelta(25), "csv_text": text}
         for path, text in own_paths + shared_paths
     ]
 

@@ -62,6 +62,7 @@ STATEMENTS = {
     serving.stream_scrape_windows: serving_sql.SCRAPE_WINDOWS,
     serving.prediction_cards: serving_sql.PREDICTION_CARDS,
     serving.rank_feature_impact: serving_sql.RANKED_IMPACTS,
+    serving.impact_chart_texts: serving_sql.CHART_TEXTS,
     serving.served_feature_importance: serving_sql.IMPORTANCE_BY_VERSION,
     serving.risk_tier_by_bmi_band: serving_sql.TIERS_BY_BAND,
     serving.latency_sla_report: serving_sql.LATENCY_REPORT,

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -10,17 +11,23 @@ from pyspark.errors import AnalysisException
 
 from ratewright.cli import main
 from ratewright.models.scoring import measure_errors
-from ratewright.plans import backlog, ingestion, monitoring, sourcing, stages
+from ratewright.operators.frames import replace_columns
+from ratewright.plans import backlog, experiments, ingestion, monitoring, sourcing, stages
+from ratewright.plans.deliveries import monitor_deliveries
+from ratewright.plans.lifecycle import select_model
 from ratewright.plans.stages import TrainingStages
+from ratewright.plans.training_table import ConflictingRecords
 from ratewright.plans.workspace import Workspace
-from ratewright.queries import baselines_sql, drift, ingestion_sql
+from ratewright.queries import baselines, baselines_sql, drift, feedback_sql, ingestion_sql
 from ratewright.queries.inputs import baseline_features, initial_split, sound_holdout
 from ratewright.schema import FEATURES, ID, RECORD_COLUMNS
+from ratewright.session import materialize, temporary_tables
 from ratewright.settings import DEFAULTS, Settings
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import Snapshots
-from ratewright.sources.tables import holdout_policies, initial_policies, table_location
-from tests.awkward import HEADER, policy
+from ratewright.sources.tables import holdout_policies, initial_policies, read_table, table_location
+from tests import brute_force
+from tests.awkward import HEADER, LINE, policy
 from tests.helpers import assert_same_rows, rows_of, run_sql
 
 
@@ -73,7 +80,7 @@ def test_split_reports_what_it_found_and_happens_once(csv_folder, folder, tmp_pa
 
 
 def test_stopped_split_leaves_nothing(csv_folder, folder, tmp_path):
-    with patch.object(sourcing, "incomplete_headers", side_effect=Stop), pytest.raises(Stop):
+    with patch.object(Location, "write_json", side_effect=Stop), pytest.raises(Stop):
         sourcing.split_source(csv_folder, folder / "out" / "split")
     assert not list((tmp_path / "out").iterdir())
 
@@ -103,15 +110,15 @@ def test_strict_ingestion_stops_before_it_writes(initial, workspace):
 
 
 def test_ingestion_accounts_for_every_record(spark, awkward, ingested, initial):
-    report, baselines = ingested.output("initial_ingestion").read_document(), ingested.baselines.read_document()
+    report, profile = ingested.output("initial_ingestion").read_document(), ingested.baselines.read_document()
     kept, quarantined = ingested.training_table.read(), ingested.output("quarantined_initial").read()
     assert_same_rows(
         rows_of(kept.select(ID).union(quarantined.select(ID))), rows_of(initial_policies(spark, awkward)[[ID]])
     )
     assert (report["rows"]["written"], report["rows"]["quarantined"]) == (kept.count(), quarantined.count())
     assert report["warnings"]["age:range"] == 2
-    assert list(baselines) == [*FEATURES, "_meta"]
-    assert (baselines["_meta"]["row_count"], baselines["_meta"]["source"]) == (kept.count(), initial.path)
+    assert list(profile) == [*FEATURES, "_meta"]
+    assert (profile["_meta"]["row_count"], profile["_meta"]["source"]) == (kept.count(), initial.path)
 
 
 def test_merging_in_any_order_and_again_gives_one_table(spark, awkward, ingested):
@@ -123,6 +130,51 @@ def test_merging_in_any_order_and_again_gives_one_table(spark, awkward, ingested
     assert old_view.count() == before
 
 
+def test_late_rows_of_a_batch_are_added_and_changed_ones_refused(spark, awkward, ingested):
+    table, batch = ingested.training_table, sound_holdout(spark, awkward, ID, "batch_no").where("batch_no = 1")
+    before = table.rows
+    for chosen in (f"{ID} < 100", f"{ID} BETWEEN 100 AND 199", "TRUE", "TRUE"):
+        assert table.merge(batch.where(chosen)).rows_after == table.read().count()
+    with pytest.raises(ConflictingRecords, match="batch 1"):
+        table.merge(replace_columns(batch, {"charges": f"IF({ID} = 7, 1D, charges)"}))
+    assert table.rows == table.read().count() == before + batch.count()
+
+
+def test_two_splits_with_one_batch_number_both_land(csv_folder, folder, tmp_path, ingested):
+    before, sizes = ingested.training_table.rows, []
+    for name in ("march", "april"):
+        (tmp_path / "source_files" / "a.csv").write_text("\n".join([HEADER, *[f"{LINE}{len(sizes)}"] * len(name) * 20]))
+        lines = sourcing.split_source(csv_folder, folder / name)
+        sizes.append(lines.where("destination = 'holdout' AND bmi IS NOT NULL").count())
+        merge = ingestion.merge_holdout(folder / name / "holdout", ingested)
+    assert merge == (before + sizes[0], before + sum(sizes)) and merge.rows_after == ingested.training_table.read().count()
+
+
+def test_a_second_feedback_export_adds_its_labels_and_corrects_the_first(spark, awkward, ingested):
+    posts, table = read_table(spark, awkward, "feedback_posts"), ingested.training_table
+    for chosen in ("received_at < '2025-03-06'", "TRUE", "TRUE"):
+        assert ingestion.merge_feedback(posts.where(chosen), ingested, 1).rows_after == table.read().count()
+    merged = table.read().where("origin = 'feedback'").withColumnRenamed(ID, "post_id").drop("origin", "batch_no")
+    assert_same_rows(rows_of(merged), run_sql(awkward, feedback_sql.LABELLED_RECORDS))
+
+
+def test_csv_files_are_monitored_as_one_batch_that_can_be_retried_and_extended(csv_folder, tmp_path, ingested):
+    def monitor():
+        [decision] = monitor_deliveries(csv_folder, ingested, replace(DEFAULTS, psi_threshold=0), batch_no=3)
+        assert decision["rows_after"] == ingested.training_table.read().count()
+        return decision
+
+    before, first = ingested.training_table.rows, monitor()
+    assert [first[name] for name in ("records", "sound_records", "rows_after")] == [201, 200, before + 200]
+    assert ingested.output("skipped_files").read().select("reason").collect() == [("absent_columns",)]
+    assert [ingested.output(name).read().count() for name in ("quarantined_holdout", "processed_holdout")] == [1, 201]
+    assert list(ingested.output("drift_report").read_document()["scores"]) == list(FEATURES)
+    assert "drift" in ingested.output("retrain_signal").read_document()["reasons"]
+    assert monitor() == first
+    (tmp_path / "source_files" / "late.csv").write_text(f"{HEADER}\n{LINE}")
+    assert monitor()["rows_after"] == before + 201
+
+
 def test_column_of_one_side_is_null_on_the_other(spark, awkward, ingested):
     ingested.training_table.merge(sound_holdout(spark, awkward, ID, "batch_no", "broker_id").drop("children"))
     present = ingested.training_table.read().selectExpr("origin", "isnotnull(broker_id)", "isnotnull(children)")
@@ -165,6 +217,60 @@ def test_running_baselines_ignore_a_batch_that_comes_again(spark, awkward, works
     assert_same_rows(rows_of(result), run_sql(awkward, baselines_sql.PROFILES_AFTER_EACH_BATCH))
 
 
+def test_running_baselines_take_late_rows_only_if_told_so(spark, awkward, workspace):
+    batches = sound_holdout(spark, awkward, ID, "batch_no")
+    ingestion.start_running_baselines(baseline_features(spark, awkward), workspace)
+    ingestion.update_running_baselines(batches.where(f"{ID} >= 50"), workspace)
+    with pytest.raises(ConflictingRecords, match="batch 1"):
+        ingestion.update_running_baselines(batches, workspace)
+    for _ in range(2):
+        result = ingestion.update_running_baselines(batches.where(f"{ID} < 50"), workspace, late_rows=True)
+    assert_same_rows(rows_of(result), run_sql(awkward, baselines_sql.PROFILES_AFTER_EACH_BATCH))
+
+
+def test_unreadable_baseline_documents_are_reported(spark, awkward, workspace, caplog):
+    with patch.object(Workspace, "scratch", return_value=workspace):
+        baselines.read_baseline_documents(spark, awkward)
+    reported = Counter(row.baselines_json for row in workspace.output("unreadable_baselines").read().collect())
+    assert reported == dict.fromkeys(['{"age": {"mean": 1}', '{"age": {}} x', "[]"], 10)
+    assert "30 baseline documents" in caplog.text
+
+
+def test_sweeps_and_cross_validation_log_their_runs(spark, awkward, workspace):
+    def logged(metric):
+        runs, metrics = (workspace.registry.table(name) for name in ("training_runs", "run_metrics"))
+        chosen = runs.join(metrics.where(f"metric_name = '{metric}'"), "run_id")
+        return dict(chosen.select("params_json", "metric_value").collect())
+
+    split = initial_split(spark, awkward)
+    swept = experiments.sweep_lasso(split, [0.5, 50.0], workspace, DEFAULTS)
+    assert logged("rmse") == {f'{{"alpha": {row["alpha"]}}}': row["test_rmse"] for row in swept}
+    by_fold = experiments.cross_validate(split.records, workspace, DEFAULTS).toPandas().groupby("fold_no")
+    errors = [brute_force.errors(fold.predicted_charge, fold) for _, fold in by_fold]
+    assert logged("fold_3_mae") == {'{"alpha": 1.0}': pytest.approx(errors[3]["mae"])}
+    assert logged("mean_r2") == {'{"alpha": 1.0}': pytest.approx(sum(fold["r2"] for fold in errors) / 5)}
+
+
+def test_a_metric_that_returns_to_an_earlier_value_is_recorded(workspace):
+    for value in (1.0, 2.0, 1.0, 1.0):
+        workspace.registry.log_metrics("run", {"rmse": value})
+    assert (workspace.registry.recorded_rmse("run"), workspace.registry.table("run_metrics").count()) == (1.0, 3)
+
+
+def test_selection_keeps_a_production_model_that_is_better(ingested):
+    with patch.object(experiments, "FAMILIES", ["lasso"]):
+        [good], [bad] = (select_model(ingested, DEFAULTS.for_family("lasso", alpha=alpha)) for alpha in (1.0, 1e5))
+    assert good["promoted"] and not bad["promoted"]
+    assert ingested.registry.production("charge_model").version_no == good["version_no"] < bad["version_no"]
+
+
+def test_temporary_tables_are_removed_and_a_materialized_result_stays(spark):
+    with temporary_tables(spark, "test") as store:
+        table = store(spark.range(5))
+        files, result = table.inputFiles(), materialize(table)
+    assert result.count() == 5 and files and not any(Location(spark, path).exists() for path in files)
+
+
 def test_stages_resume_skip_and_repeat_as_their_inputs_demand(spark, awkward, ingested, initial):
     def executions():
         return [len(ingested.output(f"stages/{stage}").folder.children()) for stage in stages.STAGES]

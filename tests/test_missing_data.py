@@ -13,7 +13,6 @@ ROWS_WITHOUT_INPUT = {
     "stream_service_counters": 4,
     "stream_metric_histograms": 18,
     "monitor_retrain_decision": 1,
-    "continuous_retraining_loop": 1,
 }
 
 

@@ -1,11 +1,13 @@
 """The decisions of the monitoring jobs, against the same steps taken in memory."""
 
+from datetime import date
+
 import pandas as pd
 
-from ratewright.queries import drift, inputs_sql, lifecycle
+from ratewright.queries import drift, feedback_sql, files_sql, inputs_sql, lifecycle
 from ratewright.settings import FAMILIES
 from tests import brute_force
-from tests.helpers import assert_same_rows, checks
+from tests.helpers import assert_same_rows, checks, run_sql
 
 
 @checks(lifecycle.monitor_retrain_decision)
@@ -39,22 +41,49 @@ def test_each_merged_batch_changes_the_baseline_of_the_next(rows, data_dir):
     assert_same_rows(rows, expected)
 
 
+@checks(lifecycle.monitor_csv_deliveries)
+def test_each_month_of_files_is_judged_against_what_was_merged_before(rows, data_dir):
+    baseline, model, expected = brute_force.processed(data_dir), brute_force.production_model(data_dir), []
+    for month_start, lines in brute_force.frame(data_dir, files_sql.NEW_LINES_BY_MONTH).groupby("month_start"):
+        sound = lines[lines.is_sound]
+        max_psi = brute_force.max_psi(baseline, lines)
+        rmse = brute_force.model_errors(model, sound)["rmse"] if len(sound) else None
+        retrain, before = bool(max_psi >= 0.2 or (rmse or 0) > 1.1 * model["rmse"]), len(baseline)
+        baseline = pd.concat([baseline, sound]) if retrain else baseline
+        sizes = {"records": len(lines), "sound_records": len(sound), "rows_before": before, "rows_after": len(baseline)}
+        expected.append({"month_start": month_start, "max_psi": max_psi, "rmse": rmse, "retrain": retrain, **sizes})
+    assert len(expected) > 1
+    assert_same_rows(rows, expected)
+
+
 @checks(lifecycle.run_full_lifecycle)
-def test_lifecycle_ends_with_one_production_version(rows):
+def test_lifecycle_learns_from_the_files_and_ends_with_one_production_version(rows, data_dir):
     selection = [version for version in rows if version["phase"] == "selection"]
     assert sorted(version["model_family"] for version in selection) == sorted(FAMILIES)
     assert min(selection, key=lambda version: version["rmse"])["stage"] in ("Production", "Archived")
     assert [version["stage"] for version in rows].count("Production") == 1
     assert len({version["version_no"] for version in rows}) == len(FAMILIES) + rows[0]["retrain"]
+    [found] = run_sql(data_dir, f"SELECT count(*) AS sound FROM ({files_sql.CSV_RECORDS}) WHERE {inputs_sql.SOUND}")
+    assert rows[0]["rows_before"] == pytest.approx(0.8 * found["sound"], rel=0.05)
+    for version in rows:
+        learnt_from = rows[0]["rows_before"] if version in selection else found["sound"]
+        assert version["train_rows"] + version["test_rows"] == learnt_from
 
 
 @checks(lifecycle.continuous_retraining_loop)
-def test_loop_serves_each_promoted_version_from_the_next_cycle_on(rows, data_dir):
-    cycles = sorted(rows, key=lambda cycle: cycle["cycle_no"])
-    serving = brute_force.production_model(data_dir)["version_no"]
+def test_loop_judges_each_week_by_all_its_labels_and_serves_what_it_promoted(rows, data_dir):
+    cycles, model = sorted(rows, key=lambda cycle: cycle["cycle_no"]), brute_force.production_model(data_dir)
+    posts, since, serving = brute_force.frame(data_dir, feedback_sql.SERVED_LABELS), date.min, model["version_no"]
     assert len(cycles) > 1
     for cycle in cycles:
-        assert cycle["served_version"] == serving
+        latest = posts[posts.week <= cycle["first_day"]].drop_duplicates("prediction_id", keep="last")
+        labels = latest[latest.week > since]
+        assert (cycle["served_version"], cycle["labelled"], cycle["first_day"].weekday()) == (serving, len(labels), 0)
+        if serving == model["version_no"] and len(labels):
+            rmse = brute_force.model_errors(model, labels)["rmse"]
+            assert (cycle["rmse"], cycle["rmse_degraded"]) == (pytest.approx(rmse), rmse > 1.1 * model["rmse"])
+        if cycle["new_version"]:
+            since = cycle["first_day"]
         if cycle["promoted"]:
             assert cycle["new_rmse"] < cycle["production_rmse"]
             serving = cycle["new_version"]

@@ -7,12 +7,12 @@ import random
 import re
 
 from ratewright.functions.json_values import is_object
-from ratewright.operators.deliveries import file_lines, records_of_lines, verdicts_of_lines
+from ratewright.operators.deliveries import parse_files, records_of_lines, verdicts_of_lines
 from ratewright.operators.encoding import encode
 from ratewright.operators.frames import replace_columns
 from ratewright.operators.profiles import parse_profile_documents
 from ratewright.operators.requests import encode_bodies, rejected_fields
-from ratewright.plans.sourcing import read_lines
+from ratewright.plans.sourcing import parse_deliveries
 from ratewright.schema import CATEGORIES, FEATURES, INPUTS, RANGES, RECORD_SCHEMA
 from ratewright.sources.location import Location
 from ratewright.sources.tables import small_frame
@@ -25,7 +25,8 @@ def texts_frame(spark, texts, schema="id bigint, text string"):
 
 
 def whole_file_lines(spark, texts):
-    return file_lines(texts_frame(spark, texts).selectExpr("id AS file_id", "'' AS file_path", "text AS csv_text"))
+    files = texts_frame(spark, texts).selectExpr("id AS file_id", "'' AS file_path", "text AS csv_text")
+    return parse_files(files).lines
 
 
 def strict_object(text):
@@ -90,13 +91,27 @@ def test_request_gets_the_features_of_an_equal_record(spark):
 def test_repeated_keys_and_long_notes_leave_a_body_valid(spark):
     many = {f"extra_{number}": number for number in range(20000)}
     texts = [
-        body()[:-1] + ', "age": 35}',
+        body()[:-1] + ', "age": 47}',
         body(x='{"a": 1, "a": 2}'),
         body(x=json.dumps("é\n" * 10**5)),
         json.dumps(BODY | many),
     ]
     encoded = encode_bodies(texts_frame(spark, texts), "text").select(*FEATURES).collect()
-    assert encoded == [(35, 0, 28.5, 2, 0, 0, 0, 0)] * len(texts)
+    assert encoded == [(47, 1, 23.75, 3, 0, 0, 0, 1)] * len(texts)
+
+
+def test_overlong_numbers_and_names_are_judged_like_short_ones(spark):
+    expected = {
+        body(note="7" * 1200): [],
+        body(**{"k" * 60_000: "1"}): [],
+        body(bmi="23." + "7" * 1200, age=f'"{"0" * 1200}47"'): [],
+        body(age="7" * 1200): [("age", "out_of_range")],
+        body(sex=f'"{"x" * 1200}"'): [("sex", "not_allowed")],
+        body(note="0" + "7" * 1200): [("body", "malformed")],
+        body(note=f'"{"x" * 1200}\\q"'): [("body", "malformed")],
+    }
+    found = rejected_fields(texts_frame(spark, expected), "text").collect()
+    assert [[row[2:] for row in found if row.text == text] for text in expected] == list(expected.values())
 
 
 def test_repeated_keys_of_a_profile_give_one_row(spark):
@@ -131,7 +146,8 @@ def test_files_read_in_blocks_give_what_whole_files_give(spark, tmp_path):
         (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    lines = read_lines(Location(session, str(tmp_path)))
+    lines = parse_deliveries(Location(session, str(tmp_path))).lines
+    assert len(lines.inputFiles()) == len(texts), "the lines are read from the files, not from a copy"
     named = replace_columns(lines, {"file_id": "bigint(regexp_extract(file_path, '([0-9]+).csv'))"})
     for report in (records_of_lines, verdicts_of_lines):
         assert_same_rows(rows_of(report(named)), rows_of(report(whole_file_lines(spark, texts))))

@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 
 from ratewright.models.explaining import with_explanation
-from ratewright.operators.deliveries import file_lines
+from ratewright.operators.deliveries import parse_files
 from ratewright.queries import feedback, ingestion, quality, serving
 from ratewright.queries.inputs import registry_of, sound_holdout
 from ratewright.session import shared_folder
@@ -47,7 +47,8 @@ def test_explaining_needs_no_shuffle_and_python_only_for_trees(spark, awkward, p
 
 def test_each_text_is_taken_apart_once(spark, awkward, plan):
     assert plan(ingestion.encode_requests(spark, awkward).where("is_valid")).count("regexp_replace(") == 1
-    assert plan(file_lines(read_table(spark, awkward, "source_files"))).count("regexp_extract_all(concat(line#") == 1
+    lines = parse_files(read_table(spark, awkward, "source_files")).lines
+    assert plan(lines).count("regexp_extract_all(concat(line#") == 1
 
 
 @pytest.mark.parametrize("query", [feedback.feedback_reconciliation, feedback.feedback_coverage])

@@ -1,5 +1,6 @@
 """Scores, errors and attributions of stored models, against a plain walk through their trees."""
 
+import json
 from itertools import product
 
 import numpy as np
@@ -7,6 +8,7 @@ import pandas as pd
 import pytest
 
 from ratewright.queries import inputs_sql, scoring, serving
+from ratewright.schema import CATEGORIES, INPUTS
 from tests import brute_force
 from tests.brute_force import FEATURES, latest_model, model_errors, production_model, score, shapley_values
 from tests.helpers import assert_same_rows, checks, table_rows
@@ -143,23 +145,52 @@ def test_streamed_predictions_and_impacts(rows, data_dir, requests):
     assert_same_rows(rows, expected, 1e-7)
 
 
-@checks(serving.stream_predict_model_reload)
-def test_requests_get_the_version_of_their_own_time(rows, data_dir, requests):
+def versions_of(requests, data_dir):
+    """For each request, the number and the run of the version that was in production when it was received."""
+
     def ours(table):
         return [row for row in table_rows(data_dir, table) if row["model_name"] == "charge_model"]
 
     runs = {version["version_no"]: version["run_id"] for version in ours("model_versions")}
     changes = sorted(ours("alias_changes"), key=lambda change: (change["changed_at"], change["change_id"]))
+    for received_at in requests.received_at:
+        past = [c["version_no"] for c in changes if c["alias_name"] == "production" and c["changed_at"] <= received_at]
+        yield (past[-1], runs[past[-1]]) if past and past[-1] in runs else (None, None)
+
+
+@checks(serving.stream_predict_model_reload)
+def test_requests_get_the_version_of_their_own_time(rows, data_dir, requests):
     scores = {model["run_id"]: score(model, requests) for model in table_rows(data_dir, "stored_models")}
     expected = []
-    for request in requests.itertuples():
-        past = [
-            c["version_no"]
-            for c in changes
-            if c["alias_name"] == "production" and c["changed_at"] <= request.received_at
-        ]
-        version_no = past[-1] if past and past[-1] in runs else None
-        charge = scores[runs[version_no]][request.Index] if runs.get(version_no) in scores else None
+    for request, (version_no, run_id) in zip(requests.itertuples(), versions_of(requests, data_dir), strict=True):
+        charge = scores[run_id][request.Index] if run_id in scores else None
         answer = {"version_no": version_no, "http_status": 503 if charge is None else 200, "predicted_charge": charge}
         expected.append({"request_id": request.request_id, **answer})
     assert_same_rows(rows, expected)
+
+
+@checks(serving.stream_serving_log)
+def test_serving_log_has_every_call_with_its_answer_and_explanation(rows, data_dir, requests):
+    sent = {str(request["request_id"]): request for request in table_rows(data_dir, "predict_requests")}
+    assert sorted(row["prediction_id"] for row in rows) == sorted(sent)
+    versions, places = list(versions_of(requests, data_dir)), dict(zip(map(str, requests.request_id), requests.index))
+    models = [model for model in table_rows(data_dir, "stored_models") if model["run_id"] in dict(versions).values()]
+    answers = {
+        model["run_id"]: pd.DataFrame(shapley_values(model, requests)).assign(base_value=score(model, requests))
+        for model in models
+    }
+    for row in rows:
+        request, place = sent[row["prediction_id"]], places.get(row.pop("prediction_id"))
+        expected = dict.fromkeys(row) | {name: request[name] for name in ("broker_id", "logged_at")}
+        expected |= {"served_at": request["received_at"], "http_status": 422}
+        if place is not None:
+            body, (version_no, run_id) = json.loads(request["request_body"]), versions[place]
+            inputs = {name: body[name].lower() if name in CATEGORIES else float(body[name]) for name in INPUTS}
+            row["input_features"] = json.loads(row["input_features"])
+            expected |= {"http_status": 503, "inputs": inputs, "input_features": inputs}
+            if run_id in answers:
+                charge, *impacts = (pytest.approx(value, abs=1e-6) for value in answers[run_id].iloc[place])
+                expected |= {"http_status": 200, "model_name": "charge_model", "model_version": str(version_no)}
+                expected |= {"predicted_charge": charge, "latency_ms": abs(row["latency_ms"])}
+                expected["feature_importance"] = [{"feature": f, "impact": i} for f, i in zip(FEATURES, impacts)]
+        assert row == expected

@@ -1,7 +1,9 @@
 """Streaming jobs reach the same result whatever the batches, their order and the stops in between."""
 
 import random
+from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 from unittest.mock import patch
 
 import pandas as pd
@@ -9,17 +11,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ratewright.cli import Streams
+from ratewright.operators.serving import cards
 from ratewright.plans.ingestion import ingest_initial
 from ratewright.plans.workspace import Workspace
 from ratewright.queries import drift_sql, feedback_sql, files_sql, serving, serving_sql
 from ratewright.settings import DEFAULTS
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import utc_now
-from ratewright.sources.tables import small_frame, table_location
+from ratewright.sources.tables import STREAM_OPTIONS, small_frame, table_location
 from ratewright.streaming import loop
-from ratewright.streaming.state import DailyLog, Rollup, sums
+from ratewright.streaming.state import Rollup, sums
 from tests import brute_force
-from tests.awkward import START, awkward_tables, body
+from tests.awkward import HEADER, LINE, START, awkward_tables, body
 from tests.helpers import add_file, assert_same_rows, rows_of, run_sql
 
 CALLS_AND_POSTS = ["serving_log", "feedback_posts"]
@@ -151,6 +154,8 @@ def test_correcting_a_huge_charge_leaves_no_trace(start_anew, inbox):
 
 def test_loop_completes_a_promotion_that_a_stop_interrupted(start_anew, ingested, workspace, inbox):
     tables = awkward_tables()
+    tables["feedback_posts"] = [post for post in tables["feedback_posts"] if post["received_at"] < START + timedelta(2)]
+    tables["serving_log"] = [{**call, "served_at": START} for call in tables["serving_log"]]
     for table in ("predict_requests", *CALLS_AND_POSTS):
         add_file(inbox, table, tables[table])
     with patch.object(loop, "adopt", side_effect=RuntimeError), pytest.raises(StreamingQueryException):
@@ -166,6 +171,84 @@ def test_loop_completes_a_promotion_that_a_stop_interrupted(start_anew, ingested
     assert dict(versions)[-1] == "8"
 
 
+def test_loop_waits_for_late_calls_heeds_few_labels_and_takes_corrections(start_anew, ingested, workspace, inbox, awkward):
+    def deliver(day, calls=(), posts=(), requests=()):
+        at = {"received_at": START + timedelta(day)}
+        post = {**at, "predicted_charge": 1.0, "input_features": body()}
+        charges = [{**post, "post_id": n, "prediction_id": name, "actual_charge": charge} for n, name, charge in posts]
+        add_file(inbox, "feedback_posts", charges)
+        add_file(inbox, "serving_log", [{"prediction_id": name, "served_at": START, "http_status": 200} for name in calls])
+        add_file(inbox, "predict_requests", [{**at, "request_id": n, "request_body": body()} for n in requests])
+        return start_anew("retraining_loop").catch_up().orderBy("cycle_no").collect()
+
+    assert deliver(2, posts=[(1, "a", 90_000.0), (2, "b", 70_000.0), (3, "never served", 5.0)]) == []
+    [first] = deliver(9, calls="aab", requests=[1])
+    record = pd.DataFrame([dict(zip(brute_force.FEATURES, (47, 1, 23.75, 3, 0, 0, 0, 1)))] * 2).assign(charges=[9e4, 7e4])
+    rmse = brute_force.model_errors(brute_force.production_model(awkward), record)["rmse"]
+    assert (first.labelled, first.rmse, first.rmse_degraded) == (2, pytest.approx(rmse), True)
+    assert len(deliver(10, posts=[(4, "a", 80_000.0)])) == 1
+    assert deliver(16, requests=[2])[1].labelled == 1
+    labels = workspace.training_table.read().where("origin = 'feedback'").select("prediction_id", "charges")
+    assert sorted(labels.collect()) == [("a", 80_000), ("b", 70_000)]
+
+
+def test_a_micro_batch_touches_only_its_own_rows_however_long_the_history(spark, workspace, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for number in range(24):
+        ids = [f"{number}-{n}" for n in range(10)] + ["0-0"]
+        add_file(inbox, "serving_log", [{"prediction_id": id_, "http_status": 200, "latency_ms": 1.0} for id_ in ids])
+    with patch.dict(STREAM_OPTIONS, maxFilesPerTrigger="1"):
+        job = Streams("histograms", inbox, Workspace(Location(session, workspace.root.path)), DEFAULTS).histograms()
+    query = job.start()
+    query.awaitTermination()
+    states = [(progress.numInputRows, progress.stateOperators[0]) for progress in query.recentProgress]
+    assert [(rows, state.numRowsUpdated) for rows, state in states] == [(11, 10)] * 24
+    assert max(state.customMetrics["rocksdbGetCount"] for _, state in states) <= 2 * 11
+    assert job.result().selectExpr("max(value_count)").first()[0] == 240 and len(job.result().inputFiles()) <= 2
+
+
+def test_invalid_posts_are_kept_and_logged_ones_counted(start_anew, inbox):
+    post = {"received_at": START, "prediction_id": "p", "predicted_charge": 10.0, "input_features": "{}"}
+    for post_id, charge in enumerate([4.0, -1.0, 15.0]):
+        add_file(inbox, "feedback_posts", [{**post, "post_id": post_id, "actual_charge": charge}])
+        (job := start_anew("feedback_log")).catch_up()
+    assert sorted(job.log.read().select("post_id", "error").collect()) == [(0, 6), (2, 5)]
+    assert (job.invalid.read().select("post_id").collect(), job.count.read().collect()) == ([(1,)], [(2,)])
+
+
+def test_a_file_revised_in_its_folder_replaces_its_rows_unless_it_is_refused(start_anew, inbox):
+    def deliver(name, *lines):
+        (landing / name).write_text("\n".join([HEADER, *lines]))
+        return sorted(row.charges for row in start_anew("files").catch_up().collect())
+
+    (landing := Path(inbox, "source_files")).mkdir(parents=True)
+    assert deliver("a [1] 100%.csv", LINE + "1", LINE + "2") == [1000.51, 1000.52]
+    (landing / "b.csv").write_text(f"{HEADER}\n{LINE}")
+    stop_after_the_writes(start_anew("files"))
+    assert deliver("a [1] 100%.csv", LINE + "3") == [1000.5, 1000.53]
+    assert deliver("b.csv", "30,male,NA,1,no,northeast,1") == [1000.5, 1000.53]
+    [refused] = start_anew("files").quarantine.read().collect()
+    assert (refused.verdict, refused.file_path[-6:], refused.csv_text[-11:]) == ("missing_values", "/b.csv", "northeast,1")
+
+
+def test_own_serving_log_feeds_the_counters_cards_and_pairs(spark, start_anew, inbox, awkward):
+    log = run_in_pieces(lambda: start_anew("serving_log"), ["predict_requests"], inbox)
+    assert_same_rows(*(rows_of(calls.drop("latency_ms", "feature_importance")) for calls in (log, serving.stream_serving_log(spark, awkward))))
+    statuses, call = Counter(row.http_status for row in log.collect()), log.where("http_status = 200").first()
+    post = {"post_id": 1, "received_at": call.served_at, "actual_charge": 5.0, "predicted_charge": 1.0}
+    add_file(inbox, "feedback_posts", [{**post, "prediction_id": call.prediction_id, "input_features": call.input_features}])
+    assert dict(start_anew("counters").catch_up().collect()) == {
+        "prediction_requests_total": statuses[200] + statuses[503],
+        "prediction_errors_total": statuses[503],
+        "prediction_rejections_total": statuses[422],
+        "feedback_submissions_total": 1,
+    }
+    pairs = start_anew("feedback_pairs").catch_up().select("model_version", "served_charge")
+    assert pairs.collect() == [(call.model_version, call.predicted_charge)]
+    assert cards(log, 200).count() == statuses[200] and len(statuses) == 3
+
+
 def test_rollup_is_the_same_before_and_after_folding(spark, folder):
     rollup = Rollup(folder, "name string, n bigint", sums("n"), fold_every=3)
     for batch_id in range(5):
@@ -174,12 +257,3 @@ def test_rollup_is_the_same_before_and_after_folding(spark, folder):
         rollup.add(rows, batch_id)
         assert dict(rollup.read().collect()) == {"all": batch_id + 1, **{f"b{n}": 2 for n in range(batch_id + 1)}}
     assert {Location(spark, path).parent.name[-1] for path in rollup.read().inputFiles()} == {"3", "4"}
-
-
-def test_daily_log_lists_only_the_days_that_are_asked_for(spark, folder):
-    log, schema = DailyLog(folder, "id", "at"), "id int, at timestamp_ntz"
-    rows = small_frame(spark, [{"id": day, "at": START + timedelta(day)} for day in range(5)], schema)
-    log.record(rows, 0)
-    earlier = log.earlier(rows, log.days(rows.where("id = 2"), before=1), batch_id=1)
-    assert sorted(row.id for row in earlier.collect()) == [1, 2]
-    assert len(earlier.inputFiles()) == 2
