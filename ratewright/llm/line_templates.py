@@ -51,8 +51,8 @@ def drop_template_lines(documents: DataFrame, settings: TemplateSettings = Templ
     """Every document without the lines of recurring templates, with ``n_lines`` before and ``removed_lines``.
 
     Lines end at a line feed, and tokens are words. Blank lines always stay. A null or empty text has no lines and comes
-    back as it is, and a text that loses all lines becomes empty. Lines and texts of any length are parsed whole. Ids
-    play no part, so repeated rows get the same result. An empty table gives no rows.
+    back as it is, and a text that loses all lines becomes empty. Lines and texts of any length are parsed whole. Equal
+    texts get the same result, also under null or repeated ids. An empty table gives no rows.
     """
     with temporary_tables(documents.sparkSession, "line-templates") as store:
         lines, _ = _parsed(documents, settings, store)
@@ -82,18 +82,18 @@ def _parsed(documents: DataFrame, settings: TemplateSettings, store: Store) -> t
 
     Leaves with fewer lines than a recurring template needs are left out.
     """
-    texts = project_once(documents, "text", digest=digest_of("text"), text_size="length(text)")
-    lines = texts.selectExpr("digest", "text_size", r"posexplode(split(text, '\n')) AS (line_no, line)")
+    texts = project_once(documents, "doc_id", "text", digest=digest_of("text"), text_size="length(text)")
+    lines = texts.selectExpr("*", r"posexplode(split(text, '\n')) AS (line_no, line)").drop("text")
     leaf = f"xxhash64(size(tokens), {_masked(f'slice(tokens, 1, {settings.leading_tokens})')})"
     tokenized = project_once(lines, "*", tokens=_tokens("line")).where("size(tokens) > 0")
-    routed = project_once(tokenized, "digest", "text_size", "line_no", "line", leaf=leaf)
+    routed = project_once(tokenized, *lines.columns, leaf=leaf)
     busy = aggregate(routed, "leaf", lines="count(*)").where(f"lines >= {settings.min_texts}").select("leaf")
-    found = store(project(lookup_join(routed, busy, ["leaf"], "digest"), "*", line_key=digest_of("line")))
+    found = store(project(lookup_join(routed, busy, ["leaf"], "doc_id"), "*", line_key=digest_of("line")))
 
     distinct = found.select("line_key", "leaf", "line").distinct()
     variants = store(project(distinct, "*", variant="monotonically_increasing_id()"))
     templates = store(_templates(variants, settings))
-    matched = salted_join(found, templates.drop("template"), ["line_key"], "digest")
+    matched = salted_join(found, templates.drop("template"), ["line_key"], "doc_id")
     shares = project(matched, "digest", "template_key", "line_no", share="length(line) / text_size").distinct()
     by_text = aggregate(shares, "digest", "template_key", line_nos="collect_list(line_no)", share="sum(share)")
     return store(by_text), templates
