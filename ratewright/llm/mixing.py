@@ -103,16 +103,16 @@ def mix_sources(
     rows, each count as a document. An empty table gives no rows, and other columns are ignored.
     """
     size = f"bigint(coalesce(regexp_count(text, {WORD_PATTERN}), 0))"
-    sized = materialize(project(documents, key=_ROW_KEY, source="string(source)", size=size))
+    rows = project(documents, key=_ROW_KEY, row_no="monotonically_increasing_id()", source="string(source)", size=size)
+    sized = materialize(rows)
     sources = _apportioned(dict(fetch_summary(aggregate(sized, "source", size="sum(size)"))), weights, settings)
     shards = max(1, math.ceil(sum(row["blocks"] for row in sources) * settings.block_words / settings.shard_words))
     plan = small_frame(documents.sparkSession, sources, _PLAN_SCHEMA)
 
     # Structs are equal even if they hold a null.
-    drawn = project(sized, "key", "size", origin="struct(source)", draw=f"xxhash64({settings.seed}, key)")
+    drawn = project(sized, "key", "row_no", "size", origin="struct(source)", draw=f"xxhash64({settings.seed}, key)")
     planned = lookup_join(drawn, project(plan, "*", origin="struct(source)"), ["origin"], "draw").drop("origin")
-    rows = project(planned, "*", row_no="monotonically_increasing_id()")
-    lined_up = running_totals(rows, ["source_no"], ["draw", "key", "row_no"], end="size")
+    lined_up = running_totals(planned, ["source_no"], ["draw", "key", "row_no"], end="size")
     taken = project(lined_up, "*", doc_id="key.doc_id", spans=_spans(shards, settings))
     words = "aggregate(spans, 0L, (total, span) -> total + span.words)"
     each = project(plan, "source", "blocks", shard=f"explode(sequence(0L, {shards - 1}))")
