@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from ratewright.llm.arrays import as_lists, bounds_of, from_lists
 from ratewright.operators.frames import aggregate, project, project_once
@@ -26,6 +27,7 @@ from ratewright.sources.tables import small_frame
 # More than the rounding error of a distance between points of the unit sphere.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
+_ANSWERS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
 
@@ -212,6 +214,8 @@ def _solved(tiles: DataFrame, sphere: _Sphere, k: int, exclude_own: bool) -> Dat
 
     def solve(tile: pa.Table) -> pa.Table:
         is_query = tile["is_query"].to_numpy()
+        if is_query.all() or not is_query.any():
+            return _ANSWERS.empty_table()
         data = tile.filter(~is_query).sort_by("vec_id")
         ids, vectors = data["vec_id"].to_numpy(), sphere.matrix(data["vector"].combine_chunks()).T
         as_floats, answers = vectors.astype(float), []
@@ -223,11 +227,11 @@ def _solved(tiles: DataFrame, sphere: _Sphere, k: int, exclude_own: bool) -> Dat
             if exclude_own:
                 scores[query_ids[:, None] == ids] = excluded
             rows, columns = np.nonzero(_is_among_best(scores, k) & (scores != excluded))
-            answers.append(pa.table({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores[rows, columns]}))
+            answers.append(pa.table([query_ids[rows], ids[columns], scores[rows, columns]], schema=_ANSWERS))
         return pa.concat_tables(answers)
 
     by_tile = tiles.groupBy("group", "query_part", "data_part")
-    return by_tile.applyInArrow(solve, "query_id long, vec_id long, score long")
+    return by_tile.applyInArrow(solve, from_arrow_schema(_ANSWERS))
 
 
 def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:

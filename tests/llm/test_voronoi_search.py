@@ -23,8 +23,8 @@ def brute_force(queries, data, k):
     return in_any_order(answers)
 
 
-def search(spark, queries, data, k):
-    return in_any_order(top_inner_products(vectors(spark, queries), vectors(spark, data), k, True, SMALL_TILES).collect())
+def search(spark, queries, data, k, settings=SMALL_TILES):
+    return in_any_order(top_inner_products(vectors(spark, queries), vectors(spark, data), k, True, settings).collect())
 
 
 def test_delivered_embeddings_match_sql(spark, delivered):
@@ -60,9 +60,9 @@ def test_ties_hot_vectors_and_odd_rows(spark):
     assert search(spark, queries * 2 + unusable, data + unusable, 7) == brute_force(queries, data, 7)
 
 
-def test_scores_beyond_float_precision_and_fewer_rows_than_k(spark):
+def test_scores_beyond_float_precision_fewer_rows_than_k_and_one_sided_tiles(spark):
     data = [(n, [2**30 + n, 2**30 - 1]) for n in range(4)]
-    assert search(spark, data, data, 10) == brute_force(data, data, 10)
+    assert search(spark, data, data, 10, SearchSettings(tile_queries=1, tile_rows=1)) == brute_force(data, data, 10)
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
