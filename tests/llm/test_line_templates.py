@@ -65,7 +65,8 @@ def test_odd_rows_and_a_hot_template(spark, as_if_large):
     assert in_any_order(row[:2] for row in found) == in_any_order(brute_force(rows))
     by_id = {row.doc_id: (row.text, row.n_lines, row.removed_lines) for row in found}
     assert by_id[100] == (f"{prose(0, 12)}\n\n0 2 3", 5, 2)
-    assert [by_id[n] for n in (1, 2, 20, 21, 22)] == [(None, 0, 0), ("", 0, 0), (other[1], 1, 0), ("", 5001, 5000), ("", 1, 1)]
+    assert [by_id[n] for n in (1, 2, 20)] == [(None, 0, 0), ("", 0, 0), (other[1], 1, 0)]
+    assert [by_id[n] for n in (21, 22)] == [("", 5001, 5000), ("", 1, 1)]
     assert by_id[30][0] == "copied six times"
     assert all(row.lines == row.dropped == {"own": 1} for row in found)
 

@@ -14,7 +14,7 @@ from tests.llm.samples import ODD_ROWS, corpus, in_any_order, prose, words_of
 
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 40)), min_size=1, max_size=8), st.integers(0, 150))
 def test_seats_go_to_the_highest_quotients(parties, seats):
-    claims = [(-votes / (2 * n + 1), party) for party, (votes, most) in enumerate(parties) if votes for n in range(most)]
+    claims = [(-votes / (2 * n + 1), party) for party, (votes, cap) in enumerate(parties) if votes for n in range(cap)]
     won = Counter(party for _, party in sorted(claims)[:seats])
     votes, limits = np.array(parties).T
     assert sainte_lague(votes.astype(float), seats, limits).tolist() == [won[party] for party in range(len(parties))]
@@ -67,7 +67,7 @@ def test_odd_rows_shards_and_reruns(spark, as_if_large):
 
 
 def test_the_seed_chooses_the_documents_and_applying_repeats_them(spark):
-    documents = corpus(spark, [(n, prose(n, 32), None, "ab"[n % 2]) for n in range(40)] + [(0, prose(0, 32), None, "a")])
+    documents = corpus(spark, [(n, prose(n, 32), None, "ab"[n % 2]) for n in (0, *range(40))])
 
     def copies(seed):
         mixed = mix_sources(documents, {"a": 42, "b": 10}, MixSettings(budget=52 / 41, seed=seed)).apply(documents)
