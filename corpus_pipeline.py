@@ -6,8 +6,9 @@ columns of ``docs``. Odd rows fare as the stage's operator says, and an empty ta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.llm import byte_bpe
 from ratewright.llm.chosen_path import JoinSettings, drop_near_duplicates
@@ -16,7 +17,8 @@ from ratewright.llm.language import fit_languages, keep_languages
 from ratewright.llm.line_templates import TemplateSettings, drop_template_lines
 from ratewright.llm.queries import read_corpus, standard_mix, standard_vocabulary
 from ratewright.operators.frames import project
-from ratewright.session import scratch_folder
+from ratewright.session import build_session, scratch_folder, temporary_tables
+from ratewright.sources.location import Location
 from ratewright.sources.outputs import publish
 
 
@@ -70,10 +72,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table of a folder. Each result is written to the shared folder."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table of a folder, each to the written result of the one before.
+
+    Only the last result is kept: in the new folder ``output``, or by default in the session's shared folder.
+    """
     docs = read_corpus(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), folder / name)
-    return docs
+    *earlier, (_, last) = STAGES
+    with temporary_tables(spark, "corpus-stages") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        target = Location(spark, output) if output else scratch_folder(spark, "corpus")
+        return publish(last(spark, docs, sf_dir), target)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
