@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState
 
 from ratewright.functions.metrics import is_degraded
 from ratewright.functions.sql import literal
 from ratewright.functions.traffic import HAS_PREDICTION, IS_VALID_POST
-from ratewright.operators.frames import aggregate, project, union_all
+from ratewright.operators.frames import aggregate, project
 from ratewright.registry.store import Registry
 from ratewright.registry.versions import with_recorded_rmse
 from ratewright.schema import PREDICTION, TABLE_SCHEMAS
@@ -24,7 +28,7 @@ PAIRING_DAYS = 7
 
 # The posts of one id are dealt over this many keys of a join's state, and each call is stored under all of them.
 _POST_SHARES = 4
-# Tables with a row per prediction are rewritten as a whole only once in this many micro-batches.
+# The table with a row per prediction is rewritten as a whole only once in this many micro-batches.
 _FOLD_EVERY = 50
 
 _POST_SCHEMA = TABLE_SCHEMAS["feedback_posts"]
@@ -36,10 +40,7 @@ _PAIR_SCHEMA = (
     "post_id bigint, prediction_id string, model_version string, actual_charge double, served_charge double, "
     "error double"
 )
-_LABEL_SCHEMA = (
-    "prediction_id string, call struct<model_version string, charge double>, "
-    "post struct<received_at timestamp_ntz, post_id bigint, charge double>"
-)
+_LABEL_TYPES = {"moment": "bigint", "post_id": "bigint", "model_version": "string", "error": "double"}
 _ERROR_SCHEMA = "model_version string, magnitude bigint, labelled bigint, squares double"
 _DECAY_SCHEMA = "model_version string, labelled bigint, rmse double, baseline_rmse double, degraded boolean"
 
@@ -87,6 +88,10 @@ class CurrentCharges(StreamJob):
         return self._charges.read().selectExpr("prediction_id", *fields, "posts")
 
 
+def _valid_charges(posts: DataFrame) -> DataFrame:
+    return project(posts.where(IS_VALID_POST), "post_id", "received_at", "prediction_id", "actual_charge")
+
+
 def with_calls(posts: DataFrame, calls: DataFrame) -> DataFrame:
     """Join a stream of posts with one of calls on ``prediction_id``. Whichever comes first waits for the other.
 
@@ -102,11 +107,10 @@ class FeedbackPairs(StatefulJob):
     """Pairs each valid post with the answered call of the week before that it is about, however late either is."""
 
     def __init__(self, posts: DataFrame, calls: DataFrame, folder: Location) -> None:
-        valid = project(posts.where(IS_VALID_POST), "post_id", "received_at", "prediction_id", "actual_charge")
         answered = calls.where(HAS_PREDICTION)
         served = project(answered, "prediction_id", "served_at", "model_version", served_charge=PREDICTION)
         is_timely = f"served_at BETWEEN received_at - INTERVAL {PAIRING_DAYS} DAYS AND received_at"
-        pairs = with_calls(valid, served).where(is_timely)
+        pairs = with_calls(_valid_charges(posts), served).where(is_timely)
         super().__init__(project(pairs, "*", error="abs(actual_charge - served_charge)"), folder)
         self._pairs = AppendTable(folder / "pairs", _PAIR_SCHEMA)
 
@@ -117,22 +121,33 @@ class FeedbackPairs(StatefulJob):
         return self._pairs.read()
 
 
-def _error_sums(labels: DataFrame, sign: int) -> DataFrame:
-    """What labelled calls add to their version's sums or, with a ``sign`` of -1, take back from them.
+def _replace_label(_: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a prediction's latest post. If that changes, give its error, and the old one with a ``sign`` of -1."""
+    held = [tuple(state.get)] if state.exists else []
+    latest = max(max(zip(*(chunk[name].tolist() for name in _LABEL_TYPES))) for chunk in chunks)
+    if not held or latest > held[0]:
+        state.update(latest)
+        changes = [(*label[2:], sign) for label, sign in zip([latest, *held], (1, -1))]
+        yield pd.DataFrame(changes, columns=["model_version", "error", "sign"])
+
+
+def _error_changes(posts: DataFrame, calls: DataFrame) -> DataFrame:
+    """What each micro-batch's posts and calls add to the sums of their versions, or take back from them.
 
     Errors are summed by order of magnitude, so that taking back a mistyped huge charge leaves no rounding behind.
     """
-    errors = project(labels, model_version="call.model_version", error="call.charge - post.charge")
-    return project(
-        errors.where("error IS NOT NULL"),
-        "model_version",
-        magnitude="floor(log10(1 + abs(error)))",
-        labelled=f"{sign}L",
-        squares=f"{sign} * error * error",
+    moment = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
+    labels = project(with_calls(posts, calls), "*", moment=moment, error=f"{PREDICTION} - actual_charge")
+    by_prediction = labels.select("prediction_id", *_LABEL_TYPES).groupBy("prediction_id")
+    state_schema = ", ".join(f"{name} {kind}" for name, kind in _LABEL_TYPES.items())
+    changes = by_prediction.applyInPandasWithState(
+        _replace_label, "model_version string, error double, sign bigint", state_schema, "append", "NoTimeout"
     )
+    figures = {"magnitude": "floor(log10(1 + abs(error)))", "labelled": "sign", "squares": "sign * error * error"}
+    return project(changes, "model_version", **figures)
 
 
-class PerformanceDecay(StreamJob):
+class PerformanceDecay(StatefulJob):
     """Each served version's RMSE against the latest true charges, beside the RMSE that its run recorded.
 
     A micro-batch only touches the sums of its own predictions: it takes back their old errors and adds the new.
@@ -142,24 +157,12 @@ class PerformanceDecay(StreamJob):
         self, posts: DataFrame, calls: DataFrame, folder: Location, registry: Registry, settings: Settings
     ) -> None:
         is_ours = f"{HAS_PREDICTION} AND model_name = {literal(settings.model_name)} AND model_version IS NOT NULL"
-        call = f"struct(model_version, {PREDICTION} AS charge)"
-        post = "struct(received_at, post_id, actual_charge AS charge)"
-        sides = [
-            project(calls.where(is_ours), "prediction_id", call=call),
-            project(posts.where(IS_VALID_POST), "prediction_id", post=post),
-        ]
-        super().__init__(union_all(sides), folder)
+        served = project(calls.where(is_ours), "prediction_id", "model_version", PREDICTION)
+        super().__init__(_error_changes(_valid_charges(posts), served), folder)
         self.registry, self.settings = registry, settings
-        self._labels = Rollup(folder / "labels", _LABEL_SCHEMA, {"call": "max(call)", "post": "max(post)"}, _FOLD_EVERY)
         self._errors = Rollup(folder / "errors", _ERROR_SCHEMA, sums("labelled", "squares"))
         self._figures = AppendTable(folder / "figures", _DECAY_SCHEMA)
 
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        touched = project(batch, "prediction_id").distinct()
-        stored = self._labels.parts_through(batch_id - 1).join(touched, "prediction_id", "left_semi")
-        before, after = self._labels.merged(stored), self._labels.merged(union_all([stored, batch]))
-        return union_all([_error_sums(before, -1), _error_sums(after, 1)])
-
     def _report(self, errors: DataFrame) -> DataFrame:
         figures = {"labelled": "sum(labelled)", "rmse": "sqrt(greatest(sum(squares), 0D) / sum(labelled))"}
         measured = aggregate(errors.where("labelled > 0"), "model_version", **figures)
@@ -169,13 +172,9 @@ class PerformanceDecay(StreamJob):
         degraded = is_degraded("rmse", "baseline_rmse", self.settings.degradation_limit_pct)
         return project(measured.join(baselines, "model_version", "left"), "*", degraded=degraded)
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        self._errors.add(self._changes(batch, batch_id), batch_id)
-        self._figures.append(self._report(self._errors.after(batch_id)), batch_id)
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            concurrently(self.spark, lambda: self._labels.add(batch, batch_id), lambda: self._publish(batch, batch_id))
+        self._errors.add(batch, batch_id)
+        self._figures.append(self._report(self._errors.after(batch_id)), batch_id)
 
     def result(self) -> DataFrame:
         return self._figures.last_part()
