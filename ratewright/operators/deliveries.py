@@ -62,7 +62,7 @@ def parse_blocks(text: DataFrame) -> Parsed:
     """Parse files that are read in blocks.
 
     A first scan counts each block's lines. A block's first row number and its file's header are then sent to its
-    lines, which stay where they are. Should a later scan cut the files differently, the job fails instead of miscounting.
+    lines, which stay where they are. Should a later scan cut the files differently, the job fails.
     """
     cleaned = project(text, "file_id", "file_path", "block", line=bare_line("value")).where("line <> ''")
     lines = project(cleaned, "*", line_id="monotonically_increasing_id()")

@@ -62,5 +62,6 @@ def run_lifecycle(source: Location, workspace: Workspace, settings: Settings) ->
         if successor["improved"]:
             adopt(successor["version_no"], workspace, settings)
             versions = [{**version, "stage": "Archived" if version["promoted"] else "None"} for version in versions]
-        versions.append({**successor, "phase": "retraining", "stage": "Production" if successor["improved"] else "None"})
+        stage = "Production" if successor["improved"] else "None"
+        versions.append({**successor, "phase": "retraining", "stage": stage})
     return [{**version, **decision} for version in versions]

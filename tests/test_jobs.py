@@ -147,7 +147,8 @@ def test_two_splits_with_one_batch_number_both_land(csv_folder, folder, tmp_path
         lines = sourcing.split_source(csv_folder, folder / name)
         sizes.append(lines.where("destination = 'holdout' AND bmi IS NOT NULL").count())
         merge = ingestion.merge_holdout(folder / name / "holdout", ingested)
-    assert merge == (before + sizes[0], before + sum(sizes)) and merge.rows_after == ingested.training_table.read().count()
+    assert merge == (before + sizes[0], before + sum(sizes))
+    assert merge.rows_after == ingested.training_table.read().count()
 
 
 def test_a_second_feedback_export_adds_its_labels_and_corrects_the_first(spark, awkward, ingested):

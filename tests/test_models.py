@@ -94,8 +94,9 @@ def test_trees_follow_their_hyperparameters_for_any_partitioning(records, family
     model, again = (fitted(frame, family, n_estimators=12, max_depth=3) for frame in (records, records.repartition(7)))
     nodes = pd.DataFrame(model.nodes.to_pylist())
     assert (nodes.tree_no.nunique(), nodes.node_no.max()) == (12, 14)
-    assert nodes[nodes.node_no == 0].cover.mean() == pytest.approx(1200 if family == "boosted_trees" else 1500, rel=0.02)
-    assert nodes.cover.min() >= (3 if family == "boosted_trees" else 1)
+    share, least = (0.8, 3) if family == "boosted_trees" else (1, 1)
+    assert nodes[nodes.node_no == 0].cover.mean() == pytest.approx(share * 1500, rel=0.02)
+    assert nodes.cover.min() >= least
     assert_same_rows(*(rows_of(with_prediction(records, each)) for each in (model, again)))
 
 
@@ -120,7 +121,7 @@ def test_saved_trees_predict_like_the_fitted_ones_and_beat_a_line(records, works
 @pytest.mark.parametrize("settings", [DEFAULTS, DEFAULTS.for_family("boosted_trees", n_estimators=10)])
 def test_fold_predictions_see_neither_the_charges_nor_the_features_of_their_fold(records, settings):
     before = out_of_fold_predictions(records, settings)
-    changes = {"charges": "IF(fold_no = 2, -charges, charges)", "bmi": f"IF(fold_no = 2 AND {ID} % 2 = 1, bmi / 3, bmi)"}
+    changes = {"charges": "IF(fold_no = 2, -charges, charges)", "bmi": f"bmi / IF(fold_no = 2 AND {ID} % 2 = 1, 3, 1)"}
     after = out_of_fold_predictions(replace_columns(before, changes).select(records.columns), settings)
     untouched = f"fold_no = 2 AND {ID} % 2 = 0"
     assert_same_rows(*(rows_of(frame.where(untouched).select(ID, PREDICTION)) for frame in (before, after)))

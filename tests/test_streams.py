@@ -171,19 +171,20 @@ def test_loop_completes_a_promotion_that_a_stop_interrupted(start_anew, ingested
     assert dict(versions)[-1] == "8"
 
 
-def test_loop_waits_for_late_calls_heeds_few_labels_and_takes_corrections(start_anew, ingested, workspace, inbox, awkward):
+def test_loop_heeds_early_posts_few_labels_and_corrections(start_anew, ingested, workspace, inbox, awkward):
     def deliver(day, calls=(), posts=(), requests=()):
         at = {"received_at": START + timedelta(day)}
         post = {**at, "predicted_charge": 1.0, "input_features": body()}
         charges = [{**post, "post_id": n, "prediction_id": name, "actual_charge": charge} for n, name, charge in posts]
         add_file(inbox, "feedback_posts", charges)
-        add_file(inbox, "serving_log", [{"prediction_id": name, "served_at": START, "http_status": 200} for name in calls])
+        answered = [{"prediction_id": name, "served_at": START, "http_status": 200} for name in calls]
+        add_file(inbox, "serving_log", answered)
         add_file(inbox, "predict_requests", [{**at, "request_id": n, "request_body": body()} for n in requests])
         return start_anew("retraining_loop").catch_up().orderBy("cycle_no").collect()
 
     assert deliver(2, posts=[(1, "a", 90_000.0), (2, "b", 70_000.0), (3, "never served", 5.0)]) == []
     [first] = deliver(9, calls="aab", requests=[1])
-    record = pd.DataFrame([dict(zip(brute_force.FEATURES, (47, 1, 23.75, 3, 0, 0, 0, 1)))] * 2).assign(charges=[9e4, 7e4])
+    record = pd.DataFrame([(47, 1, 23.75, 3, 0, 0, 0, 1)] * 2, columns=brute_force.FEATURES).assign(charges=[9e4, 7e4])
     rmse = brute_force.model_errors(brute_force.production_model(awkward), record)["rmse"]
     assert (first.labelled, first.rmse, first.rmse_degraded) == (2, pytest.approx(rmse), True)
     assert len(deliver(10, posts=[(4, "a", 80_000.0)])) == 1
@@ -229,15 +230,16 @@ def test_a_file_revised_in_its_folder_replaces_its_rows_unless_it_is_refused(sta
     assert deliver("a [1] 100%.csv", LINE + "3") == [1000.5, 1000.53]
     assert deliver("b.csv", "30,male,NA,1,no,northeast,1") == [1000.5, 1000.53]
     [refused] = start_anew("files").quarantine.read().collect()
-    assert (refused.verdict, refused.file_path[-6:], refused.csv_text[-11:]) == ("missing_values", "/b.csv", "northeast,1")
+    assert refused.verdict == "missing_values" and refused.file_path.endswith("/b.csv") and ",NA," in refused.csv_text
 
 
 def test_own_serving_log_feeds_the_counters_cards_and_pairs(spark, start_anew, inbox, awkward):
     log = run_in_pieces(lambda: start_anew("serving_log"), ["predict_requests"], inbox)
-    assert_same_rows(*(rows_of(calls.drop("latency_ms", "feature_importance")) for calls in (log, serving.stream_serving_log(spark, awkward))))
+    at_once = serving.stream_serving_log(spark, awkward)
+    assert_same_rows(*(rows_of(calls.drop("latency_ms", "feature_importance")) for calls in (log, at_once)))
     statuses, call = Counter(row.http_status for row in log.collect()), log.where("http_status = 200").first()
     post = {"post_id": 1, "received_at": call.served_at, "actual_charge": 5.0, "predicted_charge": 1.0}
-    add_file(inbox, "feedback_posts", [{**post, "prediction_id": call.prediction_id, "input_features": call.input_features}])
+    add_file(inbox, "feedback_posts", [call.asDict() | post])
     assert dict(start_anew("counters").catch_up().collect()) == {
         "prediction_requests_total": statuses[200] + statuses[503],
         "prediction_errors_total": statuses[503],
