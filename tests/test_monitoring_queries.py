@@ -3,6 +3,7 @@
 from datetime import date
 
 import pandas as pd
+import pytest
 
 from ratewright.queries import drift, feedback_sql, files_sql, inputs_sql, lifecycle
 from ratewright.settings import FAMILIES
