@@ -76,10 +76,10 @@ def top_inner_products(
     Both frames have a ``vec_id`` and a ``vector`` of integers. The score is the exact inner product, and ties go to the
     smaller id. With ``exclude_own``, rows that have the query's id are no answers to it.
 
-    A row takes no part if its id or vector is null, or if its vector holds a null or is so long that its square doesn't
-    fit 63 bits. Shorter vectors, also empty ones, are filled with zeros. Repeated data rows each take a rank. Queries
-    that share an id are answered once, for the least vector. Without data or queries there are no rows. Other columns
-    are ignored.
+    A row takes no part if its id or vector is null, or if its vector holds a null. Shorter vectors, also empty ones,
+    are filled with zeros, and a score that doesn't fit a long stops at its limit. Repeated data rows each take a rank.
+    Queries that share an id are answered once, for the least vector. Without data or queries there are no rows. Other
+    columns are ignored.
     """
     spark = data.sparkSession
     with temporary_tables(spark, "voronoi-search") as store:
@@ -111,7 +111,7 @@ def top_inner_products(
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = project_once(vectors, vec_id="bigint(vec_id)", vector="CAST(vector AS array<long>)")
     squared = project_once(typed, "*", square="aggregate(vector, 0D, (total, x) -> total + double(x) * x)")
-    return squared.where("vec_id IS NOT NULL AND square < 9.2e18")
+    return squared.where("vec_id IS NOT NULL AND square IS NOT NULL")
 
 
 def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -218,12 +218,10 @@ def _solved(tiles: DataFrame, sphere: _Sphere, k: int, exclude_own: bool) -> Dat
             return _ANSWERS.empty_table()
         data = tile.filter(~is_query).sort_by("vec_id")
         ids, vectors = data["vec_id"].to_numpy(), sphere.matrix(data["vector"].combine_chunks()).T
-        as_floats, answers = vectors.astype(float), []
+        answers = []
         for queries in tile.filter(is_query).to_batches(_ROWS_AT_ONCE):
-            query_ids, asking = queries["vec_id"].to_numpy(), sphere.matrix(queries["vector"])
-            # Floats multiply much faster, and are exact up to 53 bits.
-            fits = np.linalg.norm(asking.astype(float), axis=1).max(initial=0) * sphere.longest < 2**52
-            scores = (asking.astype(float) @ as_floats).astype(np.int64) if fits else asking @ vectors
+            query_ids = queries["vec_id"].to_numpy()
+            scores = _products(sphere.matrix(queries["vector"]), vectors, sphere.longest)
             if exclude_own:
                 scores[query_ids[:, None] == ids] = excluded
             rows, columns = np.nonzero(_is_among_best(scores, k) & (scores != excluded))
@@ -234,6 +232,13 @@ def _solved(tiles: DataFrame, sphere: _Sphere, k: int, exclude_own: bool) -> Dat
     return by_tile.applyInArrow(solve, from_arrow_schema(_ANSWERS))
 
 
+def _products(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The exact matrix product. Floats are much faster, and serve as long as no score can exceed their 53 bits."""
+    if np.linalg.norm(queries.astype(float), axis=1).max(initial=0) * longest < 2**52:
+        return (queries.astype(float) @ vectors.astype(float)).astype(np.int64)
+    return (queries.astype(object) @ vectors.astype(object)).clip(1 - 2**63, 2**63 - 1).astype(np.int64)
+
+
 def _is_among_best(scores: np.ndarray, k: int) -> np.ndarray:
     """Marks the ``k`` highest scores of each row. Of equal ones, the first count."""
     k = min(k, scores.shape[1])

@@ -54,9 +54,9 @@ def test_clustered_data_is_pruned_and_still_exact(spark, monkeypatch):
 def test_ties_hot_vectors_and_odd_rows(spark):
     data = list(enumerate(np.random.default_rng(2).integers(-2, 3, (400, 3)).tolist()))
     data += [(500 + n, [2, 2, 2]) for n in range(300)] + [(900, [0, 0, 0]), (901, []), (902, [3]), (903, [1, 1, 1, 9])]
-    data += [(904, [3, 3, 3])] * 30
+    data += [(904, [3, 3, 3])] * 30 + [(905, [2**40, 0, 0])]
     queries = [*data[:400:20], *data[400:440], *data[700:705]]
-    unusable = [(None, [9, 9, 9]), (950, None), (951, [9, None, 9]), (952, [2**40, 0, 0])]
+    unusable = [(None, [9, 9, 9]), (950, None), (951, [9, None, 9])]
     assert search(spark, queries * 2 + unusable, data + unusable, 7) == brute_force(queries, data, 7)
 
 
