@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import pandas as pd
@@ -13,6 +13,7 @@ from ratewright.functions.hashing import draw_key, leading_digits
 from ratewright.functions.sql import first_match, literal
 from ratewright.operators.frames import aggregate, project
 from ratewright.schema import FEATURES, ID
+from ratewright.session import materialize, spread
 
 BACKGROUND_SIZE = 50
 BACKGROUND_SEED = 0
@@ -21,6 +22,7 @@ BACKGROUND_SEED = 0
 _DIGITS = 15
 _PREFIXES = 16**_DIGITS
 _SLICES = 2**20
+_IS_TEST = "_is_test"
 
 
 @dataclass(frozen=True)
@@ -38,11 +40,16 @@ class Split:
 
     @property
     def train(self) -> DataFrame:
-        return self.records.where(f"NOT {self.is_test}")
+        return self.records.where(f"NOT {self.is_test}").drop(_IS_TEST)
 
     @property
     def test(self) -> DataFrame:
-        return self.records.where(self.is_test)
+        return self.records.where(self.is_test).drop(_IS_TEST)
+
+    def materialized(self) -> Split:
+        """The same split, for a job that reads it many times: the records are computed and drawn once."""
+        marked = project(spread(self.records), "*", **{_IS_TEST: self.is_test})
+        return replace(self, records=materialize(marked), is_test=_IS_TEST)
 
 
 def _as_key(prefix: int) -> str:

@@ -14,7 +14,7 @@ from ratewright.plans.experiments import compare_families, cross_validate, fold_
 from ratewright.plans.workspace import Workspace
 from ratewright.queries.inputs import empty_without_training_data, initial_split, processed_initial
 from ratewright.schema import FEATURES, ID, IMPACT_SCHEMA, PREDICTION, TARGET
-from ratewright.session import scratch_folder, spread
+from ratewright.session import scratch_folder
 from ratewright.settings import DEFAULTS
 from ratewright.sources.tables import read_stream, small_frame
 from ratewright.streaming.refit import LinearRefit
@@ -37,10 +37,10 @@ def _fitted_terms(spark: SparkSession, data_dir: str, family: str, schema: str)
 
 
 def _test_predictions(spark: SparkSession, data_dir: str, family: str) -> DataFrame:
-    split, workspace = initial_split(spark, data_dir), Workspace.scratch(spark)
+    split, workspace = initial_split(spark, data_dir).materialized(), Workspace.scratch(spark)
     run = train_model(TrainingSet.of(split.train), workspace, DEFAULTS.for_family(family))
     saved = workspace.registry.load_model(run.run_id)
-    return project(with_prediction(spread(split.test), saved), ID, TARGET, PREDICTION)
+    return project(with_prediction(split.test, saved), ID, TARGET, PREDICTION)
 
 
 @empty_without_training_data(_SCALED_COEFFICIENTS)
@@ -76,7 +76,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_data(f"{_PREDICTIONS}, base_value double, {IMPACT_SCHEMA}")
 def train_and_explain_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the random forest, and give each test prediction its exact Shapley values."""
-    split, workspace = initial_split(spark, data_dir), Workspace.scratch(spark)
+    split, workspace = initial_split(spark, data_dir).materialized(), Workspace.scratch(spark)
     run = train_model(TrainingSet.of(split.train), workspace, DEFAULTS.for_family("random_forest"))
     return evaluate_run(run.run_id, split.test, workspace).attributions
 
@@ -84,7 +84,7 @@ def train_and_explain_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training_data(_FAMILY_RANKING)
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five families trained on the same split, ranked by their test RMSE."""
-    results = compare_families(initial_split(spark, data_dir), Workspace.scratch(spark), DEFAULTS)
+    results = compare_families(initial_split(spark, data_dir).materialized(), Workspace.scratch(spark), DEFAULTS)
     return small_frame(spark, results, _FAMILY_RANKING)
 
 
