@@ -29,14 +29,14 @@ from ratewright.operators.frames import aggregate, project, union_all
 from ratewright.operators.joins import lookup_join, salted_join
 from ratewright.session import Store, materialize, temporary_tables
 
-# Tasks follow a path for this many splits before Spark counts the buckets.
-_SPLITS_PER_PASS = 4
+# Tasks follow a path for this many splits before Spark counts the buckets. Few sets take part in a later pass.
+_FIRST_SPLITS, _LATER_SPLITS = 4, 8
 _CELL_SCHEMA = "cell long, set_id long, members long, least long"
 
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """``recall`` is the chance to find a pair whose similarity is exactly ``threshold``. Above it, the chance is higher.
+    """``recall`` is the chance to find a pair whose similarity is exactly ``threshold``. Above that it is higher.
 
     ``tokens`` is the size of the embedding, and buckets of up to ``small_bucket`` sets are not split further.
     """
@@ -158,27 +158,35 @@ def _shingled(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 def _cells(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """The groups of sets that have to be checked exactly, from as many runs as the depth reached calls for."""
-    small, alike = [], []
-    runs, depth = 0, 2 * _SPLITS_PER_PASS
+    found, runs, depth = [], 0, _FIRST_SPLITS + _LATER_SPLITS
     while runs < (needed := settings.runs_needed(depth)):
-        roots = f"transform(sequence({runs}, {needed - 1}), run -> xxhash64({settings.seed}, run))"
-        walking, runs = project(sets, "*", buckets=roots), needed
-        for splits in count(_SPLITS_PER_PASS, _SPLITS_PER_PASS):
-            depth = max(depth, splits)
-            members = store(_shared_buckets(store(_split(walking, settings))))
-            small.append(members.where(f"members <= {settings.small_bucket}"))
-            large = members.where(f"members > {settings.small_bucket}")
-            probes = store(_probed(large.join(sets, "set_id"), settings))
-            judged = salted_join(large, probes, ["bucket"], "set_id")
-            alike.append(project(judged.where("alike"), "set_id", "members", "least", cell="bucket"))
-            if probes.where("NOT alike").isEmpty():
-                break
-            unfinished = aggregate(judged.where("NOT alike"), "set_id", buckets="collect_list(bucket)")
-            walking = sets.join(unfinished, "set_id")
-    return union_all([_brute_forced(union_all(small), sets, settings), *alike])
-
-
-def _split(walking: DataFrame, settings: JoinSettings) -> DataFrame:
+        cells, reached = _run(sets, range(runs, needed), settings, store)
+        found, runs, depth = [*found, cells], needed, max(depth, reached)
+    return union_all(found).distinct()
+
+
+def _run(sets: DataFrame, runs: range, settings: JoinSettings, store: Store) -> tuple[DataFrame, int]:
+    """Make some runs side by side. Returns their cells, and the length of their longest path."""
+    roots = f"transform(sequence({runs[0]}, {runs[-1]}), run -> xxhash64({settings.seed}, run))"
+    members = _shared_buckets(_split(project(sets, "*", buckets=roots), _FIRST_SPLITS, settings), store)
+    sets = store(sets.join(members.select("set_id").distinct(), "set_id"))
+    small, alike = [], []
+    for depth in count(_FIRST_SPLITS, _LATER_SPLITS):
+        small.append(members.where(f"members <= {settings.small_bucket}"))
+        large = members.where(f"members > {settings.small_bucket}")
+        if large.isEmpty():
+            break
+        probes = store(_probed(large.join(sets, "set_id"), settings))
+        judged = salted_join(large, probes, ["bucket"], "set_id")
+        alike.append(project(judged.where("alike"), "set_id", "members", "least", cell="bucket"))
+        if probes.where("NOT alike").isEmpty():
+            break
+        unfinished = aggregate(judged.where("NOT alike"), "set_id", buckets="collect_list(bucket)")
+        members = _shared_buckets(_split(sets.join(unfinished, "set_id"), _LATER_SPLITS, settings), store)
+    return union_all([_brute_forced(union_all(small), sets, settings), *alike]), depth
+
+
+def _split(walking: DataFrame, splits: int, settings: JoinSettings) -> DataFrame:
     """Move each set from its ``buckets`` to their descendants. A bucket samples 1 / threshold places on average."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,7 +194,7 @@ def _split(walking: DataFrame, settings: JoinSettings) -> DataFrame:
             tokens = from_lists(batch["tokens"])[0].view(np.uint16).reshape(-1, settings.tokens)
             buckets, bounds = from_lists(batch["buckets"])
             buckets, rows = buckets.view(np.uint64), np.repeat(np.arange(len(batch)), np.diff(bounds))
-            for _ in range(_SPLITS_PER_PASS):
+            for _ in range(splits):
                 children = (1 / settings.threshold + (buckets >> 11) / 2**53).astype(np.int64)
                 turns = positions_in(np.ones_like(children), children).view(np.uint64)
                 draws, rows = scrambled(np.repeat(buckets, children) + turns), np.repeat(rows, children)
@@ -197,11 +205,11 @@ def _split(walking: DataFrame, settings: JoinSettings) -> DataFrame:
     return walking.mapInArrow(walk, "set_id long, buckets array<long>")
 
 
-def _shared_buckets(reached: DataFrame) -> DataFrame:
+def _shared_buckets(reached: DataFrame, store: Store) -> DataFrame:
     """A row per set and bucket, with the bucket's number of ``members``, unless the set is alone there."""
-    placed = project(reached, "set_id", bucket="explode(buckets)")
+    placed = project(store(reached), "set_id", bucket="explode(buckets)")
     shared = aggregate(placed, "bucket", members="count(*)").where("members > 1")
-    return lookup_join(placed, shared, ["bucket"], "set_id")
+    return store(lookup_join(placed, shared, ["bucket"], "set_id"))
 
 
 def _probed(large: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -233,4 +241,4 @@ def _brute_forced(small: DataFrame, sets: DataFrame, settings: JoinSettings) ->
 
     contents = aggregate(small, "bucket", ids="sort_array(collect_list(set_id))").select("ids").distinct()
     members = project(project(contents, "ids", bucket="xxhash64(ids)"), "bucket", set_id="explode(ids)")
-    return members.join(sets, "set_id").groupBy("bucket").applyInArrow(compare, _CELL_SCHEMA).distinct()
+    return members.join(sets, "set_id").groupBy("bucket").applyInArrow(compare, _CELL_SCHEMA)

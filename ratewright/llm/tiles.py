@@ -37,7 +37,7 @@ def jaccard(left: str, right: str) -> str:
 
 
 def tiling(cells: DataFrame, sets: DataFrame, store: Store, settle_at: float | None = None) -> Tiling:
-    """Arrange stored ``sets`` (``set_id``, ``elements``) by stored ``cells`` (``cell``, ``set_id``, ``members``, ``least``).
+    """Arrange ``sets`` (``set_id``, ``elements``) by ``cells`` (``cell``, ``set_id``, ``members``, ``least``).
 
     If only connectivity matters, give the similarity threshold as ``settle_at``. Sets that reach it with their home
     are then linked to the home and not compared with each other, which makes a family of near copies linear work.
@@ -65,7 +65,7 @@ def tiling(cells: DataFrame, sets: DataFrame, store: Store, settle_at: float | N
 
 def _housed(sets: DataFrame, homes: DataFrame, store: Store, settle_at: float | None) -> DataFrame:
     if settle_at is None:
-        return project(sets.join(homes, "set_id"), "set_id", "home", size="size(elements)", settled="FALSE")
+        return project(sets, "set_id", size="size(elements)", settled="FALSE").join(homes, "set_id")
     members = store(sets.join(homes, "set_id"))
     beside = salted_join(members, project(sets, home="set_id", at_home="elements"), ["home"], "set_id")
     settled = f"{jaccard('elements', 'at_home')} >= {settle_at}D"
