@@ -23,6 +23,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+_EAGER_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
@@ -73,9 +74,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """Yield a function that writes a frame to the shared folder and returns the written table.
 
-    The tables outlive any executor, and are removed when the block ends. Materialize a result before that.
+    The tables outlive any executor, and are removed when the block ends. Materialize a result before that. Within
+    the block, each step's shuffle files are removed as soon as it is done, since the next starts from a table.
     """
-    with Location(spark, shared_folder(spark)).temporary_child(label) as folder:
+    shared = Location(spark, shared_folder(spark))
+    with shared.temporary_child(label) as folder, unless_configured(spark, _EAGER_CLEANUP):
 
         def store(frame: DataFrame) -> DataFrame:
             path = (folder / uuid.uuid4().hex).path
