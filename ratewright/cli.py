@@ -227,7 +227,7 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(method).parameters.values())[1:]:
             flag = parameter.name if parameter.default is parameter.empty else f"--{parameter.name}"
             kind = {"action": "store_true"} if parameter.default is False else {"choices": choices.get(parameter.name)}
-            command.add_argument(flag, **kind)
+            command.add_argument(flag, default=parameter.default, **kind)
     return parser
 
 

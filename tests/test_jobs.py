@@ -338,5 +338,6 @@ def test_command_line_goes_from_files_to_predictions(spark, csv_folder, tmp_path
     assert "Risk" in run("score", f"{tmp_path}/split/holdout")
     assert json.loads(run("monitor", f"{tmp_path}/split/holdout"))["rows_after"] == 200
     assert json.loads(run("retrain", "--adopt"))["version_no"] == 2
+    assert json.loads(run("monitor-csv", csv_folder.path, "--batch", "2"))[0]["rows_after"] == 400
     assert "only showing top 20 rows" in run("stream", "files", str(tmp_path))
     assert "absent_columns" in run("query", "validate_source_files", str(tmp_path))
