@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ratewright.functions.sql import is_in
 from ratewright.schema import TABLE_SCHEMAS
 from ratewright.sources.location import Location
 from ratewright.sources.tables import table_location
@@ -33,8 +28,15 @@ def is_table(source: Location) -> bool:
     return source.name.endswith(".parquet")
 
 
-def _whole_files(spark: SparkSession, *paths: str) -> DataFrame:
-    return spark.read.load(list(paths), "binaryFile", _BINARY_FILE_SCHEMA, **_SEARCH).selectExpr(
+def read_deliveries(source: Location) -> DataFrame:
+    """The files in the layout of the ``source_files`` table. A text is one value, so it must be under 2 GB.
+
+    In a folder, a filter on ``file_id`` is applied to the listing, and the other files are not opened.
+    """
+    spark = source.require().spark
+    if is_table(source):
+        return spark.read.schema(TABLE_SCHEMAS["source_files"]).parquet(source.path)
+    return spark.read.load(source.path, "binaryFile", _BINARY_FILE_SCHEMA, **_SEARCH).selectExpr(
         *_IDENTITY,
         "bigint(NULL) AS broker_id",
         "convert_timezone(current_timezone(), 'UTC', modificationTime) AS delivered_at",
@@ -42,19 +44,6 @@ def _whole_files(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def read_deliveries(source: Location) -> DataFrame:
-    """The files in the layout of the ``source_files`` table. A text is one value, so it must be under 2 GB."""
-    if is_table(source.require()):
-        return source.spark.read.schema(TABLE_SCHEMAS["source_files"]).parquet(source.path)
-    return _whole_files(source.spark, source.path)
-
-
-def read_listed(spark: SparkSession, paths: Mapping[int, str]) -> DataFrame:
-    """Like ``read_deliveries``, for the ``file_path`` of some ids. A file that was revised since is left out."""
-    exact = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(path)) for path in paths.values())
-    return _whole_files(spark, *exact).where(is_in("file_id", paths))
-
-
 def read_blocks(folder: Location) -> DataFrame:
     """The lines of files of any size, each as ``value``, with the offset of the ``block`` that one task read."""
     text = folder.require().spark.read.text(folder.path, lineSep="\n", **_SEARCH)

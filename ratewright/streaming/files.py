@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from ratewright.functions.sql import literal
+from ratewright.functions.sql import is_in, literal
 from ratewright.operators.deliveries import PASSED, parse_files, verdicts_of_lines
 from ratewright.operators.encoding import encode_sound
 from ratewright.operators.frames import project
 from ratewright.schema import FEATURE_SCHEMA, TABLE_SCHEMAS
 from ratewright.session import cached, concurrently
-from ratewright.sources.csv_files import is_table, read_deliveries, read_listed
+from ratewright.sources.csv_files import is_table, read_deliveries
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable, entry_name
 from ratewright.sources.tables import stream_files
@@ -70,9 +70,9 @@ class FolderIngestion(FileIngestion):
         super().__init__(ticks, folder)
         self._landing = landing.require()
 
-    def _unseen(self) -> list[Row]:
-        listed = read_deliveries(self._landing).select("file_id", "file_path")
-        return listed.join(self.verdicts.read(), "file_id", "left_anti").limit(_FILES_PER_BATCH).collect()
+    def _unseen(self) -> list[int]:
+        unseen = read_deliveries(self._landing).select("file_id").join(self.verdicts.read(), "file_id", "left_anti")
+        return [row.file_id for row in unseen.limit(_FILES_PER_BATCH).collect()]
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A batch's files are recorded first, and it is done when its last table is written.
@@ -82,7 +82,7 @@ class FolderIngestion(FileIngestion):
                 if not (unseen := self._unseen()):
                     return
                 listing.publish_json(unseen)
-            self.process(read_listed(self.spark, dict(listing.read_json())), number)
+            self.process(read_deliveries(self._landing).where(is_in("file_id", listing.read_json())), number)
 
 
 def file_ingestion(source: Location, folder: Location) -> FileIngestion:

@@ -122,7 +122,12 @@ def source_files(draw):
     own_paths = [(f"own/{number}.csv", text) for number, text in enumerate([plain(300), *CSV_TEXTS])]
     shared_paths = [(f"shared/{draw.randint(0, 5)}.csv", draw.choice(CSV_TEXTS)) for _ in range(60)]
     return [
-        {"file_path": path, "delivered_at": START + draw.randint(0, 3) * timedelta(25), "csv_text": text}
+        {
+            "broker_id": 1,
+            "file_path": path,
+            "delivered_at": START + draw.randint(0, 3) * timedelta(25),
+            "csv_text": text,
+        }
         for path, text in own_paths + shared_paths
     ]
 

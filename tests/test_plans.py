@@ -9,7 +9,8 @@ from ratewright.models.explaining import with_explanation
 from ratewright.operators.deliveries import parse_files
 from ratewright.queries import feedback, ingestion, quality, serving
 from ratewright.queries.inputs import registry_of, sound_holdout
-from ratewright.session import shared_folder
+from ratewright.session import shared_folder, unless_configured
+from ratewright.sources.csv_files import read_deliveries
 from ratewright.sources.tables import read_table
 
 
@@ -57,6 +58,14 @@ def test_posts_meet_calls_on_a_salted_key(spark, awkward, plan, query):
     assert "_salt" in keys
 
 
+def test_a_filter_on_file_ids_opens_no_other_file(spark, tmp_path, folder):
+    (tmp_path / "wanted.csv").write_text("a")
+    (tmp_path / "too_large.csv").write_text("b" * 100)
+    with unless_configured(spark, {"spark.sql.sources.binaryFile.maxLength": "10"}):
+        wanted = read_deliveries(folder).select("file_id", "file_path").sort("file_path").collect()[-1].file_id
+        assert [row.csv_text for row in read_deliveries(folder).where(f"file_id IN ({wanted}, 0)").collect()] == ["a"]
+
+
 def test_cluster_session_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
