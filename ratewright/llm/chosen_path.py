@@ -31,6 +31,7 @@ from ratewright.session import Store, materialize, temporary_tables
 
 # Tasks follow a path for this many splits before Spark counts the buckets. Few sets take part in a later pass.
 _FIRST_SPLITS, _LATER_SPLITS = 4, 8
+_PROBES = 8
 _CELL_SCHEMA = "cell long, set_id long, members long, least long"
 
 
@@ -63,7 +64,7 @@ class JoinSettings:
         return int(np.searchsorted(np.cumsum(self._agreement_odds()), (1 - self.recall) / 10))
 
     def runs_needed(self, depth: int) -> int:
-        """How many runs reach the recall if a pair must stay together through ``depth`` splits."""
+        """How many runs keep a pair together through ``depth`` splits, with half of the allowed misses at most."""
         agreement = np.arange(self.least_agreement, self.tokens + 1) / self.tokens
         odds = self._agreement_odds()[self.least_agreement :]
         places, one_more = divmod(1 / self.threshold, 1)
@@ -71,7 +72,7 @@ class JoinSettings:
         for _ in range(depth):
             parted = 1 - agreement * together
             together = 1 - parted**places * (1 - one_more + one_more * parted)
-        return next(runs for runs in count(1) if odds @ (1 - (1 - together) ** runs) >= self.recall)
+        return next(runs for runs in count(1) if odds @ (1 - (1 - together) ** runs) >= (1 + self.recall) / 2)
 
 
 def jaccard_join(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -157,33 +158,43 @@ def _shingled(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _cells(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
-    """The groups of sets that have to be checked exactly, from as many runs as the depth reached calls for."""
-    found, runs, depth = [], 0, _FIRST_SPLITS + _LATER_SPLITS
+    """The groups of sets that have to be checked exactly.
+
+    The first runs suffice for pairs whose buckets are not split again. The sets of buckets that are get as many more
+    runs as the depth reached calls for.
+    """
+    found, runs, depth = [], 0, _FIRST_SPLITS
     while runs < (needed := settings.runs_needed(depth)):
-        cells, reached = _run(sets, range(runs, needed), settings, store)
+        cells, reached, split_again = _run(sets, range(runs, needed), settings, store)
+        sets = sets if found else split_again
         found, runs, depth = [*found, cells], needed, max(depth, reached)
     return union_all(found).distinct()
 
 
-def _run(sets: DataFrame, runs: range, settings: JoinSettings, store: Store) -> tuple[DataFrame, int]:
-    """Make some runs side by side. Returns their cells, and the length of their longest path."""
+def _run(sets: DataFrame, runs: range, settings: JoinSettings, store: Store) -> tuple[DataFrame, int, DataFrame]:
+    """Make some runs side by side. Returns their cells, their depth, and the sets that went beyond the first pass."""
     roots = f"transform(sequence({runs[0]}, {runs[-1]}), run -> xxhash64({settings.seed}, run))"
     members = _shared_buckets(_split(project(sets, "*", buckets=roots), _FIRST_SPLITS, settings), store)
     sets = store(sets.join(members.select("set_id").distinct(), "set_id"))
-    small, alike = [], []
-    for depth in count(_FIRST_SPLITS, _LATER_SPLITS):
+    small, alike, walks = [], [], []
+    while True:
         small.append(members.where(f"members <= {settings.small_bucket}"))
         large = members.where(f"members > {settings.small_bucket}")
         if large.isEmpty():
             break
-        probes = store(_probed(large.join(sets, "set_id"), settings))
+        probes = store(_probed(large, sets, settings))
         judged = salted_join(large, probes, ["bucket"], "set_id")
         alike.append(project(judged.where("alike"), "set_id", "members", "least", cell="bucket"))
         if probes.where("NOT alike").isEmpty():
             break
-        unfinished = aggregate(judged.where("NOT alike"), "set_id", buckets="collect_list(bucket)")
-        members = _shared_buckets(_split(sets.join(unfinished, "set_id"), _LATER_SPLITS, settings), store)
-    return union_all([_brute_forced(union_all(small), sets, settings), *alike]), depth
+        walks.append(_with_buckets(sets, judged.where("NOT alike")))
+        members = _shared_buckets(_split(walks[-1], _LATER_SPLITS, settings), store)
+    cells = union_all([_brute_forced(union_all(small), sets, settings), *alike])
+    return cells, _FIRST_SPLITS + len(walks) * _LATER_SPLITS, walks[0].drop("buckets") if walks else sets.limit(0)
+
+
+def _with_buckets(sets: DataFrame, members: DataFrame) -> DataFrame:
+    return sets.join(aggregate(members, "set_id", buckets="collect_list(bucket)"), "set_id")
 
 
 def _split(walking: DataFrame, splits: int, settings: JoinSettings) -> DataFrame:
@@ -212,15 +223,17 @@ def _shared_buckets(reached: DataFrame, store: Store) -> DataFrame:
     return store(lookup_join(placed, shared, ["bucket"], "set_id"))
 
 
-def _probed(large: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Whether two random sets of a large bucket are ``alike``, in which case splitting it would not pay.
+def _probed(large: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Whether any two of a few random sets of a large bucket are ``alike``, in which case splitting would not pay.
 
-    That happens as often as its pairs are alike, so the expected cost of brute force follows the number of such pairs.
+    The chance of that follows the share of alike pairs, so the expected cost of brute force follows their number.
     """
-    draw = "xxhash64(bucket, tokens)"
-    drawn = aggregate(large, "bucket", least="min(set_id)", x=f"min_by(tokens, {draw})", y=f"max_by(tokens, {draw})")
-    agreement = "size(filter(x, (token, place) -> token = y[place]))"
-    return project(drawn, "bucket", "least", alike=f"{agreement} >= {settings.least_agreement}")
+    draws = ", ".join(f"min_by(set_id, xxhash64({turn}, bucket, set_id))" for turn in range(_PROBES))
+    drawn = aggregate(large, "bucket", least="min(set_id)", ids=f"array_distinct(array({draws}))")
+    probes = project(drawn, "bucket", "least", set_id="explode(ids)").join(sets, "set_id")
+    agree = f"size(filter(x, (token, place) -> token = y[place])) >= {settings.least_agreement}"
+    alike = f"exists(probes, x -> size(filter(probes, y -> {agree})) > 1)"
+    return project(aggregate(probes, "bucket", "least", probes="collect_list(tokens)"), "bucket", "least", alike=alike)
 
 
 def _brute_forced(small: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
