@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ratewright.functions.sql import quoted
 from ratewright.llm.arrays import as_lists, as_strings, bounds_of, from_strings, portions, row_sizes, slabs
@@ -25,6 +25,7 @@ from ratewright.llm.chunks import SLAB_BYTES, encode_by_chunks
 from ratewright.llm.corpus import PLAIN_TEXT
 from ratewright.llm.merge_replay import pair_keys, replay_merges
 from ratewright.operators.frames import project
+from ratewright.sources.tables import parsed_schema
 
 # The pattern that cuts a text into the pieces within which GPT-2 style vocabularies merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -56,6 +57,10 @@ class Vocabulary:
         byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         return cls(tokens, byte_ids, np.sort(keys), merged[np.argsort(keys)])
 
+    def decoding_table(self) -> pa.Array:
+        """The tokens, followed by a null that stands for every unknown id."""
+        return pa.array([*self.tokens, None], pa.binary())
+
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     """The two ids that lower ranks make of a token's bytes. No other pair can ever form it."""
@@ -70,19 +75,22 @@ def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     return ranks[parts[0]], ranks[parts[1]]
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Every row with the ``ids`` of its whole text in place of ``text``. No token is special.
 
     A null or empty text has no ids, and broken UTF-8 is replaced first. Of equal pairs, the leftmost merges first. Rows
     are encoded one by one, whatever their other columns hold, and an empty table gives no rows.
+
+    ``round_trip`` adds the ids' bytes as ``decoded``, without the second Python worker that a later step would need.
     """
-    tables = documents.sparkSession.sparkContext.broadcast(
-        (vocabulary.byte_ids, vocabulary.merge_keys, vocabulary.merge_ranks)
-    )
+    context = documents.sparkSession.sparkContext
+    tables = context.broadcast((vocabulary.byte_ids, vocabulary.merge_keys, vocabulary.merge_ranks))
+    tokens = context.broadcast(vocabulary.decoding_table())
 
     def encode_strings(strings: pa.Array) -> np.ndarray:
         byte_ids, keys, ranks = tables.value
         words = _pieces(strings).dictionary_encode()
+        pa.default_memory_pool().release_unused()
         content, bounds = from_strings(words.dictionary)
         merged = as_lists(*replay_merges(byte_ids[content], bounds, keys, ranks))
         return merged.take(words.indices).flatten().to_numpy()
@@ -90,14 +98,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in slabs(batches, SLAB_BYTES):
             for rows, ids in encode_by_chunks(slab["text"], encode_strings, token_sizes):
-                yield slab[rows].append_column("ids", ids).drop_columns("text")
+                encoded = slab[rows].append_column("ids", ids).drop_columns("text")
+                yield encoded.append_column("decoded", _joined(ids, tokens.value)) if round_trip else encoded
+            pa.default_memory_pool().release_unused()
 
     token_sizes = np.array([len(token or b"") for token in vocabulary.tokens], np.int16)
+    results = parsed_schema("ids array<int>, decoded binary" if round_trip else "ids array<int>")
     # The other columns travel under their numbers, since not every name can pass through a Python function.
-    others = documents.drop("text", "ids").columns
+    others = documents.drop("text", *results.names).columns
     texts = project(documents, text=PLAIN_TEXT, **{f"_{place}": quoted(name) for place, name in enumerate(others)})
-    schema = StructType([*texts.drop("text").schema, StructField("ids", ArrayType(IntegerType()))])
-    return texts.mapInArrow(encode_part, schema).toDF(*others, "ids")
+    schema = StructType([*texts.drop("text").schema, *results])
+    return texts.mapInArrow(encode_part, schema).toDF(*others, *results.names)
 
 
 def _pieces(strings: pa.Array) -> pa.Array:
@@ -111,18 +122,18 @@ def _pieces(strings: pa.Array) -> pa.Array:
 
 def decoded(spark: SparkSession, ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that lists of ids stand for. Null if the list is null or holds a null or unknown id."""
-    shared = spark.sparkContext.broadcast(pa.array([*vocabulary.tokens, None], pa.binary()))
+    shared = spark.sparkContext.broadcast(vocabulary.decoding_table())
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         sizes = lists.value_lengths().fill_null(0).to_numpy()
-        parts = [_joined(lists[rows], bounds_of(sizes[rows]), shared.value) for rows in portions(sizes + 1, 2**19)]
-        return pa.concat_arrays(parts)
+        return pa.concat_arrays([_joined(lists[rows], shared.value) for rows in portions(sizes + 1, 2**19)])
 
     return decode(ids)
 
 
-def _joined(lists: pa.ListArray, bounds: np.ndarray, tokens: pa.Array) -> pa.Array:
+def _joined(lists: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
     ids = lists.flatten().fill_null(-1).to_numpy()
     unknown = len(tokens) - 1
     found = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))

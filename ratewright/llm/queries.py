@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratewright.llm import byte_bpe
 from ratewright.llm.chosen_path import jaccard_join
@@ -80,12 +79,13 @@ def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's BPE ids, and of the bytes that they decode to."""
-    vocabulary = standard_vocabulary()
-    return byte_bpe.encode(read_corpus(spark, data_dir).select("doc_id", "text"), vocabulary).select(
+    documents = read_corpus(spark, data_dir).select("doc_id", "text")
+    return project(
+        byte_bpe.encode(documents, standard_vocabulary(), round_trip=True),
         "doc_id",
-        F.expr("bigint(size(ids)) AS n_tokens"),
-        F.expr("sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256"),
-        F.sha2(byte_bpe.decoded(spark, "ids", vocabulary), 256).alias("decoded_sha256"),
+        n_tokens="bigint(size(ids))",
+        ids_sha256="sha2(array_join(CAST(ids AS array<string>), ' '), 256)",
+        decoded_sha256="sha2(decoded, 256)",
     )
 
 
