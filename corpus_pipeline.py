@@ -56,9 +56,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's BPE ``ids``, their number, and whether they decode to its text. A null text has no ids."""
-    vocabulary = standard_vocabulary()
-    encoded = byte_bpe.encode(project(docs, "doc_id", "lang", "source", "text", digest=digest_of("text")), vocabulary)
-    both = encoded.withColumn("decoded", byte_bpe.decoded(spark, "ids", vocabulary))
+    texts = project(docs, "doc_id", "lang", "source", "text", digest=digest_of("text"))
+    both = byte_bpe.encode(texts, standard_vocabulary(), round_trip=True)
     is_lossless = f"{digest_of('decoded')} = digest"
     return project(both, "doc_id", "lang", "source", "ids", n_tokens="bigint(size(ids))", is_lossless=is_lossless)
 
