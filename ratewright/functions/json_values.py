@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from ratewright.functions.numbers import is_whole, parse_numeral
-from ratewright.functions.sql import first_match, literal, quoted, struct
+from ratewright.functions.sql import array, first_match, literal, quoted, struct
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -26,8 +26,58 @@ _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?+|[-+.0-9eE]++|[^"\-+.0-9eE]++'
 _NUMBER = r"^-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+\z"
 _STRING = r'^"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"\z'
 
+# The parser also refuses deep nesting. A text that is no longer than the longest token never nests that deep.
+_LEVELS_PER_LAYER = _LONGEST_TOKEN // 2
+_FROM_BRACKET = r'(?s)[\[\]{}](?:"(?:[^"\\]++|\\.)*+"?+|[^"\[\]{}]++)*+'
+
+
+def _named(name: str, value: str, expression: str) -> str:
+    """The ``expression``, in which ``name`` stands for a ``value`` that is computed once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
+def _abridged(text: str, keep_strings: bool = False) -> str:
+    """A text within the parser's limits that is a valid object if ``text`` is, and whose members are judged alike."""
+    within_limits = _named("shortened", _with_short_tokens(text, keep_strings), _with_shallow_nesting("shortened"))
+    return f"IF(octet_length({text}) <= {_LONGEST_TOKEN}, {text}, {within_limits})"
+
+
+def _brackets(text: str) -> str:
+    """Each bracket outside strings: its ``place``, if it ``opens``, its ``depth``, and the ``piece`` up to the next."""
+    pieces = f"""transform(regexp_extract_all({text}, {literal(_FROM_BRACKET)}, 0),
+        (piece, place) -> struct(piece AS piece, place AS place, left(piece, 1) IN ('[', '{{') AS opens))"""
+    # Before the n-th bracket of its kind stand n of that kind, so its place tells how many pairs enclose it.
+    depths = {"b.opens": "2 * n - b.place", "NOT b.opens": "b.place - 2 * n - 1"}
+    kinds = (
+        f"transform(filter(pieces, b -> {kind}), (b, n) -> struct(b.piece, b.place, b.opens, {depth} AS depth))"
+        for kind, depth in depths.items()
+    )
+    return _named("pieces", pieces, f"concat({', '.join(kinds)})")
+
+
+def _with_shallow_nesting(text: str) -> str:
+    """An object that nests too deep, cut into layers. Any other text stays as it is.
+
+    Each array or object that begins a new layer moves to a list under an extra, empty key, and leaves ``[]`` behind.
+    So the parser still checks every character.
+    """
+    layer = f"(greatest(b.depth, 0) DIV {_LEVELS_PER_LAYER})"
+    moves = f"b.depth > 0 AND b.depth % {_LEVELS_PER_LAYER} = 0"
+    enters, leaves = f"{moves} AND b.opens", f"{moves} AND NOT b.opens"
+    bracket = f"IF(b.place = 0, '],', IF({enters}, ',', '') || left(b.piece, 1))"
+    rest = f"IF({leaves}, '[]', '') || substr(b.piece, 2)"
+    halves = [
+        struct({"height": f"-{layer}", "place": "2 * b.place", "piece": bracket}),
+        struct({"height": f"int({leaves}) - {layer}", "place": "2 * b.place + 1", "piece": rest}),
+    ]
+    deepest_first = f"array_join(sort_array(flatten(transform(brackets, b -> {array(halves)}))).piece, '')"
+    layered = f"""concat(substring_index({text}, '{{', 1), '{{"":[0', {deepest_first})"""
+    is_balanced = "2 * size(filter(brackets, b -> b.opens)) = size(brackets)"
+    chosen = f"IF({is_balanced} AND exists(brackets, b -> {moves}), {layered}, {text})"
+    return _named("brackets", _brackets(text), chosen)
+
 
-def _abridged(text: str) -> str:
+def _with_short_tokens(text: str, keep_strings: bool) -> str:
     """The text with each overlong number or string replaced by a short one that validates alike."""
 
     def short(number: str) -> str:
@@ -37,10 +87,11 @@ def _abridged(text: str) -> str:
     cases = [
         (f"length(token) <= {_LONGEST_TOKEN}", "token"),
         (f"token RLIKE {literal(_NUMBER)}", short("double(token)")),
-        (f"token RLIKE {literal(_STRING)}", f"""concat('"', coalesce({short(numeral)}, '...'), '"')"""),
     ]
+    if not keep_strings:
+        cases.append((f"token RLIKE {literal(_STRING)}", f"""concat('"', coalesce({short(numeral)}, '...'), '"')"""))
     tokens = f"transform(regexp_extract_all({text}, {literal(_TOKEN)}, 0), token -> {first_match(cases, 'token')})"
-    return f"IF(octet_length({text}) <= {_LONGEST_TOKEN}, {text}, array_join({tokens}, ''))"
+    return f"array_join({tokens}, '')"
 
 
 def is_object(text: str) -> str:
@@ -68,19 +119,20 @@ def member_texts(text: str, members: Sequence[str]) -> str:
     listed = f"split(nullif(regexp_replace({text}, {usual}, '{values}'), {text}), ',')"
     named = struct({member: f"listed[{place}]" for place, member in enumerate(members)})
     parsed = parse_object(text, members, "string")
-    return f"transform(array({listed}), listed -> IF(listed IS NULL, {parsed}, {named}))[0]"
+    return _named("listed", listed, f"IF(listed IS NULL, {parsed}, {named})")
 
 
 def nested_objects(text: str) -> str:
     """A map from each key of an object to the variant members of its value, or to null if that is no object."""
     members = "map<string, variant>"
-    typed = f"transform_values(try_cast(try_parse_json({text}) AS {members}), (k, v) -> try_cast(v AS {members}))"
+    typed = f"transform_values(try_cast(try_parse_json(document) AS {members}), (k, v) -> try_cast(v AS {members}))"
     # A variant can't hold a repeated key, so a document that has one is taken apart as text. A copy in which every
     # string starts with a mark tells the objects from the strings that merely look like one.
-    marked = f"""from_json(regexp_replace({text}, {literal(_ANY_STRING)}, '"_$1"'), 'map<string, string>')"""
+    marked = f"""from_json(regexp_replace(document, {literal(_ANY_STRING)}, '"_$1"'), 'map<string, string>')"""
     entry = f"IF(startswith({marked}[concat('_', k)], '{{'), from_json(v, '{members}'), NULL)"
-    by_text = f"transform_values(from_json({text}, 'map<string, string>'), (k, v) -> {entry})"
-    return f"IF({is_object(text)}, coalesce({typed}, {by_text}), NULL)"
+    by_text = f"transform_values(from_json(document, 'map<string, string>'), (k, v) -> {entry})"
+    objects = _named("document", _abridged(text, keep_strings=True), f"coalesce({typed}, {by_text})")
+    return f"IF({is_object(text)}, {objects}, NULL)"
 
 
 def json_number(member: str, kind: str = "double") -> str:

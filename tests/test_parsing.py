@@ -114,6 +114,42 @@ def test_overlong_numbers_and_names_are_judged_like_short_ones(spark):
     assert [[row[2:] for row in found if row.text == text] for text in expected] == list(expected.values())
 
 
+def nested(draw, levels, innermost="1"):
+    sides = draw.choices([("[", "]"), ('{"a]":', "}"), ("[0,{},", ',"}"]'), ('{"b":[],"c": ', ' ,"d":2}')], k=levels)
+    return "".join(before for before, _ in sides) + innermost + "".join(after for _, after in reversed(sides))
+
+
+def test_nesting_of_any_depth_is_judged_like_shallow_nesting(spark):
+    draw = random.Random(0)
+    expected = {body(note=nested(draw, levels)): [] for levels in (449, 450, 451, 899, 900, 1100, 50_000)}
+    expected |= {
+        body(a=nested(draw, 1400), b=nested(draw, 1000), age="17"): [("age", "out_of_range")],
+        body(sex=nested(draw, 1100)): [("sex", "wrong_type")],
+        body(note=nested(draw, 1100, "01")): [("body", "malformed")],
+        body(note=nested(draw, 1100, "[}")): [("body", "malformed")],
+        body(note=nested(draw, 449, "[1] [2]")): [("body", "malformed")],
+        body(note=nested(draw, 1100)) + ",{}": [("body", "malformed")],
+        "\f" + body(note=nested(draw, 1100)): [("body", "malformed")],
+    }
+    found = rejected_fields(texts_frame(spark, expected), "text").collect()
+    assert [[row[2:] for row in found if row.text == text] for text in expected] == list(expected.values())
+
+
+def test_damage_is_found_at_any_depth(spark):
+    draw = random.Random(0)
+    texts = [damaged(draw, body(note=nested(draw, 1100))) for _ in range(400)]
+    expected = [strict_object(text) is not None for text in texts]
+    assert dict(texts_frame(spark, texts).selectExpr("id", is_object("text")).collect()) == dict(enumerate(expected))
+    assert 10 < sum(expected) < 390
+
+
+def test_profile_beside_oversized_values_is_read(spark):
+    name = "long" * 300
+    document = f'{{"{name}": {{"min": 1, "note": {nested(random.Random(0), 1100)}}}, "n": {"7" * 1200}}}'
+    runs = texts_frame(spark, [document], "run_id bigint, baselines_json string")
+    assert parse_profile_documents(runs).select("feature", "min").collect() == [(name, 1)]
+
+
 def test_repeated_keys_of_a_profile_give_one_row(spark):
     document = (
         '{"age": {"min": 1}, "age": {"min": 1}, "bmi": {"min": 2, "min": 2}, "n": 3, "l": [{"min": 4}], "s": "{}"}'
