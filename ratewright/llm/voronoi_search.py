@@ -27,6 +27,8 @@ from ratewright.sources.tables import small_frame
 # More than the rounding error of a distance between points of the unit sphere.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
+# With so many classes, few of a pivot's nearest rows share one.
+_CLASSES_PER_ID = 4
 _ANSWERS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
 _RESULT_SCHEMA = "query_id long, rank int, vec_id long, score long"
 
@@ -96,12 +98,11 @@ def top_inner_products(
 
         queries = store(_assigned(queries, sphere, pivots))
         cells = aggregate(queries, "cell", queries="count(*)", radius="max(distance)").toArrow().sort_by("cell")
-        spare = aggregate(data, "vec_id", rows="count(*)").selectExpr("max(rows)").first()[0] if exclude_own else 0
-        reaches = _reaches(data, sphere, pivots[cells["cell"].to_numpy()], k + spare)
+        reaches = _reaches(data, sphere, pivots[cells["cell"].to_numpy()], k + 1 if exclude_own else k)
         groups = _grouped(pivots[cells["cell"].to_numpy()], cells["queries"].to_numpy(), settings.tile_queries)
         cells = cells.append_column("reach", [reaches]).append_column("group", [groups])
 
-        routed = store(_routed(data, sphere, pivots, cells))
+        routed = store(project(_routed(data, sphere, pivots, cells), "*", row_no="monotonically_increasing_id()"))
         best = _solved(_tiles(queries, routed, spark.createDataFrame(cells), settings), sphere, k, exclude_own)
         rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
         ranked = project(best, "query_id", "vec_id", "score", rank=rank).where(f"rank <= {k}")
@@ -134,19 +135,27 @@ def _assigned(queries: DataFrame, sphere: _Sphere, pivots: np.ndarray) -> DataFr
     return queries.mapInArrow(assign, "vec_id long, vector array<long>, cell long, distance double")
 
 
-def _reaches(data: DataFrame, sphere: _Sphere, pivots: np.ndarray, rows: int) -> np.ndarray:
-    """For each pivot, the distance within which it has ``rows`` data rows. Infinite if there are fewer."""
+def _reaches(data: DataFrame, sphere: _Sphere, pivots: np.ndarray, ids: int) -> np.ndarray:
+    """For each pivot, a distance within which it has data rows of ``ids`` different ids. Infinite if none is found.
+
+    Ids are dealt into classes, and only the nearest row of each class counts. So a task's summary has a fixed size,
+    however often an id is repeated.
+    """
+    classes = _CLASSES_PER_ID * ids
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nearest = np.empty((len(pivots), 0))
+        nearest = np.full(len(pivots) * classes, np.inf)
         for batch in _pieces(batches, 4 * _ROWS_AT_ONCE):
             distances = _distances(pivots, sphere.data_points(batch["vector"]))
-            nearest = np.sort(np.hstack([nearest, distances]))[:, :rows]
-        yield pa.record_batch({"pivot": np.arange(len(pivots)).repeat(nearest.shape[1]), "distance": nearest.ravel()})
+            slots = classes * np.arange(len(pivots))[:, None] + batch["id_class"].to_numpy()
+            np.minimum.at(nearest, slots.ravel(), distances.ravel())
+        yield pa.record_batch({"slot": np.arange(len(nearest)), "distance": nearest}).filter(np.isfinite(nearest))
 
-    nearest = data.select("vector").mapInArrow(summarise, "pivot long, distance double")
+    dealt = project(data, "vector", id_class=f"pmod(xxhash64(vec_id), {classes})")
+    by_slot = aggregate(dealt.mapInArrow(summarise, "slot long, distance double"), "slot", distance="min(distance)")
+    nearest = project(by_slot, "distance", pivot=f"slot DIV {classes}")
     placed = project(nearest, "*", place="row_number() OVER (PARTITION BY pivot ORDER BY distance)")
-    found = placed.where(f"place = {rows}").toArrow()
+    found = placed.where(f"place = {ids}").toArrow()
     reaches = np.full(len(pivots), np.inf)
     reaches[found["pivot"].to_numpy()] = found["distance"].to_numpy()
     return reaches
@@ -191,21 +200,21 @@ def _routed(data: DataFrame, sphere: _Sphere, pivots: np.ndarray, cells: pa.Tabl
 
 def _tiles(queries: DataFrame, routed: DataFrame, cells: DataFrame, settings: SearchSettings) -> DataFrame:
     """Cut each group's queries and data into parts, and pair every part of one with every part of the other."""
-    sent = project(routed, "vec_id", "vector", group="explode(groups)")
+    sent = project(routed, "row_no", "vec_id", "vector", group="explode(groups)")
     query_parts = aggregate(cells, "group", query_parts=f"int(ceil(sum(queries) / {settings.tile_queries}))")
     data_parts = aggregate(sent, "group", data_parts=f"int(ceil(count(*) / {settings.tile_rows}))")
     # Both broadcasts have at most a row per pivot.
     parts = F.broadcast(materialize(query_parts.join(data_parts, "group")))
     asking = queries.join(F.broadcast(cells.select("cell", "group")), "cell")
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         places = {
-            f"{own}_part": f"pmod(hash(vec_id, vector), {own}_parts)",
+            f"{own}_part": f"pmod(hash({row_id}), {own}_parts)",
             f"{other}_part": f"explode(sequence(0, {other}_parts - 1))",
         }
         return project(rows.join(parts, "group"), "group", "vec_id", "vector", is_query=str(own == "query"), **places)
 
-    return dealt(asking, "query", "data").unionByName(dealt(sent, "data", "query"))
+    return dealt(asking, "vec_id", "query", "data").unionByName(dealt(sent, "row_no", "data", "query"))
 
 
 def _solved(tiles: DataFrame, sphere: _Sphere, k: int, exclude_own: bool) -> DataFrame:

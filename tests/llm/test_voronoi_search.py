@@ -60,6 +60,20 @@ def test_ties_hot_vectors_and_odd_rows(spark):
     assert search(spark, queries * 2 + unusable, data + unusable, 7) == brute_force(queries, data, 7)
 
 
+def test_a_row_repeated_through_half_of_the_table_is_spread_over_tiles(spark, monkeypatch):
+    data = [*enumerate(np.random.default_rng(3).integers(-9, 10, (600, 4)).tolist()), *[(600, [9, 9, 9, 9])] * 600]
+    solve, sizes = voronoi_search._solved, []
+
+    def watch(tiles, *arguments):
+        by_tile = tiles.where("NOT is_query").groupBy("group", "query_part", "data_part").count()
+        sizes.extend(tile["count"] for tile in by_tile.collect())
+        return solve(tiles, *arguments)
+
+    monkeypatch.setattr(voronoi_search, "_solved", watch)
+    assert search(spark, data[:601:50], data, 5) == brute_force(data[:601:50], data, 5)
+    assert max(sizes) < 2 * SMALL_TILES.tile_rows
+
+
 def test_scores_beyond_float_precision_fewer_rows_than_k_and_one_sided_tiles(spark):
     data = [(n, [2**30 + n, 2**30 - 1]) for n in range(4)]
     assert search(spark, data, data, 10, SearchSettings(tile_queries=1, tile_rows=1)) == brute_force(data, data, 10)
