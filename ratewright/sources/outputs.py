@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import math
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import groupby
 from typing import Any
 
 import pyarrow.parquet as pq
@@ -16,6 +18,8 @@ from pyspark.sql.types import StructType
 from ratewright.sources.location import Location
 from ratewright.sources.tables import STREAM_OPTIONS, arrow_table, parsed_schema, small_frame
 
+_PACKED_FILE_BYTES = 2**27
+
 
 def utc_now() -> datetime:
     """The current time as the tables store it: UTC without a zone."""
@@ -89,22 +93,48 @@ class Snapshots:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table that grows by named parts. Appending under a name that it already has changes nothing."""
+    """A table that grows by named parts. Appending under a name that it already has changes nothing.
+
+    A stream's parts are numbered, come in order, and are many and small. Every ``pack_every``-th is copied with those
+    before it into a *pack* of few large files, which readers take in their place. That is hourly for micro-batches of
+    15 seconds. A retention rule may remove packed parts once the streams that follow the table have read them.
+    """
 
     folder: Location
     schema: str
+    pack_every: int | None = 240
+
+    @property
+    def _packs(self) -> Location:
+        return self.folder / "_packs"
 
     def _part(self, part: int | str) -> Location:
         return self.folder / (entry_name(part) if isinstance(part, int) else part)
 
-    def append(self, frame: DataFrame, part: int | str) -> DataFrame:
-        """Add the table's columns of ``frame``, and return the part as it is stored."""
-        target = self._part(part)
+    def append(self, frame: DataFrame, part: int | str, series: int | None = None) -> DataFrame:
+        """Add the table's columns of ``frame``, and return the part as it is stored.
+
+        Numbered parts may be divided into consecutive ``series``, which can be read apart.
+        """
+        target = self._part(part if series is None else f"{entry_name(series)}-{entry_name(part)}")
         if not target.exists():
             with target.staged() as draft:
                 frame.selectExpr(*parsed_schema(self.schema).names).write.parquet(draft.path)
+        if self.pack_every and isinstance(part, int) and (part + 1) % self.pack_every == 0:
+            self._pack()
         return read_parquet(self.schema, target)
 
+    def _parts_after(self, packs: list[Location]) -> list[Location]:
+        return [part for part in self.folder.children() if not packs or part.name > packs[-1].name]
+
+    def _pack(self) -> None:
+        """Pack the loose parts of each series, under the name of the last."""
+        loose = self._parts_after(self._packs.children())
+        for _, series in groupby(loose, lambda part: part.name.rpartition("-")[0]):
+            parts = list(series)
+            files = math.ceil(sum(part.size() for part in parts) / _PACKED_FILE_BYTES)
+            publish(self._read(parts).coalesce(files), self._packs / parts[-1].name)
+
     def append_rows(self, rows: Iterable[Mapping[str, Any]], part: int | str) -> None:
         """Add a few rows that the job already holds, without running a Spark job for them."""
         if not self._part(part).exists():
@@ -114,8 +144,10 @@ class AppendTable:
         return read_parquet(self.schema, *parts) if parts else small_frame(self.folder.spark, [], self.schema)
 
     def read(self, since: int | None = None) -> DataFrame:
-        """The whole table, or only the parts from number ``since`` on."""
-        return self._read([part for part in self.folder.children() if since is None or part.name >= entry_name(since)])
+        """The whole table, or only the series from number ``since`` on."""
+        packs = self._packs.children()
+        pieces = [*packs, *self._parts_after(packs)]
+        return self._read([piece for piece in pieces if since is None or piece.name >= entry_name(since)])
 
     def read_stream(self) -> DataFrame:
         """The numbered parts as a stream, each once it is complete."""

@@ -37,7 +37,7 @@ class _DriftJob(StatefulJob):
         self._baseline = {feature: Histogram(Span(*span), counts) for feature, (span, counts) in stored.items()}
         schema = "day date, column_no int, feature string, records bigint, counts array<bigint>"
         self._counts = Rollup(folder / "counts", schema, {**sums("records"), "counts": summed_counts("counts")})
-        self._scores = AppendTable(folder / "scores", self.scores_schema)
+        self._scores = AppendTable(folder / "scores", self.scores_schema, pack_every=None)
 
     @abstractmethod
     def report(self, scores: DataFrame) -> DataFrame:

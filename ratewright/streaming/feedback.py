@@ -161,7 +161,7 @@ class PerformanceDecay(StatefulJob):
         super().__init__(_error_changes(_valid_charges(posts), served), folder)
         self.registry, self.settings = registry, settings
         self._errors = Rollup(folder / "errors", _ERROR_SCHEMA, sums("labelled", "squares"))
-        self._figures = AppendTable(folder / "figures", _DECAY_SCHEMA)
+        self._figures = AppendTable(folder / "figures", _DECAY_SCHEMA, pack_every=None)
 
     def _report(self, errors: DataFrame) -> DataFrame:
         figures = {"labelled": "sum(labelled)", "rmse": "sqrt(greatest(sum(squares), 0D) / sum(labelled))"}

@@ -129,14 +129,14 @@ class RetrainingLoop(StatefulJob):
     def _take_in(self, rows: DataFrame, cycle: Cycle, batch_id: int) -> Version | None:
         """Answer the requests and store the labels. Returns the version in production."""
         version = self.workspace.registry.production(self.settings.model_name)
-        part = f"{entry_name(cycle.cycle_no)}-{entry_name(batch_id)}"
+        place = {"part": batch_id, "series": cycle.cycle_no}
         writes = [
-            lambda: self._labels.append(labelled_records(rows.drop("is_valid", *FEATURES)), part),
-            lambda: self.dead_letters.append(predictions.dead_letters(rows, version), part),
+            lambda: self._labels.append(labelled_records(rows.drop("is_valid", *FEATURES)), **place),
+            lambda: self.dead_letters.append(predictions.dead_letters(rows, version), **place),
         ]
         if version:
             requests = project(rows, *REQUEST_KEY, "is_valid", *FEATURES)
-            writes.append(lambda: self.responses.append(predictions.responses(requests, version), part))
+            writes.append(lambda: self.responses.append(predictions.responses(requests, version), **place))
         concurrently(self.spark, *writes)
         return version
 

@@ -44,7 +44,7 @@ class Rollup:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id > 0 and batch_id % self.fold_every == 0:
             rows = union_all([rows, self.parts_through(batch_id - 1)])
-        AppendTable(self.folder, self.schema).append(self.merged(rows), batch_id)
+        AppendTable(self.folder, self.schema, pack_every=None).append(self.merged(rows), batch_id)
 
     def read(self) -> DataFrame:
         latest = Snapshots(self.folder).latest()

@@ -17,7 +17,7 @@ from ratewright.plans.workspace import Workspace
 from ratewright.queries import drift_sql, feedback_sql, files_sql, serving, serving_sql
 from ratewright.settings import DEFAULTS
 from ratewright.sources.location import Location
-from ratewright.sources.outputs import utc_now
+from ratewright.sources.outputs import AppendTable, utc_now
 from ratewright.sources.tables import STREAM_OPTIONS, small_frame, table_location
 from ratewright.streaming import loop
 from ratewright.streaming.state import Rollup, sums
@@ -251,6 +251,24 @@ def test_own_serving_log_feeds_the_counters_cards_and_pairs(spark, start_anew, i
     assert cards(log, 200).count() == statuses[200] and len(statuses) == 3
 
 
+def test_packed_parts_are_read_once_and_from_few_files(spark, folder):
+    table = AppendTable(folder, "id bigint", pack_every=3)
+    for batch_id in range(7):
+        table.append(spark.range(4 * batch_id, 4 * batch_id + 4, numPartitions=2), batch_id)
+        table.append(spark.range(-1, 0), batch_id)
+        assert sorted(row.id for row in table.read().collect()) == list(range(4 * batch_id + 4))
+    assert len(table.read().inputFiles()) == 1 + 1 + 2
+
+
+def test_a_pack_never_spans_two_series(spark, folder):
+    table = AppendTable(folder, "id bigint", pack_every=3)
+    for row_id, (series, batch_id) in enumerate([(1, 0), (1, 1), (2, 1), (2, 2), (3, 2), (3, 4)]):
+        table.append(spark.range(row_id, row_id + 1, numPartitions=1), batch_id, series)
+    found = {since: sorted(row.id for row in table.read(since).collect()) for since in (1, 2, 3, 4)}
+    assert found == {1: [0, 1, 2, 3, 4, 5], 2: [2, 3, 4, 5], 3: [4, 5], 4: []}
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_rollup_is_the_same_before_and_after_folding(spark, folder):
     rollup = Rollup(folder, "name string, n bigint", sums("n"), fold_every=3)
     for batch_id in range(5):
