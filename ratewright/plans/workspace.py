@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from ratewright.operators.capping import Fence
 from ratewright.operators.drift import Baseline
 from ratewright.operators.profiles import baseline_of
 from ratewright.plans.training_table import TrainingTable
@@ -46,6 +47,11 @@ class Workspace:
     def drift_baseline(self) -> Baseline:
         return baseline_of(self.baselines.read_document())
 
+    def fences(self) -> dict[str, Fence]:
+        """By column, the fences at which the last ingestion capped the initial data. Empty before the first."""
+        report = self.output("initial_ingestion").latest()
+        return {column: Fence(*ends) for column, ends in report.read_json()["fences"].items()} if report else {}
+
     def output(self, name: str) -> Snapshots:
         return Snapshots(self.root / name)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from ratewright.functions.sql import literal
 from ratewright.functions.traffic import IS_ANSWERED
 from ratewright.models.training import NoTrainingData
+from ratewright.operators.capping import apply_fences
 from ratewright.operators.drift import drift_scores
 from ratewright.operators.feedback import as_training_batch, labelled_records, latest_per_prediction
 from ratewright.operators.frames import fetch_summary, project, union_all
@@ -75,7 +76,8 @@ class RetrainingLoop(StatefulJob):
     """Runs unattended on a workspace that has a training table and baselines.
 
     Requests are answered at once with the production model. A posted true charge becomes a label as soon as both it
-    and the call that it follows have arrived, in either order. A prediction has one label, its latest.
+    and the call that it follows have arrived, in either order. A prediction has one label, its latest. Labels are
+    capped like the initial charges, on which the RMSE was recorded, or the usual outliers alone would look like decay.
 
     A cycle is a period of ``cycle_days`` of event time, and ends with the first request or label of a later period.
     So the cycles don't depend on the size of the micro-batches. A row that comes after its cycle has ended counts in
@@ -154,7 +156,9 @@ class RetrainingLoop(StatefulJob):
         return ended
 
     def _latest_labels(self) -> DataFrame:
-        return latest_per_prediction(self._labels.read(), *FEATURES, TARGET)
+        labels = latest_per_prediction(self._labels.read(), *FEATURES, TARGET)
+        fence = self.workspace.fences().get(TARGET)
+        return apply_fences(labels, {TARGET: fence}) if fence else labels
 
     def _judge(self, cycle: Cycle, version: Version | None) -> None:
         arrived = self._labels.read(cycle.evidence_from).select("prediction_id", "post_id")

@@ -22,6 +22,11 @@ def processed(data_dir):
     return frame(data_dir, f"WITH {inputs_sql.SPLIT} SELECT *, {fold} AS fold_no FROM divided")
 
 
+def charge_fences(data_dir):
+    q1, q3 = processed(data_dir).charges.quantile([0.25, 0.75])
+    return q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+
+
 def train_and_test(data_dir):
     records = processed(data_dir)
     return records[records.split == "train"], records[records.split == "test"]

@@ -75,6 +75,7 @@ def test_lifecycle_learns_from_the_files_and_ends_with_one_production_version(ro
 def test_loop_judges_each_week_by_all_its_labels_and_serves_what_it_promoted(rows, data_dir):
     cycles, model = sorted(rows, key=lambda cycle: cycle["cycle_no"]), brute_force.production_model(data_dir)
     posts, since, serving = brute_force.frame(data_dir, feedback_sql.SERVED_LABELS), date.min, model["version_no"]
+    posts["charges"] = posts.charges.clip(*brute_force.charge_fences(data_dir))
     assert len(cycles) > 1
     for cycle in cycles:
         latest = posts[posts.week <= cycle["first_day"]].drop_duplicates("prediction_id", keep="last")

@@ -182,15 +182,17 @@ def test_loop_heeds_early_posts_few_labels_and_corrections(start_anew, ingested,
         add_file(inbox, "predict_requests", [{**at, "request_id": n, "request_body": body()} for n in requests])
         return start_anew("retraining_loop").catch_up().orderBy("cycle_no").collect()
 
-    assert deliver(2, posts=[(1, "a", 90_000.0), (2, "b", 70_000.0), (3, "never served", 5.0)]) == []
+    assert deliver(2, posts=[(1, "a", 90_000.0), (2, "b", 700.0), (3, "never served", 5.0)]) == []
     [first] = deliver(9, calls="aab", requests=[1])
-    record = pd.DataFrame([(47, 1, 23.75, 3, 0, 0, 0, 1)] * 2, columns=brute_force.FEATURES).assign(charges=[9e4, 7e4])
+    _, cap = brute_force.charge_fences(awkward)
+    assert 800 < cap < 90_000
+    record = pd.DataFrame([(47, 1, 23.75, 3, 0, 0, 0, 1)] * 2, columns=brute_force.FEATURES).assign(charges=[cap, 700])
     rmse = brute_force.model_errors(brute_force.production_model(awkward), record)["rmse"]
     assert (first.labelled, first.rmse, first.rmse_degraded) == (2, pytest.approx(rmse), True)
-    assert len(deliver(10, posts=[(4, "a", 80_000.0)])) == 1
+    assert len(deliver(10, posts=[(4, "b", 800.0)])) == 1
     assert deliver(16, requests=[2])[1].labelled == 1
     labels = workspace.training_table.read().where("origin = 'feedback'").select("prediction_id", "charges")
-    assert sorted(labels.collect()) == [("a", 80_000), ("b", 70_000)]
+    assert sorted(labels.collect()) == [("a", pytest.approx(cap)), ("b", 800)]
 
 
 def test_a_micro_batch_touches_only_its_own_rows_however_long_the_history(spark, workspace, inbox):
