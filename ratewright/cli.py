@@ -60,6 +60,9 @@ class Streams:
             return predictions.ServingLog.log_in(self._workspace.stream_folder(table).require()).read_stream()
         return read_stream(spark, self._data_dir, table)
 
+    def _posts_and_calls(self) -> tuple[feedback.Posts, DataFrame]:
+        return feedback.Posts.read(self._workspace.spark, self._data_dir), self._read("serving_log")
+
     def files(self) -> StreamJob:
         source = deliveries_location(self._workspace.spark, self._data_dir)
         return file_ingestion(source, self._folder)
@@ -102,19 +105,17 @@ class Streams:
         return feedback.CurrentCharges(self._read("feedback_posts"), self._folder)
 
     def feedback_pairs(self) -> StreamJob:
-        return feedback.FeedbackPairs(self._read("feedback_posts"), self._read("serving_log"), self._folder)
+        return feedback.FeedbackPairs(*self._posts_and_calls(), self._folder)
 
     def performance_decay(self) -> StreamJob:
-        posts, calls = self._read("feedback_posts"), self._read("serving_log")
-        return feedback.PerformanceDecay(posts, calls, self._folder, self._registry, self._settings)
+        return feedback.PerformanceDecay(*self._posts_and_calls(), self._folder, self._registry, self._settings)
 
     def linear_refit(self) -> StreamJob:
         records = self._read("holdout_policies")
         return LinearRefit(records, self._folder, self._workspace.training_table.read, self._settings)
 
     def retraining_loop(self) -> StreamJob:
-        streams = map(self._read, ("predict_requests", "feedback_posts", "serving_log"))
-        return RetrainingLoop(*streams, self._workspace, self._settings)
+        return RetrainingLoop(self._read("predict_requests"), *self._posts_and_calls(), self._workspace, self._settings)
 
 
 class Commands:

@@ -25,6 +25,10 @@ class Salting(NamedTuple):
     key_hashes: Sequence[int]
     parts: int
 
+    def parts_of(self, keys: Sequence[str]) -> str:
+        """Into how many parts a row's key is split."""
+        return f"IF({is_in(_key_hash(keys), self.key_hashes)}, {self.parts}, 1)"
+
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
@@ -52,8 +56,7 @@ def salted_join(
 
     The rows of a hot key are dealt out by their ``row_id``, and only that key's lookup row is copied.
     """
-    salting = salting or find_hot_keys(facts, keys)
-    parts = f"IF({is_in(_key_hash(keys), salting.key_hashes)}, {salting.parts}, 1)"
+    parts = (salting or find_hot_keys(facts, keys)).parts_of(keys)
     dealt = project(facts, "*", _salt=f"int(pmod(xxhash64({quoted(row_id)}), {parts}))")
     copied = project(lookup, "*", _salt=f"explode(sequence(0, {parts} - 1))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from ratewright.schema import FEATURES, ID, TARGET
 from ratewright.session import scratch_folder
 from ratewright.settings import DEFAULTS
 from ratewright.sources.tables import read_stream, read_table
-from ratewright.streaming.feedback import CurrentCharges, FeedbackLog, FeedbackPairs, PerformanceDecay
+from ratewright.streaming.feedback import CurrentCharges, FeedbackLog, FeedbackPairs, PerformanceDecay, Posts
 
 _POSTS_AND_CALLS = ("feedback_posts", "serving_log")
 
@@ -51,12 +51,12 @@ def stream_feedback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feedback_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each true charge paired with the version and prediction of the call of the week before that it is about."""
-    posts, calls = (read_stream(spark, data_dir, table) for table in _POSTS_AND_CALLS)
+    posts, calls = Posts.read(spark, data_dir), read_stream(spark, data_dir, "serving_log")
     return FeedbackPairs(posts, calls, scratch_folder(spark, "stream")).catch_up()
 
 
 def stream_performance_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served version's real-world RMSE, flagged if it is over 10% above the one that its run recorded."""
-    posts, calls = (read_stream(spark, data_dir, table) for table in _POSTS_AND_CALLS)
+    posts, calls = Posts.read(spark, data_dir), read_stream(spark, data_dir, "serving_log")
     job = PerformanceDecay(posts, calls, scratch_folder(spark, "stream"), registry_of(spark, data_dir), DEFAULTS)
     return job.catch_up()

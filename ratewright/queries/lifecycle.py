@@ -16,6 +16,7 @@ from ratewright.queries.inputs import empty_without_training_data, with_training
 from ratewright.settings import DEFAULTS
 from ratewright.sources.csv_files import deliveries_location
 from ratewright.sources.tables import read_stream, small_frame, table_location
+from ratewright.streaming.feedback import Posts
 from ratewright.streaming.loop import RetrainingLoop
 
 _ERRORS = "train_rows bigint, test_rows bigint, rmse double, mae double"
@@ -81,5 +82,5 @@ def run_full_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def continuous_retraining_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the request stream while retraining on feedback whenever that is called for. One row per cycle."""
-    streams = (read_stream(spark, data_dir, table) for table in ("predict_requests", "feedback_posts", "serving_log"))
-    return RetrainingLoop(*streams, _ingested(spark, data_dir), DEFAULTS).catch_up()
+    requests, calls = (read_stream(spark, data_dir, table) for table in ("predict_requests", "serving_log"))
+    return RetrainingLoop(requests, Posts.read(spark, data_dir), calls, _ingested(spark, data_dir), DEFAULTS).catch_up()

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState
 
 from ratewright.functions.metrics import is_degraded
 from ratewright.functions.sql import literal
 from ratewright.functions.traffic import HAS_PREDICTION, IS_VALID_POST
 from ratewright.operators.frames import aggregate, project
+from ratewright.operators.joins import Salting, find_hot_keys
 from ratewright.registry.store import Registry
 from ratewright.registry.versions import with_recorded_rmse
 from ratewright.schema import PREDICTION, TABLE_SCHEMAS
@@ -19,6 +21,7 @@ from ratewright.session import cached, concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable
+from ratewright.sources.tables import read_stream, read_table
 from ratewright.streaming.job import StatefulJob, StreamJob
 from ratewright.streaming.service_metrics import first_arrivals
 from ratewright.streaming.state import Rollup, sums
@@ -26,8 +29,8 @@ from ratewright.streaming.state import Rollup, sums
 # A true charge belongs to a call if it is posted at most this many days after it.
 PAIRING_DAYS = 7
 
-# The posts of one id are dealt over this many keys of a join's state, and each call is stored under all of them.
-_POST_SHARES = 4
+# The posts of one id are dealt over at least this many keys of a join's state, and its call is stored under each.
+_LEAST_SHARES = 4
 # The table with a row per prediction is rewritten as a whole only once in this many micro-batches.
 _FOLD_EVERY = 50
 
@@ -45,6 +48,22 @@ _ERROR_SCHEMA = "model_version string, magnitude bigint, labelled bigint, square
 _DECAY_SCHEMA = "model_version string, labelled bigint, rmse double, baseline_rmse double, degraded boolean"
 
 
+class Posts(NamedTuple):
+    """The ``stream`` of feedback posts, and as a table those that have ``arrived`` so far."""
+
+    stream: DataFrame
+    arrived: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Posts:
+        return cls(*(read(spark, data_dir, "feedback_posts") for read in (read_stream, read_table)))
+
+    def hot_ids(self, folder: Location) -> Salting:
+        """The ids that were hot when the job in ``folder`` first started. The keys of its state depend on them."""
+        stored = (folder / "hot_ids.json").json_once(lambda: find_hot_keys(self.arrived, ["prediction_id"])._asdict())
+        return Salting(**stored)
+
+
 class FeedbackLog(StreamJob):
     """Appends valid posts with their absolute error to the log, counts them, and sets the invalid ones aside."""
 
@@ -92,25 +111,27 @@ def _valid_charges(posts: DataFrame) -> DataFrame:
     return project(posts.where(IS_VALID_POST), "post_id", "received_at", "prediction_id", "actual_charge")
 
 
-def with_calls(posts: DataFrame, calls: DataFrame) -> DataFrame:
+def with_calls(posts: DataFrame, calls: DataFrame, hot_ids: Salting) -> DataFrame:
     """Join a stream of posts with one of calls on ``prediction_id``. Whichever comes first waits for the other.
 
-    A caller's placeholder id can become hot at any time, when the state's keys are long fixed. So all ids are salted.
+    The ``hot_ids`` are spread over the whole cluster. Another placeholder id can become hot at any time, when the
+    state's keys are long fixed, so all other ids are split a few ways too.
     """
-    dealt = project(posts, "*", share=f"int(pmod(xxhash64(post_id), {_POST_SHARES}))")
+    shares = f"greatest({hot_ids.parts_of(['prediction_id'])}, {_LEAST_SHARES})"
+    dealt = project(posts, "*", share=f"int(pmod(xxhash64(post_id), {shares}))")
     distinct = first_arrivals(calls, *calls.drop("prediction_id").columns)
-    copied = project(distinct, "*", share=f"explode(sequence(0, {_POST_SHARES - 1}))")
+    copied = project(distinct, "*", share=f"explode(sequence(0, {shares} - 1))")
     return dealt.join(copied, ["prediction_id", "share"]).drop("share")
 
 
 class FeedbackPairs(StatefulJob):
     """Pairs each valid post with the answered call of the week before that it is about, however late either is."""
 
-    def __init__(self, posts: DataFrame, calls: DataFrame, folder: Location) -> None:
+    def __init__(self, posts: Posts, calls: DataFrame, folder: Location) -> None:
         answered = calls.where(HAS_PREDICTION)
         served = project(answered, "prediction_id", "served_at", "model_version", served_charge=PREDICTION)
         is_timely = f"served_at BETWEEN received_at - INTERVAL {PAIRING_DAYS} DAYS AND received_at"
-        pairs = with_calls(_valid_charges(posts), served).where(is_timely)
+        pairs = with_calls(_valid_charges(posts.stream), served, posts.hot_ids(folder)).where(is_timely)
         super().__init__(project(pairs, "*", error="abs(actual_charge - served_charge)"), folder)
         self._pairs = AppendTable(folder / "pairs", _PAIR_SCHEMA)
 
@@ -131,13 +152,13 @@ def _replace_label(_: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupSt
         yield pd.DataFrame(changes, columns=["model_version", "error", "sign"])
 
 
-def _error_changes(posts: DataFrame, calls: DataFrame) -> DataFrame:
-    """What each micro-batch's posts and calls add to the sums of their versions, or take back from them.
+def _error_changes(pairs: DataFrame) -> DataFrame:
+    """What each micro-batch's pairs of post and call add to the sums of their versions, or take back from them.
 
     Errors are summed by order of magnitude, so that taking back a mistyped huge charge leaves no rounding behind.
     """
     moment = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
-    labels = project(with_calls(posts, calls), "*", moment=moment, error=f"{PREDICTION} - actual_charge")
+    labels = project(pairs, "*", moment=moment, error=f"{PREDICTION} - actual_charge")
     by_prediction = labels.select("prediction_id", *_LABEL_TYPES).groupBy("prediction_id")
     state_schema = ", ".join(f"{name} {kind}" for name, kind in _LABEL_TYPES.items())
     changes = by_prediction.applyInPandasWithState(
@@ -154,11 +175,12 @@ class PerformanceDecay(StatefulJob):
     """
 
     def __init__(
-        self, posts: DataFrame, calls: DataFrame, folder: Location, registry: Registry, settings: Settings
+        self, posts: Posts, calls: DataFrame, folder: Location, registry: Registry, settings: Settings
     ) -> None:
         is_ours = f"{HAS_PREDICTION} AND model_name = {literal(settings.model_name)} AND model_version IS NOT NULL"
         served = project(calls.where(is_ours), "prediction_id", "model_version", PREDICTION)
-        super().__init__(_error_changes(_valid_charges(posts), served), folder)
+        pairs = with_calls(_valid_charges(posts.stream), served, posts.hot_ids(folder))
+        super().__init__(_error_changes(pairs), folder)
         self.registry, self.settings = registry, settings
         self._errors = Rollup(folder / "errors", _ERROR_SCHEMA, sums("labelled", "squares"))
         self._figures = AppendTable(folder / "figures", _DECAY_SCHEMA, pack_every=None)

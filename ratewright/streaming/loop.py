@@ -26,7 +26,7 @@ from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable, entry_name, utc_now
 from ratewright.sources.tables import small_frame
 from ratewright.streaming import predictions
-from ratewright.streaming.feedback import with_calls
+from ratewright.streaming.feedback import Posts, with_calls
 from ratewright.streaming.job import StatefulJob
 from ratewright.streaming.predictions import BODY, REQUEST_KEY, distinct_requests
 
@@ -87,12 +87,13 @@ class RetrainingLoop(StatefulJob):
     """
 
     def __init__(
-        self, requests: DataFrame, posts: DataFrame, calls: DataFrame, workspace: Workspace, settings: Settings
+        self, requests: DataFrame, posts: Posts, calls: DataFrame, workspace: Workspace, settings: Settings
     ) -> None:
         folder = workspace.stream_folder("retraining_loop")
         encoded = encode_bodies(distinct_requests(requests), BODY, *REQUEST_KEY, BODY)
         answered = project(calls.where(IS_ANSWERED), "prediction_id", "served_at")
-        super().__init__(union_all([encoded, with_calls(posts, answered).where("received_at >= served_at")]), folder)
+        matched = with_calls(posts.stream, answered, posts.hot_ids(folder)).where("received_at >= served_at")
+        super().__init__(union_all([encoded, matched]), folder)
         self.workspace, self.settings = workspace, settings
         self.responses = AppendTable(folder / "responses", f"{predictions.RESPONSE_SCHEMA}, {FEATURE_SCHEMA}")
         self.dead_letters = AppendTable(folder / "dead_letters", predictions.DEAD_LETTER_SCHEMA)

@@ -152,6 +152,19 @@ def test_correcting_a_huge_charge_leaves_no_trace(start_anew, inbox):
     assert result.select("labelled", "rmse").collect() == [(2, 12.5**0.5)]
 
 
+def test_posts_of_a_hot_id_are_spread_widely_and_a_restart_loses_no_pair(spark, start_anew, inbox):
+    def deliver(prediction_id, post_ids):
+        post = {"received_at": START, "actual_charge": 3.0, "predicted_charge": 1.0, "input_features": "{}"}
+        add_file(inbox, "feedback_posts", [{**post, "prediction_id": prediction_id, "post_id": n} for n in post_ids])
+        return start_anew("feedback_pairs").catch_up()
+
+    call = {"served_at": START, "http_status": 200, "predicted_charge": 1.0}
+    add_file(inbox, "serving_log", [{**call, "prediction_id": name} for name in ("hot", "hot later")])
+    tasks = deliver("hot", range(500)).selectExpr("input_file_name()").distinct().count()
+    assert tasks > 4, "an ordinary id reaches four tasks at most"
+    assert sorted(row.post_id for row in deliver("hot later", range(500, 2000)).collect()) == list(range(2000))
+
+
 def test_loop_completes_a_promotion_that_a_stop_interrupted(start_anew, ingested, workspace, inbox):
     tables = awkward_tables()
     tables["feedback_posts"] = [post for post in tables["feedback_posts"] if post["received_at"] < START + timedelta(2)]
