@@ -114,7 +114,7 @@ class _Blocks:
         """The sums of the arrays that ``measure`` gives for each block."""
 
         def add(sums: Sums, more: Sums) -> Sums:
-            return [own + added for own, added in zip(sums, more, strict=True)]
+            return [np.add(own, added, dtype=float) for own, added in zip(sums, more, strict=True)]
 
         depth = math.ceil(math.log(self._blocks.getNumPartitions(), 32))
         sums = self._blocks.map(measure).treeReduce(add, depth)

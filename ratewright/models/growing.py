@@ -119,9 +119,12 @@ def leaf_overlaps(block: Block, trees: Sequence[Tree]) -> list[np.ndarray]:
     sizes, overlaps = [tree.is_leaf.sum() for tree in trees], []
     for later, tree in enumerate(trees):
         weights = tree.weights(block)
+        # These tables are half of all that tasks send back, so their whole numbers take no more bytes than needed.
+        narrow = np.min_scalar_type(int(weights.sum()))
         for earlier in range(later):
             pairs = leaves[later] * sizes[earlier] + leaves[earlier]
-            overlaps.append(np.bincount(pairs, weights, sizes[later] * sizes[earlier]).reshape(sizes[later], -1))
+            sums = np.bincount(pairs, weights, sizes[later] * sizes[earlier])
+            overlaps.append(sums.astype(narrow).reshape(sizes[later], -1))
     return overlaps
 
 
