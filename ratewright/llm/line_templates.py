@@ -28,8 +28,9 @@ class TemplateSettings:
     of their tokens, and in ``min_fixed_tokens`` at least, so that short prose doesn't match by chance.
 
     Near copies of one document also share their lines, and would all lose them. To leave those to a near-duplicate
-    step, set ``copy_share``: a text is then a copy if recurring lines make up that share of its characters, and a
-    template is spared if most of its texts are copies.
+    step, set ``copy_share``: a text is then a copy if recurring lines make up that share of its characters. A
+    template goes if ``min_texts`` texts that are not copies have it, however many copies do, or if half of its texts
+    are not copies. A copy keeps such lines only as its *body*: if mostly copies have them and they are most of it.
     """
 
     min_texts: int = 5
@@ -44,7 +45,8 @@ def recurring_templates(documents: DataFrame, settings: TemplateSettings = Templ
     with temporary_tables(documents.sparkSession, "line-templates") as store:
         lines, templates = _parsed(documents, settings, store)
         names = templates.select("template_key", "template").distinct()
-        return materialize(names.join(_recurring(lines, settings, store), "template_key").drop("template_key"))
+        counts = _doomed(lines, settings, store).select("template_key", "texts").distinct()
+        return materialize(names.join(counts, "template_key").drop("template_key"))
 
 
 def drop_template_lines(documents: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
@@ -56,7 +58,7 @@ def drop_template_lines(documents: DataFrame, settings: TemplateSettings = Templ
     """
     with temporary_tables(documents.sparkSession, "line-templates") as store:
         lines, _ = _parsed(documents, settings, store)
-        doomed = salted_join(lines, _recurring(lines, settings, store), ["template_key"], "digest")
+        doomed = _doomed(lines, settings, store)
         found = with_findings(documents, aggregate(doomed, "digest", dropped="flatten(collect_list(line_nos))"))
     split = project_once(found, "*", lines=r"split(nullif(string(text), ''), '\n')")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
@@ -125,11 +127,17 @@ def _templates(variants: DataFrame, settings: TemplateSettings) -> DataFrame:
     return project(project(lines, "line_key", template=template), "*", template_key=digest_of("template"))
 
 
-def _recurring(lines: DataFrame, settings: TemplateSettings, store: Store) -> DataFrame:
+def _doomed(lines: DataFrame, settings: TemplateSettings, store: Store) -> DataFrame:
+    """The rows of ``lines`` to drop, each with the number of ``texts`` that have its template."""
     recurring = aggregate(lines, "template_key", texts="count(*)").where(f"texts >= {settings.min_texts}")
+    hits = salted_join(lines, recurring, ["template_key"], "digest")
     if settings.copy_share is None:
-        return recurring
-    hits = store(salted_join(lines.drop("line_nos"), recurring, ["template_key"], "digest"))
-    copies = aggregate(hits, "digest", is_copy=f"round(sum(share), 9) >= {settings.copy_share}")
-    votes = aggregate(hits.join(copies, "digest"), "template_key", "texts", copies="count_if(is_copy)")
-    return votes.where("2 * copies <= texts").drop("copies")
+        return hits
+    in_text = "OVER (PARTITION BY digest)"
+    hits = store(project(hits, "*", is_copy=f"round(sum(share) {in_text}, 9) >= {settings.copy_share}"))
+    holders = aggregate(hits, "template_key", copies="count_if(is_copy)", others="count_if(NOT is_copy)")
+    boilerplate = holders.where(f"others >= least({settings.min_texts}, copies)")
+    found = salted_join(hits, boilerplate, ["template_key"], "digest")
+    # A large group has some members too heavily edited to count as copies. They must not cost the rest their body.
+    is_body = f"is_copy AND copies > others AND round(sum(IF(copies > others, share, 0)) {in_text}, 9) > 0.5"
+    return project(found, "*", is_body=is_body).where("NOT is_body")

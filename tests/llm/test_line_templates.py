@@ -82,5 +82,23 @@ def test_near_copies_can_be_spared(spark):
     assert removed[0][100] == removed[1][100] == 2
 
 
+def test_many_near_copies_do_not_save_a_footer(spark, as_if_large):
+    text, footer = "\n".join(prose(f"line {n}", 30) for n in range(12)), "\n" + prose("footer", 9)
+    copies = [(n, f"{text}\n{prose(f'own {n}', 3)}") for n in range(200)]
+    unrelated = [(1000 + n, prose(n, 80)) for n in range(5)]
+    rows = [(doc_id, body + footer) for doc_id, body in copies + unrelated]
+    found = drop_template_lines(corpus(spark, rows), TemplateSettings(copy_share=0.8)).collect()
+    assert in_any_order(row[:2] for row in found) == in_any_order(copies + unrelated)
+
+
+def test_heavily_edited_copies_do_not_empty_the_others(spark):
+    text = "\n".join(prose(f"line {n}", 30) for n in range(8))
+    copies = [(n, f"{text}\n{prose(f'own {n}', 3)}") for n in range(40)]
+    rests = [(100 + n, prose(n, 120)) for n in range(6)]
+    rows = copies + [(doc_id, f"{text}\n{rest}") for doc_id, rest in rests]
+    found = drop_template_lines(corpus(spark, rows), TemplateSettings(copy_share=0.8)).collect()
+    assert in_any_order(row[:2] for row in found) == in_any_order(copies + rests)
+
+
 def test_empty_table(spark):
     assert drop_template_lines(corpus(spark, [])).collect() == []
