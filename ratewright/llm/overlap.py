@@ -36,6 +36,26 @@ def links_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     return sides.groupBy("low", "high").applyInArrow(compare, "a long, b long, links long")
 
 
+def earliest_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
+    """Per tile, each set ``b`` with the least set ``a`` of a lesser ``text_id`` that reaches ``threshold`` with it."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, texts = tile["set_id"].to_numpy(), tile["text_id"].to_numpy()
+        low, high = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_low", "in_high"))
+        elements, bounds = from_lists(tile["elements"].combine_chunks())
+        sizes = np.diff(bounds)
+        shared = _shared_elements(elements, sizes, low, high)
+        rows, columns = np.nonzero(shared / (sizes[low, None] + sizes[high] - shared) >= threshold)
+        least = ids.copy()
+        for first, second in (low[rows], high[columns]), (high[columns], low[rows]):
+            is_earlier = texts[first] < texts[second]
+            np.minimum.at(least, second[is_earlier], ids[first[is_earlier]])
+        return pa.table({"a": least, "b": ids}).filter(least < ids)
+
+    sides = project(tiles, "low", "high", "set_id", "text_id", "elements", in_low="block = low", in_high="block = high")
+    return sides.groupBy("low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _shared_elements(elements: np.ndarray, sizes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """How many elements each of the sets ``low`` has in common with each other set of ``high``."""
     order = np.argsort(elements)

@@ -3,6 +3,10 @@
 Paragraphs (lines) whose MinHash values agree in a band are joined and checked by exact Jaccard similarity. Each
 connected component of similar paragraphs stays in its earliest document only.
 
+A short paragraph is banded with those after it, as the *run* that first reaches ``min_words``. Runs overlap, so their
+components would chain unrelated text. A run therefore goes only if it is itself similar to a run or paragraph of an
+earlier document, and the paragraphs at its ends stay if they share no shingle with that one.
+
 A passage that begins or ends inside a paragraph leaves the paragraphs dissimilar. So every window of ``min_words``
 words also gets a band of one MinHash value, its *mark*. Neighbouring windows mostly share it, which makes marks few.
 Windows whose marks collide are checked for equality, and also stay in their earliest document only.
@@ -21,10 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from ratewright.llm.arrays import as_lists, bounds_of, from_lists, positions_in, scrambled, slabs
+from ratewright.llm.arrays import as_lists, bounds_of, from_lists, portions, positions_in, scrambled, slabs
 from ratewright.llm.components import connected_components
 from ratewright.llm.corpus import PLAIN_TEXT, digest_of, numbered, restored, with_findings, with_texts
-from ratewright.llm.overlap import links_in_tiles
+from ratewright.llm.overlap import earliest_in_tiles, links_in_tiles
 from ratewright.llm.shingles import (
     SLAB_BYTES,
     Words,
@@ -36,16 +40,18 @@ from ratewright.llm.shingles import (
     sliding,
 )
 from ratewright.llm.tiles import tiling
-from ratewright.operators.frames import aggregate, project
-from ratewright.operators.joins import lookup_join, salted_join
+from ratewright.operators.frames import aggregate, project, project_once
+from ratewright.operators.joins import find_hot_keys, lookup_join, salted_join
 from ratewright.session import Store, temporary_tables
 
 _WORD = re.compile(r"[^ \t-\r]+")
+# Runs overlap, so together they can be many times as long as their slab.
+_WORDS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
 class DedupSettings:
-    """Paragraphs and passages of fewer than ``min_words`` words are left alone.
+    """Passages of fewer than ``min_words`` words are left alone, however many paragraphs they span.
 
     ``recall`` is the chance that two paragraphs collide whose similarity is exactly ``threshold``, and ``max_hashes``
     the number of MinHash values that may be spent on it. Equal passages are always found.
@@ -81,15 +87,19 @@ def remove_repeats(documents: DataFrame, settings: DedupSettings = DedupSettings
     """
     with temporary_tables(documents.sparkSession, "substring-dedup") as store:
         texts = store(_distinct_texts(documents, settings))
-        paragraphs = texts.selectExpr("text_id", "doc_id", "inline(paragraphs)")
+        runs = texts.selectExpr("text_id", "doc_id", "inline(runs)")
+        paragraphs = runs.where("size(breaks) = 0").drop("breaks")
         distinct = store(_distinct_paragraphs(paragraphs))
         cells = store(_collisions(project(distinct, "set_id", cell="explode(bands)"), "cell", "set_id"))
         marks = _collisions(project(texts, "text_id", mark="explode(array_distinct(marks))"), "mark", "text_id")
 
         colliding = distinct.join(cells.select("set_id").distinct(), "set_id")
-        evidence = store(_evidence(with_texts(_wanted(texts, colliding, marks), documents), settings))
+        run_sets, run_cells = _colliding_runs(runs, store)
+        evidence = store(_evidence(with_texts(_wanted(texts, colliding, run_sets, marks), documents), settings))
         components = _paragraph_components(cells, evidence.selectExpr("inline(sets)"), settings, store)
         similar = _similar_paragraphs(paragraphs, distinct, components, store)
+        matches = _run_matches(run_sets, run_cells, evidence.selectExpr("text_id", "inline(runs)"), settings, store)
+        similar = similar.unionByName(_similar_runs(runs, matches, settings.min_words))
         spans = similar.unionByName(_equal_passages(evidence, settings.min_words))
         return _cut(documents, _findings(texts, spans, settings))
 
@@ -103,11 +113,11 @@ def _distinct_texts(documents: DataFrame, settings: DedupSettings) -> DataFrame:
             rows, _, marks = _window_marks(words, settings)
             is_new = (np.diff(rows, prepend=-1) != 0) | (marks != np.roll(marks, 1))
             marks = as_lists(marks[is_new], bounds_of(np.bincount(rows[is_new], minlength=len(slab))))
-            found = {"n_words": np.diff(words.text_bounds), "paragraphs": _banded(words, settings), "marks": marks}
+            found = {"n_words": np.diff(words.text_bounds), "runs": _banded(words, settings), "marks": marks}
             yield pa.record_batch({"doc_id": slab["doc_id"], "digest": slab["digest"], **found})
 
     schema = """doc_id long, digest binary, n_words long,
-        paragraphs array<struct<first_word: long, words: long, wording: binary, bands: array<long>>>,
+        runs array<struct<first_word: long, words: long, breaks: array<long>, wording: binary, bands: array<long>>>,
         marks array<long>"""
     rows = project(documents, doc_id="bigint(doc_id)", digest=digest_of("text"), text=PLAIN_TEXT)
     distinct = aggregate(
@@ -115,18 +125,36 @@ def _distinct_texts(documents: DataFrame, settings: DedupSettings) -> DataFrame:
         "digest",
         doc_id="min(doc_id)",
         is_copied="coalesce(min(doc_id) < max(doc_id), FALSE) OR count(doc_id) BETWEEN 1 AND count(*) - 1",
-        **{name: f"first({name})" for name in ("n_words", "paragraphs", "marks")},
+        **{name: f"first({name})" for name in ("n_words", "runs", "marks")},
     )
     return numbered(distinct, "text_id", F.asc_nulls_last("doc_id"), "digest")
 
 
+def _runs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """The start and length of every run, and the places in it where further paragraphs begin.
+
+    A long paragraph is a run by itself. The last run of a text is also extended to the paragraphs left over after it.
+    """
+    edges = np.unique(words.line_bounds)
+    first = np.arange(len(edges) - 1)
+    stop = np.searchsorted(edges, edges[first] + min_words)
+    end = np.searchsorted(edges, words.text_bounds[np.searchsorted(words.text_bounds, edges[first], "right")])
+    first, stop, end = (places[stop <= end] for places in (first, stop, end))
+    extended = np.flatnonzero((np.diff(end, append=-1) != 0) & (stop < end))
+    first, stop = np.insert(first, extended, first[extended]), np.insert(stop, extended, end[extended])
+    starts, counts = edges[first], stop - first - 1
+    breaks = edges[positions_in(first + 1, counts)] - np.repeat(starts, counts)
+    return starts, edges[stop] - starts, as_lists(breaks, bounds_of(counts))
+
+
 def _banded(words: Words, settings: DedupSettings) -> pa.ListArray:
-    """For each text, its long paragraphs with a digest of their words and a hash of each band."""
-    lengths = np.diff(words.line_bounds)
-    starts, lengths = words.line_bounds[:-1][lengths >= settings.min_words], lengths[lengths >= settings.min_words]
+    """For each text, its runs with a digest of their words and a hash of each band."""
+    starts, lengths, breaks = _runs(words, settings.min_words)
     bands, rows = settings.banding()
-    shingles = shingles_of(words.hashes, starts, lengths, settings.shingle_words)
-    values = min_hashes(*shingles, bands * rows, settings.seed).reshape(-1, bands, rows)
+    values = np.empty((len(starts), bands, rows), np.uint32)
+    for part in portions(lengths, _WORDS_AT_ONCE):
+        shingles = shingles_of(words.hashes, starts[part], lengths[part], settings.shingle_words)
+        values[part] = min_hashes(*shingles, bands * rows, settings.seed).reshape(-1, bands, rows)
     hashes = np.arange(bands, dtype=np.uint64) << 32
     for row in range(rows):
         hashes = scrambled(hashes + values[:, :, row])
@@ -135,6 +163,7 @@ def _banded(words: Words, settings: DedupSettings) -> pa.ListArray:
     fields = {
         "first_word": starts - np.repeat(words.text_bounds[:-1], np.diff(bounds)),
         "words": lengths,
+        "breaks": breaks,
         "wording": pa.array(wordings, pa.binary()),
         "bands": as_lists(hashes.ravel().view(np.int64), np.arange(len(starts) + 1) * bands),
     }
@@ -165,23 +194,50 @@ def _collisions(rows: DataFrame, key: str, owner: str) -> DataFrame:
     return lookup_join(rows, shared, [key], owner)
 
 
-def _wanted(texts: DataFrame, paragraphs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The texts to read again, each with its colliding ``paragraphs`` and ``marks``."""
-    by_text = aggregate(paragraphs, "text_id", paragraphs="collect_list(struct(set_id, copies, first_word, words))")
-    both = by_text.join(aggregate(marks, "text_id", marks="collect_list(mark)"), "text_id", "full")
-    return texts.select("text_id", "doc_id", "digest").join(both, "text_id")
+def _colliding_runs(runs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The first place of each wording that shares a band with another text's, and the cells of those bands.
+
+    An earlier place has a lesser ``set_id``. Cells of single paragraphs alone are left to the components.
+    """
+    first = "min(struct(text_id, first_word, words, breaks, doc_id))"
+    distinct = aggregate(runs, "wording", bands="first(bands)", is_broken="max(size(breaks) > 0)", place=first)
+    distinct = store(distinct.select("*", "place.*").drop("place"))
+    entries = project(distinct, "wording", "text_id", "is_broken", cell="explode(bands)")
+    shared = aggregate(entries, "cell", is_wanted="min(text_id) < max(text_id) AND max(is_broken)").where("is_wanted")
+    hits = lookup_join(entries.select("wording", "cell"), shared.select("cell"), ["cell"], "wording")
+    colliding = distinct.drop("bands").join(aggregate(hits, "wording", cells="collect_list(cell)"), "wording")
+    sets = store(numbered(store(colliding), "set_id", "text_id", "first_word", F.desc("words")))
+    return sets, store(_collisions(project(sets, "set_id", cell="explode(cells)"), "cell", "set_id"))
+
+
+def _wanted(texts: DataFrame, paragraphs: DataFrame, runs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The texts to read again, each with its colliding ``paragraphs``, ``runs`` and ``marks``."""
+    found = aggregate(paragraphs, "text_id", paragraphs="collect_list(struct(set_id, copies, first_word, words))")
+    by_text = aggregate(runs, "text_id", runs="collect_list(struct(set_id, first_word, words))")
+    found = found.join(by_text, "text_id", "full")
+    found = found.join(aggregate(marks, "text_id", marks="collect_list(mark)"), "text_id", "full")
+    return texts.select("text_id", "doc_id", "digest").join(found, "text_id")
 
 
 def _evidence(wanted: DataFrame, settings: DedupSettings) -> DataFrame:
-    """What the exact checks need: the shingle ``sets`` of colliding paragraphs, and hashes of colliding ``windows``."""
+    """What the exact checks need: paragraphs' shingle ``sets``, shingles of ``runs`` in order, ``windows``' hashes."""
 
-    def sets_of(words: Words, paragraphs: pa.ListArray) -> pa.ListArray:
-        counts = paragraphs.value_lengths().fill_null(0).to_numpy()
-        chosen = pa.RecordBatch.from_struct_array(paragraphs.flatten())
+    def shingled(words: Words, ranges: pa.ListArray) -> tuple[pa.RecordBatch, tuple, np.ndarray]:
+        counts = ranges.value_lengths().fill_null(0).to_numpy()
+        chosen = pa.RecordBatch.from_struct_array(ranges.flatten())
         starts = np.repeat(words.text_bounds[:-1], counts) + chosen["first_word"].to_numpy()
-        elements = as_sets(*shingles_of(words.hashes, starts, chosen["words"].to_numpy(), settings.shingle_words))
-        sets = chosen.select(["set_id", "copies"]).append_column("elements", elements)
-        return as_lists(sets.to_struct_array(), bounds_of(counts))
+        shingles = shingles_of(words.hashes, starts, chosen["words"].to_numpy(), settings.shingle_words)
+        return chosen, shingles, bounds_of(counts)
+
+    def sets_of(words: Words, paragraphs: pa.ListArray) -> pa.ListArray:
+        chosen, shingles, bounds = shingled(words, paragraphs)
+        sets = chosen.select(["set_id", "copies"]).append_column("elements", as_sets(*shingles))
+        return as_lists(sets.to_struct_array(), bounds)
+
+    def runs_of(words: Words, runs: pa.ListArray) -> pa.ListArray:
+        chosen, (shingles, ends), bounds = shingled(words, runs)
+        found = chosen.select(["set_id"]).append_column("shingles", as_lists(shingles.view(np.int64), ends))
+        return as_lists(found.to_struct_array(), bounds)
 
     def windows_of(words: Words, colliding: pa.ListArray) -> pa.ListArray:
         rows, starts, marks = _window_marks(words, settings)
@@ -199,10 +255,12 @@ def _evidence(wanted: DataFrame, settings: DedupSettings) -> DataFrame:
         for slab in slabs(batches, SLAB_BYTES):
             words = hashed_words(slab["text"])
             found = {"sets": sets_of(words, slab["paragraphs"]), "windows": windows_of(words, slab["marks"])}
+            found["runs"] = runs_of(words, slab["runs"])
             yield pa.record_batch({"text_id": slab["text_id"], "doc_id": slab["doc_id"], **found})
 
     schema = """text_id long, doc_id long, sets array<struct<set_id: long, copies: long, elements: array<long>>>,
-        windows array<struct<first_word: long, mark: long, wording: long>>"""
+        windows array<struct<first_word: long, mark: long, wording: long>>,
+        runs array<struct<set_id: long, shingles: array<long>>>"""
     return wanted.mapInArrow(gather, schema)
 
 
@@ -225,6 +283,47 @@ def _similar_paragraphs(paragraphs: DataFrame, distinct: DataFrame, components:
     return _with_keeper(clustered, "cluster").drop("cluster")
 
 
+def _run_matches(
+    sets: DataFrame, cells: DataFrame, shingles: DataFrame, settings: DedupSettings, store: Store
+) -> DataFrame:
+    """Each ``wording`` with the earliest similar run of an earlier text, its ``source``.
+
+    In each of the two, the shared shingles lie between the words ``start`` and ``stop``.
+    """
+    elements = store(project(shingles, "set_id", "text_id", elements="array_distinct(shingles)"))
+    # A home is the earliest of the sets settled at it, so they need not be compared with each other.
+    tiles, settled = tiling(cells, elements, store, settle_at=settings.threshold)
+    links = settled.union(earliest_in_tiles(tiles, settings.threshold)).where("a < b")
+    pairs = store(aggregate(links, "b", a="min(a)").withColumnRenamed("b", "set_id"))
+
+    known = sets.join(shingles.drop("text_id"), "set_id")
+    sources = project(known, a="set_id", theirs="shingles", place="struct(text_id, doc_id, first_word, words, breaks)")
+    later = known.select("set_id", "wording", "shingles").join(pairs, "set_id")
+    both = salted_join(later, sources, ["a"], "set_id", salting=find_hot_keys(pairs, ["a"]))
+
+    def extent(own: str, other: str) -> str:
+        before, after = (f"array_position({s}, array_intersect({s}, {other})[0]) - 1" for s in (own, f"reverse({own})"))
+        return f"{before} AS start, size({own}) + {settings.shingle_words - 1} - ({after}) AS stop"
+
+    own, source = extent("shingles", "theirs"), extent("theirs", "shingles")
+    return project(both, "wording", own=f"struct({own})", source=f"struct(place.*, {source})")
+
+
+def _similar_runs(runs: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
+    """The whole paragraphs that matching runs share, as spans of the later text and of the source."""
+
+    def span(run: str, shared: str) -> str:
+        start = f"coalesce(array_max(filter({run}breaks, place -> place <= {shared}.start)), 0)"
+        stop = f"coalesce(array_min(filter({run}breaks, place -> place >= {shared}.stop)), {run}words)"
+        return f"struct({run}text_id AS text_id, {run}first_word + {start} AS first_word, {stop} - {start} AS words)"
+
+    matched = lookup_join(runs.drop("bands"), matches, ["wording"], "text_id")
+    later = matched.where("source.text_id < text_id AND size(breaks) + size(source.breaks) > 0")
+    spans = f"array({span('', 'own')}, {span('source.', 'source')})"
+    found = project_once(later, keeper="source.text_id", kept_in="source.doc_id", spans=spans)
+    return found.where(f"spans[0].words >= {min_words}").selectExpr("keeper", "kept_in", "inline(spans)")
+
+
 def _equal_passages(evidence: DataFrame, min_words: int) -> DataFrame:
     """Runs of consecutive windows with one keeper, as spans."""
     windows = _with_keeper(evidence.selectExpr("text_id", "doc_id", "inline(windows)"), "mark", "wording")

@@ -1,4 +1,5 @@
 from hashlib import md5
+from itertools import accumulate
 
 from ratewright.llm.queries import without_repeated_passages
 from ratewright.llm.substring_dedup import DedupSettings, remove_repeats
@@ -9,6 +10,7 @@ from tests.llm.samples import (
     corpus,
     edited,
     in_any_order,
+    jaccard,
     partners,
     prose,
     shingles,
@@ -16,6 +18,38 @@ from tests.llm.samples import (
 )
 
 
+def runs_of(text):
+    """The bounds of each run's paragraphs, and its shingles in order and as a set."""
+    words = words_of(text.lower())
+    edges = sorted({0, *accumulate(len(words_of(line)) for line in text.split("\n"))})
+    ranges = [(start, min(e for e in edges if e >= start + 50)) for start in edges if start + 50 <= len(words)]
+    if ranges and ranges[-1][1] < len(words):
+        ranges.insert(-1, (ranges[-1][0], len(words)))
+    for start, stop in ranges:
+        ordered = [tuple(words[place : place + 5]) for place in range(start, stop - 4)]
+        yield [edge for edge in edges if start <= edge <= stop], ordered, set(ordered)
+
+
+def repeated_runs(texts):
+    """The number of a text and the words that it loses, for each run like one of an earlier text."""
+    earlier = []
+    for number, text in enumerate(texts):
+        runs = list(runs_of(text))
+        for edges, ordered, own in runs:
+            source = next((run for run in earlier if not own.isdisjoint(run[2]) and jaccard(own, run[2]) >= 0.8), None)
+            if source and len(edges) + len(source[0]) > 4:
+                shared = [place for place, shingle in enumerate(ordered, edges[0]) if shingle in source[2]]
+                span = range(max(e for e in edges if e <= shared[0]), min(e for e in edges if e >= shared[-1] + 5))
+                if len(span) >= 50:
+                    yield number, span
+        earlier += runs
+
+
+def in_lines(text, width):
+    words = text.split()
+    return "\n".join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+
 def brute_force(rows):
     """Each row's id and remaining words."""
     documents = {(row[0], row[1] or "") for row in rows}
@@ -33,6 +67,8 @@ def brute_force(rows):
     for (number, span, _), group in zip(paragraphs, components(partners([p[2] for p in paragraphs], 0.8))):
         if paragraphs[min(group)][0] < number:
             removed[number].update(span)
+    for number, span in repeated_runs(text for _, text in documents):
+        removed[number].update(span)
     gone = dict(zip(documents, removed))
     return [
         (row[0], [word for place, word in enumerate(words_of(row[1])) if place not in gone[row[0], row[1] or ""]])
@@ -87,6 +123,29 @@ def test_what_is_cut_and_what_stays(spark):
     assert [found[n].text for n in (1, 4, 5)] == [rows[n - 1][1] for n in (1, 4, 5)]
 
 
+def test_an_edited_passage_of_short_paragraphs_is_cut(spark):
+    words = prose("passage", 60).split()
+    variants = [" ".join([*words[:30], f"changed{n}", *words[31:]]) for n in range(3)]
+    rows = [
+        (1, in_lines(" ".join(words), 20)),
+        (2, f"before\n{in_lines(variants[0], 20)}\nafter"),
+        (3, variants[1]),
+        (4, in_lines(variants[2], 27)),
+        (5, f"{in_lines(prose('short', 49), 20)}\nx"),
+        (6, f"{in_lines(prose('short', 49), 20)}\ny"),
+    ]
+    found = {row.doc_id: row for row in remove_repeats(corpus(spark, rows)).collect()}
+    assert [found[n].text for n in range(1, 7)] == [rows[0][1], "before\nafter", "", "", rows[4][1], rows[5][1]]
+    assert [list(map(tuple, found[n].repeats)) for n in (1, 2)] == [[(0, 60, False, 1)], [(1, 60, True, 1)]]
+
+
+def test_overlapping_runs_do_not_chain_unrelated_text(spark):
+    shared, own = prose("shared", 60), prose("own", 200)
+    rows = [(1, shared), (2, f"{shared} {own}"), (3, f"{shared} {own} end")]
+    found = remove_repeats(corpus(spark, [(n, in_lines(text, 2)) for n, text in rows])).collect()
+    assert remaining(found) == [(1, shared.split()), (2, own.split()), (3, ["end"])]
+
+
 def test_bands_are_tuned_to_the_recall():
     for settings in (DedupSettings(), DedupSettings(threshold=0.5, recall=0.999, max_hashes=200)):
         bands, rows = settings.banding()
