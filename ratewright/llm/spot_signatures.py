@@ -33,12 +33,16 @@ COMMON_WORDS = {
 
 @dataclass(frozen=True)
 class SpotSettings:
-    """A chain takes every ``distance``-th content word, ``chain`` times. Fingerprints match from ``threshold`` on."""
+    """A chain takes every ``distance``-th content word, ``chain`` times. Fingerprints match from ``threshold`` on.
+
+    Spots are *sparse* in a text that has more than ``chains_per_spot`` different chains of content words for each.
+    """
 
     anchors: frozenset[str] = frozenset(" ".join(COMMON_WORDS.values()).split())
     chain: int = 3
     distance: int = 1
     threshold: float = 0.8
+    chains_per_spot: int = 10
 
     def length_class(self, signatures: str) -> str:
         """The partition of a fingerprint by its length. Matches lie in the same partition or in neighbouring ones."""
@@ -58,9 +62,9 @@ def with_signatures(
     """Every row with the fingerprint of its whole ``text``, as the sorted array ``name`` of 64-bit hashes.
 
     Words here are runs of letters and digits, in lower case. A chain that meets the end of the text is shorter. In a
-    text without any spot, every content word anchors a chain. One without content words, such as a null or empty text,
-    has the one signature of all its characters. So no fingerprint is empty. Rows are read one by one, whatever their
-    other columns hold, and an empty table gives no rows.
+    text with sparse spots or none, every content word anchors a chain too, so that a few words don't stand for all of
+    it. One without content words, such as a null or empty text, has the one signature of all its characters. So no
+    fingerprint is empty. Rows are read one by one, whatever their other columns hold, and an empty table gives no rows.
     """
     is_anchor = is_in("word", sorted(settings.anchors))
     texts = set_aside(documents, whole=f"coalesce(string({quoted(text)}), '')")
@@ -78,12 +82,16 @@ def with_signatures(
 
     # Before the n-th anchor stand n other anchors, so its place less n counts the content words before it.
     spots = f"filter(anchors, (place, n) -> place - n + {settings.distance} <= size(content))"
+    at_spots = f"array_distinct(transform({spots}, (place, n) -> {signature('words[place]', 'place - n')}))"
+    at_words = f"array_distinct(transform(content, (word, place) -> {signature('word', 'place + 1')}))"
+    covered = f"{settings.chains_per_spot}L * size(at_spots)"
+    spotted = project_once(sorted_out, "*", at_spots=at_spots)
+    chained = project_once(spotted, "*", at_words=f"IF(size(content) > {covered}, {at_words}, array())")
     hashes = f"""CASE
-        WHEN get(anchors, 0) + {settings.distance} <= size(content)
-            THEN transform({spots}, (place, n) -> {signature("words[place]", "place - n")})
-        WHEN size(content) > 0 THEN transform(content, (word, place) -> {signature("word", "place + 1")})
+        WHEN size(at_words) > {covered} THEN array_union(at_spots, at_words)
+        WHEN size(at_spots) > 0 THEN at_spots
         ELSE array(xxhash64(whole)) END"""
-    signed = project_once(sorted_out, "*", hashes=f"sort_array(array_distinct({hashes}))")
+    signed = project_once(chained, "*", hashes=f"sort_array({hashes})")
     return restored(signed, documents, **{name: "hashes"})
 
 

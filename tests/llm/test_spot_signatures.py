@@ -16,8 +16,8 @@ def signatures(text, settings=SpotSettings()):
         return content[settings.distance - 1 :: settings.distance][: settings.chain]
 
     spots = {(word, *chain(place)) for place, word in enumerate(words) if word in settings.anchors and chain(place)}
-    others = {(word, *chain(place)) for place, word in enumerate(words) if not spots and word not in settings.anchors}
-    return spots or others or {(text or "",)}
+    others = {(word, *chain(place)) for place, word in enumerate(words) if word not in settings.anchors}
+    return spots | others if len(others) > settings.chains_per_spot * len(spots) else spots or {(text or "",)}
 
 
 def story(seed, words):
@@ -61,5 +61,13 @@ def test_odd_rows_hot_groups_and_all_lengths_match_brute_force(spark, as_if_larg
     assert in_any_order(found) == in_any_order(brute_force(rows))
 
 
+def test_a_stray_spot_does_not_stand_for_a_whole_text(spark):
+    items, footer = prose("items", 300, "bcgjkpqx"), "\nback to the top page"
+    texts = [items, edited(items, 1, 2), prose("other items", 300, "bcgjkpqx")]
+    rows = [(n, text + footer) for n, text in enumerate(texts)]
+    found = {row.doc_id: set(row.signatures) for row in with_signatures(corpus(spark, rows)).collect()}
+    assert jaccard(found[0], found[1]) >= 0.8 and jaccard(found[0], found[2]) < 0.1
+
+
 def test_empty_table(spark):
     assert matching_classes(corpus(spark, [])).collect() == []
