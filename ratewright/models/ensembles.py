@@ -17,7 +17,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from ratewright.functions.hashing import row_hash
@@ -37,6 +37,8 @@ SUMS_PER_PASS = 2**22
 _LEAST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 4_000_000
 _BATCHES_PER_BLOCK = 4
+# A checkpoint is a whole copy of the records, so it is only taken where their lineage would get too deep for a task.
+_STEPS_PER_CHECKPOINT = 50
 _RECORD_TYPE = np.dtype([("bins", np.uint16, len(FEATURES)), ("residuals", np.float64), ("keys", np.uint64)])
 
 Parameters = Mapping[str, float]
@@ -80,7 +82,7 @@ class Grid:
 
 
 class _Blocks:
-    """The binned records with their residuals, cached in their partitions and checkpointed to the shared folder.
+    """The binned records with their residuals, cached in their partitions. Spark computes a lost one again.
 
     They are an RDD because the passes are many and short, and their arrays are summed up a tree of executors.
     """
@@ -103,12 +105,8 @@ class _Blocks:
         tasks = max(2, min(cores, moments.count // _LEAST_ROWS_PER_TASK), moments.count / _MOST_ROWS_PER_TASK)
         keyed = project(records, *FEATURES, TARGET, key=row_hash(records.columns))
         dealt = keyed.repartition(math.ceil(tasks), "key").sortWithinPartitions("key")
-        self._blocks, self._outdated = self._kept(dealt.mapInArrow(pack, "block binary").rdd.map(unpack)), []
-
-    @staticmethod
-    def _kept(blocks: RDD) -> RDD:
-        blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-        return blocks
+        self._first = dealt.mapInArrow(pack, "block binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks, self._outdated, self._steps = self._first, [], []
 
     def total(self, measure: Callable[[Block], Sums]) -> Sums:
         """The sums of the arrays that ``measure`` gives for each block."""
@@ -123,12 +121,20 @@ class _Blocks:
         return sums
 
     def subtract(self, trees: Sequence[Tree]) -> None:
+        step = self._blocks.context.broadcast(trees)
+        self._steps.append(step)
         self._outdated.append(self._blocks)
-        self._blocks = self._kept(self._blocks.map(partial(after_trees, trees=trees)))
+        self._blocks = self._blocks.map(lambda block: after_trees(block, step.value))
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if len(self._steps) % _STEPS_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
 
     def close(self) -> None:
         for blocks in (self._blocks, *self._outdated):
             blocks.unpersist()
+        self._first.cleanShuffleDependencies()
+        for step in self._steps:
+            step.destroy()
 
 
 def _histograms(block: Block, work: Sequence[tuple[Tree, range]], bin_starts: np.ndarray) -> Sums:

@@ -21,6 +21,9 @@ from ratewright.schema import ID
 from ratewright.session import concurrently, materialize, spread
 from ratewright.settings import Settings
 
+# A running fit holds its own copy of the records. More than two folds run together only within this many per core.
+_HELD_ROWS_PER_CORE = 2_000_000
+
 
 class NoTrainingData(ValueError):
     """There is no record to fit a model on."""
@@ -63,8 +66,10 @@ def _tree_models_by_fold(records: DataFrame, settings: Settings) -> dict[int, Mo
     def fit(fold: int) -> Model:
         return TrainingSet.of(records.where(f"fold_no <> {fold}")).fit(settings.family, settings.parameters)
 
-    folds = [row.fold_no for row in records.select("fold_no").distinct().collect()]
-    return dict(zip(folds, concurrently(records.sparkSession, *(partial(fit, fold) for fold in folds)), strict=True))
+    spark, folds = records.sparkSession, dict(records.groupBy("fold_no").count().collect())
+    room = _HELD_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(sum(folds.values()), 1)
+    models = concurrently(spark, *(partial(fit, fold) for fold in folds), at_once=max(room, 2))
+    return dict(zip(folds, models, strict=True))
 
 
 def out_of_fold_predictions(records: DataFrame, settings: Settings) -> DataFrame:

@@ -1,6 +1,7 @@
 """The solvers, the tree growing and the explanations, on their hard cases."""
 
 import random
+import time
 from unittest.mock import patch
 
 import numpy as np
@@ -10,14 +11,16 @@ from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from ratewright.models import ensembles, explaining, linear
+from ratewright.models import ensembles, explaining, linear, training
 from ratewright.models.scoring import measure_errors, with_prediction
 from ratewright.models.training import TrainingSet, out_of_fold_predictions
 from ratewright.operators.encoding import encode
 from ratewright.operators.frames import replace_columns
 from ratewright.queries.inputs import registry_of
 from ratewright.schema import FEATURES, ID, IMPACTS, PREDICTION, RECORD_SCHEMA
+from ratewright.session import shared_folder
 from ratewright.settings import DEFAULTS, FAMILIES
+from ratewright.sources.location import Location
 from ratewright.sources.tables import small_frame
 from tests import brute_force
 from tests.awkward import numbered, policy
@@ -147,3 +150,40 @@ def test_importance_sample_grows_until_it_is_precise_enough(spark, awkward, reco
         for error in (0.3, 0.001):
             count, means = explaining.estimate_importance(records, model, relative_error=error, absolute_error=1e-9)
             assert (count, list(means.values())) == (1500, pytest.approx(list(exact), rel=error))
+
+
+def test_boosting_steps_write_no_copies_of_the_records(spark, records):
+    shared_folder(spark)
+    checkpoints = Location(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.children())
+    fitted(records, "boosted_trees", n_estimators=3, max_depth=1, rate_per_step=0)
+    assert set(checkpoints.children()) <= before
+
+
+def test_boosting_is_the_same_after_lost_partitions_and_across_a_checkpoint(records):
+    subtract = ensembles._Blocks.subtract
+
+    def lose_cache(blocks, trees):
+        subtract(blocks, trees)
+        for earlier in blocks._outdated:
+            earlier.unpersist(blocking=True)
+
+    steps = {"n_estimators": 5, "max_depth": 1, "rate_per_step": 0}
+    with patch.object(ensembles._Blocks, "subtract", lose_cache), patch.object(ensembles, "_STEPS_PER_CHECKPOINT", 3):
+        disturbed = fitted(records, "boosted_trees", **steps)
+    assert disturbed.nodes == fitted(records, "boosted_trees", **steps).nodes
+
+
+def test_large_folds_are_fitted_two_at_a_time(records):
+    running, seen = [], []
+
+    def fit_slowly(_, moments, *__):
+        running.append(None)
+        time.sleep(1)
+        seen.append(len(running))
+        running.pop()
+        return linear.fit_linear(moments, "linear_regression", {})
+
+    with patch.multiple(training, fit_trees=fit_slowly, _HELD_ROWS_PER_CORE=1):
+        out_of_fold_predictions(records, DEFAULTS.for_family("boosted_trees"))
+    assert len(seen) == 5 and max(seen) <= 2
