@@ -47,6 +47,7 @@ from ratewright.session import Store, temporary_tables
 _WORD = re.compile(r"[^ \t-\r]+")
 # Runs overlap, so together they can be many times as long as their slab.
 _WORDS_AT_ONCE = 2**17
+_IS_PARAGRAPH = "size(breaks) = 0"
 
 
 @dataclass(frozen=True)
@@ -85,16 +86,20 @@ def remove_repeats(documents: DataFrame, settings: DedupSettings = DedupSettings
     document stays. Rows with the same id and text are one document and get the same result. Of different texts with
     the same id, the one with the lesser digest is earlier. An empty table gives no rows.
     """
-    with temporary_tables(documents.sparkSession, "substring-dedup") as store:
-        texts = store(_distinct_texts(documents, settings))
-        runs = texts.selectExpr("text_id", "doc_id", "inline(runs)")
-        paragraphs = runs.where("size(breaks) = 0").drop("breaks")
-        distinct = store(_distinct_paragraphs(paragraphs))
-        cells = store(_collisions(project(distinct, "set_id", cell="explode(bands)"), "cell", "set_id"))
+    spark = documents.sparkSession
+    with temporary_tables(spark, "substring-dedup") as store:
+        # Bands take most of the room, so they are only kept until their collisions are known.
+        with temporary_tables(spark, "substring-bands") as store_briefly:
+            texts = store_briefly(_distinct_texts(documents, settings))
+            runs = texts.selectExpr("text_id", "doc_id", "inline(runs)")
+            distinct = store_briefly(_distinct_paragraphs(runs.where(_IS_PARAGRAPH)))
+            cells = store(_collisions(project(distinct, "set_id", cell="explode(bands)"), "cell", "set_id"))
+            run_sets, run_cells = _colliding_runs(runs, store, store_briefly)
+            texts, runs, distinct = store(texts.drop("runs")), store(runs.drop("bands")), store(distinct.drop("bands"))
+        paragraphs = runs.where(_IS_PARAGRAPH).drop("breaks")
         marks = _collisions(project(texts, "text_id", mark="explode(array_distinct(marks))"), "mark", "text_id")
 
         colliding = distinct.join(cells.select("set_id").distinct(), "set_id")
-        run_sets, run_cells = _colliding_runs(runs, store)
         evidence = store(_evidence(with_texts(_wanted(texts, colliding, run_sets, marks), documents), settings))
         components = _paragraph_components(cells, evidence.selectExpr("inline(sets)"), settings, store)
         similar = _similar_paragraphs(paragraphs, distinct, components, store)
@@ -194,19 +199,19 @@ def _collisions(rows: DataFrame, key: str, owner: str) -> DataFrame:
     return lookup_join(rows, shared, [key], owner)
 
 
-def _colliding_runs(runs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+def _colliding_runs(runs: DataFrame, store: Store, store_briefly: Store) -> tuple[DataFrame, DataFrame]:
     """The first place of each wording that shares a band with another text's, and the cells of those bands.
 
     An earlier place has a lesser ``set_id``. Cells of single paragraphs alone are left to the components.
     """
     first = "min(struct(text_id, first_word, words, breaks, doc_id))"
     distinct = aggregate(runs, "wording", bands="first(bands)", is_broken="max(size(breaks) > 0)", place=first)
-    distinct = store(distinct.select("*", "place.*").drop("place"))
+    distinct = store_briefly(distinct.select("*", "place.*").drop("place"))
     entries = project(distinct, "wording", "text_id", "is_broken", cell="explode(bands)")
     shared = aggregate(entries, "cell", is_wanted="min(text_id) < max(text_id) AND max(is_broken)").where("is_wanted")
     hits = lookup_join(entries.select("wording", "cell"), shared.select("cell"), ["cell"], "wording")
     colliding = distinct.drop("bands").join(aggregate(hits, "wording", cells="collect_list(cell)"), "wording")
-    sets = store(numbered(store(colliding), "set_id", "text_id", "first_word", F.desc("words")))
+    sets = store(numbered(store_briefly(colliding), "set_id", "text_id", "first_word", F.desc("words")))
     return sets, store(_collisions(project(sets, "set_id", cell="explode(cells)"), "cell", "set_id"))
 
 
@@ -265,9 +270,10 @@ def _evidence(wanted: DataFrame, settings: DedupSettings) -> DataFrame:
 
 
 def _paragraph_components(cells: DataFrame, sets: DataFrame, settings: DedupSettings, store: Store) -> DataFrame:
-    tiles, settled = tiling(cells, sets, store, settle_at=settings.threshold)
-    edges = settled.union(links_in_tiles(tiles, settings.threshold).select("a", "b"))
-    return connected_components(edges, store).toDF("set_id", "component")
+    with temporary_tables(cells.sparkSession, "substring-tiles") as store_briefly:
+        tiles, settled = tiling(cells, sets, store_briefly, settle_at=settings.threshold)
+        edges = settled.union(links_in_tiles(tiles, settings.threshold).select("a", "b"))
+        return store(connected_components(edges, store_briefly).toDF("set_id", "component"))
 
 
 def _with_keeper(occurrences: DataFrame, *keys: str) -> DataFrame:
@@ -279,7 +285,7 @@ def _with_keeper(occurrences: DataFrame, *keys: str) -> DataFrame:
 def _similar_paragraphs(paragraphs: DataFrame, distinct: DataFrame, components: DataFrame, store: Store) -> DataFrame:
     recurring = distinct.join(components, "set_id", "left").where("copies > 1 OR component IS NOT NULL")
     clusters = project(recurring, "wording", cluster="coalesce(component, set_id)")
-    clustered = store(lookup_join(paragraphs.drop("bands"), clusters, ["wording"], "text_id").drop("wording"))
+    clustered = store(lookup_join(paragraphs, clusters, ["wording"], "text_id").drop("wording"))
     return _with_keeper(clustered, "cluster").drop("cluster")
 
 
@@ -290,11 +296,12 @@ def _run_matches(
 
     In each of the two, the shared shingles lie between the words ``start`` and ``stop``.
     """
-    elements = store(project(shingles, "set_id", "text_id", elements="array_distinct(shingles)"))
-    # A home is the earliest of the sets settled at it, so they need not be compared with each other.
-    tiles, settled = tiling(cells, elements, store, settle_at=settings.threshold)
-    links = settled.union(earliest_in_tiles(tiles, settings.threshold)).where("a < b")
-    pairs = store(aggregate(links, "b", a="min(a)").withColumnRenamed("b", "set_id"))
+    elements = project(shingles, "set_id", "text_id", elements="array_distinct(shingles)")
+    with temporary_tables(cells.sparkSession, "substring-tiles") as store_briefly:
+        # A home is the earliest of the sets settled at it, so they need not be compared with each other.
+        tiles, settled = tiling(cells, elements, store_briefly, settle_at=settings.threshold)
+        links = settled.union(earliest_in_tiles(tiles, settings.threshold)).where("a < b")
+        pairs = store(aggregate(links, "b", a="min(a)").withColumnRenamed("b", "set_id"))
 
     known = sets.join(shingles.drop("text_id"), "set_id")
     sources = project(known, a="set_id", theirs="shingles", place="struct(text_id, doc_id, first_word, words, breaks)")
@@ -317,7 +324,7 @@ def _similar_runs(runs: DataFrame, matches: DataFrame, min_words: int) -> DataFr
         stop = f"coalesce(array_min(filter({run}breaks, place -> place >= {shared}.stop)), {run}words)"
         return f"struct({run}text_id AS text_id, {run}first_word + {start} AS first_word, {stop} - {start} AS words)"
 
-    matched = lookup_join(runs.drop("bands"), matches, ["wording"], "text_id")
+    matched = lookup_join(runs, matches, ["wording"], "text_id")
     later = matched.where("source.text_id < text_id AND size(breaks) + size(source.breaks) > 0")
     spans = f"array({span('', 'own')}, {span('source.', 'source')})"
     found = project_once(later, keeper="source.text_id", kept_in="source.doc_id", spans=spans)

@@ -1,8 +1,14 @@
 from hashlib import md5
 from itertools import accumulate
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
+
+from ratewright.llm import substring_dedup
 from ratewright.llm.queries import without_repeated_passages
 from ratewright.llm.substring_dedup import DedupSettings, remove_repeats
+from ratewright.session import shared_folder
 from tests.llm.samples import (
     LONG_TEXT,
     ODD_ROWS,
@@ -155,3 +161,18 @@ def test_bands_are_tuned_to_the_recall():
 
 def test_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).collect() == []
+
+
+def test_bands_and_copies_of_shingles_are_gone_before_the_last_step(spark):
+    cut, held = substring_dedup._cut, []
+
+    def look_and_cut(*frames):
+        held.extend(map(pq.read_schema, Path(shared_folder(spark)).glob("substring-*/*/*.parquet")))
+        return cut(*frames)
+
+    passage = "\n".join(" ".join(f"w{line}x{place}" for place in range(30)) for line in range(2))
+    documents = spark.createDataFrame([(1, passage), (2, f"{passage}\nend")], "doc_id long, text string")
+    with patch.object(substring_dedup, "_cut", look_and_cut):
+        assert dict(remove_repeats(documents).select("doc_id", "text").collect()) == {1: passage, 2: "end"}
+    assert held and not [schema for schema in held if "bands" in str(schema.types + schema.names)]
+    assert not [schema for schema in held if "elements" in schema.names]
