@@ -4,6 +4,9 @@ Each level of the trees costs one pass, in which every partition makes histogram
 share their passes. So do the trees of one boosting *step*: they choose their splits together, and then get their leaf
 values one after the other, each from the exact residuals that those before it leave. A step covers as many rounds as
 add up to the learning rate ``rate_per_step``. With 0, every round is a step, which is textbook boosting.
+
+Records with the same bins take the same way through every tree. In a large set they are brought together and take it
+as one, after each has had its own draw.
 """
 
 from __future__ import annotations
@@ -21,10 +24,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from ratewright.functions.hashing import row_hash
-from ratewright.models.growing import Block, Limits, Tree, after_trees, boost_in_turn, leaf_overlaps
+from ratewright.models.growing import Block, Draws, Limits, Tree, after_trees, boost_in_turn, leaf_overlaps
 from ratewright.models.model import NODE_TYPE, Model
 from ratewright.models.moments import Moments
 from ratewright.operators.frames import project
+from ratewright.operators.joins import find_hot_keys
 from ratewright.operators.quantiles import cut_points
 from ratewright.operators.scaling import Scaler
 from ratewright.schema import FEATURES, INDICATORS, TARGET
@@ -36,10 +40,16 @@ _BOOSTING_L2 = 1.0
 SUMS_PER_PASS = 2**22
 _LEAST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 4_000_000
+# Among fewer records, too few have the same bins for merging them to pay.
+_LEAST_ROWS_TO_MERGE = 500_000
+# Bins that would overfill a task show among this many records per task.
+_PROBED_ROWS_PER_TASK = 10_000
 _BATCHES_PER_BLOCK = 4
+_BATCHES_PER_MERGED_BLOCK = 32
 # A checkpoint is a whole copy of the records, so it is only taken where their lineage would get too deep for a task.
 _STEPS_PER_CHECKPOINT = 50
 _RECORD_TYPE = np.dtype([("bins", np.uint16, len(FEATURES)), ("residuals", np.float64), ("keys", np.uint64)])
+_BINS_TYPE = pa.binary(_RECORD_TYPE["bins"].itemsize)
 
 Parameters = Mapping[str, float]
 Sums = list[np.ndarray]
@@ -81,6 +91,20 @@ class Grid:
         return pa.StructArray.from_arrays(columns, NODE_TYPE.names).cast(NODE_TYPE)
 
 
+def _binned(keyed: DataFrame, grid: Grid, mean: float) -> DataFrame:
+    """Each record's ``bins`` as one value, its ``residual`` from the ``mean``, and its ``key``."""
+
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.empty((len(batch), len(FEATURES)), np.uint16)
+            for place, (name, cuts) in enumerate(zip(FEATURES, grid.cuts, strict=True)):
+                bins[:, place] = cuts.searchsorted(batch[name].to_numpy())
+            joined = pa.Array.from_buffers(_BINS_TYPE, len(batch), [None, pa.py_buffer(bins)]).cast(pa.binary())
+            yield pa.record_batch({"bins": joined, "residual": batch[TARGET].to_numpy() - mean, "key": batch["key"]})
+
+    return keyed.mapInArrow(to_bins, "bins binary, residual double, key long")
+
+
 class _Blocks:
     """The binned records with their residuals, cached in their partitions. Spark computes a lost one again.
 
@@ -89,33 +113,49 @@ class _Blocks:
 
     def __init__(self, records: DataFrame, moments: Moments, grid: Grid) -> None:
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in map(pa.concat_batches, batched(batches, _BATCHES_PER_BLOCK)):
+            for part in batched(batches, _BATCHES_PER_MERGED_BLOCK if merges else _BATCHES_PER_BLOCK):
+                batch = pa.concat_batches(part)
                 packed = np.empty(len(batch), _RECORD_TYPE)
-                for place, (name, cuts) in enumerate(zip(FEATURES, grid.cuts, strict=True)):
-                    packed["bins"][:, place] = cuts.searchsorted(batch[name].to_numpy())
-                packed["residuals"], packed["keys"] = batch[TARGET].to_numpy() - mean, batch["key"].to_numpy()
+                _, bins = batch["bins"].cast(_BINS_TYPE).buffers()
+                packed["bins"] = np.frombuffer(bins, _RECORD_TYPE["bins"], len(batch))
+                packed["residuals"], packed["keys"] = batch["residual"].to_numpy(), batch["key"].to_numpy()
                 yield pa.record_batch({"block": [packed.tobytes()]})
 
         def unpack(row: Row) -> Block:
             packed = np.frombuffer(row.block, _RECORD_TYPE)
-            return Block(*(packed[name].T.copy() for name in Block._fields))
+            block = Block(*(packed[name].T.copy() for name in _RECORD_TYPE.names))
+            return block.merged() if merges else block
 
         shared_folder(records.sparkSession)
         mean, cores = moments.target_mean, records.sparkSession.sparkContext.defaultParallelism
-        tasks = max(2, min(cores, moments.count // _LEAST_ROWS_PER_TASK), moments.count / _MOST_ROWS_PER_TASK)
-        keyed = project(records, *FEATURES, TARGET, key=row_hash(records.columns))
-        dealt = keyed.repartition(math.ceil(tasks), "key").sortWithinPartitions("key")
+        count, merges = moments.count, moments.count >= _LEAST_ROWS_TO_MERGE
+        tasks = math.ceil(max(2, min(cores, count // _LEAST_ROWS_PER_TASK), count / _MOST_ROWS_PER_TASK))
+        keyed = project(records, *FEATURES, key=row_hash(records.columns), **{TARGET: f"double({TARGET})"})
+        binned = _binned(keyed, grid, mean)
+        if merges:
+            probed = keyed.where(f"pmod(key, {math.ceil(count / tasks / _PROBED_ROWS_PER_TASK)}) = 0")
+            parts = find_hot_keys(_binned(probed, grid, mean), ["bins"]).parts_of(["bins"])
+            salted = project(binned, "*", part=f"pmod(key, {parts})")
+            dealt = salted.repartition(tasks, "bins", "part").drop("part").sortWithinPartitions("bins", "key")
+        else:
+            dealt = binned.repartition(tasks, "key").sortWithinPartitions("key")
         self._first = dealt.mapInArrow(pack, "block binary").rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
-        self._blocks, self._outdated, self._steps = self._first, [], []
+        self._blocks = self._drawn = self._first
+        self._merges, self._outdated, self._steps = merges, [], []
+
+    def draw(self, trees: Sequence[Tree]) -> None:
+        """Prepare the passes that grow ``trees``. Merged records are drawn once for all of them."""
+        if self._merges:
+            self._drawn = self._blocks.map(lambda block: block.drawn_for(trees)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def total(self, measure: Callable[[Block], Sums]) -> Sums:
+    def total(self, measure: Callable[[Block | Draws], Sums]) -> Sums:
         """The sums of the arrays that ``measure`` gives for each block."""
 
         def add(sums: Sums, more: Sums) -> Sums:
             return [np.add(own, added, dtype=float) for own, added in zip(sums, more, strict=True)]
 
         depth = math.ceil(math.log(self._blocks.getNumPartitions(), 32))
-        sums = self._blocks.map(measure).treeReduce(add, depth)
+        sums = self._drawn.map(measure).treeReduce(add, depth)
         while self._outdated:
             self._outdated.pop().unpersist()
         return sums
@@ -124,26 +164,29 @@ class _Blocks:
         step = self._blocks.context.broadcast(trees)
         self._steps.append(step)
         self._outdated.append(self._blocks)
-        self._blocks = self._blocks.map(lambda block: after_trees(block, step.value))
+        if self._drawn is not self._blocks:
+            self._drawn.unpersist()
+        self._blocks = self._drawn = self._blocks.map(lambda block: after_trees(block, step.value))
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         if len(self._steps) % _STEPS_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
 
     def close(self) -> None:
-        for blocks in (self._blocks, *self._outdated):
+        for blocks in {self._blocks, self._drawn, *self._outdated}:
             blocks.unpersist()
         self._first.cleanShuffleDependencies()
         for step in self._steps:
             step.destroy()
 
 
-def _histograms(block: Block, work: Sequence[tuple[Tree, range]], bin_starts: np.ndarray) -> Sums:
+def _histograms(block: Block | Draws, work: Sequence[tuple[Tree, range]], bin_starts: np.ndarray) -> Sums:
     return [tree.histograms(block, nodes, bin_starts) for tree, nodes in work]
 
 
 def _grow(trees: Sequence[Tree], blocks: _Blocks, grid: Grid, max_depth: int, limits: Limits) -> None:
     bin_starts, opened = grid.bin_starts, [0] * len(trees)
     most = max(SUMS_PER_PASS // (2 * int(bin_starts[-1])), 1)
+    blocks.draw(trees)
     for _ in range(max_depth):
         levels = [(tree, range(first, len(tree.left))) for tree, first in zip(trees, opened, strict=True)]
         work = [(tree, nodes[start : start + most]) for tree, nodes in levels for start in range(0, len(nodes), most)]

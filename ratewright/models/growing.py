@@ -7,7 +7,7 @@ Histograms add up, so each task makes them of its own records and only their sum
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import NamedTuple
@@ -22,11 +22,42 @@ _BOOTSTRAP_ODDS = np.array(list(accumulate(math.exp(-1) / math.factorial(times)
 
 
 class Block(NamedTuple):
-    """Some records: their ``bins`` as a row per feature, what is left to learn of them, and a hash of each."""
+    """Some records: their ``bins`` as a row per feature, what is left to learn of them, and a hash of each.
+
+    With ``starts``, the records from one start to the next have the same bins, and share one column of them.
+    """
 
     bins: np.ndarray
     residuals: np.ndarray
     keys: np.ndarray
+    starts: np.ndarray | None = None
+
+    def merged(self) -> Block:
+        """The block with one column for each stretch of records that no tree can tell apart."""
+        starts = np.flatnonzero(np.append(True, np.diff(self.bins).any(axis=0)))
+        return self._replace(bins=self.bins.take(starts, axis=1), starts=starts)
+
+    def amounts(self, tree: Tree) -> list[np.ndarray]:
+        """The weight and the weighted residual that each column of bins has in a tree's sample."""
+        weights = tree.weights(self)
+        amounts = [weights, weights * self.residuals]
+        return amounts if self.starts is None else [np.add.reduceat(amount, self.starts) for amount in amounts]
+
+    def drawn_for(self, trees: Sequence[Tree]) -> Block | Draws:
+        """The ``amounts`` of some trees in place of the records, unless they would take over twice the room."""
+        if self.bins.shape[1] * len(trees) > 2 * len(self.keys):
+            return self
+        return Draws(self.bins, {tree.seed: self.amounts(tree) for tree in trees})
+
+
+class Draws(NamedTuple):
+    """All that some trees need of a block in order to grow."""
+
+    bins: np.ndarray
+    by_seed: Mapping[int, list[np.ndarray]]
+
+    def amounts(self, tree: Tree) -> list[np.ndarray]:
+        return self.by_seed[tree.seed]
 
 
 class Limits(NamedTuple):
@@ -70,20 +101,20 @@ class Tree:
         chance = ((mixed ^ (mixed >> 32)) * np.uint64(0xBF58476D1CE4E5B9) >> 32).astype(np.uint32) / 2**32
         return (_BOOTSTRAP_ODDS.searchsorted(chance) if self.share is None else chance < self.share).astype(float)
 
-    def nodes_of(self, block: Block) -> np.ndarray:
-        """The node at which each record ends."""
-        rows = np.arange(len(block.keys))
+    def nodes_of(self, block: Block | Draws) -> np.ndarray:
+        """The node at which each column of bins ends."""
+        rows = np.arange(block.bins.shape[1])
         nodes, starts, levels_end = np.zeros_like(rows), self.feature * len(rows), 1
         while levels_end < len(self.left):
             nodes = self.left[nodes] + (block.bins.ravel()[starts[nodes] + rows] > self.bin[nodes])
             levels_end = self.left[:levels_end].max() + 2
         return nodes
 
-    def histograms(self, block: Block, nodes: range, bin_starts: np.ndarray) -> np.ndarray:
+    def histograms(self, block: Block | Draws, nodes: range, bin_starts: np.ndarray) -> np.ndarray:
         """Both sums for each bin and each of some open ``nodes``. ``bin_starts`` has the features' first bins."""
         places = self.nodes_of(block) - nodes.start
-        weights = self.weights(block) * ((places >= 0) & (places < len(nodes)))
-        places, amounts = places.clip(0, len(nodes) - 1), (weights, weights * block.residuals)
+        is_open = (places >= 0) & (places < len(nodes))
+        places, amounts = places.clip(0, len(nodes) - 1), [amount * is_open for amount in block.amounts(self)]
         sums = np.zeros((2, bin_starts[-1] * len(nodes)))
         for feature in self.features:
             cells = block.bins[feature] * np.intp(len(nodes)) + places
@@ -113,12 +144,12 @@ class Tree:
         self.cover, self.value = np.append(self.cover, sums[0]), np.append(self.value, limits.value(sums))
 
 
-def leaf_overlaps(block: Block, trees: Sequence[Tree]) -> list[np.ndarray]:
+def leaf_overlaps(block: Block | Draws, trees: Sequence[Tree]) -> list[np.ndarray]:
     """For each tree and each one before it: what weight of the later tree's sample lies in each pair of leaves."""
     leaves = [(tree.is_leaf.cumsum() - 1)[tree.nodes_of(block)] for tree in trees]
     sizes, overlaps = [tree.is_leaf.sum() for tree in trees], []
     for later, tree in enumerate(trees):
-        weights = tree.weights(block)
+        weights, _ = block.amounts(tree)
         # These tables are half of all that tasks send back, so their whole numbers take no more bytes than needed.
         narrow = np.min_scalar_type(int(weights.sum()))
         for earlier in range(later):
@@ -138,4 +169,7 @@ def boost_in_turn(trees: Sequence[Tree], overlaps: Sequence[np.ndarray], rate: f
 
 
 def after_trees(block: Block, trees: Sequence[Tree]) -> Block:
-    return block._replace(residuals=block.residuals - sum(tree.value[tree.nodes_of(block)] for tree in trees))
+    learnt = sum(tree.value[tree.nodes_of(block)] for tree in trees)
+    if block.starts is not None:
+        learnt = np.repeat(learnt, np.diff(block.starts, append=len(block.keys)))
+    return block._replace(residuals=block.residuals - learnt)

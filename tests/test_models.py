@@ -2,6 +2,7 @@
 
 import random
 import time
+from contextlib import closing
 from unittest.mock import patch
 
 import numpy as np
@@ -187,3 +188,29 @@ def test_large_folds_are_fitted_two_at_a_time(records):
     with patch.multiple(training, fit_trees=fit_slowly, _HELD_ROWS_PER_CORE=1):
         out_of_fold_predictions(records, DEFAULTS.for_family("boosted_trees"))
     assert len(seen) == 5 and max(seen) <= 2
+
+
+@pytest.fixture(scope="module")
+def few_kinds(records):
+    """Records with at most eight different sets of features."""
+    coarse = {"age": "int(age > 40)", "bmi": "double(bmi > 30)", "smoker": "smoker"}
+    return replace_columns(records, dict.fromkeys(FEATURES, "0") | coarse)
+
+
+@pytest.mark.parametrize("family", TREE_FAMILIES)
+@pytest.mark.parametrize("table", ["records", "few_kinds"])
+def test_merging_records_with_equal_bins_changes_no_tree(request, table, family):
+    frame = request.getfixturevalue(table)
+    small = {"n_estimators": 8, "max_depth": 2} | ({"learning_rate": 0.25} if family == "boosted_trees" else {})
+    with patch.object(ensembles, "_LEAST_ROWS_TO_MERGE", 1):
+        merged = fitted(frame, family, **small)
+    nodes = (pd.DataFrame(model.nodes.to_pylist()) for model in (merged, fitted(frame, family, **small)))
+    pd.testing.assert_frame_equal(*nodes, rtol=1e-9)
+
+
+def test_many_equal_records_take_one_way_per_block_and_fill_tasks_evenly(spark):
+    alike = spark.range(600_000).selectExpr("id", *(f"0 AS {name}" for name in FEATURES), "double(id) AS charges")
+    with closing(ensembles._Blocks(alike, TrainingSet.of(alike).moments, ensembles.Grid.fit(alike, 256))) as blocks:
+        ways, sizes = zip(*blocks._blocks.map(lambda block: (block.bins.shape[1], len(block.keys))).collect())
+    assert set(ways) == {1}
+    assert sum(sizes) == 600_000 and len(sizes) >= blocks._blocks.getNumPartitions()
