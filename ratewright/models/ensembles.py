@@ -12,10 +12,10 @@ as one, after each has had its own draw.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -36,8 +36,10 @@ from ratewright.session import shared_folder
 
 # What boosting adds to a leaf's number of records, to pull leaves with few of them towards 0.
 _BOOSTING_L2 = 1.0
-# A task returns at most this many sums from a pass. A level with more nodes takes several passes.
+# A task makes at most this many sums in a pass. A level with more nodes takes several passes.
 SUMS_PER_PASS = 2**22
+# The sums of this many tasks are fetched as they are, which saves a shuffle.
+_MOST_TASKS_FETCHED = 2
 _LEAST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 4_000_000
 # Among fewer records, too few have the same bins for merging them to pay.
@@ -108,7 +110,7 @@ def _binned(keyed: DataFrame, grid: Grid, mean: float) -> DataFrame:
 class _Blocks:
     """The binned records with their residuals, cached in their partitions. Spark computes a lost one again.
 
-    They are an RDD because the passes are many and short, and their arrays are summed up a tree of executors.
+    They are an RDD because the passes are many and short, and give arrays that only need adding up.
     """
 
     def __init__(self, records: DataFrame, moments: Moments, grid: Grid) -> None:
@@ -149,13 +151,28 @@ class _Blocks:
             self._drawn = self._blocks.map(lambda block: block.drawn_for(trees)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def total(self, measure: Callable[[Block | Draws], Sums]) -> Sums:
-        """The sums of the arrays that ``measure`` gives for each block."""
+        """The sums of the arrays that ``measure`` gives for each block. Executors add them up, by their number."""
 
         def add(sums: Sums, more: Sums) -> Sums:
             return [np.add(own, added, dtype=float) for own, added in zip(sums, more, strict=True)]
 
-        depth = math.ceil(math.log(self._blocks.getNumPartitions(), 32))
-        sums = self._drawn.map(measure).treeReduce(add, depth)
+        def of_task(task: int, blocks: Iterable[Block | Draws]) -> Iterator[tuple[int, tuple[int, np.ndarray]]]:
+            measured = map(measure, blocks)
+            for number, sums in enumerate(reduce(add, measured, next(measured, []))):
+                yield number, (task, sums)
+
+        def in_task_order(parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+            """A fixed order gives the same rounding, and so the same trees, on every run."""
+            return reduce(partial(np.add, dtype=float), (sums for _, sums in sorted(parts)))
+
+        tasks = self._drawn.getNumPartitions()
+        if tasks <= _MOST_TASKS_FETCHED:
+            sums = self._drawn.map(measure).reduce(add)
+        else:
+            grouped = self._drawn.mapPartitionsWithIndex(of_task).groupByKey(math.isqrt(tasks - 1) + 1)
+            totals = grouped.mapValues(in_task_order)
+            sums = [total for _, total in sorted(totals.collect())]
+            totals.cleanShuffleDependencies()
         while self._outdated:
             self._outdated.pop().unpersist()
         return sums

@@ -1,5 +1,6 @@
 """The solvers, the tree growing and the explanations, on their hard cases."""
 
+import pickle
 import random
 import time
 from contextlib import closing
@@ -8,6 +9,7 @@ from unittest.mock import patch
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -214,3 +216,24 @@ def test_many_equal_records_take_one_way_per_block_and_fill_tasks_evenly(spark):
         ways, sizes = zip(*blocks._blocks.map(lambda block: (block.bins.shape[1], len(block.keys))).collect())
     assert set(ways) == {1}
     assert sum(sizes) == 600_000 and len(sizes) >= blocks._blocks.getNumPartitions()
+
+
+def fitted_by_tasks(records, tasks, family, **parameters):
+    """A model from records that lie in so many partitions, and the bytes that its passes brought back."""
+    collect, fetched = RDD.collect, []
+
+    def counted(rdd):
+        fetched.append(collect(rdd))
+        return fetched[-1]
+
+    with patch.object(RDD, "collect", counted), patch.object(ensembles, "_MOST_ROWS_PER_TASK", 1500 // tasks):
+        return fitted(records, family, **parameters), len(pickle.dumps(fetched))
+
+
+def test_more_tasks_send_no_more_back_for_the_same_trees(records):
+    small = {"n_estimators": 4, "max_depth": 2}
+    (few, sent_by_few), (many, sent_by_many) = (fitted_by_tasks(records, n, "boosted_trees", **small) for n in (3, 12))
+    assert sent_by_many < 1.1 * sent_by_few
+    expected = pd.DataFrame(fitted(records, "boosted_trees", **small).nodes.to_pylist())
+    for model in (few, many):
+        pd.testing.assert_frame_equal(pd.DataFrame(model.nodes.to_pylist()), expected, rtol=1e-9)
