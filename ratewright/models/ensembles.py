@@ -17,6 +17,7 @@ from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -150,8 +151,11 @@ class _Blocks:
         if self._merges:
             self._drawn = self._blocks.map(lambda block: block.drawn_for(trees)).persist(StorageLevel.MEMORY_AND_DISK)
 
-    def total(self, measure: Callable[[Block | Draws], Sums]) -> Sums:
-        """The sums of the arrays that ``measure`` gives for each block. Executors add them up, by their number."""
+    def total(self, measure: Callable[[Block | Draws], Sums], finish: Sequence[Callable[[np.ndarray], Any]]) -> list:
+        """Add up the n-th array that ``measure`` gives for each block, and fetch what ``finish[n]`` makes of that.
+
+        Executors do both, so what is fetched grows neither with the records nor with the tasks.
+        """
 
         def add(sums: Sums, more: Sums) -> Sums:
             return [np.add(own, added, dtype=float) for own, added in zip(sums, more, strict=True)]
@@ -167,15 +171,15 @@ class _Blocks:
 
         tasks = self._drawn.getNumPartitions()
         if tasks <= _MOST_TASKS_FETCHED:
-            sums = self._drawn.map(measure).reduce(add)
+            results = [finish[number](sums) for number, sums in enumerate(self._drawn.map(measure).reduce(add))]
         else:
             grouped = self._drawn.mapPartitionsWithIndex(of_task).groupByKey(math.isqrt(tasks - 1) + 1)
-            totals = grouped.mapValues(in_task_order)
-            sums = [total for _, total in sorted(totals.collect())]
+            totals = grouped.map(lambda group: (group[0], finish[group[0]](in_task_order(group[1]))))
+            results = [result for _, result in sorted(totals.collect())]
             totals.cleanShuffleDependencies()
         while self._outdated:
             self._outdated.pop().unpersist()
-        return sums
+        return results
 
     def subtract(self, trees: Sequence[Tree]) -> None:
         step = self._blocks.context.broadcast(trees)
@@ -209,9 +213,18 @@ def _grow(trees: Sequence[Tree], blocks: _Blocks, grid: Grid, max_depth: int, li
         work = [(tree, nodes[start : start + most]) for tree, nodes in levels for start in range(0, len(nodes), most)]
         opened = [len(tree.left) for tree in trees]
         for part in batched(work, most // max((len(nodes) for _, nodes in work), default=1)):
-            sums = blocks.total(partial(_histograms, work=part, bin_starts=bin_starts))
-            for (tree, nodes), histograms in zip(part, sums, strict=True):
-                tree.split(nodes, histograms, bin_starts, limits)
+            choices = [partial(tree.best_splits, bin_starts=bin_starts, limits=limits) for tree, _ in part]
+            found = blocks.total(partial(_histograms, work=part, bin_starts=bin_starts), choices)
+            for (tree, nodes), splits in zip(part, found, strict=True):
+                tree.split(nodes, splits, bin_starts, limits)
+
+
+def _overlaps(trees: Sequence[Tree], blocks: _Blocks) -> Sums:
+    def narrowed(weights: np.ndarray) -> np.ndarray:
+        return weights.astype(np.min_scalar_type(int(weights.max())))
+
+    pairs = math.comb(len(trees), 2)
+    return blocks.total(partial(leaf_overlaps, trees=trees), [narrowed] * pairs) if pairs else []
 
 
 def _saplings(parameters: Parameters, features: int, share: float | None) -> list[Tree]:
@@ -240,7 +253,7 @@ def _boosted(blocks: _Blocks, grid: Grid, parameters: Parameters) -> list[Tree]:
         raise ValueError(f"steps of {rounds} trees this deep have too many pairs of leaves; lower rate_per_step")
     for step in batched(trees, rounds):
         _grow(step, blocks, grid, parameters["max_depth"], limits)
-        boost_in_turn(step, blocks.total(partial(leaf_overlaps, trees=step)) if len(step) > 1 else [], rate, limits)
+        boost_in_turn(step, _overlaps(step, blocks), rate, limits)
         blocks.subtract(step)
     return trees
 

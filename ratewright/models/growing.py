@@ -74,6 +74,15 @@ class Limits(NamedTuple):
         return sums[1] * self.value(sums)
 
 
+class Splits(NamedTuple):
+    """The ``whole`` sums of some nodes, and for those ``chosen`` to split, the ``best`` bin and the ``children``'s."""
+
+    whole: np.ndarray
+    chosen: np.ndarray
+    best: np.ndarray
+    children: np.ndarray
+
+
 @dataclass
 class Tree:
     """Node n sends a record on to ``left[n]`` if its bin of ``feature[n]`` is at most ``bin[n]``, else to the next.
@@ -122,22 +131,27 @@ class Tree:
             sums[:, start:stop] = [np.bincount(cells, amount, stop - start) for amount in amounts]
         return sums.reshape(2, -1, len(nodes))
 
-    def split(self, nodes: range, histograms: np.ndarray, bin_starts: np.ndarray, limits: Limits) -> None:
-        """Give each of the ``nodes`` its best split, if any improves on it, and add its two children."""
+    def best_splits(self, histograms: np.ndarray, bin_starts: np.ndarray, limits: Limits) -> Splits:
+        """The best split of each node of the ``histograms``, if any improves on it."""
         running = [part.cumsum(axis=1) for part in np.split(histograms, bin_starts[1:-1], axis=1)]
         whole, left = running[self.features[0]][:, -1], np.concatenate(running, axis=1)
         right = whole[:, None] - left
         usable = np.minimum(left[0], right[0]) >= max(limits.min_leaf, 1)
         merits = (limits.merit(left) + limits.merit(right)) * usable
         chosen = np.flatnonzero(merits.max(axis=0) > limits.merit(whole) * (1 + _LEAST_GAIN))
-        best, parents = merits.argmax(axis=0)[chosen], nodes.start + chosen
-
+        best = merits.argmax(axis=0)[chosen]
+        children = np.stack([left[:, best, chosen], right[:, best, chosen]], axis=2).reshape(2, -1)
+        return Splits(whole, chosen, best, children)
+
+    def split(self, nodes: range, splits: Splits, bin_starts: np.ndarray, limits: Limits) -> None:
+        """Give the ``nodes`` their ``splits``, and add two children for each."""
+        whole, chosen, best, sums = splits
+        parents = nodes.start + chosen
         self.cover[nodes], self.value[nodes] = whole[0], limits.value(whole)
         self.feature[parents] = bin_starts.searchsorted(best, "right") - 1
         self.bin[parents] = best - bin_starts[self.feature[parents]]
         children = len(self.left) + np.arange(2 * len(parents))
         self.left[parents] = children[::2]
-        sums = np.stack([left[:, best, chosen], right[:, best, chosen]], axis=2).reshape(2, -1)
         self.feature = np.pad(self.feature, (0, len(children)))
         self.bin = np.pad(self.bin, (0, len(children)), constant_values=_NO_SPLIT)
         self.left = np.append(self.left, children)
@@ -150,7 +164,7 @@ def leaf_overlaps(block: Block | Draws, trees: Sequence[Tree]) -> list[np.ndarra
     sizes, overlaps = [tree.is_leaf.sum() for tree in trees], []
     for later, tree in enumerate(trees):
         weights, _ = block.amounts(tree)
-        # These tables are half of all that tasks send back, so their whole numbers take no more bytes than needed.
+        # These tables are half of all that tasks hand on, so their whole numbers take no more bytes than needed.
         narrow = np.min_scalar_type(int(weights.sum()))
         for earlier in range(later):
             pairs = leaves[later] * sizes[earlier] + leaves[earlier]

@@ -237,3 +237,10 @@ def test_more_tasks_send_no_more_back_for_the_same_trees(records):
     expected = pd.DataFrame(fitted(records, "boosted_trees", **small).nodes.to_pylist())
     for model in (few, many):
         pd.testing.assert_frame_equal(pd.DataFrame(model.nodes.to_pylist()), expected, rtol=1e-9)
+
+
+def test_only_the_chosen_splits_are_fetched_however_many_bins_there_are(records):
+    coarse, fine = (
+        fitted_by_tasks(records, 4, "random_forest", n_estimators=4, max_depth=2, max_bins=bins)[1] for bins in (8, 256)
+    )
+    assert fine < 1.1 * coarse
