@@ -23,7 +23,7 @@ from ratewright.schema import FEATURE_SCHEMA, FEATURES, TARGET
 from ratewright.session import concurrently
 from ratewright.settings import Settings
 from ratewright.sources.location import Location
-from ratewright.sources.outputs import AppendTable, entry_name, utc_now
+from ratewright.sources.outputs import AppendTable, entry_name, publish, utc_now
 from ratewright.sources.tables import small_frame
 from ratewright.streaming import predictions
 from ratewright.streaming.feedback import Posts, with_calls
@@ -100,6 +100,12 @@ class RetrainingLoop(StatefulJob):
         self._labels = AppendTable(folder / "labels", _LABEL_SCHEMA)
         self._journal = folder / "cycles"
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Every cycle reads the batch several times, and each task that read it from a cache would report the metrics
+        # of all partitions of all state stores. Writing it also moves the state on, once.
+        with self.folder.temporary_child("_batch") as folder:
+            self.process(publish(batch, folder / "rows"), batch_id)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A time in the future must not open a cycle that no real row could end.
         day = f"date(least(received_at, {literal(utc_now())}))"

@@ -292,3 +292,15 @@ def test_rollup_is_the_same_before_and_after_folding(spark, folder):
         rollup.add(rows, batch_id)
         assert dict(rollup.read().collect()) == {"all": batch_id + 1, **{f"b{n}": 2 for n in range(batch_id + 1)}}
     assert {Location(spark, path).parent.name[-1] for path in rollup.read().inputFiles()} == {"3", "4"}
+
+
+def test_loop_reads_its_batch_from_a_table_that_goes_with_the_batch(start_anew, inbox):
+    add_file(inbox, "predict_requests", [{"request_id": 1, "received_at": START, "request_body": body()}] * 2)
+    for table in CALLS_AND_POSTS:
+        add_file(inbox, table, [])
+    job, seen = start_anew("retraining_loop"), []
+    with patch.object(job, "process", lambda batch, _: seen.append((batch.count(), batch.inputFiles()))):
+        job.catch_up()
+    [(count, files)] = seen
+    assert count == 1 and files
+    assert not any(Location(job.spark, path).exists() for path in files)
