@@ -33,6 +33,8 @@ PAIRING_DAYS = 7
 _LEAST_SHARES = 4
 # The table with a row per prediction is rewritten as a whole only once in this many micro-batches.
 _FOLD_EVERY = 50
+# Handing one key's state to Python takes milliseconds, so predictions share this many keys. Stored state depends on it.
+_LABEL_BUCKETS = 2**13
 
 _POST_SCHEMA = TABLE_SCHEMAS["feedback_posts"]
 _CHARGE_SCHEMA = (
@@ -142,13 +144,23 @@ class FeedbackPairs(StatefulJob):
         return self._pairs.read()
 
 
-def _replace_label(_: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a prediction's latest post. If that changes, give its error, and the old one with a ``sign`` of -1."""
-    held = [tuple(state.get)] if state.exists else []
-    latest = max(max(zip(*(chunk[name].tolist() for name in _LABEL_TYPES))) for chunk in chunks)
-    if not held or latest > held[0]:
-        state.update(latest)
-        changes = [(*label[2:], sign) for label, sign in zip([latest, *held], (1, -1))]
+def _replace_labels(_: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the latest post of each prediction of a bucket.
+
+    Where that changes, give its error, and the old one with a ``sign`` of -1.
+    """
+    held = {row[0]: row[1:] for row in zip(*state.get)} if state.exists else {}
+    newer = {}
+    for chunk in chunks:
+        labels = zip(*(chunk[name].tolist() for name in _LABEL_TYPES))
+        for prediction_id, label in zip(chunk["prediction_id"].tolist(), labels, strict=True):
+            if label > (newer.get(prediction_id) or held.get(prediction_id, ())):
+                newer[prediction_id] = label
+    if newer:
+        changes = [(*label[2:], 1) for label in newer.values()]
+        changes += [(*held[prediction_id][2:], -1) for prediction_id in newer if prediction_id in held]
+        held |= newer
+        state.update((list(held), *map(list, zip(*held.values()))))
         yield pd.DataFrame(changes, columns=["model_version", "error", "sign"])
 
 
@@ -158,11 +170,13 @@ def _error_changes(pairs: DataFrame) -> DataFrame:
     Errors are summed by order of magnitude, so that taking back a mistyped huge charge leaves no rounding behind.
     """
     moment = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)"
-    labels = project(pairs, "*", moment=moment, error=f"{PREDICTION} - actual_charge")
-    by_prediction = labels.select("prediction_id", *_LABEL_TYPES).groupBy("prediction_id")
-    state_schema = ", ".join(f"{name} {kind}" for name, kind in _LABEL_TYPES.items())
-    changes = by_prediction.applyInPandasWithState(
-        _replace_label, "model_version string, error double, sign bigint", state_schema, "append", "NoTimeout"
+    bucket = f"pmod(xxhash64(prediction_id), {_LABEL_BUCKETS})"
+    labels = project(pairs, "*", bucket=bucket, moment=moment, error=f"{PREDICTION} - actual_charge")
+    types = {"prediction_id": "string", **_LABEL_TYPES}
+    by_bucket = labels.select("bucket", *types).groupBy("bucket")
+    state_schema = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    changes = by_bucket.applyInPandasWithState(
+        _replace_labels, "model_version string, error double, sign bigint", state_schema, "append", "NoTimeout"
     )
     figures = {"magnitude": "floor(log10(1 + abs(error)))", "labelled": "sign", "squares": "sign * error * error"}
     return project(changes, "model_version", **figures)
@@ -171,7 +185,7 @@ def _error_changes(pairs: DataFrame) -> DataFrame:
 class PerformanceDecay(StatefulJob):
     """Each served version's RMSE against the latest true charges, beside the RMSE that its run recorded.
 
-    A micro-batch only touches the sums of its own predictions: it takes back their old errors and adds the new.
+    A micro-batch only touches the buckets of its own predictions: it takes back their old errors and adds the new.
     """
 
     def __init__(

@@ -19,7 +19,7 @@ from ratewright.settings import DEFAULTS
 from ratewright.sources.location import Location
 from ratewright.sources.outputs import AppendTable, utc_now
 from ratewright.sources.tables import STREAM_OPTIONS, small_frame, table_location
-from ratewright.streaming import loop
+from ratewright.streaming import feedback, loop
 from ratewright.streaming.state import Rollup, sums
 from tests import brute_force
 from tests.awkward import HEADER, LINE, START, awkward_tables, body
@@ -304,3 +304,22 @@ def test_loop_reads_its_batch_from_a_table_that_goes_with_the_batch(start_anew,
     [(count, files)] = seen
     assert count == 1 and files
     assert not any(Location(job.spark, path).exists() for path in files)
+
+
+def test_predictions_share_state_keys_and_each_keeps_its_latest_label(start_anew, inbox):
+    def deliver(*posts):
+        rest = {"received_at": START, "predicted_charge": 100.0, "input_features": "{}"}
+        names = ("post_id", "prediction_id", "actual_charge")
+        add_file(inbox, "feedback_posts", [dict(zip(names, post), **rest) for post in posts])
+        with patch.object(feedback, "_LABEL_BUCKETS", 3):
+            job = start_anew("performance_decay")
+        query = job.start()
+        query.awaitTermination()
+        [labels] = (state for state in query.lastProgress.stateOperators if "Pandas" in state.operatorName)
+        return labels.numRowsUpdated, *job.result().select("labelled", "rmse").first()
+
+    call = {"served_at": START, "http_status": 200, "model_name": "charge_model", "model_version": "1"}
+    add_file(inbox, "serving_log", [{**call, "prediction_id": str(n), "predicted_charge": 100.0} for n in range(100)])
+    assert deliver(*((100 + n, str(n), 101.0) for n in range(99))) == (3, 99, 1.0)
+    late, corrected, new = [(1, "0", 500.0)], [(301, "1", 103.0), (300, "1", 700.0)], [(302, "99", 102.0)]
+    assert deliver(*late, *corrected, *new)[1:] == (100, pytest.approx(((98 + 9 + 4) / 100) ** 0.5))
